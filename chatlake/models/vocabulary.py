@@ -1,0 +1,9 @@
+"""The fixed set of terms that a text model has weights for."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def commonest_terms(counts: DataFrame, size: int) -> list[str]:
+    """At most ``size`` terms by falling ``count``. Ties go by term, so a rerun picks the same."""
+    return [row.term for row in counts.orderBy(F.desc("count"), "term").limit(size).collect()]
