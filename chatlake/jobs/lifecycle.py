@@ -14,7 +14,7 @@ from chatlake.functions.times import archive_cutoff, as_utc
 from chatlake.jobs.migrate import apply_log
 from chatlake.jobs.timing import timed
 from chatlake.operators import lifecycle
-from chatlake.operators.migration import with_bucket
+from chatlake.operators.migration import buckets_of, with_bucket
 from chatlake.operators.partitions import rows_per_bucket
 from chatlake.sources.layouts import MONTHS_OLD, TTL_SECONDS
 from chatlake.sources.schemas import ROW_KEY
@@ -46,18 +46,24 @@ def export_cold(
 
 
 def merge_cold(bucketed: DataFrame, archive: Table, cutoff: datetime) -> DataFrame:
-    """Merge cold rows into the archive; returns those that won, with their ``outcome``."""
+    """Merge cold rows into the archive; returns those that won, with their ``outcome``.
+
+    An older version of a row can lie in any month's folder, but it has the same bucket. Filtering
+    on the buckets lets Parquet statistics skip the rest of the archive.
+    """
     with timed(f"merging messages sent before {cutoff} into {archive.path}"):
         cold = lifecycle.cold_rows(bucketed, cutoff)
-        arrivals = materialize(lifecycle.archive_arrivals(archive.read(), cold))
-        archive.upsert(arrivals.where(~F.col("is_stored")))
+        in_reach = F.col("bucket_id").isin(buckets_of(cold))
+        arrivals = materialize(lifecycle.archive_arrivals(archive.read().where(in_reach), cold))
+        archive.upsert(arrivals.where(~F.col("is_stored")), within=in_reach)
     return arrivals
 
 
 def verify_archived(bucketed: DataFrame, archive: Table, cutoff: datetime) -> None:
     """Fail unless the archive, as read back, holds every cold row or a later write of it."""
-    arrivals = lifecycle.archive_arrivals(archive.read(), lifecycle.cold_rows(bucketed, cutoff))
-    missing = arrivals.where(~F.col("is_stored")).count()
+    cold = lifecycle.cold_rows(bucketed, cutoff)
+    archived = archive.read().where(F.col("bucket_id").isin(buckets_of(cold)))
+    missing = lifecycle.archive_arrivals(archived, cold).where(~F.col("is_stored")).count()
     if missing:
         raise VerificationFailed(f"{missing} cold rows are not in {archive.path}")
 
@@ -74,7 +80,7 @@ def purge(live: Table, expired: Table, run_time: datetime, ttl_seconds: int = TT
     """Move the rows whose time to live has ended to ``expired``."""
     is_expired = lifecycle.is_expired(run_time, ttl_seconds)
     with timed(f"purging {live.path}"):
-        expired.append_missing(live.read().where(is_expired))
+        expired.receive(live.read().where(is_expired), leaving=live)
         live.remove_where(is_expired)
 
 

@@ -25,10 +25,17 @@ def quarantine_untimed(rows: DataFrame, quarantine: Table) -> None:
 
 
 def migrate(source: DataFrame, target: Table, quarantine: Table, run_time: datetime) -> None:
-    """Copy the source into the target by month. Rows replace those of their key; others stay."""
-    quarantine_untimed(source, quarantine)
+    """Copy the source into the target by month. Rows replace those of their key; others stay.
+
+    The source is read once. Rows without a bucket land in a folder of their own, which goes to the
+    quarantine instead of being published.
+    """
     with timed(f"writing {target.path} in {target.write_mode} mode"):
-        target.upsert(migration.rekeyed(source, run_time))
+        staged = target.stage(migration.rekeyed(source, run_time))
+    untimed = [path for path in staged if target.partition_of(path) == ("",)]
+    quarantine_untimed(target.read_paths(untimed), quarantine)
+    with timed(f"publishing {target.path}"):
+        target.upsert_staged([path for path in staged if path not in untimed])
 
 
 def migrate_to_store(
@@ -68,8 +75,7 @@ class ResumableMigration:
 
     def pending(self) -> list[str]:
         """The source's buckets that are not finished, oldest first."""
-        buckets = {row.bucket_id for row in self._rows.select("bucket_id").distinct().collect()}
-        return sorted(buckets - set(self.finished))
+        return [bucket for bucket in migration.buckets_of(self._rows) if bucket not in self.finished]
 
     def rows_of(self, buckets: Sequence[str]) -> DataFrame:
         """The rows of some buckets. Their time range lets the scan skip the rest of the source."""
@@ -107,7 +113,7 @@ def catch_up(source: DataFrame, target: Table, quarantine: Table) -> DataFrame:
     stored_mark = target.notes.get("mark")
     log.info("catching up with writes after %s", stored_mark or "the beginning")
     changes = migration.changed_since(source, stored_mark and datetime.fromisoformat(stored_mark))
-    planned = materialize(migration.plan_changes(changes, target.read()))
+    planned = materialize(migration.plan_changes(materialize(changes), target.read()))
     quarantine_untimed(planned, quarantine)
     newest = planned.agg(F.max("written_at").cast("string")).first()[0]
     due = planned.where(F.col("action").isin("inserted", "moved", "updated"))
@@ -133,7 +139,7 @@ def repair(target: Table, removed: Table) -> DataFrame:
     affected = target.read().join(repairs, list(MESSAGE_KEY))
     survives = F.col("bucket_id") == F.col("old_bucket_id")
     with timed(f"repairing {target.path}"):
-        removed.append_missing(affected.where(~survives))
+        removed.receive(affected.where(~survives), leaving=target)
         survivors = affected.where(survives).withColumn("bucket_id", F.col("new_bucket_id"))
         target.upsert(survivors, on=MESSAGE_KEY)
     return repairs

@@ -18,6 +18,7 @@ from chatlake.sources.schemas import LONG, PARTITION_KEY, TEXT, schema_of
 from chatlake.sources.scratch import materialize
 from chatlake.sources.tables import save
 
+_MIN_BATCH_DOCUMENTS = 2_000
 _MIX_COLUMNS = (
     "room_id string, bucket_id string, topic bigint, share double, words bigint, leading_terms string"
 )
@@ -76,11 +77,13 @@ def learn_topics(
         return save(spark.createDataFrame([], _MIX_COLUMNS), f"{folder}/mixes")
 
     documents = _documents(counts, vocabulary, size)
+    # The mini-batches add up to one pass over a large corpus, and to several over a small one.
+    batch_share = min(1.0, max(1 / iterations, _MIN_BATCH_DOCUMENTS / documents.count()))
     model = LDA(
         k=topics,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=min(1.0, 100_000 / documents.count()),
+        subsamplingRate=batch_share,
         learningOffset=1.0,
     ).fit(documents)
     save_model(spark, PipelineModel([model]), f"{folder}/model")

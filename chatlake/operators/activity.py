@@ -58,7 +58,7 @@ def weekly_heatmap(messages: DataFrame, users: int = 15) -> DataFrame:
     """For the most active users, rows in each of the week's 168 hours; Monday is weekday 1."""
     leaders = most_frequent(messages.where(F.col("user_id").isNotNull()), "user_id", users)
     counts = (
-        messages.join(leaders, "user_id", "left_semi")
+        messages.join(F.broadcast(leaders), "user_id", "left_semi")
         .groupBy(
             "user_id",
             (F.weekday("sent_at") + 1).alias("weekday"),

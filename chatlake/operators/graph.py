@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.numbers import or_zero
 from chatlake.operators.conversations import replies
-from chatlake.operators.skew import hot_keys, salted_join
+from chatlake.operators.skew import hot_keys, repeated_join, salted_join
 from chatlake.sources.scratch import checkpoint, materialize
 
 
@@ -98,25 +98,20 @@ def influence(bucketed: DataFrame, iterations: int = 20, damping: float = 0.85)
         _authors(bucketed).join(sent, "user_id", "left").join(received, "user_id", "left").fillna(0)
     )
     user_count = max(users.count(), 1)
-    hot = checkpoint(hot_keys(users, ["user_id"], "links"))
 
     # Influence is a part that is the same for all, plus what arrives along replies. It adds up to
     # 1, so the common part is whatever did not travel.
     nothing_arrived = users.select("user_id", "replies_sent", F.lit(0.0).alias("arrived"))
+    passed_on = F.try_divide(F.lit(damping), "replies_sent")
+    flow = ["replied_to", F.lit(0), F.col("share") * F.col("count")]
+    sums = [F.sum(name).alias(name) for name in ("replies_sent", "arrived")]
     state, common = nothing_arrived, 1 / user_count
-    for _ in range(iterations):
-        per_reply = state.where(F.col("replies_sent") > 0).select(
-            "user_id", (damping * (common + F.col("arrived")) / F.col("replies_sent")).alias("share")
-        )
-        flows = salted_join(edges, per_reply, ["user_id"], hot=hot).select(
-            "replied_to", F.lit(0), F.col("share") * F.col("count")
-        )
-        state = materialize(
-            nothing_arrived.union(flows)
-            .groupBy("user_id")
-            .agg(F.sum("replies_sent").alias("replies_sent"), F.sum("arrived").alias("arrived"))
-        )
-        common = (1 - (state.agg(F.sum("arrived")).first()[0] or 0.0)) / user_count
+    with repeated_join(edges, ["user_id"], hot_keys(users, ["user_id"], "links")) as along_replies:
+        for _ in range(iterations):
+            shares = state.select("user_id", ((common + F.col("arrived")) * passed_on).alias("share"))
+            arrivals = nothing_arrived.union(along_replies(shares).select(*flow))
+            state = materialize(arrivals.groupBy("user_id").agg(*sums))
+            common = (1 - (state.agg(F.sum("arrived")).first()[0] or 0.0)) / user_count
 
     ranks = state.select("user_id", (common + F.col("arrived")).alias("influence"))
     return users.drop("links").join(ranks, "user_id")

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.functions.ids import id_time
 from chatlake.functions.numbers import ColumnOrName, column, or_zero
 from chatlake.functions.times import bucket_of, moment
 from chatlake.operators.ranking import latest_per_key
@@ -25,12 +26,35 @@ def unbucketable(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sent_at").isNull())
 
 
+def suggest_buckets(messages: DataFrame) -> DataFrame:
+    """The messages without ``sent_at``, with the insert time of their id and that time's month."""
+    dated = unbucketable(messages).withColumn("inserted_at", id_time())
+    return dated.withColumn("suggested_bucket_id", bucket_of("inserted_at"))
+
+
 def rekeyed(source: DataFrame, run_time: datetime) -> DataFrame:
-    """Source rows as the target stores them. Writing restarts their time to live."""
-    rows = with_bucket(source).withColumn("written_at", moment(run_time))
+    """Source rows as the target stores them. Writing restarts their time to live.
+
+    Rows without ``sent_at`` get a null bucket and are otherwise left as they are.
+    """
+    written_at = F.when(F.col("sent_at").isNull(), F.col("written_at")).otherwise(moment(run_time))
+    rows = source.withColumns({"bucket_id": bucket_of("sent_at"), "written_at": written_at})
     return rows.select(*BUCKETED_MESSAGES.names)
 
 
+def buckets_of(rows: DataFrame) -> list[str]:
+    """The buckets in use, oldest first: one name for each of a table's folders."""
+    return sorted(row.bucket_id for row in rows.select("bucket_id").dropna().distinct().collect())
+
+
+def matching(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with a change.
+
+    While the changes are under Spark's broadcast threshold, the stored rows are not shuffled.
+    """
+    return stored.join(changes.select(*key).distinct(), list(key), "left_semi")
+
+
 def is_later(time: ColumnOrName, other: ColumnOrName) -> Column:
     """Whether the first time is strictly later, null being earlier than any time."""
     return column(time).isNotNull() & (column(other).isNull() | (column(time) > column(other)))
@@ -49,7 +73,7 @@ def apply_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
 
 def winning_writes(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The writes that are newer than all other writes of their key and than its stored version."""
-    versions = stored.select(*key, "written_at", "write_id").join(writes, list(key), "left_semi")
+    versions = matching(stored, writes, key).select(*key, "written_at", "write_id")
     contest = writes.withColumn("_stored", F.lit(False)).unionByName(
         versions.withColumn("_stored", F.lit(True)), allowMissingColumns=True
     )
@@ -78,7 +102,8 @@ def changed_since(source: DataFrame, mark: datetime | None) -> DataFrame:
 
 def plan_changes(changes: DataFrame, target: DataFrame) -> DataFrame:
     """Each change with its bucket, its ``copies_before`` in the target and the ``action`` due."""
-    copies = target.groupBy(*MESSAGE_KEY).agg(
+    affected = matching(target, changes, MESSAGE_KEY)
+    copies = affected.groupBy(*MESSAGE_KEY).agg(
         F.count("*").alias("copies"),
         F.max("written_at").alias("last_written_at"),
         F.max("bucket_id").alias("stored_bucket"),

@@ -24,6 +24,7 @@ from chatlake.sources.scratch import materialize
 PAGE_SIZE = 50
 
 _BLOCK_ROWS = 64
+_MAX_BROADCAST_SCOPES = 2_000_000
 
 
 def page(
@@ -102,6 +103,15 @@ def _answerable(requests: DataFrame, default_size: int) -> DataFrame:
     )
 
 
+def _without_unrequested(entries: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Skip the scopes that nobody asks for, if those asked for are few enough to broadcast."""
+    fingerprint = F.xxhash64("room_id", "scope")
+    requested = cursors.select(fingerprint.alias("requested")).distinct()
+    if requested.count() > _MAX_BROADCAST_SCOPES:
+        return entries
+    return entries.join(F.broadcast(requested), fingerprint == F.col("requested"), "left_semi")
+
+
 def serve_requests(
     requests: DataFrame, bucketed: DataFrame, default_size: int = PAGE_SIZE
 ) -> DataFrame:
@@ -114,11 +124,8 @@ def serve_requests(
     """
     cursors = materialize(_answerable(requests, default_size))
     scopes = F.array(_scope(F.col("bucket_id")), _scope(F.lit(None)))
-    entries = (
-        bucketed.select(*ROW_KEY, "user_id", "content", F.explode(scopes).alias("scope"))
-        .join(materialize(cursors.select("room_id", "scope").distinct()), ["room_id", "scope"])
-        .withColumn("ticks", id_ticks())
-    )
+    in_scopes = bucketed.select(*ROW_KEY, "user_id", "content", F.explode(scopes).alias("scope"))
+    entries = _without_unrequested(in_scopes, cursors).withColumn("ticks", id_ticks())
     # A cursor has no bucket_id, so it sorts before the rows that carry its own id.
     order = SlicedOrder(
         ["room_id", "scope"], quotient("ticks", SLICE_TICKS), ["ticks", "message_id", "bucket_id"]

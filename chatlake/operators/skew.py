@@ -4,12 +4,14 @@ Adaptive execution splits a skewed join only when both sides come straight from
 rows to an aggregate of themselves, the usual case here, does not qualify, so those joins are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.session import shuffle_width
+from chatlake.sources.scratch import cached, checkpoint
 
 
 def hot_keys(sizes: DataFrame, on: Sequence[str], size: str = "count") -> DataFrame:
@@ -23,6 +25,19 @@ def hot_keys(sizes: DataFrame, on: Sequence[str], size: str = "count") -> DataFr
     return sizes.select(*on, needed.alias("_salts")).where(F.col("_salts") > 1)
 
 
+def _spread(facts: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*facts.columns), F.coalesce("_salts", F.lit(1)))
+    return facts.join(F.broadcast(hot), list(on), "left").withColumn("_salt", salt).drop("_salts")
+
+
+def _join_copies(
+    spread: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame, how: str
+) -> DataFrame:
+    salts = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    copies = lookup.join(F.broadcast(hot), list(on), "left").withColumn("_salt", salts)
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt", "_salts")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -35,11 +50,17 @@ def salted_join(
     Only the lookup rows of hot keys are copied. ``hot`` comes from :func:`hot_keys` and is counted
     from the facts unless given. Salts are hashes of the row, so a retried task repeats them.
     """
-    on = list(on)
-    hot = F.broadcast(hot_keys(facts.groupBy(*on).count(), on) if hot is None else hot)
-    salts = F.coalesce("_salts", F.lit(1))
-    salt_of_fact = F.pmod(F.xxhash64(*facts.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = facts.join(hot, on, "left").withColumn("_salt", salt_of_fact).drop("_salts")
-    copied = lookup.join(hot, on, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    if hot is None:
+        hot = hot_keys(facts.groupBy(*on).count(), on)
+    return _join_copies(_spread(facts, on, hot), lookup, on, hot, how)
+
+
+@contextmanager
+def repeated_join(
+    facts: DataFrame, on: Sequence[str], hot: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins lookup after lookup to facts, which are salted and shuffled just once."""
+    hot = checkpoint(hot)
+    placed = _spread(facts, on, hot).repartition(shuffle_width(facts.sparkSession), *on, "_salt")
+    with cached(placed.sortWithinPartitions(*on, "_salt")) as spread:
+        yield lambda lookup: _join_copies(spread, lookup, on, hot, "inner")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from chatlake.operators.wordlists import Compounds, Lexicon, Stopwords
 from chatlake.sources import schemas
-from chatlake.sources.readers import read_dataset
+from chatlake.sources.readers import across_cores, read_dataset
 from chatlake.sources.scratch import scratch_folder
 from chatlake.sources.tables import Layout, Table
 
@@ -34,6 +34,10 @@ class Dataset:
         """The messages as keyed by room and month."""
         return self._read("bucketed_messages", schemas.BUCKETED_MESSAGES)
 
+    def texts(self) -> DataFrame:
+        """:meth:`bucketed`, for queries whose main work is on every message's text."""
+        return across_cores(self.bucketed())
+
     def archived(self) -> DataFrame:
         """The rows of the cold archive."""
         return self._read("archived_messages", schemas.BUCKETED_MESSAGES)

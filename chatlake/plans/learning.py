@@ -21,13 +21,13 @@ def train_sentiment_classifier(
 ) -> DataFrame:
     """Every message classified by a model learned from people's judgements of earlier months."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "classifier")
-    return train_and_classify(data.bucketed(), data.labels(), data.stopwords(), folder, first_test_bucket)
+    return train_and_classify(data.texts(), data.labels(), data.stopwords(), folder, first_test_bucket)
 
 
 def discussion_topics(spark: SparkSession, data_dir: str, topics: int = 8) -> DataFrame:
     """The recurring topics with their leading terms, and each room's mix of them per month."""
     data = Dataset(spark, data_dir)
-    return learn_topics(data.bucketed(), data.stopwords(), scratch_folder(spark, "topics"), topics)
+    return learn_topics(data.texts(), data.stopwords(), scratch_folder(spark, "topics"), topics)
 
 
 def room_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
@@ -45,7 +45,7 @@ def forecast_room_load(
 
 def pretrained_sentiment_scoring(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
     """Every message's sentiment according to the caller's language model."""
-    classified = classify_with(Dataset(spark, data_dir).bucketed(), model_folder)
+    classified = classify_with(Dataset(spark, data_dir).texts(), model_folder)
     return save(classified.select(*ROW_KEY, "sentiment", "confidence"), scratch_folder(spark, "scored"))
 
 
@@ -54,5 +54,5 @@ def pretrained_word_segmentation(
 ) -> DataFrame:
     """All chat text cleaned with the caller's word segmenter, emoticons kept."""
     data = Dataset(spark, data_dir)
-    segmented = segment_with(data.bucketed(), segmenter, data.stopwords())
+    segmented = segment_with(data.texts(), segmenter, data.stopwords())
     return save(segmented, scratch_folder(spark, "segmented")).drop("words")

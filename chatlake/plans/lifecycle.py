@@ -67,6 +67,14 @@ def purge_expired_messages(
     return live.read().withColumn("expires_at", lifecycle.expires_at(ttl_seconds))
 
 
+def expired_messages(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, ttl_seconds: int = TTL_SECONDS
+) -> DataFrame:
+    """The rows that a purge would set aside, each with the time it expired, to look at first."""
+    expired = Dataset(spark, data_dir).bucketed().where(lifecycle.is_expired(run_time, ttl_seconds))
+    return expired.withColumn("expired_at", lifecycle.expires_at(ttl_seconds))
+
+
 def restore_from_archive(
     spark: SparkSession,
     data_dir: str,

@@ -39,6 +39,11 @@ def migrate_messages(
     return target.read()
 
 
+def unbucketable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that a migration quarantines, each with the bucket that its id suggests."""
+    return migration.suggest_buckets(Dataset(spark, data_dir).source())
+
+
 def migrate_into_live_target(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlake.operators import serving
 from chatlake.operators.serving import PAGE_SIZE
 from chatlake.plans.dataset import Dataset
+from chatlake.sources.schemas import HOT_ROOM
 from chatlake.sources.scratch import scratch_folder
 from chatlake.sources.tables import save
 
@@ -32,6 +33,17 @@ def page_before_cursor(
     return serving.page(Dataset(spark, data_dir).bucketed(), room, bucket, cursor, size)
 
 
+def page_across_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    room: str = HOT_ROOM,
+    cursor: str | None = None,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """A page of one room that older months fill up, so that it is not short early in a month."""
+    return serving.page(Dataset(spark, data_dir).bucketed(), room, before=cursor, size=size)
+
+
 def latest_messages_per_room(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
     """The first page of every room at once, across its buckets."""
     return serving.first_pages(Dataset(spark, data_dir).bucketed(), size)

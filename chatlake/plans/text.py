@@ -22,21 +22,21 @@ def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All chat text without links, punctuation and stopwords, but with its emoticons."""
     data = Dataset(spark, data_dir)
-    cleaned = write_cleaned(data.bucketed(), data.stopwords(), scratch_folder(spark, "cleaned"))
+    cleaned = write_cleaned(data.texts(), data.stopwords(), scratch_folder(spark, "cleaned"))
     return cleaned.drop("tokens")
 
 
 def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """All chat text cleaned with a dictionary that keeps words of several syllables whole."""
     data = Dataset(spark, data_dir)
-    segmented = cleaning.segment(data.bucketed(), data.compounds(), data.stopwords())
+    segmented = cleaning.segment(data.texts(), data.compounds(), data.stopwords())
     return save(segmented, scratch_folder(spark, "segmented")).drop("words")
 
 
 def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning removes and keeps per message type, for tuning its rules and stopwords."""
     data = Dataset(spark, data_dir)
-    return cleaning.effects(data.bucketed(), data.stopwords())
+    return cleaning.effects(data.texts(), data.stopwords())
 
 
 def sample_messages_for_review(
@@ -51,61 +51,61 @@ def sample_messages_for_review(
 
 def emoticon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emoticons in use, by occurrence, message and room."""
-    return terms.emoticon_usage(Dataset(spark, data_dir).bucketed())
+    return terms.emoticon_usage(Dataset(spark, data_dir).texts())
 
 
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites behind the links that cleaning removes."""
-    return terms.host_usage(Dataset(spark, data_dir).bucketed())
+    return terms.host_usage(Dataset(spark, data_dir).texts())
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary of cleaned text with its frequencies."""
     data = Dataset(spark, data_dir)
-    return terms.vocabulary(data.bucketed(), data.stopwords())
+    return terms.vocabulary(data.texts(), data.stopwords())
 
 
 def word_cloud_terms(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
     """The words and weights of the overall word cloud, compounds kept whole."""
     data = Dataset(spark, data_dir)
-    return terms.word_cloud(data.bucketed(), data.compounds(), data.stopwords(), size)
+    return terms.word_cloud(data.texts(), data.compounds(), data.stopwords(), size)
 
 
 def room_word_clouds(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """A word cloud for every room and month, to show how its discussion shifts."""
     data = Dataset(spark, data_dir)
-    return terms.partition_word_clouds(data.bucketed(), data.stopwords(), size)
+    return terms.partition_word_clouds(data.texts(), data.stopwords(), size)
 
 
 def room_keywords(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The terms that set each room apart from the others."""
     data = Dataset(spark, data_dir)
-    return terms.room_keywords(data.bucketed(), data.stopwords(), size)
+    return terms.room_keywords(data.texts(), data.stopwords(), size)
 
 
 def trending_terms(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Each week's fastest-rising terms across all rooms."""
     data = Dataset(spark, data_dir)
-    return terms.trending(data.bucketed(), data.stopwords(), size)
+    return terms.trending(data.texts(), data.stopwords(), size)
 
 
 def compound_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Syllable pairs that behave like one word, for extending the compound dictionary."""
     data = Dataset(spark, data_dir)
-    return terms.compound_candidates(data.bucketed(), data.compound_entries())
+    return terms.compound_candidates(data.texts(), data.compound_entries())
 
 
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message scored as positive, neutral or negative by a dictionary."""
     data = Dataset(spark, data_dir)
-    scored = sentiment.score_messages(data.bucketed(), data.stopwords(), data.lexicon())
+    scored = sentiment.score_messages(data.texts(), data.stopwords(), data.lexicon())
     return save(scored.select(*ROW_KEY, "hits", "score", "sentiment"), scratch_folder(spark, "scored"))
 
 
 def room_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room's mood from month to month."""
     data = Dataset(spark, data_dir)
-    scored = sentiment.score_messages(data.bucketed(), data.stopwords(), data.lexicon())
+    scored = sentiment.score_messages(data.texts(), data.stopwords(), data.lexicon())
     return sentiment.monthly_trend(scored)
 
 
@@ -119,5 +119,5 @@ def expand_lexicon(spark: SparkSession, data_dir: str, iterations: int = 5) -> D
     """A suggested polarity for terms that the sentiment dictionary lacks."""
     data = Dataset(spark, data_dir)
     return sentiment.spread_polarity(
-        data.bucketed(), data.stopwords(), data.lexicon(), iterations=iterations
+        data.texts(), data.stopwords(), data.lexicon(), iterations=iterations
     )

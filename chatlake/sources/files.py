@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -31,7 +33,16 @@ class Folder:
         if not self.exists(name):
             return []
         names = (item.getPath().getName() for item in self._file_system.listStatus(self._at(name)))
-        return sorted(child for child in names if not child.startswith(("_", ".")))
+        return sorted(child for child in names if not child.startswith(_HIDDEN))
+
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of a file, or of each visible file in a subfolder, by name."""
+        is_file = self._file_system.getFileStatus(self._at(name)).isFile()
+        return {
+            name if is_file else f"{name}/{child}": item.getLen()
+            for item in self._file_system.listStatus(self._at(name))
+            if not (child := item.getPath().getName()).startswith(_HIDDEN)
+        }
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

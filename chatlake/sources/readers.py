@@ -22,6 +22,7 @@ from chatlake.sources.tables import Table, is_table
 
 # Formats that carry no column types of their own.
 _UNTYPED_FORMATS = ("csv", "json")
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_dataset(
@@ -72,6 +73,16 @@ def _as_declared(field: StructField, found: DataType) -> Column | str:
     raise SchemaMismatch(f"expected {field.simpleString()}, found {found.simpleString()}")
 
 
+def across_cores(messages: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before work that is heavy per row, such as tokenizing.
+
+    Up to the size of a Parquet row group, input may reach just one task. More is left unshuffled.
+    """
+    if messages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _ROW_GROUP_BYTES:
+        return messages
+    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, "message_id")
+
+
 def read_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The lines of a UTF-8 text file, or of a folder of them, in a column called ``name``."""
     try:

@@ -12,6 +12,7 @@ file as the rows they describe. Nothing is ever deleted. A table has one writer
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import dirname
@@ -115,22 +116,29 @@ class Table:
         values = rows.select(*(F.col(name).cast("string") for name in self.layout.partition_by))
         return self.read_paths(self._paths_in(map(tuple, values.distinct().collect())))
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows that no reader sees until their paths are given to :meth:`publish`."""
+    def stage(self, rows: DataFrame, shuffle: bool = True) -> list[str]:
+        """Write rows that no reader sees until their paths are published."""
         name = f"write=w{uuid.uuid4().hex}"
-        writer = self._arranged(self._checked(rows)).write.partitionBy(*self.layout.partition_by)
-        writer.parquet(f"{self._data.path}/{name}")
+        arranged = self._arranged(self._checked(rows), shuffle and self.write_mode == "optimized")
+        arranged.write.partitionBy(*self.layout.partition_by).parquet(f"{self._data.path}/{name}")
         paths = [name]
         for _ in self.layout.partition_by:
             paths = [f"{path}/{child}" for path in paths for child in self._data.children(path)]
         return paths
 
+    def partition_of(self, path: str) -> tuple[str, ...]:
+        """The partition values of a data path as text; null and empty values are both empty."""
+        folders = path.split("/")[1 : 1 + len(self.layout.partition_by)]
+        values = (unquote(folder.partition("=")[2]) for folder in folders)
+        return tuple("" if value == _EMPTY_VALUE else value for value in values)
+
     def publish(self, added: Sequence[str] = (), retired: Iterable[str] = (), **notes) -> None:
         """Make a new version with ``added`` paths, without ``retired`` ones, and with new notes."""
         retired = set(retired)
         thinned = {dirname(path) for path in retired}
         paths = []
         for path in self.paths:
+            # A folder that loses some of its files is listed file by file from now on.
             files = self._data.children(path) if path in thinned else []
             paths += [f"{path}/{file}" for file in files] or [path]
         paths = [path for path in paths if path not in retired] + list(added)
@@ -147,6 +155,16 @@ class Table:
         """Add, once each, the rows that the table does not hold yet."""
         self.append(self._checked(rows).subtract(self.read_partitions_of(rows)), **notes)
 
+    def receive(self, rows: DataFrame, leaving: "Table") -> None:
+        """Add rows that are about to leave another table.
+
+        If they never left, because the job stopped, the next attempt replaces this one.
+        """
+        origin = f"{leaving.path}@{leaving.version}"
+        abandoned = self.notes["received"] if self.notes.get("origin") == origin else []
+        staged = self.stage(rows)
+        self.publish(staged, abandoned, origin=origin, received=staged)
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table. They may be derived from it."""
         self.publish(self.stage(rows), self.paths, **notes)
@@ -154,43 +172,54 @@ class Table:
     def replace_partitions(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole of each partition they fall into, and leave the others alone."""
         staged = self.stage(rows)
-        self.publish(staged, self._paths_in(map(self._partition, staged)), **notes)
+        self.publish(staged, self._paths_in(map(self.partition_of, staged)), **notes)
 
-    def upsert(
+    def upsert(self, rows: DataFrame, **options) -> None:
+        """:meth:`stage` the rows and pass them to :meth:`upsert_staged`."""
+        self.upsert_staged(self.stage(rows), **options)
+
+    def upsert_staged(
         self,
-        rows: DataFrame,
+        staged: list[str],
         on: Sequence[str] = (),
         also_remove: DataFrame | None = None,
+        within: Column | str = "true",
         **notes,
     ) -> None:
-        """Let ``rows`` take the place of stored rows equal in ``on``, by default the table's key.
+        """Let staged rows take the place of stored rows equal in ``on``, by default the table's key.
 
-        Rows that match ``also_remove`` leave too. Only files that lose a row are written again.
+        Rows that match ``also_remove`` leave too. Only stored rows ``within`` a condition are
+        searched, and only files that lose a row are written again.
         """
         on = list(on or self.layout.key)
-        staged = self.stage(rows)
         keys = self.read_paths(staged).select(*on)
         searched = self.paths
         if also_remove is not None:
             keys = keys.union(also_remove.select(*on))
         elif set(self.layout.partition_by) <= set(on):
-            searched = self._paths_in(map(self._partition, staged))
-        hit = self._files_with(searched, lambda stored: stored.join(keys, on, "left_semi"))
+            searched = self._paths_in(map(self.partition_of, staged))
+        if also_remove is not None or on != list(self.layout.key):
+            keys = keys.distinct()
+        hit = self._files_with(searched, lambda rows: rows.where(within).join(keys, on, "left_semi"))
         survivors = self.stage(self.read_paths(hit).join(keys, on, "left_anti")) if hit else []
         self.publish(staged + survivors, hit, **notes)
 
     def remove_where(self, condition: Column, **notes) -> None:
         """Take out the rows that meet the condition, writing again only the files that held one."""
-        hit = self._files_with(self.paths, lambda stored: stored.where(condition))
+        hit = self._files_with(self.paths, lambda rows: rows.where(condition))
         others = self.read_paths(hit).where(~condition.eqNullSafe(True))
-        self.publish(self.stage(others) if hit else [], hit, **notes)
+        self.publish(self.stage(others, shuffle=False) if hit else [], hit, **notes)
 
     def compact(self, smaller_than: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that frequent changes leave behind."""
-        is_small = F.col("_file_bytes") < smaller_than
-        small = self._files_with(self.paths, lambda stored: stored.where(is_small))
-        if len(small) > len(set(map(self._partition, small))):
-            self.publish(self.stage(self.read_paths(small)), small)
+        small = defaultdict(list)
+        for path in self.paths:
+            files = self._data.file_sizes(path).items()
+            small[self.partition_of(path)] += [file for file, size in files if size < smaller_than]
+        crowded = [file for files in small.values() if len(files) > 1 for file in files]
+        if crowded:
+            merged = self.read_paths(crowded).hint("rebalance", *self.layout.partition_by)
+            self.publish(self.stage(merged, shuffle=False), crowded)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Data folders that the last few versions do not need, for the owner to clear away."""
@@ -218,22 +247,17 @@ class Table:
                 raise SchemaMismatch(f"{self.path} needs {field.simpleString()}, got {offered}")
         return rows.select(*self.layout.schema.names)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, shuffle: bool) -> DataFrame:
         layout = self.layout
-        if self.write_mode == "optimized" and (layout.key or layout.partition_by):
+        if shuffle and (layout.key or layout.partition_by):
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.newest_first:
             rows = rows.sortWithinPartitions(*layout.partition_by, "room_id", *newest_first())
         return rows
 
-    def _partition(self, path: str) -> tuple[str, ...]:
-        folders = path.split("/")[1 : 1 + len(self.layout.partition_by)]
-        values = (unquote(folder.partition("=")[2]) for folder in folders)
-        return tuple("" if value == _EMPTY_VALUE else value for value in values)
-
     def _paths_in(self, partitions: Iterable[tuple[str, ...]]) -> list[str]:
         wanted = set(partitions)
-        return [path for path in self.paths if self._partition(path) in wanted]
+        return [path for path in self.paths if self.partition_of(path) in wanted]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = self.layout.schema
@@ -241,7 +265,7 @@ class Table:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        columns = {"_file": F.col("_metadata.file_path"), "_file_bytes": F.col("_metadata.file_size")}
+        columns = {"_file": F.col("_metadata.file_path")}
         for name in self.layout.partition_by:
             if schema[name].dataType == StringType():
                 columns[name] = F.coalesce(name, F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.ids import newest_first
 from chatlake.jobs.migrate import quarantine_untimed
 from chatlake.operators import feed
-from chatlake.operators.migration import newest_versions, winning_writes, with_bucket
+from chatlake.operators.migration import matching, newest_versions, winning_writes, with_bucket
 from chatlake.operators.ranking import top_per_group
 from chatlake.operators.serving import PAGE_SIZE
 from chatlake.sources import layouts
@@ -66,7 +66,7 @@ def first_pages(writes: DataFrame, folder: str, size: int = PAGE_SIZE) -> Stream
     pages = output_table(writes, folder, FIRST_PAGES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = pages.read().join(batch, "room_id", "left_semi").drop("place").unionByName(batch)
+        versions = matching(pages.read(), batch, ["room_id"]).drop("place").unionByName(batch)
         current = newest_versions(versions, MESSAGE_KEY)
         pages.upsert(top_per_group(current, ["room_id"], newest_first(), size), on=["room_id"])
 

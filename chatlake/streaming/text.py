@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.numbers import is_true
 from chatlake.functions.times import day_of, hour_of
-from chatlake.operators.migration import newest_versions, winning_writes
+from chatlake.operators.migration import matching, newest_versions, winning_writes
 from chatlake.operators.ranking import top_per_group
 from chatlake.operators.sentiment import score_messages
 from chatlake.operators.terms import word_rows
@@ -72,7 +72,7 @@ def room_moods(writes: DataFrame, folder: str, stopwords: Stopwords, lexicon: Le
     versions = output_table(writes, folder, SCORED_VERSIONS, "versions")
 
     def add_up(changes: DataFrame, batch_id: int) -> None:
-        touched = moods.read().join(changes, list(ROOM_WINDOW), "left_semi")
+        touched = matching(moods.read(), changes, ROOM_WINDOW)
         sums = (F.sum(name).alias(name) for name in changes.drop(*ROOM_WINDOW).columns)
         totals = touched.unionByName(changes).groupBy(*ROOM_WINDOW).agg(*sums)
         moods.upsert(totals.where(F.col("messages") > 0), also_remove=changes, batch=batch_id)
@@ -80,7 +80,7 @@ def room_moods(writes: DataFrame, folder: str, stopwords: Stopwords, lexicon: Le
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_applied(versions, batch_id):
             return
-        with cached(versions.read().join(batch, list(MESSAGE_KEY), "left_semi")) as known:
+        with cached(matching(versions.read(), batch, MESSAGE_KEY)) as known:
             winners = winning_writes(known, batch, MESSAGE_KEY)
             staged = versions.stage(score_messages(winners, stopwords, lexicon, MESSAGE_KEY))
             new = versions.read_paths(staged)
