@@ -175,11 +175,15 @@ def run_restore(spark: SparkSession, args: Namespace) -> None:
 @command("nightly", *SOURCE, "--target", "--archive", "--run-time", "--months-old", "--ttl-seconds")
 def run_nightly(spark: SparkSession, args: Namespace) -> None:
     """Apply a log of writes, archive cold rows, purge expired ones and balance the counts."""
-    live, archive = Table(spark, args.target, layouts.BUCKETED), Table(spark, args.archive, layouts.ARCHIVE)
-    quarantine = _beside_target(spark, args, "quarantined_writes", layouts.QUARANTINED_WRITES)
-    writes = _source(spark, args, schemas.WRITES)
     balance = lifecycle.nightly(
-        writes, live, archive, quarantine, args.run_time, args.months_old, args.ttl_seconds
+        _source(spark, args, schemas.WRITES),
+        live=Table(spark, args.target, layouts.BUCKETED),
+        archive=Table(spark, args.archive, layouts.ARCHIVE),
+        expired=_beside_target(spark, args, "expired", layouts.REMOVED_ROWS),
+        quarantine=_beside_target(spark, args, "quarantined_writes", layouts.QUARANTINED_WRITES),
+        run_time=args.run_time,
+        months_old=args.months_old,
+        ttl_seconds=args.ttl_seconds,
     )
     _show(balance.orderBy("bucket_id"))
 
@@ -196,7 +200,7 @@ def run_report(spark: SparkSession, args: Namespace) -> None:
 def run_clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the text of a bucketed table, keeping compounds whole if a list or segmenter is given."""
     stopwords = _stopwords(spark, args.stopwords)
-    messages = across_cores(_source(spark, args, schemas.BUCKETED_MESSAGES))
+    messages = across_cores(_source(spark, args, schemas.BUCKETED_MESSAGES), *schemas.MESSAGE_KEY)
     if args.segmenter:
         save(segment_with(messages, args.segmenter, stopwords), args.output_dir)
     elif args.compounds:

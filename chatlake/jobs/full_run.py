@@ -2,24 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions.numbers import total
 from chatlake.jobs import lifecycle, migrate, reporting
 from chatlake.jobs.timing import timed
-from chatlake.operators.reports import stacked
+from chatlake.operators.reports import measured, stacked
 from chatlake.operators.wordlists import Stopwords
 from chatlake.sources import layouts
 from chatlake.sources.schemas import HOT_ROOM, PARTITION_KEY
 from chatlake.sources.tables import Table
 
 
-def _measured(rows: DataFrame, **metrics: Column) -> DataFrame:
-    values = rows.agg(*(measure.alias(name) for name, measure in metrics.items()))
-    return values.unpivot([], list(metrics), "metric", "n")
-
-
 def run_all(
     source: DataFrame,
     stopwords: Stopwords,
@@ -52,15 +47,15 @@ def run_all(
         cleaned = reporting.write_cleaned(messages, stopwords, f"{folder}/cleaned")
 
     rows = F.count("*")
-    migrated = _measured(messages, migrated_rows=rows, partitions=F.count_distinct(*PARTITION_KEY))
+    migrated = measured(messages, migrated_rows=rows, partitions=F.count_distinct(*PARTITION_KEY))
     stages = {
-        "profile": _measured(profile.where(F.col("section") == "total"), source_rows=total("n")),
-        "migrate": migrated.union(_measured(quarantine.read(), quarantined_rows=rows)),
-        "archive": _measured(
+        "profile": measured(profile.where(F.col("section") == "total"), source_rows=total("n")),
+        "migrate": migrated.union(measured(quarantine.read(), quarantined_rows=rows)),
+        "archive": measured(
             archive.read(), archived_rows=rows, months=F.count_distinct("year", "month")
         ),
-        "report": _measured(charts, chart_rows=rows),
-        "text": _measured(
+        "report": measured(charts, chart_rows=rows),
+        "text": measured(
             cleaned,
             cleaned_rows=rows,
             empty_rows=F.count_if(F.col("token_count") == 0),

@@ -105,6 +105,7 @@ def nightly(
     writes: DataFrame,
     live: Table,
     archive: Table,
+    expired: Table,
     quarantine: Table,
     run_time: datetime,
     months_old: int = MONTHS_OLD,
@@ -127,6 +128,7 @@ def nightly(
     merge_cold(live.read(), archive, cutoff)
     verify_archived(live.read(), archive, cutoff)
     with timed(f"removing cold and expired rows from {live.path}"):
+        expired.receive(live.read().where(is_expired & ~is_cold), leaving=live)
         live.remove_where(is_cold | is_expired)
 
     balance = checkpoint(

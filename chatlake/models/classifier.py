@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.models.store import load_model, save_model
-from chatlake.models.vocabulary import commonest_terms
 from chatlake.operators.cleaning import with_tokens
+from chatlake.operators.ranking import most_frequent
 from chatlake.operators.sentiment import final_judgements
 from chatlake.operators.wordlists import Stopwords
 from chatlake.sources.schemas import ROW_KEY, SENTIMENTS
@@ -43,7 +43,7 @@ def train(examples: DataFrame) -> PipelineModel:
         nothing = F.array().cast("array<string>").alias("tokens")
         examples = examples.sparkSession.range(1).select(nothing, F.lit("neutral").alias("judged"))
     terms = examples.select(F.explode(F.array_distinct("tokens")).alias("term"))
-    vocabulary = commonest_terms(terms.groupBy("term").count(), VOCABULARY_SIZE) or [""]
+    vocabulary = sorted(row.term for row in most_frequent(terms, "term", VOCABULARY_SIZE).collect()) or [""]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
     indexer = StringIndexerModel.from_labels(list(SENTIMENTS), "judged", "label")
     # The penalty is a unit Gaussian prior on each weight, which matters less as examples grow.

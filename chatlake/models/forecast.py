@@ -5,9 +5,10 @@ period followed from those before it, over all rooms at once, and is then applie
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,10 @@ from chatlake.sources.tables import save
 log = logging.getLogger(__name__)
 
 PERIOD_MICROS = 28 * 86_400 * MICROS_PER_SECOND
-FEATURES = ("recent_rows", "quarter_mean", "lifetime_mean", "noise")
+
+# The last period, and the median of the last three, which one burst does not move. Chance shifts a
+# count by about its square root, so the roots let the model trust small rooms less.
+FEATURES = ("recent_rows", "usual_rows", "recent_root", "usual_root")
 
 
 def examples(messages: DataFrame, forecast_time: datetime, backtests: int) -> DataFrame:
@@ -38,39 +42,41 @@ def examples(messages: DataFrame, forecast_time: datetime, backtests: int) -> Da
         .withColumn("origin", F.explode(F.sequence(F.lit(0), F.lit(backtests))))
         .withColumn("ago", F.col("period") - F.col("origin"))
     )
-    ago, periods_known = F.col("ago"), F.col("periods_known")
-
-    def rows_in(chosen: Column) -> Column:
-        return total(F.when(chosen, F.col("count")))
-
+    ago = F.col("ago")
+    actual, *last_three = (total(F.when(ago == back, F.col("count"))) for back in (-1, 0, 1, 2))
+    median = sum(last_three) - F.least(*last_three) - F.greatest(*last_three)
+    usual = F.when(F.max(ago) >= 2, median).when(F.max(ago) >= 0, sum(last_three) / (F.max(ago) + 1))
     return (
         periods.groupBy("room_id", "origin")
-        .agg(
-            rows_in(ago == -1).alias("actual_rows"),
-            rows_in(ago == 0).alias("recent_rows"),
-            rows_in(ago.between(0, 2)).alias("quarter_rows"),
-            rows_in(ago >= 0).alias("lifetime_rows"),
-            (F.max(ago) + 1).alias("periods_known"),
-        )
-        .where(periods_known > 0)
-        .withColumn("quarter_mean", F.col("quarter_rows") / F.least(periods_known, F.lit(3)))
-        .withColumn("lifetime_mean", F.col("lifetime_rows") / periods_known)
-        # Chance moves a count by about its square root, so small rooms deserve less trust.
-        .withColumn("noise", F.sqrt("quarter_mean"))
+        .agg(actual.alias("actual_rows"), last_three[0].alias("recent_rows"), usual.alias("usual_rows"))
+        .where(F.col("usual_rows").isNotNull())
+        .withColumns({"recent_root": F.sqrt("recent_rows"), "usual_root": F.sqrt("usual_rows")})
     )
 
 
-def train(backtested: DataFrame) -> PipelineModel:
-    """A linear model under a Huber loss close to absolute error, which bursts do not drag along.
+def _linear_model(weights: Sequence[float]) -> PipelineModel:
+    """Weights keep four decimals, so the order in which tasks were added up does not show."""
+    formula = " + ".join(f"{weight:.4f}D * {name}" for name, weight in zip(FEATURES, weights))
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS estimate FROM __THIS__")])
 
-    With fewer examples than it takes to fit one, the model repeats the last period.
+
+def train(backtested: DataFrame, iterations: int = 8) -> PipelineModel:
+    """A linear model of least absolute error, by reweighted least squares.
+
+    It starts out repeating the last period, and stays so if there are too few examples to fit.
     """
-    if backtested.where(F.col("actual_rows") > 0).count() <= len(FEATURES):
-        statement = "SELECT *, double(recent_rows) AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LinearRegression(labelCol="actual_rows", loss="huber", epsilon=1.1, fitIntercept=False)
-    return Pipeline(stages=[assembler, regression]).fit(backtested)
+    model = _linear_model([1.0])
+    if backtested.where("actual_rows > 0 AND usual_rows > 0").count() <= len(FEATURES):
+        return model
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(backtested)
+    weight = 1 / F.greatest(F.abs(F.col("estimate") - F.col("actual_rows")), F.lit(0.5))
+    regression = LinearRegression(
+        labelCol="actual_rows", weightCol="weight", solver="normal", fitIntercept=False, regParam=1e-6
+    )
+    for _ in range(iterations):
+        fitted = regression.fit(model.transform(vectors).withColumn("weight", weight))
+        model = _linear_model(fitted.coefficients.tolist())
+    return model
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def forecast_inserts(
     save_model(spark, train(rooms.where(F.col("origin") > 0)), f"{folder}/model")
 
     predicted = load_model(spark, f"{folder}/model").transform(rooms.where(F.col("origin") == 0))
-    rows = F.round(F.greatest("prediction", F.lit(0.0)), 2).alias("predicted_rows")
+    rows = F.greatest("estimate", F.lit(0.0)).alias("predicted_rows")
     stored = save(predicted.select("room_id", "recent_rows", "actual_rows", rows), f"{folder}/forecast")
     log.info("forecast errors: %s", save(forecast_errors(stored), f"{folder}/errors").first())
     return stored

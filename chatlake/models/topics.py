@@ -4,16 +4,17 @@ A chat message is too short to show a topic, so a document is all that a room sa
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.models.store import save_model
-from chatlake.operators.ranking import top
+from chatlake.operators.ranking import top, top_per_group
 from chatlake.operators.terms import word_rows
 from chatlake.operators.wordlists import Stopwords
+from chatlake.sources.readers import across_cores
 from chatlake.sources.schemas import LONG, PARTITION_KEY, TEXT, schema_of
 from chatlake.sources.scratch import materialize
 from chatlake.sources.tables import save
@@ -27,7 +28,7 @@ _MIX_COLUMNS = (
 def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
     """The ``size`` terms found in most documents, each with its ``index``."""
     leaders = top(counts.groupBy("term").count(), [F.desc("count"), "term"], size)
-    return materialize(leaders.select("term", (F.col("place") - 1).cast("int").alias("index")))
+    return leaders.select("term", (F.col("place") - 1).cast("int").alias("index"))
 
 
 def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
@@ -48,55 +49,68 @@ def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame
         .groupBy(*PARTITION_KEY)
         .agg(F.sum("count").alias("words"), entries.alias("entries"))
         .select(*PARTITION_KEY, "words", sparse.alias("features"))
-        .sortWithinPartitions(*PARTITION_KEY)
     )
     schema = schema_of(room_id=TEXT, bucket_id=TEXT, words=LONG, features=VectorUDT())
     return materialize(documents, read_as=schema)
 
 
+def _fit(documents: DataFrame, topics: int, iterations: int, seed: int) -> LDAModel:
+    """Online LDA whose mini-batches add up to at least one pass over the corpus.
+
+    The prior on a document's mix starts flat and is then learned. Starting sparse ties each term
+    to whichever topic the random start favours, before co-occurrence has had a say.
+    """
+    batch_share = min(1.0, max(1 / iterations, _MIN_BATCH_DOCUMENTS / documents.count()))
+    return LDA(
+        k=topics,
+        maxIter=iterations,
+        seed=seed,
+        subsamplingRate=batch_share,
+        learningOffset=1.0,
+        docConcentration=[1.0],
+    ).fit(documents)
+
+
+def _leading_terms(model: LDAModel, vocabulary: DataFrame, size: int) -> DataFrame:
+    """Each topic's best terms by the term score of Blei and Lafferty (2009).
+
+    By weight alone, the words that everyone uses would lead every topic.
+    """
+    entries = F.inline(F.arrays_zip("termIndices", "termWeights"))
+    weights = model.describeTopics(model.vocabSize()).select("topic", entries.alias("index", "weight"))
+    surprise = F.ln("weight") - F.avg(F.ln("weight")).over(Window.partitionBy("index"))
+    scored = weights.withColumn("score", F.col("weight") * surprise).join(vocabulary, "index")
+    best = top_per_group(scored, ["topic"], [F.desc("score"), "term"], size)
+    return best.select("topic", "place", "term", "weight", "score")
+
+
 def learn_topics(
     bucketed: DataFrame,
     stopwords: Stopwords,
     folder: str,
-    topics: int = 8,
+    topics: int = 12,
     leading_terms: int = 10,
     vocabulary_size: int = 20_000,
-    iterations: int = 20,
+    iterations: int = 30,
     seed: int = 42,
 ) -> DataFrame:
     """Each room's monthly mix of topics, with every topic's leading terms.
 
-    The ``model``, the weighted ``terms`` and the ``mixes`` are stored under ``folder``.
+    The ``model`` with its ``vocabulary``, the ``terms`` and the ``mixes`` are stored in ``folder``.
     """
     spark = bucketed.sparkSession
     words = word_rows(bucketed, stopwords, *PARTITION_KEY).where(F.col("term").rlike(r"\A\p{L}+\z"))
     counts = materialize(words.groupBy(*PARTITION_KEY, "term").count())
-    vocabulary = _vocabulary(counts, vocabulary_size)
+    vocabulary = save(_vocabulary(counts, vocabulary_size), f"{folder}/vocabulary")
     size = vocabulary.count()
     if not size:
         return save(spark.createDataFrame([], _MIX_COLUMNS), f"{folder}/mixes")
 
-    documents = _documents(counts, vocabulary, size)
-    # The mini-batches add up to one pass over a large corpus, and to several over a small one.
-    batch_share = min(1.0, max(1 / iterations, _MIN_BATCH_DOCUMENTS / documents.count()))
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=batch_share,
-        learningOffset=1.0,
-    ).fit(documents)
+    documents = across_cores(_documents(counts, vocabulary, size), *PARTITION_KEY)
+    model = _fit(documents.sortWithinPartitions(*PARTITION_KEY), topics, iterations, seed)
     save_model(spark, PipelineModel([model]), f"{folder}/model")
 
-    ranked = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "entry")
-    described = model.describeTopics(leading_terms).select("topic", ranked)
-    terms = save(
-        described.select("topic", "rank", "entry.*")
-        .toDF("topic", "rank", "index", "weight")
-        .join(vocabulary, "index")
-        .select("topic", (F.col("rank") + 1).alias("place"), "term", "weight"),
-        f"{folder}/terms",
-    )
+    terms = save(_leading_terms(model, vocabulary, leading_terms), f"{folder}/terms")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     names = terms.groupBy("topic").agg(F.array_join(in_order, " ").alias("leading_terms"))
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")

@@ -16,17 +16,19 @@ _LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
-def _json_object(payload: Column) -> Column:
-    """The payload's fields as untyped JSON values; null unless it is exactly one JSON object.
+def _with_json_object(records: DataFrame) -> DataFrame:
+    """Add ``_object``: the payload's fields as untyped JSON; null unless it is exactly one object.
 
     The parser stops after one value and ignores what follows. So the payload is parsed inside a
-    list, followed by its own hash: only a payload that is a single value leaves that second.
+    list, followed by its own hash: only a payload that is a single value leaves the hash second.
     """
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.format_string(",%d]", seal)))
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
     fields = ",".join(f"{name}:variant" for name in PAYLOAD_FIELDS)
-    is_single = F.try_variant_get(sealed, "$[1]", "long") == seal
-    return F.when(is_single, F.try_variant_get(sealed, "$[0]", f"struct<{fields}>"))
+    is_single = F.try_variant_get("_list", "$[1]", "long") == seal
+    first = F.try_variant_get("_list", "$[0]", f"struct<{fields}>")
+    parsed = records.withColumn("_list", F.try_parse_json(sealed))
+    return parsed.withColumn("_object", F.when(is_single, first))
 
 
 def _typed(value: Column, kind: str) -> Column:
@@ -34,14 +36,13 @@ def _typed(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
 
 
-def utc_time(text: Column) -> Column:
+def _utc_time(text: Column) -> Column:
     """An ISO 8601 time with offset as UTC; null for any other text or an impossible date."""
     local = F.regexp_extract(text, rf"\A({_LOCAL_TIME})(?:{_OFFSET})\z", 1).try_cast("timestamp_ntz")
     offset = F.when(text.endswith("Z"), "+00:00").otherwise(F.right(text, F.lit(6)))
     hours, minutes = (offset.substr(start, 2).try_cast("int") for start in (2, 5))
     sign = F.when(offset.startswith("-"), -1).otherwise(1)
-    time = local - F.make_dt_interval(mins=sign * (hours * 60 + minutes))
-    return F.when(time.between(moment(datetime.min), moment(datetime.max)), time)
+    return local - F.make_dt_interval(mins=sign * (hours * 60 + minutes))
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -50,16 +51,17 @@ def judge_records(records: DataFrame) -> DataFrame:
         name: _typed(F.col("_object")[name], "BOOLEAN" if name == "is_edited" else "STRING")
         for name in PAYLOAD_FIELDS
     }
+    is_on_calendar = F.col("sent_at").between(moment(datetime.min), moment(datetime.max))
     reason = (
         F.when(F.col("_object").isNull(), "bad_json")
         .when(~is_true(F.col("room_id") != ""), "bad_room")
         .when(~is_true(is_time_uuid("message_id")), "bad_id")
-        .when(F.col("sent_at").isNull(), "bad_time")
+        .when(~is_true(is_on_calendar), "bad_time")
     )
     decoded = (
-        records.withColumn("_object", _json_object(F.col("payload")))
+        _with_json_object(records)
         .withColumns(fields)
-        .withColumns({"message_id": F.lower("message_id"), "sent_at": utc_time(F.col("sent_at"))})
+        .withColumns({"message_id": F.lower("message_id"), "sent_at": _utc_time(F.col("sent_at"))})
     )
     # Coming out of a generator keeps the reason from being substituted into later filters, which
     # would parse each payload again for every field that the reason depends on.

@@ -72,24 +72,31 @@ def stacked(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     return reduce(DataFrame.union, named)
 
 
-def summary(bucketed: DataFrame, hot_room: str) -> DataFrame:
-    """Totals, largest room, devices, types, the hot room's buckets and the top users."""
-    rooms = bucketed.groupBy("room_id").count()
-    hot_rows = bucketed.where(F.col("room_id") == hot_room)
+def measured(rows: DataFrame, **metrics: Column) -> DataFrame:
+    """Aggregates over all rows from one pass, as one row of ``metric`` and ``n`` for each."""
+    values = rows.agg(*(measure.alias(name) for name, measure in metrics.items()))
+    return values.unpivot([], list(metrics), "metric", "n")
 
-    def overall(rows: DataFrame, measure: Column) -> DataFrame:
-        return rows.agg(F.lit("all"), measure)
 
-    metrics = {
-        "total_rows": overall(rooms, total("count")),
-        "rooms": overall(rooms, F.count_if(F.col("count") > 0)),
-        "hot_room_buckets": overall(hot_rows, F.count_distinct("bucket_id")),
+def summary(bucketed: DataFrame, hot_room: str) -> DataFrame:
+    """Totals, largest room, devices, types, the hot room's buckets and the top users."""
+    hot_buckets = F.count_if(F.col("room_id") == hot_room)
+    rooms = (
+        bucketed.groupBy("room_id", F.when(F.col("room_id") == hot_room, F.col("bucket_id")))
+        .count()
+        .groupBy("room_id")
+        .agg(F.sum("count").alias("rows"), hot_buckets.alias("hot_buckets"))
+    )
+    totals = measured(
+        rooms, total_rows=total("rows"), rooms=F.count("*"), hot_room_buckets=total("hot_buckets")
+    )
+    counts = {
         "largest_room": most_frequent(bucketed, "room_id", 1).drop("place"),
         "device": bucketed.groupBy("device").count(),
         "msg_type": bucketed.groupBy("msg_type").count(),
         "top_user": most_frequent(bucketed, "user_id", 5).drop("place"),
     }
-    return stacked(metrics, "metric").toDF("metric", "item", "n")
+    return totals.select("metric", F.lit("all").alias("item"), "n").union(stacked(counts, "metric"))
 
 
 def device_type_cube(bucketed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Joining
 rows to an aggregate of themselves, the usual case here, does not qualify, so those joins are salted.
+A lookup under Spark's broadcast threshold is broadcast instead, and then nothing is shuffled at all.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.session import shuffle_width
+from chatlake.session import is_broadcast_size, shuffle_width
 from chatlake.sources.scratch import cached, checkpoint
 
 
@@ -50,6 +51,8 @@ def salted_join(
     Only the lookup rows of hot keys are copied. ``hot`` comes from :func:`hot_keys` and is counted
     from the facts unless given. Salts are hashes of the row, so a retried task repeats them.
     """
+    if is_broadcast_size(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
     if hot is None:
         hot = hot_keys(facts.groupBy(*on).count(), on)
     return _join_copies(_spread(facts, on, hot), lookup, on, hot, how)
@@ -63,4 +66,10 @@ def repeated_join(
     hot = checkpoint(hot)
     placed = _spread(facts, on, hot).repartition(shuffle_width(facts.sparkSession), *on, "_salt")
     with cached(placed.sortWithinPartitions(*on, "_salt")) as spread:
-        yield lambda lookup: _join_copies(spread, lookup, on, hot, "inner")
+
+        def join(lookup: DataFrame) -> DataFrame:
+            if is_broadcast_size(lookup):
+                return facts.join(F.broadcast(lookup), list(on))
+            return _join_copies(spread, lookup, on, hot, "inner")
+
+        yield join

@@ -36,7 +36,7 @@ class Dataset:
 
     def texts(self) -> DataFrame:
         """:meth:`bucketed`, for queries whose main work is on every message's text."""
-        return across_cores(self.bucketed())
+        return across_cores(self.bucketed(), *schemas.MESSAGE_KEY)
 
     def archived(self) -> DataFrame:
         """The rows of the cold archive."""

@@ -24,7 +24,7 @@ def train_sentiment_classifier(
     return train_and_classify(data.texts(), data.labels(), data.stopwords(), folder, first_test_bucket)
 
 
-def discussion_topics(spark: SparkSession, data_dir: str, topics: int = 8) -> DataFrame:
+def discussion_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFrame:
     """The recurring topics with their leading terms, and each room's mix of them per month."""
     data = Dataset(spark, data_dir)
     return learn_topics(data.texts(), data.stopwords(), scratch_folder(spark, "topics"), topics)

@@ -98,9 +98,16 @@ def nightly_lifecycle_run(
 ) -> DataFrame:
     """The balance per bucket of one night's writes, archiving and purging."""
     data = Dataset(spark, data_dir)
-    live, archive = _live_copy(data), _archive_copy(data)
-    quarantine = scratch_table(spark, layouts.QUARANTINED_WRITES)
-    return jobs.nightly(data.writes(), live, archive, quarantine, run_time, months_old, ttl_seconds)
+    return jobs.nightly(
+        data.writes(),
+        live=_live_copy(data),
+        archive=_archive_copy(data),
+        expired=scratch_table(spark, layouts.REMOVED_ROWS),
+        quarantine=scratch_table(spark, layouts.QUARANTINED_WRITES),
+        run_time=run_time,
+        months_old=months_old,
+        ttl_seconds=ttl_seconds,
+    )
 
 
 def full_run(

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 from chatlake.errors import SchemaMismatch, UnreadableInput
 from chatlake.functions.times import from_micros
+from chatlake.session import estimated_bytes
 from chatlake.sources.tables import Table, is_table
 
 # Formats that carry no column types of their own.
@@ -73,14 +74,14 @@ def _as_declared(field: StructField, found: DataType) -> Column | str:
     raise SchemaMismatch(f"expected {field.simpleString()}, found {found.simpleString()}")
 
 
-def across_cores(messages: DataFrame) -> DataFrame:
+def across_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input over all cores before work that is heavy per row, such as tokenizing.
 
     Up to the size of a Parquet row group, input may reach just one task. More is left unshuffled.
     """
-    if messages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _ROW_GROUP_BYTES:
-        return messages
-    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, "message_id")
+    if estimated_bytes(rows) > _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 def read_lines(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -23,12 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from chatlake.errors import ConcurrentWrite, SchemaMismatch, UnreadableInput
-from chatlake.functions.ids import newest_first
+from chatlake.functions.ids import id_ticks
+from chatlake.session import estimated_bytes
 from chatlake.sources.files import Folder
 
 WRITE_MODES = ("default", "optimized")
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
+# Rebalancing splits a hot partition only into pieces of Spark's advisory size, which leaves cores
+# idle on a middling write. Ranges fill them, and at such sizes their sampling pass costs little.
+_SPLIT_BY_RANGE_BYTES = range(8 * 1024 * 1024, 128 * 1024 * 1024)
+
 _VERSIONS = "_versions"
 # The folder name under which Spark files an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -250,9 +255,14 @@ class Table:
     def _arranged(self, rows: DataFrame, shuffle: bool) -> DataFrame:
         layout = self.layout
         if shuffle and (layout.key or layout.partition_by):
-            rows = rows.hint("rebalance", *layout.partition_by)
+            if estimated_bytes(rows) in _SPLIT_BY_RANGE_BYTES:
+                rows = rows.repartitionByRange(*layout.partition_by, *layout.key)
+            else:
+                rows = rows.hint("rebalance", *layout.partition_by)
         if layout.newest_first:
-            rows = rows.sortWithinPartitions(*layout.partition_by, "room_id", *newest_first())
+            # A sort works out expressions again for every comparison, so the ticks are a column.
+            order = [*layout.partition_by, "room_id", F.desc("_ticks"), F.desc("message_id")]
+            rows = rows.withColumn("_ticks", id_ticks()).sortWithinPartitions(*order).drop("_ticks")
         return rows
 
     def _paths_in(self, partitions: Iterable[tuple[str, ...]]) -> list[str]:
@@ -263,7 +273,7 @@ class Table:
         schema = self.layout.schema
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select(*nulls).where("false")
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         columns = {"_file": F.col("_metadata.file_path")}
         for name in self.layout.partition_by:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: the source, the checkpoint and the handling of a batch.
 
-No job sets a watermark. Clients' clocks can be years off and old versions are replayed months later,
-so any watermark would drop real writes. State is kept in RocksDB, on disk and not on the heap.
+No job sets a watermark on a message's own times. Clients' clocks can be years off and old versions are
+replayed months later, so it would drop real writes. State is kept in RocksDB, off the heap.
 """
 
 import math
@@ -18,6 +18,7 @@ from chatlake.sources.scratch import cached
 from chatlake.sources.tables import Layout, Table
 
 BATCHES_BETWEEN_COMPACTIONS = 50
+REDELIVERY_HORIZON = "spark.chatlake.redeliveryHorizon"
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,8 +39,16 @@ def read_stream(
 
 
 def distinct_writes(writes: DataFrame) -> DataFrame:
-    """Each write once, however long after its first delivery it is delivered again."""
-    return writes.dropDuplicates(["write_id"])
+    """Each write once, however long after its first delivery it is delivered again.
+
+    Where the broker bounds that time, setting ``spark.chatlake.redeliveryHorizon`` (say, to
+    ``7 days``) lets older ids be forgotten. It runs on arrival time, so no write is ever too late.
+    """
+    horizon = writes.sparkSession.conf.get(REDELIVERY_HORIZON, None)
+    if horizon is None:
+        return writes.dropDuplicates(["write_id"])
+    arrivals = writes.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arrivals.dropDuplicatesWithinWatermark(["write_id"]).drop("_arrived")
 
 
 def output_table(stream: DataFrame, folder: str, layout: Layout, name: str = "result") -> Table:

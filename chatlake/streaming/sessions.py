@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.numbers import is_true
 from chatlake.functions.times import cell_of, seconds
 from chatlake.operators.conversations import SESSION_GAP_SECONDS, number_sessions, span_of
+from chatlake.operators.skew import salted_join
 from chatlake.sources.schemas import LONG, TEXT, TIME, schema_of
 from chatlake.sources.scratch import cached
 from chatlake.sources.tables import Layout
@@ -38,7 +39,7 @@ def _within_reach(stored: DataFrame, writes: DataFrame, gap_seconds: int) -> Dat
     reach = writes.groupBy("user_id").agg(
         (F.min("sent_at") - gap).alias("since"), (F.max("sent_at") + gap).alias("until")
     )
-    near = stored.join(reach, "user_id").where("ended_at >= since AND started_at <= until")
+    near = salted_join(stored, reach, ["user_id"]).where("ended_at >= since AND started_at <= until")
     return near.select(*stored.columns)
 
 

@@ -39,8 +39,13 @@ def test_defaults():
 
 
 def test_a_failure_ends_the_process_with_a_non_zero_code(tmp_path):
-    command = [sys.executable, "-m", "chatlake", "migrate", "--source", tmp_path / "absent", "--target", tmp_path]
-    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    finished = subprocess.run(
+        [sys.executable, "-m", "chatlake", "migrate", "--source", tmp_path / "absent", "--target", tmp_path],
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
     assert finished.returncode == 1
     assert "cannot read" in finished.stderr
 
@@ -122,5 +127,6 @@ def test_a_stream_catches_up_with_its_inbox(run, stored, tmp_path):
     (tmp_path / "inbox").mkdir()
     writes = [message(write_id=1, content="the tea the jam tea")]
     pq.write_table(arrow_table(writes, schemas.WRITES), tmp_path / "inbox" / "1.parquet")
-    run("stream top-terms --inbox ~/inbox --output-dir ~/job --param stopwords=~/stopwords.txt --param size=1")
+    parameters = "--param stopwords=~/stopwords.txt --param size=1"
+    run(f"stream top-terms --inbox ~/inbox --output-dir ~/job {parameters}")
     assert values_of(stored("job/result"), "term", "occurrences") == [("tea", 2)]

@@ -14,11 +14,12 @@ from tests.builders import NOON, RUN_TIME, frame, id_at, values_of
 
 
 def payload(**fields) -> str:
-    return json.dumps({"room_id": "room_1", "message_id": id_at(), "sent_at": "2026-07-15T12:00:00Z"} | fields)
+    required = {"room_id": "room_1", "message_id": id_at(), "sent_at": "2026-07-15T12:00:00Z"}
+    return json.dumps(required | fields)
 
 
 def records(spark, *payloads, received_at=NOON):
-    rows = [{"record_id": at, "received_at": received_at, "payload": text} for at, text in enumerate(payloads)]
+    rows = [{"record_id": n, "received_at": received_at, "payload": text} for n, text in enumerate(payloads)]
     return frame(spark, rows, schemas.FEED)
 
 

@@ -95,7 +95,8 @@ def test_a_log_leaves_other_buckets_untouched_and_can_be_applied_twice(spark, ta
     target = table("target", rows=[message(1, JANUARY), message(2)])
     quarantine = table("quarantine", layouts.QUARANTINED_WRITES)
     january = target.paths[0]
-    writes = frame(spark, [message(2, write_id=1, content=None), message(3, None, write_id=2)], schemas.WRITES)
+    log = [message(2, write_id=1, content=None), message(3, None, write_id=2)]
+    writes = frame(spark, log, schemas.WRITES)
     for _ in range(2):
         migrate.apply_log(writes, target, quarantine)
     assert values_of(target.read(), "content") == [None, "text 1"]
@@ -169,10 +170,11 @@ def test_restoring_spares_live_rows_and_happens_once(table):
 @pytest.fixture
 def night(spark, table):
     """Runs the nightly job. One write is outdated by a stored row that the job then archives."""
-    table("live", rows=[message(1, CUTOFF - MICROSECOND, written_at=RUN_TIME), message(2, written_at=EXPIRING)])
+    cold = message(1, CUTOFF - MICROSECOND, written_at=RUN_TIME)
+    table("live", rows=[cold, message(2, written_at=EXPIRING)])
     writes = frame(spark, [message(1, CUTOFF, write_id=1), message(3, write_id=2)], schemas.WRITES)
-    quarantine = table("quarantine", layouts.QUARANTINED_WRITES)
-    return lambda archive: lifecycle.nightly(writes, table("live"), archive, quarantine, RUN_TIME)
+    aside = table("expired", layouts.REMOVED_ROWS), table("quarantine", layouts.QUARANTINED_WRITES)
+    return lambda archive: lifecycle.nightly(writes, table("live"), archive, *aside, RUN_TIME)
 
 
 def test_a_restarted_night_ends_with_the_same_tables_and_balance(table, night):
@@ -183,6 +185,7 @@ def test_a_restarted_night_ends_with_the_same_tables_and_balance(table, night):
         balance = sorted(map(tuple, night(archive).collect()))
         assert balance == [("2026-04", 1, 0, 1, 0, 0, 1), ("2026-07", 1, 1, 0, 1, 1, 0)]
         assert values_of(table("live").read(), "content") == ["text 3"]
+        assert values_of(table("expired", layouts.REMOVED_ROWS).read(), "content") == ["text 2"]
 
 
 def test_a_night_fails_if_its_counts_do_not_balance(table, night, monkeypatch):

@@ -63,9 +63,10 @@ def test_a_stopword_file_is_tidied(spark, tmp_path):
 
 
 def test_only_small_inputs_are_spread_over_the_cores(spark, messages):
-    assert across_cores(messages).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spread = across_cores(messages, "message_id")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     large = synthetic_messages(spark, 10**10, NOON)
-    assert across_cores(large) is large
+    assert across_cores(large, "message_id") is large
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, messages):

@@ -17,7 +17,11 @@ def results(request, spark):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(query: str, folder: str):
-        return named_queries()[query](spark.newSession(), folders[folder]).toArrow()
+        session = spark.newSession()
+        if folder == "awkward_dir":
+            # Take the shuffled and salted joins that large tables would.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return named_queries()[query](session, folders[folder]).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {(case["query"], case["folder"]): pool.submit(run, **case) for case in cases}

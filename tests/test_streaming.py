@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from chatlake.plans import equivalent_sql
 from chatlake.plans.dataset import Dataset
+from chatlake.session import overridden
 from chatlake.sources import schemas
 from chatlake.sources.tables import Table
 from chatlake.streaming import ingest, monitors, runner, sessions, text
@@ -84,9 +85,10 @@ def run_roughly(spark, data_dir, folder, query):
 @pytest.fixture(scope="module")
 def rough_runs(spark, awkward_dir, tmp_path_factory):
     pool = ThreadPoolExecutor(5)
+    folders = {query: tmp_path_factory.mktemp(query) for query in JOBS}
     yield {
-        query: pool.submit(run_roughly, spark.newSession(), awkward_dir, tmp_path_factory.mktemp(query), query)
-        for query in JOBS
+        query: pool.submit(run_roughly, spark.newSession(), awkward_dir, folder, query)
+        for query, folder in folders.items()
     }
     pool.shutdown(cancel_futures=True)
 
@@ -160,6 +162,21 @@ def test_a_term_outside_the_leaders_keeps_its_count(spark, tmp_path):
     assert values_of(leaders, "term", "occurrences") == [("jam", 3)]
 
 
+@pytest.mark.parametrize(
+    "job", [partial(monitors.hot_room_alerts, threshold=2), monitors.edit_delays], ids=["alerts", "edits"]
+)
+def test_a_redelivery_horizon_drops_repeats_but_no_old_write(spark, tmp_path, job):
+    feeder = Feeder(spark, tmp_path, job)
+    original, edit = write(1, written_at=NOON), write(1, write_id=2, written_at=NOON, is_edited=True)
+    with overridden(spark, {runner.REDELIVERY_HORIZON: "1 hour"}):
+        assert feeder.deliver(original, original, write(3, written_at=RUN_TIME)).catch_up().isEmpty()
+        result = feeder.deliver(original, edit).catch_up()
+    if job is monitors.edit_delays:
+        assert values_of(result, "edit_write_id", "original_write_id") == [(2, 1)]
+    else:
+        assert values_of(result, "writes") == [2, 2]
+
+
 def test_a_restart_does_not_load_the_snapshot_again(spark, tmp_path):
     def cutover_from(*rows):
         return partial(ingest.cutover, snapshot=frame(spark, rows, schemas.MESSAGES))
