@@ -13,12 +13,13 @@ from chatlake.jobs import lifecycle, load, migrate, reporting
 from chatlake.jobs.full_run import run_all
 from chatlake.models.pretrained import segment_with
 from chatlake.operators import cleaning, reconciliation, reports
+from chatlake.operators.lifecycle import with_archive_folders
 from chatlake.operators.wordlists import Compounds, Lexicon, Stopwords
 from chatlake.plans import named_queries
 from chatlake.sources import layouts, schemas
 from chatlake.sources.readers import across_cores, read_dataset, read_lines
 from chatlake.sources.synthetic import synthetic_messages
-from chatlake.sources.tables import Layout, Table, save
+from chatlake.sources.tables import Layout, Table, is_table, save
 from chatlake.streaming.runner import read_stream
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -40,6 +41,13 @@ def _source(spark: SparkSession, args: Namespace, schema: StructType = schemas.M
     return read_dataset(spark, args.source, schema, args.source_format, options, derived)
 
 
+def _target(spark: SparkSession, args: Namespace, write_mode: str = "optimized", **layout) -> Table:
+    """The bucketed table, whether a batch job or a stream made it, or a new one."""
+    is_stream_fed = is_table(spark, args.target) and Table(spark, args.target).layout.optional
+    expected = layouts.STREAM_FED if is_stream_fed else replace(layouts.BUCKETED, **layout)
+    return Table(spark, args.target, expected, write_mode)
+
+
 def _beside_target(spark: SparkSession, args: Namespace, name: str, layout: Layout) -> Table:
     return Table(spark, f"{args.target}/{name}", layout)
 
@@ -67,6 +75,16 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
     load.load(_source(spark, args, schemas.FEED), Table(spark, args.target, layouts.ROOM_KEYED), rejected)
 
 
+@command("import", "kind", *SOURCE, "--target")
+def run_import(spark: SparkSession, args: Namespace) -> None:
+    """Copy existing bucketed rows, unchanged, into a live table or an archive that jobs can update."""
+    rows = _source(spark, args, schemas.BUCKETED_MESSAGES)
+    if args.kind == "archive":
+        Table(spark, args.target, layouts.ARCHIVE).upsert(with_archive_folders(rows))
+    else:
+        _target(spark, args).upsert(rows)
+
+
 @command("profile", *SOURCE, "--output-dir")
 def run_profile(spark: SparkSession, args: Namespace) -> None:
     """Report the source's schema, size, nulls, time range and busiest rooms."""
@@ -77,7 +95,7 @@ def run_profile(spark: SparkSession, args: Namespace) -> None:
 def run_migrate(spark: SparkSession, args: Namespace) -> None:
     """Copy the source into a table keyed by room and month; untimed rows go to TARGET/quarantine."""
     source = _source(spark, args)
-    target = Table(spark, args.target, replace(layouts.BUCKETED, ttl_seconds=args.ttl_seconds), args.mode)
+    target = _target(spark, args, args.mode, ttl_seconds=args.ttl_seconds or layouts.TTL_SECONDS)
     quarantine = _beside_target(spark, args, "quarantine", layouts.QUARANTINED_MESSAGES)
     if args.buckets_per_step:
         run = migrate.ResumableMigration(source, target, quarantine, args.run_time)
@@ -108,7 +126,7 @@ def run_migrate_to_store(spark: SparkSession, args: Namespace) -> None:
 @command("catch-up", *SOURCE, "--target", "--since")
 def run_catch_up(spark: SparkSession, args: Namespace) -> None:
     """Apply the source rows written since the last run to the target."""
-    target = Table(spark, args.target, layouts.BUCKETED)
+    target = _target(spark, args)
     if args.since:
         migrate.set_mark(target, args.since)
     quarantine = _beside_target(spark, args, "quarantine", layouts.QUARANTINED_MESSAGES)
@@ -118,7 +136,7 @@ def run_catch_up(spark: SparkSession, args: Namespace) -> None:
 @command("apply-writes", *SOURCE, "--target")
 def run_apply_writes(spark: SparkSession, args: Namespace) -> None:
     """Merge a log of inserts and edits into the target, the newest write winning."""
-    target = Table(spark, args.target, layouts.BUCKETED)
+    target = _target(spark, args)
     quarantine = _beside_target(spark, args, "quarantined_writes", layouts.QUARANTINED_WRITES)
     migrate.apply_log(_source(spark, args, schemas.WRITES), target, quarantine)
 
@@ -166,7 +184,7 @@ def run_purge(spark: SparkSession, args: Namespace) -> None:
 @command("restore", "--archive", "--target", "--first-month", "--last-month", "--run-time", "--ttl-seconds")
 def run_restore(spark: SparkSession, args: Namespace) -> None:
     """Bring a range of archived months back without overwriting live rows."""
-    archive, live = Table(spark, args.archive), Table(spark, args.target, layouts.BUCKETED)
+    archive, live = Table(spark, args.archive), _target(spark, args)
     months = args.first_month, args.last_month
     restored = lifecycle.restore(archive, live, *months, args.run_time, args.ttl_seconds)
     _show(restored.groupBy("outcome").count())
@@ -177,7 +195,7 @@ def run_nightly(spark: SparkSession, args: Namespace) -> None:
     """Apply a log of writes, archive cold rows, purge expired ones and balance the counts."""
     balance = lifecycle.nightly(
         _source(spark, args, schemas.WRITES),
-        live=Table(spark, args.target, layouts.BUCKETED),
+        live=_target(spark, args),
         archive=Table(spark, args.archive, layouts.ARCHIVE),
         expired=_beside_target(spark, args, "expired", layouts.REMOVED_ROWS),
         quarantine=_beside_target(spark, args, "quarantined_writes", layouts.QUARANTINED_WRITES),

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from chatlake.functions.times import as_utc
 from chatlake.plans import named_queries
 from chatlake.sources.connectors import CASSANDRA_FORMAT
-from chatlake.sources.layouts import MONTHS_OLD, TTL_SECONDS
+from chatlake.sources.layouts import MONTHS_OLD
 from chatlake.sources.schemas import HOT_ROOM
 from chatlake.sources.tables import WRITE_MODES
 from chatlake.streaming import ingest, monitors, sessions, text
@@ -32,6 +32,13 @@ def time(value: str) -> datetime:
     return as_utc(datetime.now(UTC) if value == "now" else datetime.fromisoformat(value))
 
 
+def positive(value: str) -> int:
+    """A whole number above zero."""
+    if int(value) < 1:
+        raise argparse.ArgumentTypeError(f"expected a number above 0, got {value}")
+    return int(value)
+
+
 def assignment(value: str) -> tuple[str, str]:
     """A ``NAME=VALUE`` pair."""
     name, equals, assigned = value.partition("=")
@@ -81,8 +88,8 @@ OPTIONS = {
     "--run-time": _value("now", "the moment that the job acts as of, in ISO 8601", type=time),
     "--mode": _value("optimized", "whether to tune the write", choices=WRITE_MODES),
     "--months-old": _value(MONTHS_OLD, "age at which a message is cold"),
-    "--ttl-seconds": _value(TTL_SECONDS, "how long a row lives after it was written"),
-    "--buckets-per-step": {"type": int, "help": "record progress every so many buckets, and resume"},
+    "--ttl-seconds": {"type": positive, "help": "a row's life (default: as the table records, 30 days)"},
+    "--buckets-per-step": {"type": positive, "help": "record progress every so many buckets, and resume"},
     "--since": {"type": time, "help": "start from this time instead of the stored mark"},
     "--merge": {"action": "store_true", "help": "keep what the archive already holds"},
     "--first-month": {"required": True, "metavar": "YYYY-MM", "help": "first month to restore"},
@@ -92,12 +99,13 @@ OPTIONS = {
     "--compounds": _path("UTF-8 text file with one compound word per line", required=False),
     "--segmenter": {"metavar": "MODULE:FUNCTION", "help": "pretrained word segmenter"},
     "--count": _value(20_000, "messages to invent"),
-    "--keep-versions": _value(10, "versions that must stay readable"),
+    "--keep-versions": _value(10, "versions that must stay readable", type=positive),
     "--inbox": _path("folder in which Parquet files arrive"),
     "--every-seconds": {"type": int, "help": "keep running at this interval instead of catching up once"},
     "--data-dir": _path("folder with one <table>.parquet per input table"),
     "--save-to": _path("store the result instead of showing its first rows", required=False),
     "--param": _pairs("a keyword parameter of the query or job"),
+    "kind": {"choices": ("live", "archive")},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }

@@ -7,7 +7,7 @@ from chatlake.functions.numbers import ColumnOrName, column
 
 # What counts as white space, a word character, a link and an emoticon. The classes are spelled out
 # because \s and \w cover only ASCII in Java patterns.
-WHITE_SPACE = r"\p{Z}\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85"
+WHITE_SPACE = r"\p{Z}\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x{85}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 URL = rf"(?:https?://|www\.)[^{WHITE_SPACE}]+"
 EMOTICON = r"=[()]+|:\)|:\(|<3|\?{2,}|!{2,}"
@@ -36,6 +36,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return column(text).isNull() | ~column(text).rlike(f"[^{WHITE_SPACE}]")
 
 
+def digest(text: ColumnOrName) -> Column:
+    """The 32 bytes of SHA-256, to stand in for a text of any length where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def urls(text: ColumnOrName) -> Column:
     """The lower-cased links of a text. A link runs to the next white space."""
     return _find_all(folded(text), URL)

@@ -16,7 +16,7 @@ from chatlake.jobs.timing import timed
 from chatlake.operators import lifecycle
 from chatlake.operators.migration import buckets_of, with_bucket
 from chatlake.operators.partitions import rows_per_bucket
-from chatlake.sources.layouts import MONTHS_OLD, TTL_SECONDS
+from chatlake.sources.layouts import MONTHS_OLD
 from chatlake.sources.schemas import ROW_KEY
 from chatlake.sources.scratch import checkpoint, materialize
 from chatlake.sources.tables import Table
@@ -24,6 +24,14 @@ from chatlake.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
+def _time_to_live(live: Table, chosen: int | None) -> int:
+    """The caller's choice, or else the one recorded when the table was created."""
+    ttl_seconds = live.layout.ttl_seconds if chosen is None else chosen
+    if ttl_seconds is None:
+        raise ValueError(f"{live.path} records no time to live, so one must be given")
+    return ttl_seconds
+
+
 def warn_if_rows_expire_first(run_time: datetime, months_old: int, ttl_seconds: int) -> None:
     """Warn when new messages will expire long before they are old enough to be archived."""
     archive_age = as_utc(run_time) - archive_cutoff(run_time, months_old)
@@ -76,9 +84,9 @@ def move_cold(live: Table, archive: Table, cutoff: datetime) -> None:
         live.remove_where(lifecycle.is_cold(cutoff))
 
 
-def purge(live: Table, expired: Table, run_time: datetime, ttl_seconds: int = TTL_SECONDS) -> None:
+def purge(live: Table, expired: Table, run_time: datetime, ttl_seconds: int | None = None) -> None:
     """Move the rows whose time to live has ended to ``expired``."""
-    is_expired = lifecycle.is_expired(run_time, ttl_seconds)
+    is_expired = lifecycle.is_expired(run_time, _time_to_live(live, ttl_seconds))
     with timed(f"purging {live.path}"):
         expired.receive(live.read().where(is_expired), leaving=live)
         live.remove_where(is_expired)
@@ -90,9 +98,10 @@ def restore(
     first_month: str,
     last_month: str,
     run_time: datetime,
-    ttl_seconds: int = TTL_SECONDS,
+    ttl_seconds: int | None = None,
 ) -> DataFrame:
     """Bring archived months back without displacing live rows; returns the rows restored."""
+    ttl_seconds = _time_to_live(live, ttl_seconds)
     with timed(f"restoring {first_month} through {last_month}"):
         wanted = lifecycle.archived_months(archive.read(), first_month, last_month)
         present = live.read_partitions_of(wanted)
@@ -109,13 +118,14 @@ def nightly(
     quarantine: Table,
     run_time: datetime,
     months_old: int = MONTHS_OLD,
-    ttl_seconds: int = TTL_SECONDS,
+    ttl_seconds: int | None = None,
 ) -> DataFrame:
     """Apply writes, archive cold rows and purge expired ones; returns the balance per bucket.
 
     The run time names the run. Started again under the same one, the job does not repeat the
     writes: an outdated write could otherwise fill the place of a row that has since been moved.
     """
+    ttl_seconds = _time_to_live(live, ttl_seconds)
     warn_if_rows_expire_first(run_time, months_old, ttl_seconds)
     run = as_utc(run_time).isoformat()
     if live.notes.get("nightly_run") != run:

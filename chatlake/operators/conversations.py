@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.ids import TICKS_LIMIT, id_ticks
 from chatlake.functions.numbers import floor_to, quotient
+from chatlake.functions.text import digest
 from chatlake.functions.times import (
     MICROS_PER_SECOND,
     cell_of,
@@ -18,7 +19,7 @@ from chatlake.functions.times import (
     seconds,
     to_micros,
 )
-from chatlake.operators.ordering import SLICE_SECONDS, SLICE_TICKS, SlicedOrder, exact_percentiles
+from chatlake.operators.ordering import SlicedOrder, exact_percentiles, slice_seconds, slice_ticks
 from chatlake.operators.skew import hot_keys, salted_join
 from chatlake.sources.scratch import checkpoint, materialize
 
@@ -69,8 +70,8 @@ def replies(bucketed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
         "bucket_id",
     )
     # Unset clocks pile messages onto whole times such as midnight. Those are split by insert time.
-    start = floor_to("sent_us", SLICE_SECONDS * MICROS_PER_SECOND)
-    pile = F.when(F.col("sent_us") == start, quotient("ticks", SLICE_TICKS)).otherwise(TICKS_LIMIT)
+    start = floor_to("sent_us", slice_seconds(rows) * MICROS_PER_SECOND)
+    pile = F.when(F.col("sent_us") == start, quotient("ticks", slice_ticks(rows))).otherwise(TICKS_LIMIT)
     order = SlicedOrder(
         ["room_id"], F.struct(start, pile), ["sent_us", "ticks", "message_id", "bucket_id"]
     )
@@ -103,10 +104,12 @@ def reply_times(bucketed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 def resends(messages: DataFrame, gap_seconds: int = RETRY_GAP_SECONDS) -> DataFrame:
     """Messages that repeat their author's text within the gap, with the first of their chain."""
-    group = ["room_id", "user_id", "content"]
+    group = ["digest", "room_id", "user_id"]
     on = [*group, "cell"]
-    rows = messages.dropna(subset=[*group, "sent_at"]).select(
-        *group, "message_id", "sent_at", cell_of("sent_at", gap_seconds).alias("cell")
+    rows = (
+        messages.dropna(subset=["user_id", "content", "sent_at"])
+        .withColumns({"digest": digest("content"), "cell": cell_of("sent_at", gap_seconds)})
+        .select(*on, "message_id", "sent_at")
     )
     cells = rows.groupBy(*on).agg(*span_of("sent_at"), F.count("*").alias("count"))
     chain = Window.partitionBy(*group, "session_no")
@@ -117,13 +120,16 @@ def resends(messages: DataFrame, gap_seconds: int = RETRY_GAP_SECONDS) -> DataFr
         .where(F.col("chain_rows") > 1)
         .select(*on, "count", "chain_start")
     )
-    chained = checkpoint(salted_join(rows, chained_cells, on, hot=hot_keys(chained_cells, on)))
-
     chain_key = [*group, "chain_start"]
-    first = F.min_by("message_id", F.struct("sent_at", id_ticks(), "message_id"))
-    originals = chained.groupBy(*chain_key).agg(first.alias("original_id"))
+    in_chains = salted_join(rows, chained_cells, on, hot=hot_keys(chained_cells, on))
+    chained = materialize(in_chains.select(*chain_key, "message_id", "sent_at"))
+    originals = materialize(
+        chained.where(F.col("sent_at") == F.col("chain_start"))
+        .groupBy(*chain_key)
+        .agg(F.min_by("message_id", F.struct(id_ticks(), "message_id")).alias("original_id"))
+    )
     return (
-        salted_join(chained.drop("count"), originals, chain_key)
+        salted_join(chained, originals, chain_key)
         .where(F.col("message_id") != F.col("original_id"))
         .withColumn("delay_us", micros_between("chain_start", "sent_at"))
         .select("room_id", "message_id", "user_id", "original_id", "delay_us")

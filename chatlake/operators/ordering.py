@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 from chatlake.functions.ids import TICKS_PER_SECOND, id_ticks
 from chatlake.functions.numbers import ColumnOrName, column, floor_to, or_zero, quotient
 
-SLICE_SECONDS = 600
-SLICE_TICKS = SLICE_SECONDS * TICKS_PER_SECOND
+SLICE_SETTING = "spark.chatlake.sliceSeconds"
+
+
+def slice_seconds(rows: DataFrame) -> int:
+    """How much of one room's time a task takes on: ten minutes unless the session sets less or more."""
+    return int(rows.sparkSession.conf.get(SLICE_SETTING, "600"))
+
+
+def slice_ticks(rows: DataFrame) -> int:
+    """:func:`slice_seconds` in the ticks of a message id."""
+    return slice_seconds(rows) * TICKS_PER_SECOND
 
 
 @dataclass(frozen=True)
@@ -80,7 +89,8 @@ def number_in_id_order(
     messages: DataFrame, group: Sequence[str], name: str, newest_first: bool = False
 ) -> DataFrame:
     """Number the messages of each group from 1 by the time inside their ids, then by id."""
-    order = SlicedOrder(group, quotient("_ticks", SLICE_TICKS), ["_ticks", "message_id"], newest_first)
+    slice_of = quotient("_ticks", slice_ticks(messages))
+    order = SlicedOrder(group, slice_of, ["_ticks", "message_id"], newest_first)
     return order.with_position(messages.withColumn("_ticks", id_ticks()), name).drop("_ticks")
 
 

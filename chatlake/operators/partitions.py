@@ -20,7 +20,7 @@ from chatlake.functions.times import (
     week_of,
     year_of,
 )
-from chatlake.operators.ordering import SLICE_TICKS
+from chatlake.operators.ordering import slice_ticks
 from chatlake.operators.ranking import leader, top, with_shared_place
 
 GRAINS = {"year": year_of, "month": month_of, "week": week_of, "day": day_of, "hour": hour_of}
@@ -180,7 +180,7 @@ def peak_insert_rate(messages: DataFrame, span_seconds: int = 60) -> DataFrame:
     stays linear where a sliding frame would recount a burst for each of its rows.
     """
     span = span_seconds * TICKS_PER_SECOND
-    width = max(SLICE_TICKS, span)
+    width = max(slice_ticks(messages), span)
     own_slice = floor_to("ticks", width)
     reached_from = F.array_distinct(F.array(own_slice, floor_to(F.col("ticks") - span, width)))
     ordered = Window.partitionBy("room_id", "slice").orderBy("ticks")

@@ -15,7 +15,7 @@ from chatlake.functions.ids import (
     newest_first,
 )
 from chatlake.functions.numbers import quotient
-from chatlake.operators.ordering import SLICE_TICKS, SlicedOrder, number_in_id_order
+from chatlake.operators.ordering import SlicedOrder, number_in_id_order, slice_ticks
 from chatlake.operators.ranking import latest_per_key, top, top_per_group
 from chatlake.operators.skew import salted_join
 from chatlake.sources.schemas import MESSAGE_KEY, PARTITION_KEY, ROW_KEY
@@ -128,7 +128,7 @@ def serve_requests(
     entries = _without_unrequested(in_scopes, cursors).withColumn("ticks", id_ticks())
     # A cursor has no bucket_id, so it sorts before the rows that carry its own id.
     order = SlicedOrder(
-        ["room_id", "scope"], quotient("ticks", SLICE_TICKS), ["ticks", "message_id", "bucket_id"]
+        ["room_id", "scope"], quotient("ticks", slice_ticks(entries)), ["ticks", "message_id", "bucket_id"]
     )
     is_message = F.col("request_id").isNull()
     merged = entries.unionByName(cursors, allowMissingColumns=True)

@@ -21,7 +21,7 @@ BUCKETED = Layout(
 ARCHIVE = Layout(schemas.ARCHIVED_MESSAGES, ROW_KEY, ("year", "month"), newest_first=True)
 
 # A table fed by a stream remembers each row's log position, to settle ties across batches.
-STREAM_FED = replace(BUCKETED, schema=schema_of(schemas.BUCKETED_MESSAGES, write_id=LONG))
+STREAM_FED = replace(BUCKETED, schema=schema_of(BUCKETED.schema, write_id=LONG), optional=("write_id",))
 
 QUARANTINED_MESSAGES = Layout(schemas.MESSAGES)
 QUARANTINED_WRITES = Layout(schemas.WRITES)

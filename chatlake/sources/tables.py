@@ -41,13 +41,17 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Layout:
-    """What a table holds and how its files are arranged; recorded with every version."""
+    """What a table holds and how its files are arranged; recorded with every version.
+
+    Writers may leave out the ``optional`` columns, which then hold null.
+    """
 
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     newest_first: bool = False
     ttl_seconds: int | None = None
+    optional: tuple[str, ...] = ()
 
     def to_record(self) -> dict:
         """The layout as JSON values."""
@@ -56,13 +60,8 @@ class Layout:
     @classmethod
     def from_record(cls, record: Mapping) -> "Layout":
         """The inverse of :meth:`to_record`."""
-        return cls(
-            StructType.fromJson(record["schema"]),
-            tuple(record["key"]),
-            tuple(record["partition_by"]),
-            record["newest_first"],
-            record["ttl_seconds"],
-        )
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in record.items()}
+        return cls(**values | {"schema": StructType.fromJson(record["schema"])})
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
@@ -70,6 +69,11 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).exists(_VERSIONS)
 
 
+def _holds_plain_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether starting an empty table in the folder would hide rows that are already there."""
+    return any(name.endswith(".parquet") or "=" in name for name in Folder(spark, path).children())
+
+
 class Table:
     """A stored table, as of the version that was the latest when it was opened or last changed.
 
@@ -93,6 +97,8 @@ class Table:
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/{_VERSIONS}")
         self.version = self._latest_version()
+        if self.version == 0 and _holds_plain_parquet(spark, path):
+            raise UnreadableInput(f"{path} holds plain Parquet files; import them into a table first")
         if self.version == 0 and layout is None:
             raise UnreadableInput(f"no table has been written to {path}")
         record = self._record(self.version) if self.version else {}
@@ -228,7 +234,7 @@ class Table:
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Data folders that the last few versions do not need, for the owner to clear away."""
-        recent = range(max(1, self.version - keep_versions + 1), self.version + 1)
+        recent = range(1, self.version + 1)[-max(keep_versions, 1) :]
         used = {path.split("/")[0] for number in recent for path in self._record(number)["paths"]}
         return [f"{self._data.path}/{name}" for name in self._data.children() if name not in used]
 
@@ -247,7 +253,9 @@ class Table:
     def _checked(self, rows: DataFrame) -> DataFrame:
         found = dict(rows.dtypes)
         for field in self.layout.schema:
-            if found.get(field.name) != field.dataType.simpleString():
+            if field.name in self.layout.optional and field.name not in found:
+                rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+            elif found.get(field.name) != field.dataType.simpleString():
                 offered = found.get(field.name, "no such column")
                 raise SchemaMismatch(f"{self.path} needs {field.simpleString()}, got {offered}")
         return rows.select(*self.layout.schema.names)
@@ -290,9 +298,9 @@ class Table:
         return sorted("/".join(unquote(uri).split("/")[-depth:]) for (uri,) in files)
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **notes) -> DataFrame:
+def save(rows: DataFrame, path: str, **notes) -> DataFrame:
     """Store a result in place of any earlier one at ``path`` and return it as read back."""
     schema = StructType.fromDDL(rows.schema.simpleString())
-    table = Table(rows.sparkSession, path, Layout(schema, partition_by=tuple(partition_by)))
+    table = Table(rows.sparkSession, path, Layout(schema))
     table.replace(rows, **notes)
     return table.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions.numbers import is_true
+from chatlake.functions.text import digest
 from chatlake.functions.times import (
     MICROS_PER_SECOND,
     cell_of,
@@ -128,7 +129,7 @@ def edit_delays(writes: DataFrame, folder: str, within_seconds: int = HOUR_SECON
 
     def side(name: str, edited: bool) -> DataFrame:
         chosen = writes.where(is_true("is_edited") == edited).select(
-            "write_id", *MESSAGE_KEY, "written_at", F.unhex(F.sha2("content", 256)).alias("digest")
+            "write_id", *MESSAGE_KEY, "written_at", digest("content").alias("digest")
         )
         return distinct_writes(chosen).select(
             *MESSAGE_KEY,

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from chatlake.session import overridden
+from chatlake.errors import VerificationFailed
+from chatlake.session import overridden, shuffle_width
 from chatlake.sources.scratch import cached
 from chatlake.sources.tables import Layout, Table
 
 BATCHES_BETWEEN_COMPACTIONS = 50
 REDELIVERY_HORIZON = "spark.chatlake.redeliveryHorizon"
 
-_STATE_SETTINGS = {
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,6 +29,15 @@ _STATE_SETTINGS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """RocksDB unless the session has chosen a store. One machine gets no more stores than cores."""
+    settings = {name: value for name, value in _ROCKSDB.items() if spark.conf.get(name, None) is None}
+    if spark.sparkContext.master.startswith("local"):
+        width = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(width)
+    return settings
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -64,7 +74,10 @@ def is_applied(table: Table, batch_id: int) -> bool:
 
     After a failure Spark hands over the last batch again; a change that cannot be repeated checks.
     """
-    return table.notes.get("batch", -1) >= batch_id
+    applied = table.notes.get("batch", -1)
+    if applied > batch_id:
+        raise VerificationFailed(f"{table.path} is ahead of the checkpoint, which must have been reset")
+    return applied == batch_id
 
 
 @dataclass(frozen=True)
@@ -92,10 +105,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-        width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        defaults = (_STATE_SETTINGS | width).items()
-        unset = {name: value for name, value in defaults if spark.conf.get(name, None) is None}
-        with overridden(spark, unset):
+        with overridden(spark, _state_settings(spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from chatlake.cli import build_parser, main
+from chatlake.operators.lifecycle import with_archive_folders
 from chatlake.sources import schemas
 from chatlake.sources.tables import Table
-from tests.builders import arrow_table, message, values_of
+from tests.builders import arrow_table, frame, message, values_of
+from tests.comparison import assert_same_table
 
 AS_OF = "--run-time 2026-10-31T10:11:12"
 
@@ -35,7 +37,18 @@ def stored(spark, tmp_path):
 def test_defaults():
     migrate = build_parser().parse_args("migrate --source a --target b".split())
     archive = build_parser().parse_args("archive --source a --output-dir b".split())
-    assert (migrate.mode, migrate.ttl_seconds, archive.months_old) == ("optimized", 2_592_000, 6)
+    assert (migrate.mode, archive.months_old) == ("optimized", 6)
+
+
+@pytest.mark.parametrize(
+    ("option", "recorded", "left"), [("", 2_592_000, 0), ("--ttl-seconds 9000000", 9_000_000, 5)]
+)
+def test_a_purge_follows_the_recorded_time_to_live(spark, run, tmp_path, option, recorded, left):
+    run(f"generate --target ~/source --count 5 --param days=1 {AS_OF}")
+    run(f"migrate --source ~/source --target ~/live {option} {AS_OF}")
+    run("purge --target ~/live --run-time 2026-12-01")
+    live = Table(spark, tmp_path / "live")
+    assert (live.layout.ttl_seconds, live.read().count()) == (recorded, left)
 
 
 def test_a_failure_ends_the_process_with_a_non_zero_code(tmp_path):
@@ -109,6 +122,15 @@ def test_unusable_input_fails_before_anything_is_written(run, tmp_path, line):
     assert not (tmp_path / "out").exists()
 
 
+def test_plain_parquet_is_imported_and_never_mistaken_for_an_empty_table(spark, run, stored, tmp_path):
+    rows = frame(spark, [message(1), message(2)])
+    with_archive_folders(rows).write.partitionBy("year", "month").parquet(str(tmp_path / "plain"))
+    run("archive --merge --source @/bucketed_messages.parquet --output-dir ~/plain", expect=1)
+    for kind in ("live", "archive"):
+        run(f"import {kind} --source ~/plain --target ~/{kind}")
+        assert_same_table(stored(kind).select(*rows.columns), rows)
+
+
 def test_migrating_to_another_store(spark, run, stored, tmp_path, awkward_dir):
     store = "--store-format json --store-option path=~/store --store-time-column timestamp"
     run(f"migrate-to-store --source @/chat_messages.parquet {store} --quarantine ~/quarantine")
@@ -130,3 +152,13 @@ def test_a_stream_catches_up_with_its_inbox(run, stored, tmp_path):
     parameters = "--param stopwords=~/stopwords.txt --param size=1"
     run(f"stream top-terms --inbox ~/inbox --output-dir ~/job {parameters}")
     assert values_of(stored("job/result"), "term", "occurrences") == [("tea", 2)]
+
+
+def test_batch_jobs_take_over_a_table_after_a_cutover(run, stored, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table([message(write_id=1)], schemas.WRITES), tmp_path / "inbox" / "1.parquet")
+    run(f"generate --target ~/source --count 5 --param days=1 {AS_OF}")
+    run("stream cutover --inbox ~/inbox --output-dir ~/job --param snapshot=~/source")
+    run("catch-up --source ~/source --target ~/job/result")
+    run(f"nightly --source ~/inbox --target ~/job/result --archive ~/archive --months-old 1 {AS_OF}")
+    assert (stored("job/result").count(), values_of(stored("archive"), "content")) == (5, ["text 0"])

@@ -7,12 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.numbers import floor_to
-from chatlake.operators.ordering import SlicedOrder, exact_percentiles
+from chatlake.operators.ordering import SLICE_SETTING, SlicedOrder, exact_percentiles
 from chatlake.operators.ranking import top_per_group, with_shared_place
 from chatlake.operators.skew import hot_keys, repeated_join, salted_join
+from chatlake.plans import equivalent_sql, named_queries
 from chatlake.session import overridden
 from tests.builders import columns, values_of
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -99,3 +100,12 @@ def test_a_salted_join_spreads_the_hot_key(spark, rows):
         with repeated_join(rows, ["group"], hot_keys(sizes, ["group"], "size")) as join:
             assert fullest_task(join(sizes)) < 500
             assert_same_table(join(sizes), rows.join(sizes, "group"))
+
+
+@pytest.mark.parametrize(
+    "query", ["message_id_times", "room_peak_insert_rate", "serve_page_requests", "reply_times"]
+)
+def test_the_slice_width_does_not_change_a_result(spark, awkward_dir, query):
+    with overridden(spark, {SLICE_SETTING: "7"}):
+        found = named_queries()[query](spark, awkward_dir)
+    assert_same_table(found, run_sql(awkward_dir, equivalent_sql(query)))

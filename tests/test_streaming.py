@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chatlake.errors import VerificationFailed
 from chatlake.plans import equivalent_sql
 from chatlake.plans.dataset import Dataset
 from chatlake.session import overridden
@@ -177,6 +178,14 @@ def test_a_redelivery_horizon_drops_repeats_but_no_old_write(spark, tmp_path, jo
         assert values_of(result, "writes") == [2, 2]
 
 
+def test_a_reset_checkpoint_fails_instead_of_skipping_batches(spark, tmp_path):
+    table = Table(spark, tmp_path, monitors.EDIT_DELAYS)
+    table.publish(batch=5)
+    assert runner.is_applied(table, 5) and not runner.is_applied(table, 6)
+    with pytest.raises(VerificationFailed):
+        runner.is_applied(table, 0)
+
+
 def test_a_restart_does_not_load_the_snapshot_again(spark, tmp_path):
     def cutover_from(*rows):
         return partial(ingest.cutover, snapshot=frame(spark, rows, schemas.MESSAGES))
