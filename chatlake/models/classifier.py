@@ -32,7 +32,7 @@ def with_subsets(bucketed: DataFrame, labels: DataFrame, first_test_bucket: str)
     return bucketed.join(final_judgements(labels), list(ROW_KEY), "left").withColumn("subset", subset)
 
 
-def train(examples: DataFrame) -> PipelineModel:
+def train(examples: DataFrame, iterations: int = 50) -> PipelineModel:
     """Multinomial logistic regression of ``judged`` on the presence of ``tokens``.
 
     Without examples the model calls everything neutral.
@@ -48,7 +48,7 @@ def train(examples: DataFrame) -> PipelineModel:
     indexer = StringIndexerModel.from_labels(list(SENTIMENTS), "judged", "label")
     # The penalty is a unit Gaussian prior on each weight, which matters less as examples grow.
     regression = LogisticRegression(
-        family="multinomial", regParam=1 / max(count, 1), standardization=False, tol=1e-4
+        family="multinomial", regParam=1 / max(count, 1), standardization=False, maxIter=iterations, tol=1e-4
     )
     return PipelineModel([vectorizer, regression.fit(indexer.transform(vectorizer.transform(examples)))])
 

@@ -46,10 +46,10 @@ def room_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     timed = messages.where(F.col("sent_at").isNotNull()).select(
         "room_id", "user_id", "sent_at", cell_of("sent_at", gap_seconds).alias("cell")
     )
-    cells = timed.groupBy("room_id", "cell").agg(*span_of("sent_at"))
-    sessions = number_sessions(cells, ["room_id"], gap_seconds)
+    cells = timed.groupBy("room_id", "cell").agg(*span_of("sent_at"), F.count("*").alias("count"))
+    sessions = materialize(number_sessions(cells, ["room_id"], gap_seconds).drop("started_at", "ended_at"))
     return (
-        timed.join(sessions.select("room_id", "cell", "session_no"), ["room_id", "cell"])
+        salted_join(timed, sessions, ["room_id", "cell"], fact_count="count")
         .groupBy("room_id", "session_no")
         .agg(
             *span_of("sent_at"),
@@ -59,6 +59,21 @@ def room_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
+def _sending_slices(rows: DataFrame) -> Column:
+    """Slices of ``sent_us`` in which an instant that a stuck clock overfills is cut by insert time.
+
+    A sample is enough to spot such instants, as they decide only how the work is divided.
+    """
+    instants = rows.select("sent_us").sample(fraction=0.01, seed=0).groupBy("sent_us").count()
+    stuck = F.lit([row.sent_us for row in hot_keys(instants, ["sent_us"]).collect()]).cast("array<long>")
+    by_insert_time = quotient("ticks", slice_ticks(rows))
+    return F.struct(
+        floor_to("sent_us", slice_seconds(rows) * MICROS_PER_SECOND),
+        F.size(F.filter(stuck, lambda instant: instant <= F.col("sent_us"))),
+        F.when(F.array_contains(stuck, F.col("sent_us")), by_insert_time).otherwise(TICKS_LIMIT),
+    )
+
+
 def replies(bucketed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Messages that follow someone else's within the gap: ``user_id``, ``replied_to``, ``wait_us``."""
     rows = bucketed.dropna(subset=["sent_at", "user_id"]).select(
@@ -69,12 +84,7 @@ def replies(bucketed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
         "message_id",
         "bucket_id",
     )
-    # Unset clocks pile messages onto whole times such as midnight. Those are split by insert time.
-    start = floor_to("sent_us", slice_seconds(rows) * MICROS_PER_SECOND)
-    pile = F.when(F.col("sent_us") == start, quotient("ticks", slice_ticks(rows))).otherwise(TICKS_LIMIT)
-    order = SlicedOrder(
-        ["room_id"], F.struct(start, pile), ["sent_us", "ticks", "message_id", "bucket_id"]
-    )
+    order = SlicedOrder(["room_id"], _sending_slices(rows), ["sent_us", "ticks", "message_id", "bucket_id"])
     return (
         order.neighbours(rows, ["user_id", "sent_us"])
         .select(
@@ -121,7 +131,7 @@ def resends(messages: DataFrame, gap_seconds: int = RETRY_GAP_SECONDS) -> DataFr
         .select(*on, "count", "chain_start")
     )
     chain_key = [*group, "chain_start"]
-    in_chains = salted_join(rows, chained_cells, on, hot=hot_keys(chained_cells, on))
+    in_chains = salted_join(rows, chained_cells, on, fact_count="count")
     chained = materialize(in_chains.select(*chain_key, "message_id", "sent_at"))
     originals = materialize(
         chained.where(F.col("sent_at") == F.col("chain_start"))

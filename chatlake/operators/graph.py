@@ -1,6 +1,6 @@
 """Who replies to whom: communities and influence.
 
-Each iteration ends in a checkpoint, so a lost executor costs one iteration at most, and every join
+Each iteration's result is stored, so a lost executor costs one iteration at most, and every join
 is salted, since one account may talk to a large part of all users.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.numbers import or_zero
 from chatlake.operators.conversations import replies
 from chatlake.operators.skew import hot_keys, repeated_join, salted_join
-from chatlake.sources.scratch import checkpoint, materialize
+from chatlake.sources.scratch import materialize
 
 
 def _authors(messages: DataFrame) -> DataFrame:
@@ -22,36 +22,41 @@ def reply_counts(bucketed: DataFrame) -> DataFrame:
     return replies(bucketed).groupBy("user_id", "replied_to").count()
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node its ``degree``, and as ``component`` the least by hash of it and its neighbours."""
+    own, theirs = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("name"))
+        for end in ("node", "other")
+    )
+    target = F.min(F.least(own, theirs))["name"]
+    return edges.groupBy("node").agg(target.alias("component"), F.count("*").alias("degree"))
+
+
+def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The edges between merged nodes. Renaming one end and turning the edge, twice, renames both."""
+    for _ in range(2):
+        renamed = salted_join(edges, targets, ["node"], fact_count="degree")
+        edges = renamed.selectExpr("other AS node", "component AS other")
+    return edges.where("node != other").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` a ``component``; ``edges`` lists every link from both ends, to ``other``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the one with
-    the least hash among itself and its neighbours. The graph shrinks by a constant factor per
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): neighbours merge until no edge is
+    left, and the merges are then followed back. The graph shrinks by a constant factor per
     iteration, so even a long chain takes logarithmically many.
     """
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        own, theirs = (
-            F.struct(F.xxhash64(end, F.lit(len(merges))).alias("draw"), F.col(end).alias("name"))
-            for end in ("node", "other")
-        )
-        merged = materialize(
-            edges.groupBy("node").agg(
-                F.min(F.least(own, theirs))["name"].alias("component"), F.count("*").alias("count")
-            )
-        )
-        hot = hot_keys(merged, ["node"])
-        merges.append(merged.drop("count"))
-        # Renaming one end and turning the edge about, twice, renames both.
-        for _ in range(2):
-            renamed = salted_join(edges, merges[-1], ["node"], hot=hot)
-            edges = renamed.select(F.col("other").alias("node"), F.col("component").alias("other"))
-        edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
+        targets = materialize(_merge_targets(edges, seed=len(merges)))
+        edges = materialize(_contracted(edges, targets))
+        merges.append(targets.drop("degree"))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
         joined = salted_join(earlier, components.toDF("component", "later"), ["component"], "left")
-        components = joined.select("node", F.coalesce("later", "component").alias("component"))
+        components = materialize(joined.selectExpr("node", "coalesce(later, component) AS component"))
     return components
 
 
@@ -66,7 +71,7 @@ def communities(bucketed: DataFrame, min_replies: int = 2) -> DataFrame:
         .where(F.col("count") == 2)
     )
     links = materialize(mutual.selectExpr("stack(2, low, high, high, low) AS (node, other)"))
-    members = checkpoint(connected_components(links))
+    members = connected_components(links)
     groups = members.groupBy("component").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )

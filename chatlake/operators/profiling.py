@@ -9,7 +9,7 @@ from chatlake.functions.text import is_blank
 from chatlake.functions.times import micros_between
 from chatlake.operators.ordering import number_in_id_order
 from chatlake.operators.ranking import most_frequent
-from chatlake.operators.skew import hot_keys, salted_join
+from chatlake.operators.skew import salted_join
 from chatlake.sources.schemas import DEVICES, MESSAGE_TYPES
 from chatlake.sources.scratch import materialize
 
@@ -47,8 +47,7 @@ def ids_in_several_rooms(messages: DataFrame) -> DataFrame:
     """The keys of messages whose id also occurs in another room."""
     keys = messages.select("room_id", "message_id")
     shared = materialize(keys.groupBy("message_id").count().where(F.col("count") > 1))
-    hot = hot_keys(shared, ["message_id"])
-    return salted_join(keys, shared, ["message_id"], hot=hot).select(*keys.columns)
+    return salted_join(keys, shared, ["message_id"], fact_count="count").select(*keys.columns)
 
 
 def quality_checks(messages: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.numbers import ColumnOrName, column
-from chatlake.operators.skew import hot_keys, salted_join
+from chatlake.operators.skew import salted_join
 from chatlake.session import shuffle_width
-from chatlake.sources.scratch import checkpoint
+from chatlake.sources.scratch import materialize
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
@@ -56,12 +56,12 @@ def with_shared_place(rows: DataFrame, count: str, within: Sequence[str] = ()) -
     Places are worked out on the distinct counts. Counts that add up to N have fewer than
     sqrt(2N) distinct values, about 1.4 million for a trillion messages.
     """
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     on = [*within, count]
     ties = rows.groupBy(*on).agg(F.count("*").alias("_ties"))
     so_far = F.sum("_ties").over(Window.partitionBy(*within).orderBy(F.desc(count)))
-    places = ties.select(*on, (so_far - F.col("_ties") + 1).alias("place"))
-    return salted_join(rows, places, on, hot=hot_keys(ties, on, "_ties")).select(*rows.columns, "place")
+    places = ties.withColumn("place", so_far - F.col("_ties") + 1)
+    return salted_join(rows, places, on, fact_count="_ties").select(*rows.columns, "place")
 
 
 def latest_per_key(

@@ -9,10 +9,10 @@ from chatlake.functions.numbers import or_zero
 from chatlake.functions.text import raw_tokens
 from chatlake.functions.times import bucket_of, month_number, month_of
 from chatlake.operators.cleaning import with_tokens
-from chatlake.operators.skew import hot_keys, salted_join
+from chatlake.operators.skew import salted_join
 from chatlake.operators.wordlists import Lexicon, Stopwords
 from chatlake.sources.schemas import ROW_KEY, SENTIMENTS
-from chatlake.sources.scratch import checkpoint, materialize
+from chatlake.sources.scratch import materialize
 
 POLARITIES = ("positivity", "negativity")
 
@@ -104,12 +104,11 @@ def spread_polarity(
             (or_zero("score") < 0).cast("double").alias("negativity"),
         )
     )
-    hot = checkpoint(hot_keys(start, ["term"], "message_rows"))
     seeds, learned = start.where("is_seed"), start.where("NOT is_seed")
     message_means = {name: F.avg(name).over(Window.partitionBy("message")) for name in POLARITIES}
     for _ in range(iterations):
         learned = materialize(
-            salted_join(pairs, seeds.unionByName(learned), ["term"], hot=hot)
+            salted_join(pairs, seeds.unionByName(learned), ["term"], fact_count="message_rows")
             .withColumns(message_means)
             .where("NOT is_seed")
             .groupBy("term", "is_seed")

@@ -5,12 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.functions.numbers import total
+from chatlake.functions.numbers import byte_size, total
 from chatlake.functions.times import day_of
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
-_QUANTILE_ACCURACY = 20_000
+
+
+def _merge_group() -> Column:
+    """Every scan task makes a sketch. They are merged in groups first, not all by one task."""
+    return F.pmod(F.spark_partition_id(), F.lit(256))
 
 
 def _distinct_sketch(*names: str) -> Column:
@@ -22,13 +26,14 @@ def _distinct_sketch(*names: str) -> Column:
 def distinct_counts(bucketed: DataFrame) -> DataFrame:
     """Distinct rooms, users and messages per bucket and, under a null bucket, overall."""
     measures = {"rooms": ["room_id"], "users": ["user_id"], "messages": ["room_id", "message_id"]}
-    buckets = bucketed.groupBy("bucket_id").agg(
+    partial = bucketed.groupBy("bucket_id", _merge_group()).agg(
         F.count("*").alias("message_rows"),
         *(_distinct_sketch(*names).alias(measure) for measure, names in measures.items()),
     )
-    overall = buckets.agg(
-        F.lit(None), total("message_rows"), *(F.hll_union_agg(measure) for measure in measures)
-    )
+    merged = [total("message_rows").alias("message_rows")]
+    merged += [F.hll_union_agg(measure).alias(measure) for measure in measures]
+    buckets = partial.groupBy("bucket_id").agg(*merged)
+    overall = buckets.agg(F.lit(None), *merged)
     estimates = {measure: F.hll_sketch_estimate(measure) for measure in measures}
     return buckets.union(overall).withColumns(estimates)
 
@@ -50,16 +55,22 @@ def rolling_users(sketches: DataFrame, days: int = 30) -> DataFrame:
 
 
 def size_quantiles(messages: DataFrame, per_milles: tuple[int, ...] = (500, 900, 990, 999)) -> DataFrame:
-    """Content sizes in bytes at some quantiles per message type, within 0.00005 in rank."""
-    fractions = [per_mille / 1000 for per_mille in per_milles]
-    sizes = F.percentile_approx(F.octet_length("content").cast("long"), fractions, _QUANTILE_ACCURACY)
-    by_per_mille = F.map_from_arrays(F.lit(list(per_milles)).cast("array<long>"), "sizes")
+    """Content sizes in bytes at some quantiles per message type.
+
+    Sizes are small whole numbers, so their histogram is no larger than a quantile sketch would be,
+    and it has no error.
+    """
+    whole = Window.partitionBy("msg_type")
     return (
         messages.where(F.col("content").isNotNull())
-        .groupBy("msg_type")
-        .agg(F.count("*").alias("message_rows"), sizes.alias("sizes"))
-        .select("*", F.explode(by_per_mille).alias("per_mille", "size_bytes"))
-        .select("msg_type", "per_mille", "message_rows", "size_bytes")
+        .groupBy("msg_type", byte_size("content").alias("size"))
+        .count()
+        .withColumn("up_to", F.sum("count").over(whole.orderBy("size")))
+        .withColumn("message_rows", F.sum("count").over(whole))
+        .withColumn("per_mille", F.explode(F.lit(list(per_milles)).cast("array<long>")))
+        .where(F.col("up_to") * 1000 >= F.col("message_rows") * F.col("per_mille"))
+        .groupBy("msg_type", "per_mille", "message_rows")
+        .agg(F.min("size").alias("size_bytes"))
     )
 
 
@@ -70,18 +81,20 @@ def frequent_keys(messages: DataFrame, hot_share: float = 0.01) -> DataFrame:
     are used to keep that under a twentieth of the share, and the cut lies midway between the bounds.
     """
     cut = 0.75 * hot_share
-    candidates = math.ceil(2 / hot_share)
-    counters = math.ceil(70 / hot_share)
+    candidates, counters = math.ceil(2 / hot_share), math.ceil(70 / hot_share)
     dimensions = {"room": "room_id", "user": "user_id"}
-    sketches = messages.agg(
-        F.count("*").alias("total_rows"),
+    partial = messages.groupBy(_merge_group()).agg(
+        F.count("*").alias("rows"),
         *(
-            F.call_function("approx_top_k", name, F.lit(candidates), F.lit(counters)).alias(dimension)
+            F.expr(f"approx_top_k_accumulate({name}, {counters})").alias(dimension)
             for dimension, name in dimensions.items()
         ),
     )
+    items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     return (
-        sketches.unpivot("total_rows", list(dimensions), "dimension", "items")
+        partial.unpivot("rows", list(dimensions), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(items.alias("items"), F.sum("rows").alias("total_rows"))
         .select("dimension", F.inline("items"), "total_rows")
         .where(F.col("item").isNotNull() & (F.col("count") >= cut * F.col("total_rows")))
         .withColumnRenamed("count", "estimated_rows")

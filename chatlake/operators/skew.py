@@ -44,17 +44,17 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    fact_count: str | None = None,
 ) -> DataFrame:
     """Inner or left join that spreads the facts of each hot key over several tasks.
 
-    Only the lookup rows of hot keys are copied. ``hot`` comes from :func:`hot_keys` and is counted
-    from the facts unless given. Salts are hashes of the row, so a retried task repeats them.
+    Only the lookup rows of hot keys are copied. Finding those keys takes a pass over the facts,
+    unless ``fact_count`` names a lookup column that has each key's number of facts. Salts are
+    hashes of the row, so a retried task repeats them.
     """
     if is_broadcast_size(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    if hot is None:
-        hot = hot_keys(facts.groupBy(*on).count(), on)
+    hot = hot_keys(lookup, on, fact_count) if fact_count else hot_keys(facts.groupBy(*on).count(), on)
     return _join_copies(_spread(facts, on, hot), lookup, on, hot, how)
 
 

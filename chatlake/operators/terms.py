@@ -16,7 +16,7 @@ from chatlake.functions.text import (
 from chatlake.functions.times import week_of
 from chatlake.operators.cleaning import with_words
 from chatlake.operators.ranking import top, top_per_group
-from chatlake.operators.skew import hot_keys, salted_join
+from chatlake.operators.skew import salted_join
 from chatlake.operators.wordlists import Compounds, Stopwords
 from chatlake.sources.schemas import PARTITION_KEY
 from chatlake.sources.scratch import materialize
@@ -118,9 +118,8 @@ def room_keywords(messages: DataFrame, stopwords: Stopwords, size: int) -> DataF
     rarity = materialize(
         spread.withColumn("rarity", F.ln(all_rooms / F.col("rooms_with_term"))).where("rarity > 0")
     )
-    scored = salted_join(
-        counts, rarity, ["term"], hot=hot_keys(rarity, ["term"], "rooms_with_term")
-    ).withColumn("score", F.col("occurrences") * F.col("rarity"))
+    joined = salted_join(counts, rarity, ["term"], fact_count="rooms_with_term")
+    scored = joined.withColumn("score", F.col("occurrences") * F.col("rarity"))
     # Scores that are equal on paper can differ in their last bits; six decimals let them tie.
     best = top_per_group(scored, ["room_id"], [F.round("score", 6).desc(), "term"], size)
     return best.select("room_id", "term", "place", "occurrences", "rooms_with_term", "score")
@@ -155,12 +154,13 @@ def compound_candidates(
         .groupBy(*PAIR)
         .agg(F.count("*").alias("occurrences"))
     )
-    frequent = pairs.where(F.col("occurrences") >= min_occurrences)
-    scored = frequent.withColumn("all", pairs.agg(F.sum("occurrences")).scalar())
+    is_frequent = F.col("occurrences") >= min_occurrences
+    scored = pairs.where(is_frequent).withColumn("all", pairs.agg(F.sum("occurrences")).scalar())
     for side in PAIR:
-        totals = pairs.groupBy(side).agg(F.sum("occurrences").alias(f"with_{side}"))
-        hot = hot_keys(frequent.groupBy(side).count(), [side])
-        scored = salted_join(scored, totals, [side], hot=hot)
+        totals = pairs.groupBy(side).agg(
+            F.sum("occurrences").alias(f"with_{side}"), F.count_if(is_frequent).alias("partners")
+        )
+        scored = salted_join(scored, totals, [side], fact_count="partners").drop("partners")
 
     # Products of counts outgrow 64 bits, and the threshold must hold exactly.
     observed = F.col("occurrences").cast("decimal(17,0)") * F.col("all")

@@ -85,7 +85,7 @@ def approx_rolling_active_users(spark: SparkSession, data_dir: str, days: int =
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated message size percentiles per type, for choosing write batch sizes."""
+    """Message size percentiles per type, from one pass, for choosing write batch sizes."""
     return sketches.size_quantiles(Dataset(spark, data_dir).bucketed())
 
 

@@ -2,12 +2,13 @@
 
 import random
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from chatlake.operators import conversations, graph
-from tests.builders import NOON, columns, frame, message, values_of
+from tests.builders import MICROSECOND, NOON, columns, frame, message, values_of
 
 
 def sent_after(spark, *seconds, users=None, **values):
@@ -39,9 +40,18 @@ def test_a_reply_needs_another_user_within_the_gap(spark):
     assert tuple(conversations.reply_times(rows).first()) == ("room_1", 2, 900.0, 0.0, 1800.0)
 
 
+def test_replies_keep_id_order_where_a_clock_is_stuck(spark):
+    stuck = NOON + timedelta(seconds=7)
+    times = [stuck - MICROSECOND, *[stuck] * 3000, stuck + MICROSECOND]
+    rows = [message(number, time, user_id=str(number)) for number, time in enumerate(times)]
+    replies = conversations.replies(frame(spark, reversed(rows)))
+    pairs = sorted((int(row.replied_to), int(row.user_id)) for row in replies.collect())
+    assert pairs == list(pairwise(range(len(times))))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"chain {number}" for number in random.Random(1).sample(range(300), 300)]
-    links = [*zip(chain, chain[1:]), *(("star", f"star {n}") for n in range(300)), ("pair 1", "pair 2")]
+    links = [*pairwise(chain), *(("star", f"star {n}") for n in range(300)), ("pair 1", "pair 2")]
     nodes, others = map(list, zip(*links))
     components = graph.connected_components(columns(spark, node=nodes + others, other=others + nodes))
     shapes = components.selectExpr("component", "substring_index(node, ' ', 1) AS shape")

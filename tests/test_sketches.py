@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatlake.operators import sketches
 from chatlake.plans import reports
+from tests.builders import frame, message
 from tests.comparison import run_sql
 
 
@@ -84,3 +85,8 @@ def test_hot_keys_among_far_more_keys_than_counters(spark):
     rows = spark.range(500_000).select(room.alias("room_id"), user.alias("user_id"))
     counts = {("room", "early"): 5000, ("user", "steady"): 5000}
     assert_hot_keys(sketches.frequent_keys(rows).collect(), counts, 500_000)
+
+
+def test_hot_keys_when_no_message_has_a_user(spark):
+    rows = frame(spark, [message(user_id=None)])
+    assert [tuple(row) for row in sketches.frequent_keys(rows).collect()] == [("room", "room_1", 1, 1)]
