@@ -27,7 +27,7 @@ _CHUNK_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 12 << 20
 _SLAB_WINDOWS = 1 << 15
 # One anchor in this many cuts suspect text. Copies are thus cut alike, whatever surrounds them.
-_RUNS_PER_PASSAGE = 32
+_RUNS_PER_PASSAGE = 8
 
 
 @dataclass(frozen=True)
@@ -140,18 +140,14 @@ def _answer(key: tuple, parcels: pa.Table) -> pa.Table:
 
 
 def _suspect_stretches(parcels: pa.Table) -> pa.Table:
-    """Join a chunk's suspect runs into stretches.
-
-    The outermost runs of a copy reach into the text around it, so they stand alone.
-    """
+    """Join a chunk's suspect runs into stretches that end at seams."""
     is_note = pc.less(parcels["origin"], 0)
     runs: _Runs = pickle.loads(zstandard.decompress(parcels.filter(is_note)["records"][0].as_py()))
     suspect = runs.suspect
     suspect[unwrap(parcels.filter(pc.invert(is_note)), "<u4")[0]] = True
 
     holder = np.repeat(np.arange(len(runs.docs)), runs.runs_per_doc)
-    after_gap = changes(holder) | changes(suspect)
-    cut_before = after_gap | np.roll(after_gap, 1) | np.roll(after_gap, -1) | runs.seams
+    cut_before = changes(holder) | changes(suspect) | runs.seams
     first, last = np.flatnonzero(suspect & cut_before), np.flatnonzero(suspect & np.roll(cut_before, -1))
     bounds = offsets_of(runs.lengths)
     base = bounds[offsets_of(runs.runs_per_doc)[holder[first]]]

@@ -18,7 +18,7 @@ _WORTH_PACKING = 64
 def pack(records: np.ndarray) -> bytes:
     """Compress fixed-size records with like bytes side by side, so unused high bytes cost nothing."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.flatten(), 1)
 
 
 def unpack(content: bytes, dtype: np.dtype | str | type) -> np.ndarray:
@@ -29,7 +29,8 @@ def unpack(content: bytes, dtype: np.dtype | str | type) -> np.ndarray:
 
 def wrap(records: np.ndarray, destinations: np.ndarray, origin: int) -> pa.RecordBatch:
     """One parcel for each distinct destination. Parcels of very few records are left uncompressed."""
-    order = np.argsort(destinations, kind="stable")
+    short = destinations.astype(np.int16)
+    order = np.argsort(short if (short == destinations).all() else destinations, kind="stable")
     records, destinations = records.take(order), destinations[order]
     starts = np.flatnonzero(changes(destinations))
     bounds = np.append(starts, len(records))

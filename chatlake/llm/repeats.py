@@ -20,10 +20,13 @@ from chatlake.llm.workspace import Workspace
 from chatlake.operators.skew import salted_join
 from chatlake.sources.shipping import ship_library
 
-SPANS = "digest binary, start long, end long"
+SPANS = "doc long, tag long, start long, end long"
+# From texts with ``doc``, ``tag`` and ``text`` to the SPANS of units that must go.
+Finder = Callable[[DataFrame, Workspace], DataFrame]
+
 _CHUNK_BYTES = 1 << 20
 _WINDOWS_PER_PASSAGE = 4096
-_PLACES = "doc long, tag long, place long, units long, passage binary"
+_PLACES = "doc long, tag long, place long, units long, text binary"
 _RESULT = "doc_id long, n_units long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
 _SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -39,7 +42,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterat
                     passage = units[place : min(place + _WINDOWS_PER_PASSAGE, end) + windows.length - 1]
                     found.append((doc, tag, place, len(passage), windows.join(passage)))
         if found:
-            yield pa.record_batch(dict(zip(("doc", "tag", "place", "units", "passage"), zip(*found))))
+            yield pa.record_batch(dict(zip(("doc", "tag", "place", "units", "text"), zip(*found))))
 
 
 def _merged(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
@@ -75,43 +78,47 @@ def _cut_out(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa
         )
 
 
-def _spans_by_document(places: DataFrame, verdicts: DataFrame, goes_whole: Column) -> DataFrame:
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("units").alias("end")))
-    spans = salted_join(places, verdicts, ["digest"], fact_count="copies").select(
-        "doc", "tag", "place", F.inline(F.when(goes_whole, whole).otherwise(F.col("spans")))
-    )
-    in_document = F.expr("sort_array(collect_set(struct(place + start AS start, place + end AS end)))")
-    gathered = spans.groupBy("doc", "tag").agg(in_document.alias("spans"))
-    return gathered.selectExpr("doc", "tag", "spans.start AS starts", "spans.end AS ends")
+def _gathered(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc", "tag").agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
 
 
-def remove_repeats(
-    docs: DataFrame, windows: Windows, find: Callable[[DataFrame, Workspace], DataFrame], goes_whole: Column
-) -> DataFrame:
-    """Per document: ``doc_id``, ``n_units``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes.
+def screened(find: Finder, windows: Windows, goes_whole: Column) -> Finder:
+    """A finder that gives ``find`` only the distinct suspect passages of its texts.
 
-    ``find`` gets each distinct ``passage`` with its ``digest``, its numbers of ``units`` and ``copies`` and its
-    ``owner``, the smallest id that holds it, and returns :data:`SPANS` to remove from the passages.
-    ``goes_whole`` says, from those columns and ``doc``, where a passage goes for being a copy itself.
+    A passage comes with its numbers of ``units`` and ``copies``, and its ``doc`` is its ``owner``: the
+    smallest id that holds it. ``goes_whole`` says where a passage is removed for being a copy itself.
     """
+
+    def find_in_passages(texts: DataFrame, work: Workspace) -> DataFrame:
+        suspects = texts.select("doc", "tag", "text").join(work.store(suspect_windows(texts, windows)), ["doc", "tag"])
+        cut = suspects.mapInArrow(partial(_cut_passages, windows=windows), _PLACES)
+        places = work.store(cut.withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))")))
+        passages = work.store(
+            places.groupBy("digest", "text", "units")
+            .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
+            .withColumn("tag", F.xxhash64("digest"))
+        )
+        judged = passages.join(_gathered(find(passages, work)), ["doc", "tag"], "left")
+        verdicts = judged.where("copies > 1 OR spans IS NOT NULL")
+        verdicts = work.store(verdicts.selectExpr("digest", "doc AS owner", "copies", "spans"))
+
+        spans = F.when(goes_whole, F.expr("array(struct(0L AS start, units AS end))")).otherwise(F.col("spans"))
+        return (
+            salted_join(places.drop("text"), verdicts, ["digest"], fact_count="copies")
+            .select("doc", "tag", "place", F.inline(spans))
+            .selectExpr("doc", "tag", "place + start AS start", "place + end AS end")
+        )
+
+    return find_in_passages
+
+
+def remove_repeats(docs: DataFrame, windows: Windows, find: Finder) -> DataFrame:
+    """Per document: ``doc_id``, ``n_units``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes."""
     ship_library(docs.sparkSession)
     work = Workspace(docs.sparkSession, "repeats")
     texts = docs.select(document_id(), id_order().alias("doc"), text_bytes().alias("text"))
     texts = texts.withColumn("tag", F.xxhash64("text"))
-
-    suspects = work.store(suspect_windows(texts, windows))
-    cut = texts.join(suspects, ["doc", "tag"]).mapInArrow(partial(_cut_passages, windows=windows), _PLACES)
-    found = work.store(cut.withColumn("digest", F.expr("unhex(left(sha2(passage, 256), 32))")))
-    passages = work.store(
-        found.groupBy("digest", "passage", "units").agg(
-            F.min("doc").alias("owner"), F.count("*").alias("copies")
-        )
-    )
-    places = work.store(found.drop("passage"))
-    work.release(suspects, found)
-
-    repeated = find(passages, work).groupBy("digest").agg(F.expr("collect_list(struct(start, end)) AS spans"))
-    verdicts = work.store(passages.drop("passage", "units").join(repeated, "digest", "left"))
-    removals = work.store(_spans_by_document(places, verdicts, goes_whole))
-    work.release(passages, places, verdicts)
+    removals = _gathered(find(texts, work)).selectExpr("doc", "tag", "spans.start AS starts", "spans.end AS ends")
+    removals = work.store(removals)
+    work.release_all_but(removals)
     return texts.join(removals, ["doc", "tag"], "left").mapInArrow(partial(_cut_out, windows=windows), _RESULT)

@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from chatlake.llm.anchors import Windows
 from chatlake.llm.arrays import bytes_of, chunks, counting, hash_words
 from chatlake.llm.recompression import longest_symbols, spell_windows
-from chatlake.llm.repeats import remove_repeats
+from chatlake.llm.repeats import remove_repeats, screened
 from chatlake.llm.workspace import Workspace
 
 _CHUNK_BYTES = 1 << 18
-_SPELLED = "longest long, signature long, copies long, number long, start long"
+_SPELLED = "longest long, signature long, copies long, doc long, tag long, start long"
 
 
 def _spell(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "passage", _CHUNK_BYTES):
-        words = hash_words(*bytes_of(chunk["passage"]))
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        words = hash_words(*bytes_of(chunk["text"]))
         spellings = spell_windows(words.hashes, length)
         windows = np.diff(words.offsets) - length + 1
         starts = counting(windows)
@@ -35,8 +35,7 @@ def _spell(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             {
                 "longest": spellings.longest[inside].view(np.int64),
                 "signature": spellings.signature[inside].view(np.int64),
-                "copies": np.repeat(chunk["copies"].to_numpy(), windows),
-                "number": np.repeat(chunk["number"].to_numpy(), windows),
+                **{name: np.repeat(chunk[name].to_numpy(), windows) for name in ("copies", "doc", "tag")},
                 "start": starts,
             }
         )
@@ -48,24 +47,23 @@ def _repeated_spans(passages: DataFrame, work: Workspace, length: int) -> DataFr
     A window without a twin is alone in its group, so the aggregate itself says where it is. No
     join back is needed, and a hot spelling is summed up before the shuffle.
     """
-    numbered = work.store(passages.withColumn("number", F.monotonically_increasing_id()))
     lone = (
-        numbered.select("passage", "copies", "number")
+        passages.select("text", "copies", "doc", "tag")
         .mapInArrow(partial(_spell, length=length), _SPELLED)
         .groupBy("longest", "signature")
-        .agg(F.sum("copies").alias("seen"), F.min("number").alias("number"), F.min("start").alias("start"))
+        .agg(F.sum("copies").alias("seen"), *(F.min(name).alias(name) for name in ("doc", "tag", "start")))
         .where("seen = 1")
-        .groupBy("number")
+        .groupBy("doc", "tag")
         .agg(F.sort_array(F.collect_list("start")).alias("lone"))
     )
     fences = f"concat(array(-1L), coalesce(lone, array()), array(units - {length} + 1)) AS fences"
     between = "inline(arrays_zip(fences, slice(fences, 2, size(fences)))) AS (previous, next)"
     return (
-        numbered.join(lone, "number", "left")
-        .selectExpr("digest", fences)
-        .selectExpr("digest", between)
+        passages.join(lone, ["doc", "tag"], "left")
+        .selectExpr("doc", "tag", fences)
+        .selectExpr("doc", "tag", between)
         .where("next > previous + 1")
-        .selectExpr("digest", "previous + 1 AS start", f"next + {length} - 1 AS end")
+        .selectExpr("doc", "tag", "previous + 1 AS start", f"next + {length} - 1 AS end")
     )
 
 
@@ -80,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     rows are repeats of each other like any two documents. Windows are compared by 120 bits of hash.
     """
     windows = Windows(window_words, of_words=True, inside_documents=True, anchors=longest_symbols)
-    find = partial(_repeated_spans, length=window_words)
-    return remove_repeats(docs, windows, find, goes_whole=F.col("copies") > 1).selectExpr(
+    find = screened(partial(_repeated_spans, length=window_words), windows, goes_whole=F.col("copies") > 1)
+    return remove_repeats(docs, windows, find).selectExpr(
         "doc_id", "n_units AS n_words", "n_removed", "spans", "cast(kept AS string) AS text"
     )

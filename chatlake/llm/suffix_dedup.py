@@ -18,30 +18,32 @@ from chatlake.llm.anchors import Windows
 from chatlake.llm.arrays import GOLDEN, bytes_of, changes, chunks, mix, octets
 from chatlake.llm.difference_cover import SortedRange, SuffixSorter
 from chatlake.llm.parcels import PARCELS, pack, unpack, unwrap, wrap
-from chatlake.llm.repeats import SPANS, remove_repeats
+from chatlake.llm.repeats import SPANS, remove_repeats, screened
 from chatlake.llm.suffix_order import SuffixOrder
 from chatlake.llm.workspace import Workspace
 
 _BLOCK_BYTES = 1 << 20
-_BLOCKS = "symbols binary, wanted binary, count long, owners binary, offsets binary, digests array<binary>"
+_BLOCKS = "symbols binary, wanted binary, count long, owners binary, offsets binary, docs binary, tags binary"
+# The whole corpus is screened with few, short anchors, and the passages that pass with many long ones.
+_COARSE_PARTS, _FINE_PARTS = 2, 6
 
 
-def minimizers(data: np.ndarray, length: int) -> np.ndarray:
-    """For each window of bytes, the hash of a good half of it, chosen by content.
+def minimizers(data: np.ndarray, length: int, parts: int) -> np.ndarray:
+    """For each window of bytes, the hash of all but about one of its ``parts``, chosen by content.
 
     This is the mod-minimizer (Groot Koerkamp and Pibiri, 2024): the window's least group of eight
-    bytes says, modulo the number of choices, where the part starts.
+    bytes says, modulo the number of choices, where the hashed bytes start.
     """
     count, loaded = len(data) - length + 1, octets(data)
     if length <= 8:
         return loaded[:count] << np.uint64(64 - 8 * length)
-    choices = (length - 7) // 2
+    choices = max((length - 7) // parts, 1)
     least = (loaded * GOLDEN) & np.uint64(0xFFFFFFFF << 32) | np.arange(len(data), dtype=np.uint64)
     reach = 1
-    while step := min(reach, 2 * choices - reach):
+    while step := min(reach, (length - 7) // choices * choices - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     places = least[:count].astype(np.int32)
-    places -= (places >= np.arange(choices, count + choices, dtype=np.int32)) * np.int32(choices)
+    places -= (places - np.arange(count, dtype=np.int32)) // choices * choices
 
     firsts = np.flatnonzero(changes(places))
     starts, last = places[firsts].astype(np.int64), length - choices - 7
@@ -53,16 +55,17 @@ def minimizers(data: np.ndarray, length: int) -> np.ndarray:
 
 def _as_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Passages end to end. A suffix is wanted if ``length`` bytes of it lie in its own passage."""
-    for chunk in chunks(batches, "passage", _BLOCK_BYTES):
-        data, offsets = bytes_of(chunk["passage"])
+    for chunk in chunks(batches, "text", _BLOCK_BYTES):
+        data, offsets = bytes_of(chunk["text"])
         wanted = np.arange(len(data)) + length <= np.repeat(offsets[1:], np.diff(offsets))
         block = {
             "symbols": pack(data),
             "wanted": pack(wanted),
             "count": int(wanted.sum()),
-            "owners": pack(np.repeat(chunk["owner"].to_numpy(), np.diff(offsets))),
+            "owners": pack(np.repeat(chunk["doc"].to_numpy(), np.diff(offsets))),
             "offsets": pack(offsets),
-            "digests": chunk["digest"].to_pylist(),
+            "docs": pack(chunk["doc"].to_numpy()),
+            "tags": pack(chunk["tag"].to_numpy()),
         }
         yield pa.RecordBatch.from_pylist([block])
 
@@ -88,29 +91,30 @@ def _mark_later(found: SortedRange) -> pa.Table:
 
 def _later_spans(passages: DataFrame, work: Workspace, length: int, range_suffixes: int) -> DataFrame:
     """The bytes of each passage that lie in a string which a passage of a smaller owner holds."""
-    laid_out = passages.mapInArrow(partial(_as_blocks, length=length), _BLOCKS)
+    laid_out = passages.select("doc", "tag", "text").mapInArrow(partial(_as_blocks, length=length), _BLOCKS)
     blocks = work.store(laid_out.withColumn("block", F.monotonically_increasing_id()))
     order, sorter = SuffixOrder(width=1, depth=length, owned=True), SuffixSorter(work, range_suffixes)
-    marks = sorter.visit_sorted(blocks.drop("offsets", "digests"), order, _mark_later, f"{PARCELS}, least long")
+    marks = sorter.visit_sorted(blocks.drop("offsets", "docs", "tags"), order, _mark_later, f"{PARCELS}, least long")
     unsettled = marks.where("least IS NOT NULL")
     beaten = unsettled.withColumn("best", F.min("least").over(Window.partitionBy("origin")))
     later = marks.where("least IS NULL").union(beaten.where("least > best").drop("best"))
 
     def spans(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        offsets = unpack(block["offsets"][0].as_py(), np.int64)
+        offsets, docs, tags = (unpack(block[name][0].as_py(), np.int64) for name in ("offsets", "docs", "tags"))
         marked = np.sort(unwrap(parcels, "<u4")[0]).astype(np.int64)
         holder = np.searchsorted(offsets, marked, "right") - 1
         opens = changes(holder) | (np.diff(marked, prepend=0) > length)
         base = offsets[holder[opens]]
         return pa.table(
             {
-                "digest": block["digests"][0].values.take(holder[opens]),
+                "doc": docs[holder[opens]],
+                "tag": tags[holder[opens]],
                 "start": marked[opens] - base,
                 "end": marked[np.roll(opens, -1)] + length - base,
             }
         )
 
-    contents = blocks.select("block", "offsets", "digests").groupBy("block")
+    contents = blocks.select("block", "offsets", "docs", "tags").groupBy("block")
     return contents.cogroup(later.groupBy("destination")).applyInArrow(spans, SPANS)
 
 
@@ -127,7 +131,8 @@ def remove_earlier_strings(
     A text that is null, empty or too short loses nothing. Rows with the same id, repeated or not,
     take nothing from each other, and a row without an id comes after all others.
     """
-    windows = Windows(min_bytes, of_words=False, inside_documents=False, anchors=minimizers)
     find = partial(_later_spans, length=min_bytes, range_suffixes=range_suffixes)
-    result = remove_repeats(docs, windows, find, goes_whole=F.col("doc") > F.col("owner"))
-    return result.withColumnRenamed("n_units", "n_bytes")
+    for parts in (_FINE_PARTS, _COARSE_PARTS):
+        windows = Windows(min_bytes, of_words=False, inside_documents=False, anchors=partial(minimizers, parts=parts))
+        find = screened(find, windows, goes_whole=F.col("doc") > F.col("owner"))
+    return remove_repeats(docs, windows, find).withColumnRenamed("n_units", "n_bytes")

@@ -26,6 +26,20 @@ def grams(symbols: np.ndarray, length: int) -> np.ndarray:
     return np.ndarray(len(symbols), f"S{length * symbols.itemsize}", padded, strides=padded.strides)
 
 
+def _argsort(keys: np.ndarray) -> np.ndarray:
+    """Sort byte strings roughly, as numbers made of their first telling bytes, and then exactly.
+
+    Numbers sort several times faster, and the exact sort is an adaptive one with little left to do.
+    """
+    octets = keys.view(np.uint8).reshape(len(keys), keys.itemsize)
+    telling = np.flatnonzero((octets[::61] != octets[:1]).any(axis=0))[:8]
+    leading = np.zeros((len(keys), 8), np.uint8)
+    for place, column in enumerate(telling):
+        leading[:, 7 - place] = octets[:, column]
+    rough = np.argsort(leading.view("<u8").ravel())
+    return rough[np.argsort(keys.take(rough), kind="stable")]
+
+
 @dataclass(frozen=True)
 class SuffixOrder:
     """The order of suffixes by their first ``depth`` symbols of ``width`` bytes each.
@@ -92,7 +106,7 @@ class SuffixOrder:
         members, keys = self._by_phase(records), []
         for phase, own in enumerate(members):
             own_keys = self._keys(records.take(own), phase)
-            order = np.argsort(own_keys[phase])
+            order = _argsort(own_keys[phase])
             members[phase] = own[order]
             keys.append([key.take(order) for key in own_keys])
 

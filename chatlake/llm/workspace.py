@@ -35,3 +35,7 @@ class Workspace:
         for step in steps:
             path = hadoop_path(f"{self._folder}/{self._steps.index(step)}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def release_all_but(self, *kept: DataFrame) -> None:
+        """Delete every other table of this workspace."""
+        self.release(*(step for step in self._steps if step not in kept))

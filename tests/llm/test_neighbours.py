@@ -1,7 +1,6 @@
 """Multiprobe search against brute force."""
 
 import numpy as np
-import pytest
 
 from chatlake.llm.neighbours import exact_neighbours, nearest_neighbours
 from chatlake.llm.stable_hashing import HashTables

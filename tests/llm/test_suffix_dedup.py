@@ -34,11 +34,12 @@ def found(result) -> Counter:
     return Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in result.collect())
 
 
+@pytest.mark.parametrize("parts", [2, 6])
 @settings(database=None, deadline=None)
 @given(st.binary(min_size=1, max_size=70), st.binary(max_size=40), st.binary(max_size=40))
-def test_a_window_has_one_minimizer_whatever_surrounds_it(window, before, after):
+def test_a_window_has_one_minimizer_whatever_surrounds_it(parts, window, before, after):
     alone, placed = (np.frombuffer(text, np.uint8) for text in (window, before + window + after))
-    assert minimizers(alone, len(window)).tolist() == [minimizers(placed, len(window))[len(before)]]
+    assert minimizers(alone, len(window), parts).tolist() == [minimizers(placed, len(window), parts)[len(before)]]
 
 
 def test_suffixes_come_out_sorted_and_no_task_gets_a_hot_prefix(spark):
