@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.functions.ids import TICKS_LIMIT, id_ticks
-from chatlake.functions.numbers import floor_to, quotient
+from chatlake.functions.ids import id_ticks
+from chatlake.functions.numbers import floor_to
 from chatlake.functions.text import digest
 from chatlake.functions.times import (
     MICROS_PER_SECOND,
@@ -19,8 +19,8 @@ from chatlake.functions.times import (
     seconds,
     to_micros,
 )
-from chatlake.operators.ordering import SlicedOrder, exact_percentiles, slice_seconds, slice_ticks
-from chatlake.operators.skew import hot_keys, salted_join
+from chatlake.operators.ordering import SlicedOrder, exact_percentiles, slice_seconds
+from chatlake.operators.skew import salted_join
 from chatlake.sources.scratch import checkpoint, materialize
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -59,21 +59,6 @@ def room_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
-def _sending_slices(rows: DataFrame) -> Column:
-    """Slices of ``sent_us`` in which an instant that a stuck clock overfills is cut by insert time.
-
-    A sample is enough to spot such instants, as they decide only how the work is divided.
-    """
-    instants = rows.select("sent_us").sample(fraction=0.01, seed=0).groupBy("sent_us").count()
-    stuck = F.lit([row.sent_us for row in hot_keys(instants, ["sent_us"]).collect()]).cast("array<long>")
-    by_insert_time = quotient("ticks", slice_ticks(rows))
-    return F.struct(
-        floor_to("sent_us", slice_seconds(rows) * MICROS_PER_SECOND),
-        F.size(F.filter(stuck, lambda instant: instant <= F.col("sent_us"))),
-        F.when(F.array_contains(stuck, F.col("sent_us")), by_insert_time).otherwise(TICKS_LIMIT),
-    )
-
-
 def replies(bucketed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Messages that follow someone else's within the gap: ``user_id``, ``replied_to``, ``wait_us``."""
     rows = bucketed.dropna(subset=["sent_at", "user_id"]).select(
@@ -84,7 +69,8 @@ def replies(bucketed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
         "message_id",
         "bucket_id",
     )
-    order = SlicedOrder(["room_id"], _sending_slices(rows), ["sent_us", "ticks", "message_id", "bucket_id"])
+    slices = floor_to("sent_us", slice_seconds(rows) * MICROS_PER_SECOND)
+    order = SlicedOrder(["room_id"], slices, ["sent_us", "ticks", "message_id", "bucket_id"])
     return (
         order.neighbours(rows, ["user_id", "sent_us"])
         .select(

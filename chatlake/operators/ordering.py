@@ -3,7 +3,8 @@
 A window partitioned by room sends the busiest room to a single task. Here each group is cut into
 consecutive slices of its order, usually ten minutes of time. Windows run inside the slices, and one
 summary row per slice carries the state across them. The only thing that a task sees of a whole
-group is those summaries, whose number is set by the calendar and not by the traffic.
+group is those summaries, whose number is set by the calendar and not by the traffic. A slice that a
+bulk load or a stuck clock has overfilled is cut further, by row count.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.ids import TICKS_PER_SECOND, id_ticks
 from chatlake.functions.numbers import ColumnOrName, column, floor_to, or_zero, quotient
+from chatlake.operators.skew import hot_keys
+from chatlake.sources.scratch import materialize
 
 SLICE_SETTING = "spark.chatlake.sliceSeconds"
+# Parts reach tasks by hash, so it takes many small ones to load them evenly.
+_PARTS_PER_TASK = 16
 
 
 def slice_seconds(rows: DataFrame) -> int:
@@ -40,6 +45,24 @@ class SlicedOrder:
     order: Sequence[ColumnOrName]
     descending: bool = False
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: the row's slice, and its part of one that exceeds a partition's fair share.
+
+        Such slices are fewer than the partitions. Their rows are sorted by all tasks together, counted
+        off into parts and stored, so that every reader sees the same parts.
+        """
+        on, timed = [*self.group, "_slice"], rows.withColumn("_slice", self.slice_of)
+        parted, sizes = timed.withColumn("_part", F.lit(0)), timed.groupBy(*on).count()
+        overfull = hot_keys(sizes, [*on, "count"])
+        if found := overfull.collect():
+            fair_share = max(row["count"] // row["_salts"] for row in found)
+            overfull = F.broadcast(rows.sparkSession.createDataFrame(found, overfull.schema).select(*on))
+            dense = timed.join(overfull, on, "left_semi")
+            numbers = quotient(F.monotonically_increasing_id(), max(fair_share // _PARTS_PER_TASK, 1))
+            dense = materialize(dense.orderBy(*self.group, *self.order).withColumn("_part", numbers))
+            parted = parted.join(overfull, on, "left_anti").unionByName(dense)
+        return parted.withColumn("_slice", F.struct("_slice", "_part")).drop("_part")
+
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1."""
         return self._carried(rows, name, F.row_number().over(self._inside()), F.count("*"))
@@ -51,7 +74,7 @@ class SlicedOrder:
 
     def neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Each row but a group's first as ``current``, beside the ``previous`` one."""
-        sliced = rows.withColumns({"_slice": self.slice_of, "current": F.struct(*columns)})
+        sliced = self.sliced(rows).withColumn("current", F.struct(*columns))
         inner = sliced.select(
             *self.group, F.lag("current").over(self._inside()).alias("previous"), "current"
         )
@@ -65,7 +88,7 @@ class SlicedOrder:
 
     def _carried(self, rows: DataFrame, name: str, inside: Column, subtotal: Column) -> DataFrame:
         on = [*self.group, "_slice"]
-        sliced = rows.withColumn("_slice", self.slice_of)
+        sliced = self.sliced(rows)
         earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
             sliced.groupBy(*on)

@@ -127,9 +127,8 @@ def serve_requests(
     in_scopes = bucketed.select(*ROW_KEY, "user_id", "content", F.explode(scopes).alias("scope"))
     entries = _without_unrequested(in_scopes, cursors).withColumn("ticks", id_ticks())
     # A cursor has no bucket_id, so it sorts before the rows that carry its own id.
-    order = SlicedOrder(
-        ["room_id", "scope"], quotient("ticks", slice_ticks(entries)), ["ticks", "message_id", "bucket_id"]
-    )
+    slices = quotient("ticks", slice_ticks(entries))
+    order = SlicedOrder(["room_id", "scope"], slices, ["ticks", "message_id", "bucket_id", "request_id"])
     is_message = F.col("request_id").isNull()
     merged = entries.unionByName(cursors, allowMissingColumns=True)
     numbered = materialize(order.with_running_sum(merged, "number", is_message.cast("int")))

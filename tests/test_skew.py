@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chatlake.functions.ids import TICKS_AT_1970, time_uuid
 from chatlake.functions.numbers import floor_to
-from chatlake.operators.ordering import SLICE_SETTING, SlicedOrder, exact_percentiles
+from chatlake.operators.ordering import SLICE_SETTING, SlicedOrder, exact_percentiles, number_in_id_order
 from chatlake.operators.ranking import top_per_group, with_shared_place
 from chatlake.operators.skew import hot_keys, repeated_join, salted_join
 from chatlake.plans import equivalent_sql, named_queries
@@ -56,6 +57,17 @@ def test_sliced_neighbours(rows, orders):
     assert_same_table(found, rows.select("id", F.lag("id").over(plain).alias("before")).dropna())
 
 
+@pytest.mark.parametrize("ticks_apart", [3000, 0], ids=["one minute", "one instant"])
+def test_a_bulk_loaded_room_is_sorted_by_many_tasks(spark, ticks_apart):
+    ids = time_uuid(TICKS_AT_1970 + F.col("id") * ticks_apart, F.format_string("%015x", "id"))
+    loaded = spark.range(200_000).select("id", F.lit("room_1").alias("room_id"), ids.alias("message_id"))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = number_in_id_order(loaded, ["room_id"], "place")
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("place = id + 1")).alias("right"))
+        sizes = values_of(tasks, "right")
+    assert sum(sizes) == 200_000 and max(sizes) <= 50_000
+
+
 def test_exact_percentiles(rows):
     frequencies = rows.groupBy("group", "value").count()
     found = exact_percentiles(frequencies, ["group"], "value", {"p50": 50, "p75": 75}, band_width=40)
