@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            subparser.add_argument(option.rstrip("?"), **OPTIONS[option])
     return parser
 
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chatlake.cli.options import SOURCE, STREAM_JOBS, typed_parameters
+from chatlake.cli.options import INBOX, SOURCE, STREAM_JOBS, TARGET, typed_parameters
 from chatlake.functions.times import archive_cutoff
 from chatlake.jobs import lifecycle, load, migrate, reporting
 from chatlake.jobs.full_run import run_all
@@ -18,8 +18,9 @@ from chatlake.operators.wordlists import Compounds, Lexicon, Stopwords
 from chatlake.plans import named_queries
 from chatlake.sources import layouts, schemas
 from chatlake.sources.readers import across_cores, read_dataset, read_lines
+from chatlake.sources.results import save
 from chatlake.sources.synthetic import synthetic_messages
-from chatlake.sources.tables import Layout, Table, is_table, save
+from chatlake.sources.tables import Layout, Table, is_table
 from chatlake.streaming.runner import read_stream
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -41,10 +42,15 @@ def _source(spark: SparkSession, args: Namespace, schema: StructType = schemas.M
     return read_dataset(spark, args.source, schema, args.source_format, options, derived)
 
 
+def _target_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    options, derived = dict(args.target_option), dict(args.target_column)
+    return read_dataset(spark, args.target, schemas.BUCKETED_MESSAGES, args.target_format, options, derived)
+
+
 def _target(spark: SparkSession, args: Namespace, write_mode: str = "optimized", **layout) -> Table:
     """The bucketed table, whether a batch job or a stream made it, or a new one."""
-    is_stream_fed = is_table(spark, args.target) and Table(spark, args.target).layout.optional
-    expected = layouts.STREAM_FED if is_stream_fed else replace(layouts.BUCKETED, **layout)
+    stored = Table(spark, args.target).layout if is_table(spark, args.target) else None
+    expected = stored if stored in (layouts.STREAM_FED, layouts.CUTOVER) else replace(layouts.BUCKETED, **layout)
     return Table(spark, args.target, expected, write_mode)
 
 
@@ -141,10 +147,10 @@ def run_apply_writes(spark: SparkSession, args: Namespace) -> None:
     migrate.apply_log(_source(spark, args, schemas.WRITES), target, quarantine)
 
 
-@command("reconcile", *SOURCE, "--target", "--output-dir")
+@command("reconcile", *SOURCE, *TARGET, "--output-dir")
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
     """Store every message on which source and target disagree."""
-    target = read_dataset(spark, args.target, schemas.BUCKETED_MESSAGES)
+    target = _target_rows(spark, args)
     differences = save(reconciliation.differences(_source(spark, args), target), args.output_dir)
     _show(differences.groupBy("status").count())
 
@@ -159,32 +165,34 @@ def run_repair(spark: SparkSession, args: Namespace) -> None:
 def run_archive(spark: SparkSession, args: Namespace) -> None:
     """Export the cold messages of a bucketed table to Parquet folders by year and month."""
     bucketed = _source(spark, args, schemas.BUCKETED_MESSAGES)
-    archive = Table(spark, args.output_dir, layouts.ARCHIVE)
     if args.merge:
+        archive = Table(spark, args.output_dir, layouts.ARCHIVE)
         lifecycle.merge_cold(bucketed, archive, archive_cutoff(args.run_time, args.months_old))
+        archived = archive.read()
     else:
-        lifecycle.export_cold(bucketed, archive, args.run_time, args.months_old)
-    print(f"{archive.read().count()} rows in the archive")
+        archived = lifecycle.export_cold(bucketed, args.output_dir, args.run_time, args.months_old)
+    print(f"{archived.count()} rows in the archive")
 
 
 @command("move-cold", "--target", "--archive", "--months-old", "--run-time")
 def run_move_cold(spark: SparkSession, args: Namespace) -> None:
-    """Archive cold messages and then take them out of the target."""
+    """Archive cold messages and then take them out of the target; lists the files that this retires."""
     cutoff = archive_cutoff(args.run_time, args.months_old)
-    lifecycle.move_cold(Table(spark, args.target), Table(spark, args.archive, layouts.ARCHIVE), cutoff)
+    live, archive = Table(spark, args.target), Table(spark, args.archive, layouts.ARCHIVE)
+    print(*lifecycle.move_cold(live, archive, cutoff), sep="\n")
 
 
 @command("purge", "--target", "--run-time", "--ttl-seconds")
 def run_purge(spark: SparkSession, args: Namespace) -> None:
-    """Move rows whose time to live has ended to TARGET/expired."""
+    """Move rows whose time to live has ended to TARGET/expired; lists the files that this retires."""
     expired = _beside_target(spark, args, "expired", layouts.REMOVED_ROWS)
-    lifecycle.purge(Table(spark, args.target), expired, args.run_time, args.ttl_seconds)
+    print(*lifecycle.purge(Table(spark, args.target), expired, args.run_time, args.ttl_seconds), sep="\n")
 
 
 @command("restore", "--archive", "--target", "--first-month", "--last-month", "--run-time", "--ttl-seconds")
 def run_restore(spark: SparkSession, args: Namespace) -> None:
     """Bring a range of archived months back without overwriting live rows."""
-    archive, live = Table(spark, args.archive), _target(spark, args)
+    archive, live = read_dataset(spark, args.archive, schemas.ARCHIVED_MESSAGES), _target(spark, args)
     months = args.first_month, args.last_month
     restored = lifecycle.restore(archive, live, *months, args.run_time, args.ttl_seconds)
     _show(restored.groupBy("outcome").count())
@@ -206,12 +214,12 @@ def run_nightly(spark: SparkSession, args: Namespace) -> None:
     _show(balance.orderBy("bucket_id"))
 
 
-@command("report", "--target", *SOURCE, "--output-dir", "--hot-room")
+@command("report", *TARGET, *SOURCE, "--output-dir", "--hot-room")
 def run_report(spark: SparkSession, args: Namespace) -> None:
     """Store the chart tables and the summary of a bucketed table."""
-    target = read_dataset(spark, args.target, schemas.BUCKETED_MESSAGES)
-    reporting.write_charts(target, lambda: _source(spark, args), f"{args.output_dir}/charts", args.hot_room)
-    _show(save(reports.summary(target, args.hot_room), f"{args.output_dir}/summary"))
+    tally = reports.Tally.of(_target_rows(spark, args), args.hot_room)
+    reporting.write_charts(tally, lambda: _source(spark, args), f"{args.output_dir}/charts")
+    _show(save(tally.summary(), f"{args.output_dir}/summary"))
 
 
 @command("clean", *SOURCE, "--stopwords", "--compounds", "--segmenter", "--output-dir")
@@ -237,7 +245,7 @@ def run_everything(spark: SparkSession, args: Namespace) -> None:
     _show(run_all(*inputs, args.output_dir, args.run_time, args.months_old, args.mode, args.hot_room))
 
 
-@command("stream", "job", "--inbox", "--output-dir", "--every-seconds", "--param")
+@command("stream", "job", *INBOX, "--output-dir", "--every-seconds", "--rewrite", "--param")
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job; its snapshot, stopwords and lexicon parameters are given as paths."""
     job = STREAM_JOBS[args.job]
@@ -250,8 +258,13 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
         name: readers[name](value) if name in readers else value
         for name, value in typed_parameters(job, args.param).items()
     }
-    stream = read_stream(spark, args.inbox, schemas.FEED if args.job == "ingest-feed" else schemas.WRITES)
-    job(stream, args.output_dir, **options).start(args.every_seconds).awaitTermination()
+    schema = schemas.FEED if args.job == "ingest-feed" else schemas.WRITES
+    source = args.inbox_format, dict(args.inbox_option), dict(args.inbox_column)
+    running = job(read_stream(spark, args.inbox, schema, *source), args.output_dir, **options)
+    if args.rewrite:
+        for table in running.tables:
+            table.replace(table.read())
+    running.start(args.every_seconds).awaitTermination()
 
 
 @command("query", "name", "--data-dir", "--param", "--save-to")
@@ -263,12 +276,3 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
         save(result, args.save_to)
     else:
         _show(result)
-
-
-@command("tidy", "--target", "--keep-versions")
-def run_tidy(spark: SparkSession, args: Namespace) -> None:
-    """Merge a table's small files and list the folders that it no longer needs."""
-    table = Table(spark, args.target)
-    table.compact()
-    for folder in table.unused_folders(args.keep_versions):
-        print(folder)

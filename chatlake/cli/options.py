@@ -72,13 +72,20 @@ def _pairs(purpose: str) -> dict:
 
 
 SOURCE = ("--source", "--source-format", "--source-option", "--source-column")
+TARGET = ("--target?", "--target-format", "--target-option", "--target-column")
+INBOX = ("--inbox", "--inbox-format", "--inbox-option", "--inbox-column")
 
+# A name that ends in "?" is the optional form of an option that other commands require.
 OPTIONS = {
     "--source": _path("the input: files or a stored table; left out for a connector", required=False),
     "--source-format": _value("parquet", "Spark data source of the input"),
     "--source-option": _pairs("reader option, such as a connector's host, keyspace or table"),
     "--source-column": _pairs("SQL for a column that the input lacks, such as sent_at=timestamp"),
     "--target": _path("the message table"),
+    "--target?": _path("the message table; left out for a connector", required=False),
+    "--target-format": _value("parquet", "Spark data source of the message table"),
+    "--target-option": _pairs("reader option for the message table"),
+    "--target-column": _pairs("SQL for a column that the message table lacks"),
     "--store-format": _value(CASSANDRA_FORMAT, "Spark data source of the keyed store"),
     "--store-option": _pairs("writer option, such as the store's host, keyspace or table"),
     "--store-time-column": _value("sent_at", "what the store calls sent_at"),
@@ -99,8 +106,11 @@ OPTIONS = {
     "--compounds": _path("UTF-8 text file with one compound word per line", required=False),
     "--segmenter": {"metavar": "MODULE:FUNCTION", "help": "pretrained word segmenter"},
     "--count": _value(20_000, "messages to invent"),
-    "--keep-versions": _value(10, "versions that must stay readable", type=positive),
-    "--inbox": _path("folder in which Parquet files arrive"),
+    "--inbox": _path("folder in which files arrive; left out for a broker", required=False),
+    "--inbox-format": _value("parquet", "Spark streaming source"),
+    "--inbox-option": _pairs("option of the streaming source"),
+    "--inbox-column": _pairs("SQL for a column that a broker's records lack, such as record_id=offset"),
+    "--rewrite": {"action": "store_true", "help": "first write the job's tables anew, in few files"},
     "--every-seconds": {"type": int, "help": "keep running at this interval instead of catching up once"},
     "--data-dir": _path("folder with one <table>.parquet per input table"),
     "--save-to": _path("store the result instead of showing its first rows", required=False),

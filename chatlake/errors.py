@@ -19,3 +19,7 @@ class ConcurrentWrite(ChatlakeError):
 
 class VerificationFailed(ChatlakeError):
     """What a job wrote does not account for what it read."""
+
+
+class UnusableOutput(ChatlakeError):
+    """Writing to a path would hide or spoil something that is not an earlier result."""

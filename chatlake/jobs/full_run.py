@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.numbers import total
 from chatlake.jobs import lifecycle, migrate, reporting
 from chatlake.jobs.timing import timed
-from chatlake.operators.reports import measured, stacked
+from chatlake.operators.reports import Tally, measured, stacked
 from chatlake.operators.wordlists import Stopwords
 from chatlake.sources import layouts
 from chatlake.sources.schemas import HOT_ROOM, PARTITION_KEY
@@ -31,7 +31,6 @@ def run_all(
     spark = source.sparkSession
     target = Table(spark, f"{folder}/messages", layouts.BUCKETED, write_mode)
     quarantine = Table(spark, f"{folder}/quarantine", layouts.QUARANTINED_MESSAGES)
-    archive = Table(spark, f"{folder}/archive", layouts.ARCHIVE, write_mode)
     lifecycle.warn_if_rows_expire_first(run_time, months_old, target.layout.ttl_seconds)
 
     with timed("stage profile"):
@@ -40,9 +39,9 @@ def run_all(
         migrate.migrate(source, target, quarantine, run_time)
     messages = target.read()
     with timed("stage archive"):
-        lifecycle.export_cold(messages, archive, run_time, months_old)
+        archive = lifecycle.export_cold(messages, f"{folder}/archive", run_time, months_old)
     with timed("stage report"):
-        charts = reporting.write_charts(messages, lambda: source, f"{folder}/charts", hot_room)
+        charts = reporting.write_charts(Tally.of(messages, hot_room), lambda: source, f"{folder}/charts")
     with timed("stage text"):
         cleaned = reporting.write_cleaned(messages, stopwords, f"{folder}/cleaned")
 
@@ -51,9 +50,7 @@ def run_all(
     stages = {
         "profile": measured(profile.where(F.col("section") == "total"), source_rows=total("n")),
         "migrate": migrated.union(measured(quarantine.read(), quarantined_rows=rows)),
-        "archive": measured(
-            archive.read(), archived_rows=rows, months=F.count_distinct("year", "month")
-        ),
+        "archive": measured(archive, archived_rows=rows, months=F.count_distinct("year", "month")),
         "report": measured(charts, chart_rows=rows),
         "text": measured(
             cleaned,

@@ -14,15 +14,18 @@ from chatlake.functions.times import archive_cutoff, as_utc
 from chatlake.jobs.migrate import apply_log
 from chatlake.jobs.timing import timed
 from chatlake.operators import lifecycle
-from chatlake.operators.migration import buckets_of, with_bucket
-from chatlake.operators.partitions import rows_per_bucket
-from chatlake.sources.layouts import MONTHS_OLD
+from chatlake.operators.migration import buckets_of, matching, with_bucket
+from chatlake.operators.reports import stacked
+from chatlake.sources.layouts import ARCHIVE, MONTHS_OLD
+from chatlake.sources.results import save
 from chatlake.sources.schemas import ROW_KEY
-from chatlake.sources.scratch import checkpoint, materialize
+from chatlake.sources.scratch import materialize
 from chatlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_BALANCE = ["opening_rows", "added_rows", "moved_rows", "purged_rows", "closing_rows", "archive_rows"]
+
 
 def _time_to_live(live: Table, chosen: int | None) -> int:
     """The caller's choice, or else the one recorded when the table was created."""
@@ -44,13 +47,14 @@ def warn_if_rows_expire_first(run_time: datetime, months_old: int, ttl_seconds:
         )
 
 
-def export_cold(
-    bucketed: DataFrame, archive: Table, run_time: datetime, months_old: int = MONTHS_OLD
-) -> None:
-    """Make the archive hold exactly today's cold rows. :func:`merge_cold` keeps earlier ones."""
-    cutoff = archive_cutoff(run_time, months_old)
+def export_cold(bucketed: DataFrame, path: str, run_time: datetime, months_old: int = MONTHS_OLD) -> DataFrame:
+    """Store exactly today's cold rows as plain Parquet by year and month, and read them back.
+
+    :func:`merge_cold` keeps earlier rows instead.
+    """
+    cutoff, folders = archive_cutoff(run_time, months_old), ARCHIVE.partition_by
     with timed(f"archiving messages sent before {cutoff}"):
-        archive.replace(lifecycle.cold_rows(bucketed, cutoff))
+        return save(lifecycle.cold_rows(bucketed, cutoff).orderBy(*folders, *ROW_KEY), path, folders)
 
 
 def merge_cold(bucketed: DataFrame, archive: Table, cutoff: datetime) -> DataFrame:
@@ -76,24 +80,27 @@ def verify_archived(bucketed: DataFrame, archive: Table, cutoff: datetime) -> No
         raise VerificationFailed(f"{missing} cold rows are not in {archive.path}")
 
 
-def move_cold(live: Table, archive: Table, cutoff: datetime) -> None:
-    """Archive cold rows, check the archive, and only then take them out of the live table."""
+def move_cold(live: Table, archive: Table, cutoff: datetime) -> list[str]:
+    """Archive cold rows, check the archive, and only then take them out of the live table.
+
+    Returns the live table's retired files.
+    """
     merge_cold(live.read(), archive, cutoff)
     verify_archived(live.read(), archive, cutoff)
     with timed(f"removing cold rows from {live.path}"):
-        live.remove_where(lifecycle.is_cold(cutoff))
+        return live.remove_where(lifecycle.is_cold(cutoff))
 
 
-def purge(live: Table, expired: Table, run_time: datetime, ttl_seconds: int | None = None) -> None:
-    """Move the rows whose time to live has ended to ``expired``."""
+def purge(live: Table, expired: Table, run_time: datetime, ttl_seconds: int | None = None) -> list[str]:
+    """Move the rows whose time to live has ended to ``expired``; returns the retired files."""
     is_expired = lifecycle.is_expired(run_time, _time_to_live(live, ttl_seconds))
     with timed(f"purging {live.path}"):
         expired.receive(live.read().where(is_expired), leaving=live)
-        live.remove_where(is_expired)
+        return live.remove_where(is_expired)
 
 
 def restore(
-    archive: Table,
+    archive: DataFrame,
     live: Table,
     first_month: str,
     last_month: str,
@@ -103,13 +110,19 @@ def restore(
     """Bring archived months back without displacing live rows; returns the rows restored."""
     ttl_seconds = _time_to_live(live, ttl_seconds)
     with timed(f"restoring {first_month} through {last_month}"):
-        wanted = lifecycle.archived_months(archive.read(), first_month, last_month)
+        wanted = lifecycle.archived_months(archive, first_month, last_month)
         present = live.read_partitions_of(wanted)
         restored = materialize(lifecycle.restorable(wanted, present, run_time, ttl_seconds))
         live.upsert(restored)
     return restored
 
 
+def _ledger(**entries: DataFrame) -> list[list]:
+    """For each bucket and named set of rows: the bucket, the name and the number of rows."""
+    tagged = stacked({name: rows.select("bucket_id") for name, rows in entries.items()}, "entry")
+    return [list(line) for line in tagged.groupBy("bucket_id", "entry").count().collect()]
+
+
 def nightly(
     writes: DataFrame,
     live: Table,
@@ -129,28 +142,25 @@ def nightly(
     warn_if_rows_expire_first(run_time, months_old, ttl_seconds)
     run = as_utc(run_time).isoformat()
     if live.notes.get("nightly_run") != run:
-        apply_log(writes, live, quarantine, nightly_run=run, opening_version=live.version)
-    opened_at = live.notes["opening_version"]
-    opening, upserted = live.read_version(opened_at), live.read_version(opened_at + 1)
+        keys = with_bucket(writes).select(*ROW_KEY)
+        known = matching(live.read_partitions_of(keys), keys, ROW_KEY).select(*ROW_KEY)
+        opening = _ledger(opening_rows=live.read(), added_rows=keys.subtract(known))
+        apply_log(writes, live, quarantine, nightly_run=run, ledger=opening)
 
     cutoff = archive_cutoff(run_time, months_old)
-    is_cold, is_expired = lifecycle.is_cold(cutoff), lifecycle.is_expired(run_time, ttl_seconds)
-    merge_cold(live.read(), archive, cutoff)
-    verify_archived(live.read(), archive, cutoff)
+    is_cold = lifecycle.is_cold(cutoff)
+    is_leaving = is_cold | lifecycle.is_expired(run_time, ttl_seconds)
+    leaving = materialize(live.read().where(is_leaving))
+    ledger = live.notes["ledger"] + _ledger(moved_rows=leaving.where(is_cold), purged_rows=leaving.where(~is_cold))
+    merge_cold(leaving, archive, cutoff)
+    verify_archived(leaving, archive, cutoff)
     with timed(f"removing cold and expired rows from {live.path}"):
-        expired.receive(live.read().where(is_expired & ~is_cold), leaving=live)
-        live.remove_where(is_cold | is_expired)
-
-    balance = checkpoint(
-        rows_per_bucket(
-            opening_rows=opening,
-            added_rows=with_bucket(writes).select(*ROW_KEY).subtract(opening.select(*ROW_KEY)),
-            moved_rows=upserted.where(is_cold),
-            purged_rows=upserted.where(is_expired & ~is_cold),
-            closing_rows=live.read(),
-            archive_rows=archive.read(),
-        )
-    )
+        expired.receive(leaving.where(~is_cold), leaving=live)
+        live.remove_where(is_leaving, ledger=ledger)
+
+    lines = ledger + _ledger(closing_rows=live.read(), archive_rows=archive.read())
+    counts = live.spark.createDataFrame(lines, "bucket_id string, entry string, rows long")
+    balance = counts.groupBy("bucket_id").pivot("entry", _BALANCE).sum("rows").fillna(0)
     uneven = balance.where("opening_rows + added_rows != moved_rows + purged_rows + closing_rows")
     if example := uneven.first():
         raise VerificationFailed(f"row counts do not balance: {example.asDict()}")

@@ -6,9 +6,10 @@ from chatlake.errors import VerificationFailed
 from chatlake.jobs.timing import timed
 from chatlake.operators import feed
 from chatlake.operators.migration import newest_versions
+from chatlake.sources.results import save
 from chatlake.sources.schemas import MESSAGE_KEY
 from chatlake.sources.scratch import materialize
-from chatlake.sources.tables import Table, save
+from chatlake.sources.tables import Table
 
 
 def _screen(records: DataFrame, rejected: Table) -> DataFrame:

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.functions.times import as_utc
+from chatlake.functions.times import as_utc, to_micros
 from chatlake.jobs.timing import timed
 from chatlake.operators import migration
 from chatlake.sources.connectors import append_to_store
-from chatlake.sources.schemas import MESSAGE_KEY
+from chatlake.sources.schemas import MESSAGE_KEY, ROW_KEY
 from chatlake.sources.scratch import materialize
 from chatlake.sources.tables import Table
 
@@ -27,8 +27,8 @@ def quarantine_untimed(rows: DataFrame, quarantine: Table) -> None:
 def migrate(source: DataFrame, target: Table, quarantine: Table, run_time: datetime) -> None:
     """Copy the source into the target by month. Rows replace those of their key; others stay.
 
-    The source is read once. Rows without a bucket land in a folder of their own, which goes to the
-    quarantine instead of being published.
+    Rows without a bucket land in a folder of their own, which goes to the quarantine instead of being
+    published, so finding them takes no pass over the source.
     """
     with timed(f"writing {target.path} in {target.write_mode} mode"):
         staged = target.stage(migration.rekeyed(source, run_time))
@@ -38,6 +38,12 @@ def migrate(source: DataFrame, target: Table, quarantine: Table, run_time: datet
         target.upsert_staged([path for path in staged if path not in untimed])
 
 
+def store_rows(source: DataFrame, time_column: str) -> DataFrame:
+    """Source rows in a keyed store's terms: its times are instants, and it keeps write times itself."""
+    rows = migration.with_bucket(source).withColumn("sent_at", F.timestamp_micros(to_micros("sent_at")))
+    return rows.drop("written_at").withColumnRenamed("sent_at", time_column)
+
+
 def migrate_to_store(
     source: DataFrame,
     quarantine: Table,
@@ -46,11 +52,10 @@ def migrate_to_store(
     write_mode: str = "optimized",
     time_column: str = "sent_at",
 ) -> None:
-    """:func:`migrate` into a keyed store, which replaces by key and keeps write times itself."""
+    """:func:`migrate` into a keyed store, which replaces rows by key."""
     quarantine_untimed(source, quarantine)
-    rows = migration.with_bucket(source).drop("written_at").withColumnRenamed("sent_at", time_column)
     with timed(f"writing to {format} in {write_mode} mode"):
-        append_to_store(rows, format, options, write_mode)
+        append_to_store(store_rows(source, time_column), format, options, write_mode)
 
 
 class ResumableMigration:
@@ -123,11 +128,11 @@ def catch_up(source: DataFrame, target: Table, quarantine: Table) -> DataFrame:
 
 
 def apply_log(writes: DataFrame, target: Table, quarantine: Table, **notes) -> None:
-    """Merge a log of inserts and edits into the buckets that it touches, the newest write winning."""
+    """Merge a log of inserts and edits, the newest write winning. Only files that lose a row change."""
     quarantine_untimed(writes, quarantine)
     with timed(f"applying writes to {target.path}"):
         touched = target.read_partitions_of(migration.with_bucket(writes))
-        target.replace_partitions(migration.apply_writes(touched, writes), **notes)
+        target.upsert(migration.effective_writes(touched, writes), on=ROW_KEY, **notes)
 
 
 def repair(target: Table, removed: Table) -> DataFrame:

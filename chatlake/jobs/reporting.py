@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from chatlake.errors import ChatlakeError
 from chatlake.operators import cleaning, profiling, reports
 from chatlake.operators.wordlists import Stopwords
+from chatlake.sources.files import Folder
+from chatlake.sources.results import save
 from chatlake.sources.schemas import ROW_KEY
-from chatlake.sources.tables import save
 
 log = logging.getLogger(__name__)
 
@@ -21,25 +22,26 @@ log = logging.getLogger(__name__)
 def write_profile(source: DataFrame, path: str) -> DataFrame:
     """Log the source's schema, and store it with the findings about its rows."""
     log.info("source schema:\n%s", source.schema.treeString())
-    return save(profiling.profile(source), path, source_schema=source.schema.toDDL())
+    findings = save(profiling.profile(source), path)
+    Folder(source.sparkSession, path).publish("_source_schema.txt", source.schema.toDDL().encode())
+    return findings
 
 
-def write_charts(
-    target: DataFrame, read_source: Callable[[], DataFrame], folder: str, hot_room: str
-) -> DataFrame:
+def write_charts(tally: reports.Tally, read_source: Callable[[], DataFrame], folder: str) -> DataFrame:
     """Store one table per chart under ``folder`` and return them stacked.
 
     The source may be gone once a migration is over. Only the chart of edits needs it, so that
-    chart alone is left out if it cannot be read. The charts are independent and run side by side.
+    chart alone is left out if it cannot be read, and an earlier one is emptied. The charts are
+    independent and run side by side.
     """
 
     def write(name: str, chart: DataFrame) -> DataFrame:
         return save(chart, f"{folder}/{name}")
 
-    charts = reports.target_charts(target, hot_room)
+    spark, charts = tally.counts.sparkSession, tally.charts()
     with ThreadPoolExecutor(len(charts)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(target.sparkSession)(write), name, chart)
+            name: pool.submit(inheritable_thread_target(spark)(write), name, chart)
             for name, chart in charts.items()
         }
     stored = {name: task.result() for name, task in running.items()}
@@ -47,6 +49,8 @@ def write_charts(
         stored["edited"] = write("edited", reports.edited_chart(read_source()))
     except (ChatlakeError, PySparkException, Py4JJavaError) as error:
         log.warning("leaving out the chart of edits: %s", error)
+        if Folder(spark, folder).exists("edited"):
+            write("edited", stored["hour"].limit(0))
     return reports.stacked(stored, "chart")
 
 

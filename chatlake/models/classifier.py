@@ -4,23 +4,20 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.models.store import load_model, save_model
 from chatlake.operators.cleaning import with_tokens
-from chatlake.operators.ranking import most_frequent
 from chatlake.operators.sentiment import final_judgements
 from chatlake.operators.wordlists import Stopwords
+from chatlake.sources.results import save
 from chatlake.sources.schemas import ROW_KEY, SENTIMENTS
 from chatlake.sources.scratch import materialize
-from chatlake.sources.tables import save
 
 log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 1 << 18
-
 
 def with_subsets(bucketed: DataFrame, labels: DataFrame, first_test_bucket: str) -> DataFrame:
     """Add ``judged`` and ``subset``. Later months are held out, as a model is used on the future."""
@@ -32,9 +29,10 @@ def with_subsets(bucketed: DataFrame, labels: DataFrame, first_test_bucket: str)
     return bucketed.join(final_judgements(labels), list(ROW_KEY), "left").withColumn("subset", subset)
 
 
-def train(examples: DataFrame, iterations: int = 50) -> PipelineModel:
+def train(examples: DataFrame, iterations: int = 50, features: int = 1 << 16) -> PipelineModel:
     """Multinomial logistic regression of ``judged`` on the presence of ``tokens``.
 
+    Tokens are hashed to ``features``, so every one counts and no vocabulary is gathered.
     Without examples the model calls everything neutral.
     """
     examples = materialize(examples.select("tokens", "judged"))
@@ -42,9 +40,7 @@ def train(examples: DataFrame, iterations: int = 50) -> PipelineModel:
     if not count:
         nothing = F.array().cast("array<string>").alias("tokens")
         examples = examples.sparkSession.range(1).select(nothing, F.lit("neutral").alias("judged"))
-    terms = examples.select(F.explode(F.array_distinct("tokens")).alias("term"))
-    vocabulary = sorted(row.term for row in most_frequent(terms, "term", VOCABULARY_SIZE).collect()) or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    vectorizer = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
     indexer = StringIndexerModel.from_labels(list(SENTIMENTS), "judged", "label")
     # The penalty is a unit Gaussian prior on each weight, which matters less as examples grow.
     regression = LogisticRegression(

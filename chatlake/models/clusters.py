@@ -7,8 +7,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.sources.results import save
 from chatlake.sources.scratch import materialize
-from chatlake.sources.tables import save
 
 log = logging.getLogger(__name__)
 

@@ -18,8 +18,8 @@ from chatlake.functions.ids import id_time
 from chatlake.functions.numbers import floor_to, quotient, total
 from chatlake.functions.times import MICROS_PER_SECOND, micros_between, moment
 from chatlake.models.store import load_model, save_model
+from chatlake.sources.results import save
 from chatlake.sources.scratch import materialize
-from chatlake.sources.tables import save
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +67,7 @@ def train(backtested: DataFrame, iterations: int = 8) -> PipelineModel:
     """
     model = _linear_model([1.0])
     if backtested.where("actual_rows > 0 AND usual_rows > 0").count() <= len(FEATURES):
+        log.warning("too few examples to fit a model: the forecast repeats the last period")
         return model
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(backtested)
     weight = 1 / F.greatest(F.abs(F.col("estimate") - F.col("actual_rows")), F.lit(0.5))

@@ -59,16 +59,23 @@ def segment_with(
     return finish_words(rows, stopwords, key)
 
 
-def _ship(spark: SparkSession, model_folder: str) -> tuple[str, list[str]]:
-    """Have every executor fetch the model once; returns its name there and its class names."""
+def unpack_model(files: DataFrame) -> str:
+    """Write one model's rows of ``file_name`` and ``file_bytes`` to a shared folder, and return it."""
+    folder = Folder(files.sparkSession, scratch_folder(files.sparkSession, "model"))
+    for row in files.where(F.col("file_name").isin(*MODEL_FILES)).dropDuplicates(["file_name"]).collect():
+        folder.publish(row.file_name, bytes(row.file_bytes))
+    return folder.path
+
+
+def _ship(spark: SparkSession, model_folder: str) -> tuple[str, dict]:
+    """Have every executor fetch the model once; returns its name there and its configuration."""
     source, copy = Folder(spark, model_folder), Folder(spark, scratch_folder(spark, "model"))
     for name in MODEL_FILES:
         if not source.exists(name):
             raise UnreadableInput(f"{model_folder} has no {name}")
         source.copy_to(name, copy)
     spark.sparkContext.addFile(copy.uri(), recursive=True)
-    names = json.loads(source.read_text("config.json"))["id2label"]
-    return basename(copy.path), [names[number] for number in sorted(names, key=int)]
+    return basename(copy.path), json.loads(source.read_text("config.json"))
 
 
 def classify_with(
@@ -78,9 +85,13 @@ def classify_with(
 
     The folder holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``, as
     common exporters write them. A text longer than the model's window is read in several windows
-    whose logits are averaged by length, so no part of it is ignored.
+    whose logits are averaged by length, so no part of it is ignored. The model cannot judge a text
+    without tokens: that gets no confidence, and the model's neutral class if it has one.
     """
-    shipped, classes = _ship(messages.sparkSession, model_folder)
+    shipped, configuration = _ship(messages.sparkSession, model_folder)
+    classes = [configuration["id2label"][number] for number in sorted(configuration["id2label"], key=int)]
+    neutral = next((name for name in classes if name.lower() in ("neu", "neutral")), None)
+    window_tokens = min(window_tokens, configuration.get("max_position_embeddings", window_tokens))
 
     @F.pandas_udf("array<double>")
     def probabilities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -114,10 +125,11 @@ def classify_with(
                     np.add.at(lengths, list(rows), length)
             logits /= np.maximum(lengths, 1)
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            yield pd.Series(list(odds / odds.sum(axis=1, keepdims=True)))
+            yield pd.Series([own / own.sum() if length else None for own, (length,) in zip(odds, lengths)])
 
     confidence = F.array_max("probabilities")
     best = F.element_at(F.lit(classes), F.array_position("probabilities", confidence).cast("int"))
+    sentiment = F.when(confidence.isNull(), F.lit(neutral)).otherwise(best)
     return messages.withColumn("probabilities", probabilities("content")).select(
-        *messages.columns, best.alias("sentiment"), confidence.alias("confidence")
+        *messages.columns, sentiment.alias("sentiment"), confidence.alias("confidence")
     )

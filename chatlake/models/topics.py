@@ -1,6 +1,7 @@
 """Discussion topics by latent Dirichlet allocation.
 
 A chat message is too short to show a topic, so a document is all that a room said in one month.
+Every term is hashed to one of a fixed number of features, and every document is in every iteration.
 """
 
 from pyspark.ml import PipelineModel
@@ -11,28 +12,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.models.store import save_model
-from chatlake.operators.ranking import top, top_per_group
+from chatlake.operators.ranking import top_per_group
 from chatlake.operators.terms import word_rows
 from chatlake.operators.wordlists import Stopwords
 from chatlake.sources.readers import across_cores
+from chatlake.sources.results import save
 from chatlake.sources.schemas import LONG, PARTITION_KEY, TEXT, schema_of
 from chatlake.sources.scratch import materialize
-from chatlake.sources.tables import save
 
-_MIN_BATCH_DOCUMENTS = 2_000
 _MIX_COLUMNS = (
     "room_id string, bucket_id string, topic bigint, share double, words bigint, leading_terms string"
 )
 
 
-def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """The ``size`` terms found in most documents, each with its ``index``."""
-    leaders = top(counts.groupBy("term").count(), [F.desc("count"), "term"], size)
-    return leaders.select("term", (F.col("place") - 1).cast("int").alias("index"))
+def _vocabulary(counts: DataFrame) -> DataFrame:
+    """The ``term`` that names each ``index``: that of most documents, and of letters only if possible."""
+    order = [F.col("term").rlike(r"\P{L}"), F.desc("count"), "term"]
+    return top_per_group(counts.groupBy("index", "term").count(), ["index"], order, 1).select("term", "index")
 
 
-def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """A sparse vector per room and month, no longer than the vocabulary however hot the room.
+def _documents(counts: DataFrame, size: int) -> DataFrame:
+    """A sparse vector per room and month, of at most ``size`` entries however hot the room.
 
     Counts are damped so that the busiest room does not claim all topics. The vectors are written
     in MLlib's Parquet form and read back as its type, which spares a pass through Python.
@@ -45,7 +45,8 @@ def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame
         F.col("entries.weight").alias("values"),
     )
     documents = (
-        counts.join(F.broadcast(vocabulary), "term")
+        counts.groupBy(*PARTITION_KEY, "index")
+        .agg(F.sum("count").alias("count"))
         .groupBy(*PARTITION_KEY)
         .agg(F.sum("count").alias("words"), entries.alias("entries"))
         .select(*PARTITION_KEY, "words", sparse.alias("features"))
@@ -55,17 +56,16 @@ def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame
 
 
 def _fit(documents: DataFrame, topics: int, iterations: int, seed: int) -> LDAModel:
-    """Online LDA whose mini-batches add up to at least one pass over the corpus.
+    """Variational LDA, each iteration over the whole corpus.
 
     The prior on a document's mix starts flat and is then learned. Starting sparse ties each term
     to whichever topic the random start favours, before co-occurrence has had a say.
     """
-    batch_share = min(1.0, max(1 / iterations, _MIN_BATCH_DOCUMENTS / documents.count()))
     return LDA(
         k=topics,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=batch_share,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[1.0],
     ).fit(documents)
@@ -90,7 +90,7 @@ def learn_topics(
     folder: str,
     topics: int = 12,
     leading_terms: int = 10,
-    vocabulary_size: int = 20_000,
+    features: int = 1 << 15,
     iterations: int = 30,
     seed: int = 42,
 ) -> DataFrame:
@@ -99,14 +99,13 @@ def learn_topics(
     The ``model`` with its ``vocabulary``, the ``terms`` and the ``mixes`` are stored in ``folder``.
     """
     spark = bucketed.sparkSession
-    words = word_rows(bucketed, stopwords, *PARTITION_KEY).where(F.col("term").rlike(r"\A\p{L}+\z"))
-    counts = materialize(words.groupBy(*PARTITION_KEY, "term").count())
-    vocabulary = save(_vocabulary(counts, vocabulary_size), f"{folder}/vocabulary")
-    size = vocabulary.count()
-    if not size:
+    words = word_rows(bucketed, stopwords, *PARTITION_KEY).groupBy(*PARTITION_KEY, "term").count()
+    counts = materialize(words.withColumn("index", F.pmod(F.hash("term"), F.lit(features))))
+    vocabulary = save(_vocabulary(counts), f"{folder}/vocabulary")
+    if vocabulary.isEmpty():
         return save(spark.createDataFrame([], _MIX_COLUMNS), f"{folder}/mixes")
 
-    documents = across_cores(_documents(counts, vocabulary, size), *PARTITION_KEY)
+    documents = across_cores(_documents(counts, features), *PARTITION_KEY)
     model = _fit(documents.sortWithinPartitions(*PARTITION_KEY), topics, iterations, seed)
     save_model(spark, PipelineModel([model]), f"{folder}/model")
 

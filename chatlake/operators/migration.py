@@ -14,6 +14,7 @@ from chatlake.functions.numbers import ColumnOrName, column, or_zero
 from chatlake.functions.times import bucket_of, moment
 from chatlake.operators.ranking import latest_per_key
 from chatlake.sources.schemas import BUCKETED_MESSAGES, MESSAGE_KEY, ROW_KEY
+from chatlake.sources.scratch import materialize
 
 
 def with_bucket(messages: DataFrame) -> DataFrame:
@@ -65,10 +66,24 @@ def newest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest_per_key(versions, key, ["written_at", "write_id"])
 
 
-def apply_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The bucketed table after a log of writes. At equal times a write beats the stored row."""
-    versions = stored.unionByName(with_bucket(writes), allowMissingColumns=True)
-    return newest_versions(versions, ROW_KEY).select(*stored.columns)
+def effective_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes that change the bucketed table. At equal times a write beats the stored row.
+
+    Only keys and times of the table are compared, and whole rows just where the times are equal.
+    """
+    key, bucketed = list(ROW_KEY), with_bucket(writes)
+    position = F.col("write_id") if "write_id" in stored.columns else F.lit(None).cast("long")
+    version = F.struct("written_at", position.alias("write_id")).alias("stored")
+    winners = materialize(
+        newest_versions(bucketed, key)
+        .join(matching(stored, bucketed, key).select(*key, version), key, "left")
+        .where(F.isnull("stored") | (F.struct("written_at", "write_id") > F.col("stored")))
+    )
+    ties = winners.where("written_at = stored.written_at").select(*BUCKETED_MESSAGES.names)
+    if not ties.isEmpty():
+        unchanged = ties.intersect(matching(stored, materialize(ties), key).select(*ties.columns))
+        winners = winners.join(materialize(unchanged.select(*key)), key, "left_anti")
+    return winners.drop("stored")
 
 
 def winning_writes(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,8 +4,6 @@ Rows are first counted per room and period, which Spark does inside each task be
 a hot room costs no more than any other. Windows then run over those counts.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from chatlake.functions.times import (
     week_of,
     year_of,
 )
-from chatlake.operators.ordering import slice_ticks
+from chatlake.operators.ordering import SlicedOrder, slice_ticks
 from chatlake.operators.ranking import leader, top, with_shared_place
 
 GRAINS = {"year": year_of, "month": month_of, "week": week_of, "day": day_of, "hour": hour_of}
@@ -175,24 +173,16 @@ def daily_hottest(bucketed: DataFrame) -> DataFrame:
 def peak_insert_rate(messages: DataFrame, span_seconds: int = 60) -> DataFrame:
     """Each room's busiest stretch of ``span_seconds``, starting at any of its inserts.
 
-    Time is cut into slices, each with a copy of the inserts just past its end, so that a hot room
-    is spread over many tasks. A stretch's count is the difference of two running counts, which
-    stays linear where a sliding frame would recount a burst for each of its rows.
+    As the start of a stretch moves on, each insert enters it and later leaves. A running sum of these
+    steps, just before an insert leaves, counts the stretch that starts with it.
     """
-    span = span_seconds * TICKS_PER_SECOND
-    width = max(slice_ticks(messages), span)
-    own_slice = floor_to("ticks", width)
-    reached_from = F.array_distinct(F.array(own_slice, floor_to(F.col("ticks") - span, width)))
-    ordered = Window.partitionBy("room_id", "slice").orderBy("ticks")
-
-    def inserted_before(offset: int) -> Column:
-        return F.count("*").over(ordered.rangeBetween(Window.unboundedPreceding, offset - 1))
-
+    steps = f"stack(2, ticks - {span_seconds * TICKS_PER_SECOND - 1}, false, ticks, true) AS (ticks, leaves)"
+    inserts = messages.select("room_id", id_ticks().alias("ticks"), F.hash("message_id").alias("tie"))
+    order = SlicedOrder(["room_id"], floor_to("ticks", slice_ticks(messages)), ["ticks", "leaves", "tie"])
     rooms = (
-        messages.select("room_id", id_ticks().alias("ticks"))
-        .withColumn("slice", F.explode(reached_from))
-        .withColumn("in_span", inserted_before(span) - inserted_before(0))
-        .where(F.col("slice") == own_slice)
+        order.with_running_sum(inserts.selectExpr("room_id", "tie", steps), "inside", F.expr("if(leaves, -1, 1)"))
+        .where("leaves")
+        .withColumn("in_span", F.col("inside") + 1)
         .groupBy("room_id")
         .agg(F.count("*").alias("message_rows"), leader("in_span", "ticks").alias("peak"))
     )
@@ -232,10 +222,3 @@ def bucket_totals(bucketed: DataFrame) -> DataFrame:
         F.min("sent_at").alias("first_sent_at"),
         F.max("sent_at").alias("last_sent_at"),
     )
-
-
-def rows_per_bucket(**tables: DataFrame) -> DataFrame:
-    """One row per bucket, with each given table's row count in a column of its name."""
-    tagged = [rows.select("bucket_id", F.lit(name).alias("table")) for name, rows in tables.items()]
-    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
-    return reduce(DataFrame.union, tagged).groupBy("bucket_id").agg(*counts)

@@ -1,6 +1,7 @@
 """The small tables behind the report's charts and summaries."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,62 +9,26 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.numbers import byte_size, is_true, or_zero, percentage, total
 from chatlake.functions.times import bucket_of, month_of
-from chatlake.operators.ranking import most_frequent
+from chatlake.sources.scratch import materialize
 
 
-def _chart(counts: DataFrame, label: str, pct=None, is_max=None) -> DataFrame:
+def _chart(counts: DataFrame, pct=None, is_max=None) -> DataFrame:
     return counts.select(
-        F.col(label).cast("string").alias("label"),
+        F.col("value").alias("label"),
         or_zero("count").alias("cnt"),
         F.lit(pct).cast("double").alias("pct"),
         F.lit(is_max).cast("boolean").alias("is_max"),
     )
 
 
-def top_chart(messages: DataFrame, name: str, size: int, mark_max: bool = False) -> DataFrame:
-    """The commonest values of a column, optionally marking all that tie for the lead."""
-    is_max = F.rank().over(Window.orderBy(F.desc("count"))) == 1 if mark_max else None
-    return _chart(most_frequent(messages, name, size), name, is_max=is_max)
-
-
-def count_chart(messages: DataFrame, name: str) -> DataFrame:
-    """Rows per stored value of a column; null is a value."""
-    return _chart(messages.groupBy(name).count(), name)
-
-
-def share_chart(messages: DataFrame, name: str) -> DataFrame:
-    """:func:`count_chart` with each value's percentage."""
-    counts = messages.groupBy(name).count()
-    return _chart(counts, name, pct=percentage("count", counts.agg(F.sum("count")).scalar()))
-
-
-def hour_chart(messages: DataFrame) -> DataFrame:
-    """Rows per hour of the day, with all 24 hours present."""
-    counts = messages.groupBy(F.hour("sent_at").alias("hour")).count()
-    hours = messages.sparkSession.range(24, numPartitions=1).toDF("hour")
-    return _chart(hours.join(counts, "hour", "left"), "hour")
-
-
 def edited_chart(messages: DataFrame) -> DataFrame:
     """Edited against unedited rows; a missing flag means unedited."""
     counts = messages.agg(
         F.count("*").alias("all"),
         F.count_if(is_true("is_edited")).alias("edited"),
         F.count_if(~is_true("is_edited")).alias("not_edited"),
-    ).unpivot("all", ["edited", "not_edited"], "state", "count")
-    return _chart(counts, "state", pct=percentage("count", "all"))
-
-
-def target_charts(target: DataFrame, hot_room: str) -> dict[str, DataFrame]:
-    """The report's charts about the bucketed table, by name."""
-    return {
-        "top_rooms": top_chart(target, "room_id", 10, mark_max=True),
-        "top_users": top_chart(target, "user_id", 15),
-        "device": share_chart(target, "device"),
-        "msg_type": count_chart(target, "msg_type"),
-        "hour": hour_chart(target),
-        "hot_room_buckets": count_chart(target.where(F.col("room_id") == hot_room), "bucket_id"),
-    }
+    ).unpivot("all", ["edited", "not_edited"], "value", "count")
+    return _chart(counts, pct=percentage("count", "all"))
 
 
 def stacked(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
@@ -78,25 +43,65 @@ def measured(rows: DataFrame, **metrics: Column) -> DataFrame:
     return values.unpivot([], list(metrics), "metric", "n")
 
 
-def summary(bucketed: DataFrame, hot_room: str) -> DataFrame:
-    """Totals, largest room, devices, types, the hot room's buckets and the top users."""
-    hot_buckets = F.count_if(F.col("room_id") == hot_room)
-    rooms = (
-        bucketed.groupBy("room_id", F.when(F.col("room_id") == hot_room, F.col("bucket_id")))
-        .count()
-        .groupBy("room_id")
-        .agg(F.sum("count").alias("rows"), hot_buckets.alias("hot_buckets"))
-    )
-    totals = measured(
-        rooms, total_rows=total("rows"), rooms=F.count("*"), hot_room_buckets=total("hot_buckets")
+def value_counts(bucketed: DataFrame, hot_room: str) -> DataFrame:
+    """The ``count`` of each ``value`` in every ``dimension`` that reports use, from one scan."""
+    values = bucketed.select(
+        "room_id",
+        "user_id",
+        "device",
+        "msg_type",
+        F.hour("sent_at").cast("string").alias("hour"),
+        F.when(F.col("room_id") == hot_room, F.col("bucket_id")).alias("hot_bucket"),
     )
-    counts = {
-        "largest_room": most_frequent(bucketed, "room_id", 1).drop("place"),
-        "device": bucketed.groupBy("device").count(),
-        "msg_type": bucketed.groupBy("msg_type").count(),
-        "top_user": most_frequent(bucketed, "user_id", 5).drop("place"),
-    }
-    return totals.select("metric", F.lit("all").alias("item"), "n").union(stacked(counts, "metric"))
+    return values.unpivot([], values.columns, "dimension", "value").groupBy("dimension", "value").count()
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Stored :func:`value_counts`, from which charts and summary are cut. Null is a value."""
+
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, bucketed: DataFrame, hot_room: str) -> "Tally":
+        """Count a bucketed table."""
+        return cls(materialize(value_counts(bucketed, hot_room)))
+
+    def _by(self, dimension: str) -> DataFrame:
+        return self.counts.where(F.col("dimension") == dimension).drop("dimension")
+
+    def _top(self, dimension: str, size: int) -> DataFrame:
+        return self._by(dimension).orderBy(F.desc("count"), F.asc_nulls_last("value")).limit(size)
+
+    def charts(self) -> dict[str, DataFrame]:
+        """The report's charts about the bucketed table, by name."""
+        devices, is_max = self._by("device"), F.rank().over(Window.orderBy(F.desc("count"))) == 1
+        hours = self.counts.sparkSession.range(24, numPartitions=1).selectExpr("string(id) AS value")
+        return {
+            "top_rooms": _chart(self._top("room_id", 10), is_max=is_max),
+            "top_users": _chart(self._top("user_id", 15)),
+            "device": _chart(devices, pct=percentage("count", devices.agg(F.sum("count")).scalar())),
+            "msg_type": _chart(self._by("msg_type")),
+            "hour": _chart(hours.join(self._by("hour"), "value", "left")),
+            "hot_room_buckets": _chart(self._by("hot_bucket").dropna()),
+        }
+
+    def summary(self) -> DataFrame:
+        """Totals, largest room, devices, types, the hot room's buckets and the top users."""
+        is_room = F.col("dimension") == "room_id"
+        totals = measured(
+            self.counts,
+            total_rows=total(F.when(is_room, F.col("count"))),
+            rooms=F.count_if(is_room),
+            hot_room_buckets=F.count(F.when(F.col("dimension") == "hot_bucket", F.col("value"))),
+        )
+        counts = {
+            "largest_room": self._top("room_id", 1),
+            "device": self._by("device"),
+            "msg_type": self._by("msg_type"),
+            "top_user": self._top("user_id", 5),
+        }
+        return totals.select("metric", F.lit("all").alias("item"), "n").union(stacked(counts, "metric"))
 
 
 def device_type_cube(bucketed: DataFrame) -> DataFrame:

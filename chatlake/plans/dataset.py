@@ -66,6 +66,14 @@ class Dataset:
         """The lines of the dictionary of compound words."""
         return self._read("compound_words", schemas.COMPOUND_ENTRIES)
 
+    def sentiment_models(self) -> DataFrame:
+        """The files of pretrained sentiment models."""
+        return self._read("sentiment_model_files", schemas.MODEL_FILES)
+
+    def segmenters(self) -> DataFrame:
+        """The weights of pretrained word segmenters."""
+        return self._read("segmenter_weights", schemas.SEGMENTER_WEIGHTS)
+
     def stopwords(self) -> Stopwords:
         """The stopwords, ready to apply."""
         return Stopwords(self.stopword_lines())

@@ -1,19 +1,27 @@
 """Queries that learn a model from the tables, or take one, and return what it says about them."""
 
-from collections.abc import Callable
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chatlake.errors import UnreadableInput
 from chatlake.models.classifier import train_and_classify
 from chatlake.models.clusters import cluster_rooms
 from chatlake.models.forecast import forecast_inserts
-from chatlake.models.pretrained import Segmenter, classify_with, segment_with
+from chatlake.models.pretrained import classify_with, segment_with, unpack_model
+from chatlake.models.segmenter import segmenter_from
 from chatlake.models.topics import learn_topics
 from chatlake.plans.dataset import Dataset
+from chatlake.sources.results import save
 from chatlake.sources.schemas import ROW_KEY
 from chatlake.sources.scratch import scratch_folder
-from chatlake.sources.tables import save
+
+log = logging.getLogger(__name__)
+
+SENTIMENT_MODEL = "spark.chatlake.sentimentModel"
+SEGMENTER = "spark.chatlake.segmenter"
 
 
 def train_sentiment_classifier(
@@ -43,16 +51,36 @@ def forecast_room_load(
     return forecast_inserts(source, forecast_time, scratch_folder(spark, "forecast"))
 
 
-def pretrained_sentiment_scoring(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
-    """Every message's sentiment according to the caller's language model."""
-    classified = classify_with(Dataset(spark, data_dir).texts(), model_folder)
+def _named_model(models: DataFrame, name: str | None) -> DataFrame:
+    """The rows of one model in a table of several; without a name, those of the first."""
+    if name is None:
+        name = models.agg(F.min("model_name")).first()[0]
+        log.warning("no model was named, so the first in the data folder is used: %s", name)
+    rows = models.where(F.col("model_name") == name)
+    if rows.isEmpty():
+        raise UnreadableInput(f"the data folder has no model {name}")
+    return rows
+
+
+def pretrained_sentiment_scoring(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every message's sentiment according to a pretrained language model.
+
+    ``model``, by default the setting ``spark.chatlake.sentimentModel``, is the path of a model's folder
+    or, without a slash, a name in the table ``sentiment_model_files``.
+    """
+    data, model = Dataset(spark, data_dir), model or spark.conf.get(SENTIMENT_MODEL, None)
+    folder = model if model and "/" in model else unpack_model(_named_model(data.sentiment_models(), model))
+    classified = classify_with(data.texts(), folder)
     return save(classified.select(*ROW_KEY, "sentiment", "confidence"), scratch_folder(spark, "scored"))
 
 
-def pretrained_word_segmentation(
-    spark: SparkSession, data_dir: str, segmenter: str | Callable[[], Segmenter]
-) -> DataFrame:
-    """All chat text cleaned with the caller's word segmenter, emoticons kept."""
-    data = Dataset(spark, data_dir)
+def pretrained_word_segmentation(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """All chat text cleaned with a pretrained word segmenter, emoticons kept.
+
+    ``model``, by default the setting ``spark.chatlake.segmenter``, is a ``module:function`` or, without
+    a colon, a name in the table ``segmenter_weights``.
+    """
+    data, model = Dataset(spark, data_dir), model or spark.conf.get(SEGMENTER, None)
+    segmenter = model if model and ":" in model else segmenter_from(_named_model(data.segmenters(), model))
     segmented = segment_with(data.texts(), segmenter, data.stopwords())
     return save(segmented, scratch_folder(spark, "segmented")).drop("words")

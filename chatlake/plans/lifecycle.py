@@ -29,9 +29,8 @@ def archive_cold_messages(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, months_old: int = MONTHS_OLD
 ) -> DataFrame:
     """The messages older than some months, exported to Parquet folders by year and month."""
-    archive = scratch_table(spark, layouts.ARCHIVE)
-    jobs.export_cold(Dataset(spark, data_dir).bucketed(), archive, run_time, months_old)
-    return archive.read()
+    bucketed = Dataset(spark, data_dir).bucketed()
+    return jobs.export_cold(bucketed, scratch_folder(spark, "archive"), run_time, months_old)
 
 
 def merge_into_archive(
@@ -85,7 +84,7 @@ def restore_from_archive(
     """The archived rows of some months that came back to the live table without displacing any."""
     data = Dataset(spark, data_dir)
     live = _live_copy(data)
-    restored = jobs.restore(_archive_copy(data), live, first_month, last_month, run_time)
+    restored = jobs.restore(_archive_copy(data).read(), live, first_month, last_month, run_time)
     return live.read_partitions_of(restored).join(restored.select(*ROW_KEY, "outcome"), list(ROW_KEY))
 
 

@@ -10,9 +10,10 @@ from chatlake.jobs import load, migrate
 from chatlake.operators import migration, partitions, reconciliation
 from chatlake.plans.dataset import RUN_TIME, Dataset, scratch_table
 from chatlake.sources import layouts
+from chatlake.sources.results import save
 from chatlake.sources.schemas import MESSAGE_KEY
 from chatlake.sources.scratch import scratch_folder
-from chatlake.sources.tables import Table, save
+from chatlake.sources.tables import Table
 
 
 def validate_message_feed(spark: SparkSession, data_dir: str) -> DataFrame:

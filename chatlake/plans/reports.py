@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlake.jobs.reporting import write_charts
 from chatlake.operators import activity, conversations, graph, reports, sketches
 from chatlake.plans.dataset import Dataset
+from chatlake.sources.results import save
 from chatlake.sources.schemas import HOT_ROOM
 from chatlake.sources.scratch import scratch_folder
-from chatlake.sources.tables import save
 
 
 def chart_report_tables(spark: SparkSession, data_dir: str, hot_room: str = HOT_ROOM) -> DataFrame:
     """The tables behind the charts of rooms, users, devices, types, hours, buckets and edits."""
     data = Dataset(spark, data_dir)
-    return write_charts(data.bucketed(), data.source, scratch_folder(spark, "charts"), hot_room)
+    return write_charts(reports.Tally.of(data.bucketed(), hot_room), data.source, scratch_folder(spark, "charts"))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, hot_room: str = HOT_ROOM) -> DataFrame:
     """The migrated table at a glance: totals, largest room, devices, types and top users."""
-    summary = reports.summary(Dataset(spark, data_dir).bucketed(), hot_room)
+    summary = reports.Tally.of(Dataset(spark, data_dir).bucketed(), hot_room).summary()
     return save(summary, scratch_folder(spark, "summary"))
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlake.operators import serving
 from chatlake.operators.serving import PAGE_SIZE
 from chatlake.plans.dataset import Dataset
+from chatlake.sources.results import save
 from chatlake.sources.schemas import HOT_ROOM
 from chatlake.sources.scratch import scratch_folder
-from chatlake.sources.tables import save
 
 
 def latest_room_messages(

@@ -8,29 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlake.plans.dataset import Dataset
 from chatlake.sources.scratch import scratch_folder
 from chatlake.streaming import ingest, monitors, sessions, text
-from chatlake.streaming.runner import StreamJob, replay
+from chatlake.streaming.runner import BOOKKEEPING, StreamJob, replay
 
 
 def _over_writes(data: Dataset, job: Callable[..., StreamJob], **options) -> DataFrame:
-    return replay(data.writes(), "write_id", partial(job, **options), scratch_folder(data.spark, "stream"))
+    table = replay(data.writes(), "write_id", partial(job, **options), scratch_folder(data.spark, "stream"))
+    return table.drop(*BOOKKEEPING)
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bucketed table fed continuously with the valid records of the broker."""
     records = Dataset(spark, data_dir).feed()
     table = replay(records, "record_id", ingest.ingest_feed, scratch_folder(spark, "stream"))
-    return table.drop("write_id")
+    return table.drop(*BOOKKEEPING)
 
 
 def stream_cutover_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A migration without downtime: the source's snapshot, kept current from its writes."""
     data = Dataset(spark, data_dir)
-    return _over_writes(data, ingest.cutover, snapshot=data.source()).drop("write_id")
+    return _over_writes(data, ingest.cutover, snapshot=data.source())
 
 
 def stream_latest_messages(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """Every room's newest messages, kept current with inserts and edits."""
-    return _over_writes(Dataset(spark, data_dir), ingest.first_pages, size=size).drop("write_id")
+    return _over_writes(Dataset(spark, data_dir), ingest.first_pages, size=size)
 
 
 def stream_room_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,19 @@ from chatlake.operators import cleaning, sentiment, terms
 from chatlake.operators.wordlists import stopword_terms
 from chatlake.plans.dataset import Dataset
 from chatlake.sources.readers import read_lines
+from chatlake.sources.results import save
 from chatlake.sources.schemas import ROW_KEY
 from chatlake.sources.scratch import scratch_folder
-from chatlake.sources.tables import save
 
 
 def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean set of terms that the hand-kept stopword list gives when read as a text file."""
     path = scratch_folder(spark, "stopwords")
-    Dataset(spark, data_dir).stopword_lines().write.text(path)
-    return stopword_terms(read_lines(spark, path, "raw_line"))
+    # A line feed inside a row is escaped on its way through the file, so that the row stays one line.
+    escaped = r"replace(replace(raw_line, '%', '%25'), '\n', '%0A')"
+    restored = r"replace(replace(line, '%0A', '\n'), '%25', '%') AS raw_line"
+    Dataset(spark, data_dir).stopword_lines().selectExpr(escaped).write.text(path)
+    return stopword_terms(read_lines(spark, path, "line").selectExpr(restored))
 
 
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Small metadata files and listings on whatever file system Spark is configured for."""
 
 import uuid
+from posixpath import dirname
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from chatlake.errors import ConcurrentWrite
 
 _HIDDEN = ("_", ".")
 
@@ -12,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
@@ -35,14 +40,21 @@ class Folder:
         names = (item.getPath().getName() for item in self._file_system.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(_HIDDEN))
 
-    def file_sizes(self, name: str) -> dict[str, int]:
-        """The bytes of a file, or of each visible file in a subfolder, by name."""
-        is_file = self._file_system.getFileStatus(self._at(name)).isFile()
-        return {
-            name if is_file else f"{name}/{child}": item.getLen()
-            for item in self._file_system.listStatus(self._at(name))
-            if not (child := item.getPath().getName()).startswith(_HIDDEN)
-        }
+    def overlaps_input_of(self, rows: DataFrame) -> bool:
+        """Whether the rows are read from a file in this folder, or from the folder just above it."""
+        own, files = urlsplit(self.uri()), map(urlsplit, rows.inputFiles())
+        overlapping = f"{own.path}/", f"{dirname(own.path)}/part-"
+        return any(file[:2] == own[:2] and f"{file.path}/".startswith(overlapping) for file in files)
+
+    def hidden_sibling(self, suffix: str) -> "Folder":
+        """A folder beside this one that readers of their parent skip."""
+        own = self._file_system.makeQualified(self._at())
+        return Folder(self._spark, f"{own.getParent().toString()}/_{own.getName()}.{suffix}")
+
+    def rename_to(self, other: "Folder") -> None:
+        """Give the folder a name that is not in use."""
+        if other.exists() or not self._file_system.rename(self._at(), other._at()):
+            raise ConcurrentWrite(f"cannot rename {self.path} to {other.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

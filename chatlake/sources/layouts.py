@@ -1,7 +1,7 @@
 """How the message tables are keyed and laid out on disk.
 
-Folders are per month only: one per room and month would mean millions of tiny files. Inside a file
-rows are sorted by room, newest first, so Parquet statistics let a room's reader skip the rest.
+Folders are per month only: one per room and month would mean millions of tiny files. Each file has a
+range of rooms, newest message first, so Parquet statistics let a room's reader skip the rest.
 """
 
 from dataclasses import replace
@@ -21,11 +21,18 @@ BUCKETED = Layout(
 ARCHIVE = Layout(schemas.ARCHIVED_MESSAGES, ROW_KEY, ("year", "month"), newest_first=True)
 
 # A table fed by a stream remembers each row's log position, to settle ties across batches.
-STREAM_FED = replace(BUCKETED, schema=schema_of(BUCKETED.schema, write_id=LONG), optional=("write_id",))
+STREAM_FED = replace(
+    BUCKETED,
+    schema=schema_of(BUCKETED.schema, write_id=LONG),
+    optional=("write_id",),
+    latest_by=("written_at", "write_id"),
+)
+# During a cutover a message has one row, whichever month its latest version names.
+CUTOVER = replace(STREAM_FED, key=MESSAGE_KEY)
 
 QUARANTINED_MESSAGES = Layout(schemas.MESSAGES)
 QUARANTINED_WRITES = Layout(schemas.WRITES)
 REMOVED_ROWS = Layout(schemas.BUCKETED_MESSAGES)
 REJECTED_RECORDS = Layout(
-    schema_of(schemas.FEED, reject_reason=TEXT, received_day=DAY), partition_by=("received_day",)
+    schema_of(schemas.FEED, reject_reason=TEXT, received_day=DAY), ("record_id",), ("received_day",)
 )

@@ -19,10 +19,12 @@ from pyspark.sql.types import (
 from chatlake.errors import SchemaMismatch, UnreadableInput
 from chatlake.functions.times import from_micros
 from chatlake.session import estimated_bytes
+from chatlake.sources.schemas import TEXT, schema_of
 from chatlake.sources.tables import Table, is_table
 
 # Formats that carry no column types of their own.
-_UNTYPED_FORMATS = ("csv", "json")
+UNTYPED_FORMATS = ("csv", "json")
+_TIME_WITH_ZONE = r":[\d.]+ ?[A-Za-z+-]"
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -38,19 +40,46 @@ def read_dataset(
 
     A connector needs no ``path``; its host and table go in ``options``. ``derived`` gives SQL
     expressions for columns that the source names differently or lacks, for example
-    ``{"sent_at": "timestamp", "written_at": "null"}``.
+    ``{"sent_at": "timestamp", "written_at": "null"}``. A column that is still missing is an error,
+    also in JSON, whose keys are found by a pass over the files, and in CSV, which needs a header.
     """
-    reader = spark.read.format(format).options(**(options or {}))
-    if format in _UNTYPED_FORMATS:
-        reader = reader.schema(schema).option("mode", "FAILFAST")
     try:
-        stored = path is not None and is_table(spark, path)
-        rows = Table(spark, path).read() if stored else reader.load(path and str(path))
+        if path is not None and is_table(spark, path):
+            rows = Table(spark, path).read()
+        elif format in UNTYPED_FORMATS:
+            rows = _read_as_text(spark, path, format, options or {})
+        else:
+            rows = spark.read.format(format).options(**(options or {})).load(path and str(path))
     except (PySparkException, Py4JJavaError) as error:
         raise UnreadableInput(f"cannot read {path or format}") from error
-    if derived:
-        rows = rows.withColumns({name: F.expr(source) for name, source in derived.items()})
-    return conform(rows, schema)
+    rows = with_derived(rows, derived)
+    return conform(_parsed(rows, schema) if format in UNTYPED_FORMATS else rows, schema)
+
+
+def _read_as_text(spark: SparkSession, path: str | None, format: str, options: Mapping[str, str]) -> DataFrame:
+    """The columns that the files really have, by their header or keys, all as text."""
+    reader = spark.read.format(format).options(**{"header": "true", "mode": "FAILFAST", **options})
+    names = reader.load(path and str(path)).columns
+    return reader.schema(schema_of(**dict.fromkeys(names, TEXT))).load(path and str(path))
+
+
+def _parsed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Text columns in their declared types. A time without an offset is UTC."""
+
+    def parse(name: str, kind: DataType) -> Column:
+        text = F.col(name)
+        if kind != TimestampNTZType():
+            return text.cast(kind)
+        in_utc = from_micros(F.unix_micros(text.cast("timestamp")))
+        return F.when(text.rlike(_TIME_WITH_ZONE), in_utc).otherwise(text.cast(kind))
+
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns({f.name: parse(f.name, f.dataType) for f in schema if f.name in texts})
+
+
+def with_derived(rows: DataFrame, derived: Mapping[str, str] | None) -> DataFrame:
+    """Add or replace columns by SQL expressions."""
+    return rows.withColumns({name: F.expr(source) for name, source in (derived or {}).items()})
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """The declared columns and keys of every input, and the values that some columns should hold."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -68,3 +69,5 @@ LABELS = schema_of(label_id=LONG, room_id=TEXT, bucket_id=TEXT, message_id=TEXT,
 STOPWORD_LINES = schema_of(raw_line=TEXT)
 COMPOUND_ENTRIES = schema_of(entry=TEXT)
 LEXICON_ENTRIES = schema_of(term=TEXT, score=INT)
+MODEL_FILES = schema_of(model_name=TEXT, file_name=TEXT, file_bytes=BinaryType())
+SEGMENTER_WEIGHTS = schema_of(model_name=TEXT, feature=TEXT, context=TEXT, weight=INT)

@@ -7,32 +7,27 @@ new files beside the old ones and then publishes a small list of the paths that
     <table>/_versions/0000000003.json
 
 A job that fails before publishing leaves the table as it was, and progress notes travel in the same
-file as the rows they describe. Nothing is ever deleted. A table has one writer at a time.
+file as the rows they describe. Nothing is ever deleted: each version names the files and folders that
+it ``retired``, for the owner to clear away. A table has one writer at a time. Results that are only ever
+replaced whole need none of this; see :mod:`chatlake.sources.results`.
 """
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import dirname
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from chatlake.errors import ConcurrentWrite, SchemaMismatch, UnreadableInput
 from chatlake.functions.ids import id_ticks
-from chatlake.session import estimated_bytes
 from chatlake.sources.files import Folder
 
 WRITE_MODES = ("default", "optimized")
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-
-# Rebalancing splits a hot partition only into pieces of Spark's advisory size, which leaves cores
-# idle on a middling write. Ranges fill them, and at such sizes their sampling pass costs little.
-_SPLIT_BY_RANGE_BYTES = range(8 * 1024 * 1024, 128 * 1024 * 1024)
 
 _VERSIONS = "_versions"
 # The folder name under which Spark files an empty partition value.
@@ -43,7 +38,8 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 class Layout:
     """What a table holds and how its files are arranged; recorded with every version.
 
-    Writers may leave out the ``optional`` columns, which then hold null.
+    Writers may leave out the ``optional`` columns, which then hold null. Of several versions of a key,
+    that with the greatest ``latest_by`` counts.
     """
 
     schema: StructType
@@ -52,6 +48,7 @@ class Layout:
     newest_first: bool = False
     ttl_seconds: int | None = None
     optional: tuple[str, ...] = ()
+    latest_by: tuple[str, ...] = ()
 
     def to_record(self) -> dict:
         """The layout as JSON values."""
@@ -78,8 +75,8 @@ class Table:
     """A stored table, as of the version that was the latest when it was opened or last changed.
 
     With a ``layout``, an absent table starts empty and an existing one must agree with it. Write
-    mode ``optimized`` shuffles rows into evenly sized files, splitting a hot partition over many
-    tasks; ``default`` skips the shuffle and lets each task write to every partition it meets.
+    mode ``optimized`` gives each file a range of keys, so a small room lies in one file and a hot one
+    in many; ``default`` skips the shuffle and lets each task write to every partition it meets.
     """
 
     def __init__(
@@ -110,11 +107,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. The result keeps showing this version after later changes."""
-        return self.read_paths(self.paths)
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows of an earlier version; version 0 is the empty table."""
-        return self.read_paths(self._record(version)["paths"] if version else [])
+        return self._current(self.paths)
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows under some data paths, such as those that :meth:`stage` returned."""
@@ -122,10 +115,7 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which ``rows`` fall."""
-        if not self.paths or not self.layout.partition_by:
-            return self.read()
-        values = rows.select(*(F.col(name).cast("string") for name in self.layout.partition_by))
-        return self.read_paths(self._paths_in(map(tuple, values.distinct().collect())))
+        return self._current(self._paths_of(rows))
 
     def stage(self, rows: DataFrame, shuffle: bool = True) -> list[str]:
         """Write rows that no reader sees until their paths are published."""
@@ -153,7 +143,8 @@ class Table:
             files = self._data.children(path) if path in thinned else []
             paths += [f"{path}/{file}" for file in files] or [path]
         paths = [path for path in paths if path not in retired] + list(added)
-        record = {"layout": self.layout.to_record(), "paths": paths, "notes": self.notes | notes}
+        notes = self.notes | notes
+        record = {"layout": self.layout.to_record(), "paths": paths, "retired": sorted(retired), "notes": notes}
         if not self._versions.publish(f"{self.version + 1:010d}.json", json.dumps(record).encode()):
             raise ConcurrentWrite(f"{self.path} changed while this job was running")
         self.version, self.paths, self.notes = self.version + 1, paths, record["notes"]
@@ -162,6 +153,14 @@ class Table:
         """Add rows."""
         self.publish(self.stage(rows), **notes)
 
+    def append_versions(self, rows: DataFrame, **notes) -> None:
+        """Upsert at the cost of the new rows alone: nothing stored is read or written again.
+
+        Readers take the latest version of each key, or each distinct row if there is no key. Any other
+        kind of change, such as ``replace(read())``, sheds the outdated versions.
+        """
+        self.append(rows, has_versions=True, **notes)
+
     def append_missing(self, rows: DataFrame, **notes) -> None:
         """Add, once each, the rows that the table does not hold yet."""
         self.append(self._checked(rows).subtract(self.read_partitions_of(rows)), **notes)
@@ -178,12 +177,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table. They may be derived from it."""
-        self.publish(self.stage(rows), self.paths, **notes)
-
-    def replace_partitions(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole of each partition they fall into, and leave the others alone."""
-        staged = self.stage(rows)
-        self.publish(staged, self._paths_in(map(self.partition_of, staged)), **notes)
+        self.publish(self.stage(rows), self.paths, has_versions=False, **notes)
 
     def upsert(self, rows: DataFrame, **options) -> None:
         """:meth:`stage` the rows and pass them to :meth:`upsert_staged`."""
@@ -204,39 +198,34 @@ class Table:
         """
         on = list(on or self.layout.key)
         keys = self.read_paths(staged).select(*on)
-        searched = self.paths
         if also_remove is not None:
             keys = keys.union(also_remove.select(*on))
-        elif set(self.layout.partition_by) <= set(on):
-            searched = self._paths_in(map(self.partition_of, staged))
+        searched = self._paths_of(keys) if set(self.layout.partition_by) <= set(on) else self.paths
         if also_remove is not None or on != list(self.layout.key):
             keys = keys.distinct()
         hit = self._files_with(searched, lambda rows: rows.where(within).join(keys, on, "left_semi"))
-        survivors = self.stage(self.read_paths(hit).join(keys, on, "left_anti")) if hit else []
-        self.publish(staged + survivors, hit, **notes)
+        survivors = self.stage(self._current(hit).join(keys, on, "left_anti")) if hit else []
+        self.publish(staged + survivors, hit, has_versions=False, **notes)
 
-    def remove_where(self, condition: Column, **notes) -> None:
-        """Take out the rows that meet the condition, writing again only the files that held one."""
+    def remove_where(self, condition: Column, **notes) -> list[str]:
+        """Take out the rows that meet the condition; returns the retired paths, which still hold them."""
         hit = self._files_with(self.paths, lambda rows: rows.where(condition))
-        others = self.read_paths(hit).where(~condition.eqNullSafe(True))
-        self.publish(self.stage(others, shuffle=False) if hit else [], hit, **notes)
-
-    def compact(self, smaller_than: int = SMALL_FILE_BYTES) -> None:
-        """Merge the small files that frequent changes leave behind."""
-        small = defaultdict(list)
-        for path in self.paths:
-            files = self._data.file_sizes(path).items()
-            small[self.partition_of(path)] += [file for file, size in files if size < smaller_than]
-        crowded = [file for files in small.values() if len(files) > 1 for file in files]
-        if crowded:
-            merged = self.read_paths(crowded).hint("rebalance", *self.layout.partition_by)
-            self.publish(self.stage(merged, shuffle=False), crowded)
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that the last few versions do not need, for the owner to clear away."""
-        recent = range(1, self.version + 1)[-max(keep_versions, 1) :]
-        used = {path.split("/")[0] for number in recent for path in self._record(number)["paths"]}
-        return [f"{self._data.path}/{name}" for name in self._data.children() if name not in used]
+        others = self._current(hit).where(~condition.eqNullSafe(True))
+        survivors = self.stage(others, shuffle=self._has_versions()) if hit else []
+        self.publish(survivors, hit, has_versions=False, **notes)
+        return [f"{self._data.path}/{path}" for path in hit]
+
+    def _has_versions(self) -> bool:
+        return self.notes.get("has_versions", False)
+
+    def _current(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.read_paths(paths)
+        if not self._has_versions():
+            return rows
+        if not self.layout.key:
+            return rows.distinct()
+        latest_first = Window.partitionBy(*self.layout.key).orderBy(*map(F.desc, self.layout.latest_by))
+        return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
     def _latest_version(self) -> int:
         return max((int(name.split(".")[0]) for name in self._versions.children()), default=0)
@@ -262,16 +251,22 @@ class Table:
 
     def _arranged(self, rows: DataFrame, shuffle: bool) -> DataFrame:
         layout = self.layout
-        if shuffle and (layout.key or layout.partition_by):
-            if estimated_bytes(rows) in _SPLIT_BY_RANGE_BYTES:
-                rows = rows.repartitionByRange(*layout.partition_by, *layout.key)
-            else:
-                rows = rows.hint("rebalance", *layout.partition_by)
+        order = [*layout.partition_by, *layout.key]
         if layout.newest_first:
             # A sort works out expressions again for every comparison, so the ticks are a column.
+            rows = rows.withColumn("_ticks", id_ticks())
             order = [*layout.partition_by, "room_id", F.desc("_ticks"), F.desc("message_id")]
-            rows = rows.withColumn("_ticks", id_ticks()).sortWithinPartitions(*order).drop("_ticks")
-        return rows
+        if shuffle and order:
+            rows = rows.repartitionByRange(*order)
+        return rows.sortWithinPartitions(*order).drop("_ticks") if order else rows
+
+    def _paths_of(self, rows: DataFrame) -> list[str]:
+        names = self.layout.partition_by
+        versions_wander = self._has_versions() and not set(names) <= set(self.layout.key)
+        if not self.paths or not names or versions_wander:
+            return self.paths
+        values = rows.select(*(F.col(name).cast("string") for name in names))
+        return self._paths_in(map(tuple, values.distinct().collect()))
 
     def _paths_in(self, partitions: Iterable[tuple[str, ...]]) -> list[str]:
         wanted = set(partitions)
@@ -291,16 +286,10 @@ class Table:
 
     def _files_with(self, paths: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The files holding a chosen row. Only their names are collected."""
+        if self._has_versions():
+            return self.paths
         if not paths:
             return []
         depth = len(self.layout.partition_by) + 2
         files = choose(self._scan(paths)).select("_file").distinct().collect()
         return sorted("/".join(unquote(uri).split("/")[-depth:]) for (uri,) in files)
-
-
-def save(rows: DataFrame, path: str, **notes) -> DataFrame:
-    """Store a result in place of any earlier one at ``path`` and return it as read back."""
-    schema = StructType.fromDDL(rows.schema.simpleString())
-    table = Table(rows.sparkSession, path, Layout(schema))
-    table.replace(rows, **notes)
-    return table.read()

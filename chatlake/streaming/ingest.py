@@ -1,29 +1,28 @@
 """Streams that keep message tables current. Handling a batch twice changes nothing."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions.ids import newest_first
 from chatlake.jobs.migrate import quarantine_untimed
 from chatlake.operators import feed
-from chatlake.operators.migration import matching, newest_versions, winning_writes, with_bucket
+from chatlake.operators.migration import matching, newest_versions, unbucketable, with_bucket
 from chatlake.operators.ranking import top_per_group
 from chatlake.operators.serving import PAGE_SIZE
 from chatlake.sources import layouts
-from chatlake.sources.schemas import LONG, MESSAGE_KEY, MESSAGES, ROW_KEY, schema_of
+from chatlake.sources.schemas import LONG, MESSAGE_KEY, MESSAGES, schema_of
 from chatlake.sources.tables import Layout, Table
-from chatlake.streaming.runner import StreamJob, output_table
+from chatlake.streaming.runner import StreamJob, is_applied, output_table
 
-FIRST_PAGES = Layout(schema_of(MESSAGES, place=LONG, write_id=LONG), MESSAGE_KEY, newest_first=True)
+FIRST_PAGES = Layout(
+    schema_of(MESSAGES, place=LONG, write_id=LONG, shard=LONG), MESSAGE_KEY, ("shard",), newest_first=True
+)
 
 
-def _apply(writes: DataFrame, target: Table, key: Sequence[str]) -> None:
-    """Store the writes that are their key's newest. Of the table only keys and times are searched."""
-    bucketed = with_bucket(writes)
-    stored = target.read_partitions_of(bucketed) if "bucket_id" in key else target.read()
-    target.upsert(winning_writes(stored, bucketed, key), on=key)
+def _apply(writes: DataFrame, target: Table, batch_id: int) -> None:
+    """Upsert a batch's newest write of each key, without looking at the table."""
+    if not is_applied(target, batch_id):
+        target.append_versions(newest_versions(with_bucket(writes), target.layout.key), batch=batch_id)
 
 
 def ingest_feed(records: DataFrame, folder: str) -> StreamJob:
@@ -33,7 +32,7 @@ def ingest_feed(records: DataFrame, folder: str) -> StreamJob:
 
     def handle(judged: DataFrame, batch_id: int) -> None:
         rejected.append_missing(feed.rejected_records(judged))
-        _apply(feed.accepted_writes(judged), target, ROW_KEY)
+        _apply(feed.accepted_writes(judged), target, batch_id)
 
     return StreamJob(feed.judge_records(records), folder, (target, rejected), handle)
 
@@ -43,7 +42,7 @@ def cutover(writes: DataFrame, folder: str, snapshot: DataFrame) -> StreamJob:
 
     The stream may start well before the snapshot was taken: the later write wins either way.
     """
-    target = output_table(writes, folder, layouts.STREAM_FED)
+    target = output_table(writes, folder, layouts.CUTOVER)
     quarantine = output_table(writes, folder, layouts.QUARANTINED_WRITES, "quarantine")
     if not target.notes.get("snapshot_loaded"):
         unlogged = snapshot.withColumn("write_id", F.lit(None).cast("long"))
@@ -51,23 +50,26 @@ def cutover(writes: DataFrame, folder: str, snapshot: DataFrame) -> StreamJob:
         target.replace(with_bucket(unlogged), snapshot_loaded=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine_untimed(batch, quarantine)
-        _apply(batch, target, MESSAGE_KEY)
+        if not is_applied(quarantine, batch_id):
+            quarantine.append_versions(unbucketable(batch), batch=batch_id)
+        _apply(batch, target, batch_id)
 
     return StreamJob(writes, folder, (target, quarantine), handle)
 
 
-def first_pages(writes: DataFrame, folder: str, size: int = PAGE_SIZE) -> StreamJob:
+def first_pages(writes: DataFrame, folder: str, size: int = PAGE_SIZE, shards: int = 16) -> StreamJob:
     """Keep each room's newest messages in their latest versions.
 
     Newer ids never go away, so a message that has left the page cannot return and the page itself
-    is all the state there is.
+    is all the state there is. Rooms are filed by hash in ``shards`` folders, fixed by the first batch.
     """
     pages = output_table(writes, folder, FIRST_PAGES)
+    shards = pages.notes.get("shards", shards)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = matching(pages.read(), batch, ["room_id"]).drop("place").unionByName(batch)
-        current = newest_versions(versions, MESSAGE_KEY)
-        pages.upsert(top_per_group(current, ["room_id"], newest_first(), size), on=["room_id"])
+        filed = batch.withColumn("shard", F.pmod(F.xxhash64("room_id"), F.lit(shards)))
+        versions = matching(pages.read_partitions_of(filed), filed, ["room_id"]).drop("place").unionByName(filed)
+        newest = top_per_group(newest_versions(versions, MESSAGE_KEY), ["room_id"], newest_first(), size)
+        pages.upsert(newest, on=["shard", "room_id"], shards=shards)
 
     return StreamJob(writes, folder, (pages,), handle)

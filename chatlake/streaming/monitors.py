@@ -20,10 +20,15 @@ from chatlake.streaming.runner import StreamJob, distinct_writes, is_applied, ou
 HOUR_SECONDS = 3600
 ROOM_WINDOW = ("room_id", "window_start")
 
+# Counts only rise, so the greatest counts of a window are its latest.
 ROOM_COUNTS = Layout(
-    schema_of(room_id=TEXT, window_start=TIME, inserts=LONG, edits=LONG, users=LONG), ROOM_WINDOW
+    schema_of(room_id=TEXT, window_start=TIME, inserts=LONG, edits=LONG, users=LONG),
+    ROOM_WINDOW,
+    latest_by=("inserts", "edits", "users"),
+)
+ALERTS = Layout(
+    schema_of(room_id=TEXT, window_start=TIME, window_end=TIME, writes=LONG), ROOM_WINDOW, latest_by=("writes",)
 )
-ALERTS = Layout(schema_of(room_id=TEXT, window_start=TIME, window_end=TIME, writes=LONG), ROOM_WINDOW)
 CLOCK_REPORT = Layout(
     schema_of(
         write_day=DAY,
@@ -52,7 +57,7 @@ EDIT_DELAYS = Layout(
 def _keep_current(aggregate: DataFrame, folder: str, layout: Layout) -> StreamJob:
     """Store the groups that each batch changed. They are totals, so a repeat does no harm."""
     result = output_table(aggregate, folder, layout)
-    return StreamJob(aggregate, folder, (result,), lambda rows, _: result.upsert(rows), "update")
+    return StreamJob(aggregate, folder, (result,), lambda rows, _: result.append_versions(rows), "update")
 
 
 def room_counts(writes: DataFrame, folder: str) -> StreamJob:

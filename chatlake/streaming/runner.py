@@ -2,25 +2,34 @@
 
 No job sets a watermark on a message's own times. Clients' clocks can be years off and old versions are
 replayed months later, so it would drop real writes. State is kept in RocksDB, off the heap.
+
+A batch never works through a whole history. Where rows only supersede each other it appends its own
+versions. Where it needs earlier rows, their table is divided by week or shard, and it opens just those.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chatlake.errors import VerificationFailed
+from chatlake.functions.numbers import ColumnOrName, quotient
+from chatlake.functions.times import MICROS_PER_SECOND, cell_of
 from chatlake.session import overridden, shuffle_width
+from chatlake.sources.readers import UNTYPED_FORMATS, conform, with_derived
 from chatlake.sources.scratch import cached
 from chatlake.sources.tables import Layout, Table
 
-BATCHES_BETWEEN_COMPACTIONS = 50
 REDELIVERY_HORIZON = "spark.chatlake.redeliveryHorizon"
+# Columns by which jobs order or file their rows, as opposed to what they report.
+BOOKKEEPING = ("write_id", "shard", "week", "last_week")
 
+_WEEK_SECONDS = 7 * 24 * 3600
+_FILE_FORMATS = ("parquet", "orc", *UNTYPED_FORMATS)
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,13 +48,29 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str | None,
+    schema: StructType,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    derived: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    """The files that arrive in a folder, or any other streaming source, as the declared columns.
+
+    Files are read with the declared schema. A broker needs no ``folder``; its address goes in
+    ``options``, and ``derived`` gives SQL that makes the declared columns from its own.
+    """
+    reader = spark.readStream.format(format)
+    if format in _FILE_FORMATS:
+        strict = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+        reader = reader.schema(schema).options(recursiveFileLookup="true", **strict)
+    rows = reader.options(**(options or {})).load(folder and str(folder))
+    return conform(with_derived(rows, derived), schema)
+
+
+def week_number(time: ColumnOrName) -> Column:
+    """Whole weeks since 1970: the folder for a row of that time."""
+    return quotient(cell_of(time, _WEEK_SECONDS), _WEEK_SECONDS * MICROS_PER_SECOND)
 
 
 def distinct_writes(writes: DataFrame) -> DataFrame:
@@ -119,9 +144,6 @@ class StreamJob:
             if batch.count():
                 with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     self.handle(batch, batch_id)
-        if (batch_id + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
-            for table in self.tables:
-                table.compact()
 
 
 def replay(
@@ -139,7 +161,8 @@ def replay(
 
     thirds.where("delivery < 2").write.partitionBy("delivery").parquet(f"{inbox}/early")
     files = len(spark.read.schema(log.schema).parquet(f"{inbox}/early").inputFiles())
-    build(read_stream(spark, inbox, log.schema, math.ceil(files / 2)), folder).catch_up()
+    in_halves = {"maxFilesPerTrigger": str(max(math.ceil(files / 2), 1))}
+    build(read_stream(spark, inbox, log.schema, options=in_halves), folder).catch_up()
 
     thirds.where("delivery = 2").write.partitionBy("delivery").parquet(f"{inbox}/late")
     return build(read_stream(spark, inbox, log.schema), folder).catch_up()

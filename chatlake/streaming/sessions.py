@@ -2,6 +2,7 @@
 
 Spark's ``session_window`` shows a session only after a watermark has closed it, and then drops what
 comes later. Here sessions are stored as they stand, and each batch merges into those it reaches.
+They are filed by their first and last week, so only folders that span a week of the batch are opened.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,16 +14,17 @@ from chatlake.operators.conversations import SESSION_GAP_SECONDS, number_session
 from chatlake.operators.skew import salted_join
 from chatlake.sources.schemas import LONG, TEXT, TIME, schema_of
 from chatlake.sources.scratch import cached
-from chatlake.sources.tables import Layout
-from chatlake.streaming.runner import StreamJob, distinct_writes, is_applied, output_table
+from chatlake.sources.tables import Layout, Table
+from chatlake.streaming.runner import StreamJob, distinct_writes, is_applied, output_table, week_number
 
-_SESSION = ("user_id", "started_at")
+_WEEKS = ("week", "last_week")
+_SESSION = (*_WEEKS, "user_id", "started_at")
 _SPAN = ("user_id", "started_at", "ended_at")
-_SPAN_SCHEMA = schema_of(user_id=TEXT, started_at=TIME, ended_at=TIME)
+_SPAN_SCHEMA = schema_of(week=LONG, last_week=LONG, user_id=TEXT, started_at=TIME, ended_at=TIME)
 
-SESSIONS = Layout(schema_of(_SPAN_SCHEMA, writes=LONG, rooms=LONG), _SESSION)
+SESSIONS = Layout(schema_of(_SPAN_SCHEMA, writes=LONG, rooms=LONG), _SESSION, _WEEKS)
 # A row per session and room, so that merged sessions can count rooms without holding a set of them.
-VISITS = Layout(schema_of(_SPAN_SCHEMA, room_id=TEXT, writes=LONG), (*_SESSION, "room_id"))
+VISITS = Layout(schema_of(_SPAN_SCHEMA, room_id=TEXT, writes=LONG), (*_SESSION, "room_id"), _WEEKS)
 
 
 def _new_visits(writes: DataFrame, gap_seconds: int) -> DataFrame:
@@ -33,9 +35,17 @@ def _new_visits(writes: DataFrame, gap_seconds: int) -> DataFrame:
     return visits.join(spans, ["user_id", "cell"]).drop("cell")
 
 
-def _within_reach(stored: DataFrame, writes: DataFrame, gap_seconds: int) -> DataFrame:
+def _within_reach(visits: Table, writes: DataFrame, gap_seconds: int) -> DataFrame:
     """The stored visits in the stretch of time that their user's new writes can affect."""
-    gap = seconds(gap_seconds)
+    gap, sent_at = seconds(gap_seconds), F.col("sent_at")
+    reached = F.explode(F.sequence(week_number(sent_at - gap), week_number(sent_at + gap)))
+    weeks = [week for (week,) in writes.select(reached).distinct().collect()]
+
+    def spans_one(path: str) -> bool:
+        first, last = map(int, visits.partition_of(path))
+        return any(first <= week <= last for week in weeks)
+
+    stored = visits.read_paths(list(filter(spans_one, visits.paths)))
     reach = writes.groupBy("user_id").agg(
         (F.min("sent_at") - gap).alias("since"), (F.max("sent_at") + gap).alias("until")
     )
@@ -56,6 +66,7 @@ def _merged(visits: DataFrame, gap_seconds: int) -> DataFrame:
         .withColumns({"started_at": F.col("start"), "ended_at": F.col("end")})
         .groupBy(*_SPAN, "room_id")
         .agg(F.sum("writes").alias("writes"))
+        .withColumns({"week": week_number("started_at"), "last_week": week_number("ended_at")})
     )
 
 
@@ -68,10 +79,10 @@ def user_sessions(writes: DataFrame, folder: str, gap_seconds: int = SESSION_GAP
         # Sessions follow from visits, so they are written first and can be written again.
         if is_applied(visits, batch_id):
             return
-        with cached(_within_reach(visits.read(), batch, gap_seconds)) as reached:
-            together = reached.unionByName(_new_visits(batch, gap_seconds))
+        with cached(_within_reach(visits, batch, gap_seconds)) as reached:
+            together = reached.drop(*_WEEKS).unionByName(_new_visits(batch, gap_seconds))
             with cached(_merged(together, gap_seconds)) as merged:
-                totals = merged.groupBy(*_SPAN).agg(
+                totals = merged.groupBy(*_WEEKS, *_SPAN).agg(
                     F.sum("writes").alias("writes"), F.count("*").alias("rooms")
                 )
                 sessions.upsert(totals, also_remove=reached)

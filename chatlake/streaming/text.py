@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.functions.ids import id_time
 from chatlake.functions.numbers import is_true
 from chatlake.functions.times import day_of, hour_of
 from chatlake.operators.migration import matching, newest_versions, winning_writes
@@ -14,19 +15,20 @@ from chatlake.sources.schemas import DAY, LONG, MESSAGE_KEY, TEXT, TIME, schema_
 from chatlake.sources.scratch import cached
 from chatlake.sources.tables import Layout
 from chatlake.streaming.monitors import ROOM_WINDOW
-from chatlake.streaming.runner import StreamJob, distinct_writes, is_applied, output_table
+from chatlake.streaming.runner import StreamJob, distinct_writes, is_applied, output_table, week_number
 
 TOP_TERMS = Layout(schema_of(write_day=DAY, term=TEXT, place=LONG, occurrences=LONG))
+_AMOUNTS = schema_of(messages=LONG, positives=LONG, negatives=LONG, score_sum=LONG)
 MOODS = Layout(
-    schema_of(
-        room_id=TEXT, window_start=TIME, messages=LONG, positives=LONG, negatives=LONG, score_sum=LONG
-    ),
-    ROOM_WINDOW,
+    schema_of(schema_of(room_id=TEXT, window_start=TIME), _AMOUNTS, week=LONG), ("week", *ROOM_WINDOW), ("week",)
 )
+# Versions are filed by the week of their id, which no edit can change.
 SCORED_VERSIONS = Layout(
     schema_of(
-        room_id=TEXT, message_id=TEXT, written_at=TIME, write_id=LONG, window_start=TIME, score=LONG
-    )
+        room_id=TEXT, message_id=TEXT, written_at=TIME, write_id=LONG, window_start=TIME, score=LONG, week=LONG
+    ),
+    (*MESSAGE_KEY, "write_id"),
+    ("week",),
 )
 
 
@@ -60,7 +62,7 @@ def _contributions(versions: DataFrame, sign: int) -> DataFrame:
     score = F.col("score")
     amounts = {"messages": F.lit(1), "positives": score > 0, "negatives": score < 0, "score_sum": score}
     signed = ((amount.cast("long") * sign).alias(name) for name, amount in amounts.items())
-    return versions.select(*ROOM_WINDOW, *signed)
+    return versions.select(week_number("window_start").alias("week"), *ROOM_WINDOW, *signed)
 
 
 def room_moods(writes: DataFrame, folder: str, stopwords: Stopwords, lexicon: Lexicon) -> StreamJob:
@@ -72,15 +74,15 @@ def room_moods(writes: DataFrame, folder: str, stopwords: Stopwords, lexicon: Le
     versions = output_table(writes, folder, SCORED_VERSIONS, "versions")
 
     def add_up(changes: DataFrame, batch_id: int) -> None:
-        touched = matching(moods.read(), changes, ROOM_WINDOW)
-        sums = (F.sum(name).alias(name) for name in changes.drop(*ROOM_WINDOW).columns)
-        totals = touched.unionByName(changes).groupBy(*ROOM_WINDOW).agg(*sums)
+        touched = matching(moods.read_partitions_of(changes), changes, ROOM_WINDOW)
+        sums = (F.sum(name).alias(name) for name in _AMOUNTS.names)
+        totals = touched.unionByName(changes).groupBy(*MOODS.key).agg(*sums)
         moods.upsert(totals.where(F.col("messages") > 0), also_remove=changes, batch=batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_applied(versions, batch_id):
             return
-        with cached(matching(versions.read(), batch, MESSAGE_KEY)) as known:
+        with cached(matching(versions.read_partitions_of(batch), batch, MESSAGE_KEY)) as known:
             winners = winning_writes(known, batch, MESSAGE_KEY)
             staged = versions.stage(score_messages(winners, stopwords, lexicon, MESSAGE_KEY))
             new = versions.read_paths(staged)
@@ -93,4 +95,4 @@ def room_moods(writes: DataFrame, folder: str, stopwords: Stopwords, lexicon: Le
     timed = writes.where(F.col("sent_at").isNotNull()).select(
         *MESSAGE_KEY, "written_at", "write_id", hour_of("sent_at").alias("window_start"), "content"
     )
-    return StreamJob(timed, folder, (moods, versions), handle)
+    return StreamJob(timed.withColumn("week", week_number(id_time())), folder, (moods, versions), handle)

@@ -1,7 +1,9 @@
 """The command line, from invented messages through their whole life."""
 
+import json
 import subprocess
 import sys
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ import pytest
 from chatlake.cli import build_parser, main
 from chatlake.operators.lifecycle import with_archive_folders
 from chatlake.sources import schemas
-from chatlake.sources.tables import Table
+from chatlake.sources.tables import Table, is_table
 from tests.builders import arrow_table, frame, message, values_of
 from tests.comparison import assert_same_table
 
@@ -31,7 +33,11 @@ def run(spark, tmp_path, awkward_dir):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name: Table(spark, tmp_path / name).read()
+    def read(name: str):
+        path = str(tmp_path / name)
+        return Table(spark, path).read() if is_table(spark, path) else spark.read.parquet(path)
+
+    return read
 
 
 def test_defaults():
@@ -74,12 +80,12 @@ def test_from_generation_to_expiry(run, stored):
     run(f"move-cold --target ~/live --archive ~/archive {AS_OF}")
     assert 0 < stored("archive").count() == stored("export").count() == 300 - stored("live").count()
 
-    run(f"restore --archive ~/archive --target ~/live --first-month 2026-01 --last-month 2026-04 {AS_OF}")
+    run(f"restore --archive ~/export --target ~/live --first-month 2026-01 --last-month 2026-04 {AS_OF}")
     run("purge --target ~/live --run-time 2026-12-01")
     assert (stored("live").count(), stored("live/expired").count()) == (0, 300)
 
 
-def test_keeping_a_target_current(run, stored, capsys):
+def test_keeping_a_target_current(run, stored):
     run("load --source @/message_feed.parquet --target ~/source")
     run(f"migrate --source ~/source --target ~/live --mode default {AS_OF}")
     run("catch-up --source @/chat_messages.parquet --target ~/live --since 2026-10-15")
@@ -89,11 +95,6 @@ def test_keeping_a_target_current(run, stored, capsys):
     live = stored("live")
     assert 0 < live.count() == live.select(*schemas.MESSAGE_KEY).distinct().count()
 
-    capsys.readouterr()
-    run("tidy --target ~/live --keep-versions 1")
-    unused = capsys.readouterr().out.split()
-    assert unused and not any(folder in path for folder in unused for path in stored("live").inputFiles())
-
 
 def test_a_full_run_and_its_stages_on_their_own(run, stored, tmp_path):
     run(f"full-run --source @/chat_messages.parquet --stopwords ~/stopwords.txt --output-dir ~/all {AS_OF}")
@@ -139,6 +140,13 @@ def test_migrating_to_another_store(spark, run, stored, tmp_path, awkward_dir):
     source_rows = pq.read_metadata(f"{awkward_dir}/chat_messages.parquet").num_rows
     assert sent.count() + stored("quarantine").count() == source_rows
 
+    target = "--target-format json --target-option path=~/store"
+    target += " --target-column sent_at=timestamp --target-column written_at=null"
+    run(f"reconcile --source @/chat_messages.parquet {target} --output-dir ~/differences")
+    run(f"report {target} --output-dir ~/report")
+    assert stored("differences").isEmpty()
+    assert values_of(stored("report/summary").where("metric = 'total_rows'"), "n") == [sent.count()]
+
 
 def test_a_query_takes_typed_parameters(run, stored):
     run("query latest_room_messages --data-dir @ --param room=room_999 --param size=3 --save-to ~/page")
@@ -147,10 +155,11 @@ def test_a_query_takes_typed_parameters(run, stored):
 
 def test_a_stream_catches_up_with_its_inbox(run, stored, tmp_path):
     (tmp_path / "inbox").mkdir()
-    writes = [message(write_id=1, content="the tea the jam tea")]
-    pq.write_table(arrow_table(writes, schemas.WRITES), tmp_path / "inbox" / "1.parquet")
+    write = message(write_id=1, content="the tea the jam tea")
+    (tmp_path / "inbox" / "1.json").write_text(json.dumps(write, default=datetime.isoformat))
     parameters = "--param stopwords=~/stopwords.txt --param size=1"
-    run(f"stream top-terms --inbox ~/inbox --output-dir ~/job {parameters}")
+    for option in ("", "--rewrite"):
+        run(f"stream top-terms --inbox ~/inbox --inbox-format json --output-dir ~/job {parameters} {option}")
     assert values_of(stored("job/result"), "term", "occurrences") == [("tea", 2)]
 
 

@@ -1,12 +1,15 @@
 """Batch jobs can be stopped and run again without losing or doubling a row."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake.errors import UnreadableInput, VerificationFailed
 from chatlake.jobs import full_run, lifecycle, migrate, reporting
 from chatlake.operators import reconciliation
+from chatlake.operators.reports import Tally
+from chatlake.session import overridden
 from chatlake.sources import layouts, schemas
 from chatlake.sources.readers import read_dataset
 from chatlake.sources.tables import Table, is_table
@@ -104,6 +107,24 @@ def test_a_log_leaves_other_buckets_untouched_and_can_be_applied_twice(spark, ta
     assert values_of(quarantine.read(), "write_id") == [2]
 
 
+def test_one_write_rewrites_one_file_and_a_repeat_none(spark, table):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        target = table("target", rows=map(message, range(80)))
+    log = [message(7, write_id=1, content="edited"), message(70, write_id=2, written_at=JANUARY)]
+    files = [set(target.read().inputFiles())]
+    for _ in range(2):
+        migrate.apply_log(frame(spark, log, schemas.WRITES), target, table("aside", layouts.QUARANTINED_WRITES))
+        files.append(set(target.read().inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1]), files[2]) == (8, 1, files[1])
+    assert target.read().where("content = 'edited' OR content = 'text 70'").count() == 2
+
+
+def test_a_store_is_sent_instants_whatever_the_session_s_zone(source):
+    rows = migrate.store_rows(source, "timestamp")
+    assert dict(rows.dtypes)["timestamp"] == "timestamp" and "written_at" not in rows.columns
+    assert min(values_of(rows, F.unix_seconds("timestamp"))) == JANUARY.replace(tzinfo=UTC).timestamp()
+
+
 def test_repair_sets_surplus_copies_aside_and_then_has_nothing_to_do(table):
     misfiled = message(1, bucket_id="2026-06", written_at=RUN_TIME, content="kept")
     target, removed = table("target", rows=[message(1), misfiled]), table("removed", layouts.REMOVED_ROWS)
@@ -115,14 +136,26 @@ def test_repair_sets_surplus_copies_aside_and_then_has_nothing_to_do(table):
     assert values_of(removed.read(), "content") == ["text 1"]
 
 
-def test_an_export_replaces_the_archive_even_with_nothing(spark, table):
-    archive = table("archive", layouts.ARCHIVE)
+def test_an_export_replaces_the_archive_even_with_nothing(spark, tmp_path):
+    path = str(tmp_path / "archive")
     rows = frame(spark, [message(1, CUTOFF), message(2, CUTOFF - MICROSECOND, bucket_id="2026-09")])
-    lifecycle.export_cold(rows, archive, RUN_TIME)
-    assert values_of(archive.read(), "content") == ["text 2"]
-    assert archive.paths[0].endswith("year=2026/month=4")
-    lifecycle.export_cold(rows, archive, RUN_TIME, months_old=12)
-    assert archive.read().isEmpty()
+    for _ in range(2):
+        assert values_of(lifecycle.export_cold(rows, path, RUN_TIME), "content") == ["text 2"]
+    assert values_of(spark.read.parquet(path), "content", "year", "month") == [("text 2", 2026, 4)]
+    assert (tmp_path / "archive/year=2026/month=4").is_dir()
+    lifecycle.export_cold(rows, path, RUN_TIME, months_old=12)
+    assert spark.read.parquet(path).isEmpty()
+
+
+@pytest.mark.parametrize("job", ["move", "purge"])
+def test_every_file_that_a_removal_leaves_on_disk_is_reported(table, tmp_path, job):
+    live = table("live", rows=[message(1, JANUARY, written_at=EXPIRING), message(2, bucket_id="2026-01"), message(3)])
+    if job == "move":
+        retired = lifecycle.move_cold(live, table("archive", layouts.ARCHIVE), CUTOFF)
+    else:
+        retired = lifecycle.purge(live, table("expired", layouts.REMOVED_ROWS), RUN_TIME)
+    in_use = [path.removeprefix("file://") for path in live.read().inputFiles()]
+    assert len(retired) == 1 and sorted(retired + in_use) == sorted(map(str, tmp_path.glob("live/**/*.parquet")))
 
 
 def test_a_merge_follows_a_row_to_another_month_and_leaves_the_rest(spark, table):
@@ -161,9 +194,9 @@ def test_restoring_spares_live_rows_and_happens_once(table):
     rows = [*(archived(number, JANUARY, content="old") for number in (1, 2, 3)), archived(4, MARCH)]
     archive = table("archive", layouts.ARCHIVE, rows)
     live = table("live", rows=[message(1, JANUARY), message(2, JANUARY, written_at=EXPIRING)])
-    restored = lifecycle.restore(archive, live, "2025-12", "2026-02", RUN_TIME)
+    restored = lifecycle.restore(archive.read(), live, "2025-12", "2026-02", RUN_TIME)
     assert values_of(restored, "outcome") == ["inserted", "revived"]
-    assert lifecycle.restore(archive, live, "2025-12", "2026-02", RUN_TIME).isEmpty()
+    assert lifecycle.restore(archive.read(), live, "2025-12", "2026-02", RUN_TIME).isEmpty()
     assert values_of(live.read(), "content") == ["old", "old", "text 1"]
 
 
@@ -189,7 +222,7 @@ def test_a_restarted_night_ends_with_the_same_tables_and_balance(table, night):
 
 
 def test_a_night_fails_if_its_counts_do_not_balance(table, night, monkeypatch):
-    monkeypatch.setattr(Table, "remove_where", lambda *arguments: None)
+    monkeypatch.setattr(Table, "remove_where", lambda *arguments, **notes: None)
     with pytest.raises(VerificationFailed, match="balance"):
         night(table("archive", layouts.ARCHIVE))
 
@@ -200,10 +233,16 @@ def test_only_the_chart_of_edits_needs_the_source(spark, tmp_path):
 
     with pytest.raises(UnreadableInput):
         read_source()
-    charts = reporting.write_charts(frame(spark, [message()]), read_source, tmp_path, "room_1")
+    rows = frame(spark, [message()])
+    tally = Tally.of(rows, "room_1")
     names = {"top_rooms", "top_users", "device", "msg_type", "hour", "hot_room_buckets"}
+    charts = reporting.write_charts(tally, read_source, tmp_path)
     assert set(values_of(charts, "chart")) == names == {path.name for path in tmp_path.iterdir()}
 
+    assert set(values_of(reporting.write_charts(tally, lambda: rows, tmp_path), "chart")) == {*names, "edited"}
+    assert set(values_of(reporting.write_charts(tally, read_source, tmp_path), "chart")) == names
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("edited", "hour")] == [0, 24]
+
 
 def test_a_full_run_stops_at_a_failed_stage_and_a_rerun_completes_it(spark, tmp_path, source, caplog):
     def fail(*arguments):

@@ -15,7 +15,6 @@ from chatlake.models.store import load_model
 from chatlake.plans import learning
 from chatlake.plans.dataset import Dataset
 from chatlake.sources import schemas
-from chatlake.sources.tables import Table
 from tests.builders import MICROSECOND, NOON, frame, id_at, message, stopwords, values_of
 from tests.comparison import assert_same_table
 
@@ -25,18 +24,18 @@ FORECAST_TIME = datetime(2026, 9, 26)
 def test_the_classifier_beats_the_commonest_class_without_seeing_test_labels(spark, sample_dir, tmp_path):
     data = Dataset(spark, sample_dir)
 
-    def classified(labels):
-        return classifier.train_and_classify(data.bucketed(), labels, data.stopwords(), tmp_path, "2026-08")
+    def classified(labels, folder):
+        return classifier.train_and_classify(data.bucketed(), labels, data.stopwords(), folder, "2026-08")
 
-    honest = classified(data.labels())
-    report = Table(spark, tmp_path / "accuracy").read().first()
+    honest = classified(data.labels(), tmp_path)
+    report = spark.read.parquet(f"{tmp_path}/accuracy").first()
     tested = honest.where("subset = 'test'").collect()
     assert report.accuracy == pytest.approx(np.mean([row.judged == row.predicted for row in tested]))
     assert report.accuracy >= report.commonest_class_share + 0.2
     assert honest.where(F.col("predicted").isin(*schemas.SENTIMENTS)).count() == data.bucketed().count()
 
     spoiled = F.when(F.col("bucket_id") >= "2026-08", "negative").otherwise(F.col("sentiment"))
-    again = classified(data.labels().withColumn("sentiment", spoiled))
+    again = classified(data.labels().withColumn("sentiment", spoiled), tmp_path / "again")
     assert_same_table(again.drop("subset", "judged"), honest.drop("subset", "judged"))
 
 
@@ -51,15 +50,21 @@ def test_the_classifier_with_no_class_or_one(spark, tmp_path, sentiment, predict
 def test_the_forecast_beats_repetition_without_seeing_the_future(spark, data_root, tmp_path):
     messages = Dataset(spark, str(data_root / "sf0.1")).source()
     predicted = forecast.forecast_inserts(messages, FORECAST_TIME, tmp_path)
-    errors = Table(spark, tmp_path / "errors").read().first()
+    errors = spark.read.parquet(f"{tmp_path}/errors").first()
     assert errors.rooms >= 1000 and errors.model_error < errors.repeat_error
     assert min(values_of(predicted, "predicted_rows")) >= 0
 
     past = messages.where(id_time() < moment(FORECAST_TIME)).repartition(3)
-    blind = forecast.forecast_inserts(past, FORECAST_TIME, tmp_path)
+    blind = forecast.forecast_inserts(past, FORECAST_TIME, tmp_path / "again")
     assert_same_table(blind.drop("actual_rows"), predicted.drop("actual_rows"))
 
 
+def test_the_forecast_also_beats_repetition_at_an_earlier_date(spark, data_root, tmp_path):
+    forecast.forecast_inserts(Dataset(spark, str(data_root / "sf0.1")).source(), datetime(2026, 6, 17), tmp_path)
+    errors = spark.read.parquet(f"{tmp_path}/errors").first()
+    assert errors.model_error < errors.repeat_error
+
+
 def test_forecast_periods_include_their_start_and_not_their_end(spark, tmp_path):
     edges = [FORECAST_TIME + timedelta(days=days) for days in (-28, 0, 28)]
     ids = [id_at(edge) for edge in edges] + [id_at(edge - MICROSECOND, extra_ticks=9) for edge in edges]
@@ -97,7 +102,7 @@ def test_clusters_are_settled_and_no_worse_than_quarters_of_the_day(spark, reque
     assert own.sum() <= by_quarter.sum()
     smallest_members = {row.cluster_id: row.room_id for row in reversed(rooms)}
     assert all(name == room for name, room in smallest_members.items())
-    assert len(smallest_members) == Table(spark, tmp_path).read().count() == 4
+    assert len(smallest_members) == spark.read.parquet(str(tmp_path)).count() == 4
 
 
 @pytest.mark.parametrize(("hours", "count"), [([9, 9, 9], 1), ([9, 9, 10, 10, 11], 3), ([6, 7, 8, 9, 10], 4)])
@@ -120,7 +125,16 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     leading = mixes.where("share > 0.7").collect()
     assert len(leading) == 30
     assert all(set(row.leading_terms.split()) == set(themes[int(row.room_id) % 3].split()) for row in leading)
-    assert load_model(spark, tmp_path / "model").stages[0].vocabSize() == 12
+    assert load_model(spark, tmp_path / "model").stages[0].vocabSize() == 1 << 15
+
+
+def test_every_room_gets_a_mix_however_many_terms_there_are(spark, tmp_path):
+    sizes = {"wordy": 40_000, "rare": 1, "quiet": 2}
+    rows = [message(room_id=room, content=" ".join(f"{room}{n}" for n in range(size))) for room, size in sizes.items()]
+    mixes = topics.learn_topics(frame(spark, rows), stopwords(spark), tmp_path, topics=2, iterations=2)
+    totals = mixes.groupBy("room_id", "words").agg(F.round(F.sum("share"), 6))
+    assert set(map(tuple, totals.collect())) == {(room, size, 1.0) for room, size in sizes.items()}
+    assert load_model(spark, tmp_path / "model").stages[0].getSubsamplingRate() == 1.0
 
 
 @pytest.mark.parametrize(

@@ -1,15 +1,23 @@
 """Supplied models see whole texts. The models and the chat texts are made up for the tests."""
 
 import json
+import random
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from chatlake.errors import UnreadableInput
 from chatlake.models.pretrained import classify_with, segment_with
+from chatlake.models.segmenter import GapSegmenter
+from chatlake.operators.sentiment import final_judgements
+from chatlake.plans import learning, text
+from chatlake.plans.dataset import Dataset
+from chatlake.session import overridden
+from chatlake.sources.schemas import ROW_KEY
 from tests.builders import frame, message, stopwords, values_of
 
-WEIGHTS = {"[UNK]": [0.1, 0, 0], "good": [0, 4, 0], "bad": [0, 0, 4]}
+WEIGHTS = {"[UNK]": [0, 0.1, 0], "good": [4, 0, 0], "bad": [0, 0, 4]}
 
 
 def field(number: int, *content: int | str | bytes) -> bytes:
@@ -45,7 +53,7 @@ def model_folder(tmp_path_factory):
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(folder / "tokenizer.json"))
     (folder / "model.onnx").write_bytes(mean_of_embeddings())
-    (folder / "config.json").write_text(json.dumps({"id2label": {"2": "NEG", "0": "NEU", "1": "POS"}}))
+    (folder / "config.json").write_text(json.dumps({"id2label": {"2": "NEG", "1": "NEU", "0": "POS"}}))
     return folder
 
 
@@ -68,8 +76,8 @@ def test_an_incomplete_model_folder_fails_before_any_task(spark, tmp_path):
 
 
 def test_a_segmenter_never_sees_emoticons(spark):
-    def in_pairs(text):
-        syllables = text.split(" ")
+    def in_pairs(stretch):
+        syllables = stretch.split(" ")
         assert all(syllable.isalpha() for syllable in syllables)
         return [" ".join(syllables[at : at + 2]) for at in range(0, len(syllables), 2)]
 
@@ -83,3 +91,45 @@ def test_a_segmenter_never_sees_emoticons(spark):
 def test_a_segmenter_can_be_named(spark):
     words = segment_with(frame(spark, [message(content="one two:)")]), "shlex:split", stopwords(spark))
     assert words.first().words == ["one", "two", ":)"]
+
+
+def test_gap_weights_choose_the_best_of_all_segmentations():
+    dice, pairs = random.Random(1), [f"{a} {b}" for a, b in product("abc", repeat=2)]
+    contexts = {"bias": [""], "chain": [""], "left": "abc", "right": "abc"}
+    contexts |= dict.fromkeys(("pair", "before", "after"), pairs)
+
+    def total(weights, tokens, closed):
+        score = weights["chain"][""] * sum(a and b for a, b in pairwise(closed))
+        for gap in (gap for gap, is_closed in enumerate(closed) if is_closed):
+            a, b, c, d = [None, *tokens, None][gap : gap + 4]
+            found = {"bias": "", "left": b, "right": c, "pair": f"{b} {c}", "before": f"{a} {b}", "after": f"{c} {d}"}
+            score += sum(weights[feature].get(context, 0) for feature, context in found.items())
+        return score
+
+    for length in [*range(1, 8)] * 20:
+        weights = {feature: {context: dice.randint(-9, 9) for context in own} for feature, own in contexts.items()}
+        tokens = dice.choices("abc", k=length)
+        joined = "|".join(GapSegmenter(weights)(" ".join(tokens)))
+        best = max(total(weights, tokens, closed) for closed in product([False, True], repeat=length - 1))
+        assert (list(joined[::2]), total(weights, tokens, [gap == " " for gap in joined[1::2]])) == (tokens, best)
+
+
+@pytest.mark.parametrize("settings", [{}, {learning.SENTIMENT_MODEL: "chat-mood-2"}], ids=["first", "named"])
+def test_a_stored_sentiment_model_beats_the_commonest_class(spark, sample_dir, settings):
+    data = Dataset(spark, sample_dir)
+    with overridden(spark, settings):
+        scored = learning.pretrained_sentiment_scoring(spark, sample_dir)
+    assert scored.where("sentiment IS NOT NULL").count() == data.bucketed().count()
+    judged, predicted = zip(*values_of(scored.join(final_judgements(data.labels()), [*ROW_KEY]), "judged", "sentiment"))
+    assert np.equal(judged, predicted).sum() > 1.2 * max(map(judged.count, set(judged)))
+
+
+def test_a_stored_segmenter_keeps_emoticons_and_finds_about_as_many_compounds_as_the_dictionary(spark, sample_dir):
+    def totals(rows):
+        return rows.selectExpr("count(*)", "sum(regexp_count(segmented, '<3'))", "sum(compound_count)").first()
+
+    found = totals(learning.pretrained_word_segmentation(spark, sample_dir, "chat-words-2"))
+    expected = totals(text.segment_words(spark, sample_dir))
+    assert found[:2] == expected[:2] and found[2] == pytest.approx(expected[2], rel=0.3)
+    with pytest.raises(UnreadableInput, match="no model absent"):
+        learning.pretrained_word_segmentation(spark, sample_dir, "absent")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from chatlake.operators import lifecycle, serving
+from chatlake.operators import lifecycle, reports, serving
 from chatlake.plans import named_queries
 from chatlake.plans.dataset import Dataset, scratch_table
 from chatlake.sources import layouts
@@ -44,6 +44,13 @@ def test_restoring_opens_only_the_months_asked_for(spark, bucketed, explained):
     assert re.search(r"PartitionFilters: .*year.*month", plan)
 
 
+def test_charts_and_summary_share_one_scan(bucketed, explained):
+    assert explained(reports.value_counts(bucketed, "room_999")).count("ReadSchema") == 1
+    tally = reports.Tally.of(bucketed, "room_999")
+    for table in (tally.summary(), *tally.charts().values()):
+        assert not set(table.inputFiles()) & set(bucketed.inputFiles())
+
+
 def test_the_cutoff_reaches_the_scan(bucketed, explained):
     assert "LessThan(sent_at," in explained(lifecycle.cold_rows(bucketed, CUTOFF))
 

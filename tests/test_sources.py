@@ -5,15 +5,19 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from chatlake.cli import main
 from chatlake.errors import SchemaMismatch, UnreadableInput
 from chatlake.functions.ids import id_time, is_time_uuid
 from chatlake.operators.wordlists import stopword_terms
+from chatlake.plans.text import load_stopwords
 from chatlake.session import overridden
 from chatlake.sources import schemas
 from chatlake.sources.connectors import CASSANDRA_FORMAT, CASSANDRA_TUNING, write_options
 from chatlake.sources.readers import across_cores, conform, read_dataset, read_lines
 from chatlake.sources.scratch import materialize, scratch_folder
 from chatlake.sources.synthetic import synthetic_messages
+from chatlake.streaming.runner import read_stream
+from tests.awkward_tables import write_tables
 from tests.builders import NOON, frame, message, values_of
 from tests.comparison import assert_same_table
 
@@ -48,6 +52,36 @@ def test_json_files_take_the_declared_types(spark, tmp_path):
     assert tuple(read_dataset(spark, tmp_path, schemas.FEED, "json").first()) == (1, NOON, "{}")
 
 
+@pytest.mark.parametrize("format", ["json", "csv"])
+def test_text_files_are_checked_for_the_columns_that_they_really_have(spark, messages, tmp_path, format):
+    def written(name, rows):
+        rows.write.format(format).option("header", "true").save(str(tmp_path / name))
+        return ["migrate", "--source", str(tmp_path / name), "--source-format", format, "--target", f"{tmp_path}/out"]
+
+    renamed = written("renamed", messages.select(messages.columns[::-1]).withColumnRenamed("sent_at", "timestamp"))
+    assert main(written("short", messages.drop("content")), spark) == main(renamed, spark) == 1
+    assert not (tmp_path / "out").exists()
+    derived = {"sent_at": "timestamp"}
+    assert_same_table(read_dataset(spark, tmp_path / "renamed", schemas.MESSAGES, format, derived=derived), messages)
+
+
+def test_times_in_text_files_are_taken_to_utc(spark, tmp_path):
+    times = ["2026-07-15 12:00:00", "2026-07-15T12:00:00Z", "2026-07-15T19:00:00.0+07:00", "2026-07-15 08:00:00-04"]
+    (tmp_path / "feed.csv").write_text("\n".join(["record_id,received_at,payload", *(f"1,{t},x" for t in times)]))
+    assert values_of(read_dataset(spark, tmp_path, schemas.FEED, "csv"), "received_at") == [NOON] * 4
+
+
+def test_a_broker_s_records_are_given_the_declared_columns(spark):
+    derived = {"record_id": "value", "received_at": "timestamp", "payload": "string(value)"}
+    stream = read_stream(spark, None, schemas.FEED, "rate", derived=derived)
+    assert stream.isStreaming and stream.schema.simpleString() == schemas.FEED.simpleString()
+
+
+def test_a_line_feed_inside_a_stopword_stays_there(spark, tmp_path):
+    folder = write_tables(tmp_path, {"stopword_lines": [{"raw_line": line} for line in ("a\nb", "%0A", "c\n")]})
+    assert values_of(load_stopwords(spark, folder), "term") == ["%0a", "a\nb", "c"]
+
+
 def test_absent_inputs_fail_clearly(spark, tmp_path):
     with pytest.raises(UnreadableInput, match="nothing"):
         read_dataset(spark, tmp_path / "nothing", schemas.MESSAGES)

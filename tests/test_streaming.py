@@ -1,5 +1,6 @@
 """Streaming jobs give their batch result whatever the arrival order, repeats and failures."""
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -18,7 +19,7 @@ from chatlake.sources import schemas
 from chatlake.sources.tables import Table
 from chatlake.streaming import ingest, monitors, runner, sessions, text
 from tests.awkward_tables import awkward_tables
-from tests.builders import NOON, RUN_TIME, arrow_table, frame, lexicon, message, stopwords, values_of
+from tests.builders import NOON, RUN_TIME, arrow_table, frame, id_at, lexicon, message, stopwords, values_of
 from tests.comparison import assert_same_table, run_sql
 from tests.failures import Stopped, stopping_at
 
@@ -96,7 +97,7 @@ def rough_runs(spark, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("query", JOBS)
 def test_order_repeats_and_failures_do_not_change_the_result(spark, awkward_dir, rough_runs, query):
-    result = Table(spark, rough_runs[query].result() / "result").read().drop("write_id")
+    result = Table(spark, rough_runs[query].result() / "result").read().drop(*runner.BOOKKEEPING)
     expected = run_sql(awkward_dir, equivalent_sql(query))
     assert len(expected) > 0
     assert_same_table(result, expected)
@@ -196,15 +197,51 @@ def test_a_restart_does_not_load_the_snapshot_again(spark, tmp_path):
     assert values_of(feeder.deliver(write(3)).catch_up(), "content") == ["text 1", "text 3"]
 
 
-def test_a_running_job_merges_its_small_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_BETWEEN_COMPACTIONS", 2)
+def test_a_job_keeps_running_at_an_interval(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, monitors.room_counts)
     feeder.deliver(write(1)).catch_up()
-    job = feeder.deliver(write(2, 60))
+    job = feeder.deliver(write(2), write(3, 60))
     query = job.start(every_seconds=1)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    counts = job.tables[0].read()
-    assert (counts.count(), len(counts.inputFiles())) == (2, 1)
+    assert values_of(job.tables[0].read(), "inserts") == [1, 2]
+
+
+def history_then_one_write(spark, data_dir, folder, query):
+    """Deliver one write while every file of an unrelated history is unreadable."""
+
+    def row(number, time, **values):
+        return message(0, time, write_id=number, message_id=id_at(time, number), written_at=time) | values
+
+    history = [row(number, NOON - timedelta(weeks=number % 6)) for number in range(150)]
+    history.append(row(150, NOON, sent_at=None))
+    latest = [row(151, RUN_TIME, room_id="room_2"), row(152, RUN_TIME, room_id="room_2", sent_at=None)]
+    schema = schemas.WRITES
+    if query == "stream_ingest_feed":
+        schema = schemas.FEED
+        for record in history + latest:
+            payload = json.dumps(record, default=lambda time: f"{time.isoformat()}Z")
+            record.update(record_id=record["write_id"], received_at=record["written_at"], payload=payload)
+
+    feeder = Feeder(spark, folder, JOBS[query](Dataset(spark, data_dir)), schema)
+    before = feeder.deliver(*history).catch_up()
+    files = {path: path.read_bytes() for path in folder.glob("*/data/**/*.parquet")}
+    for path in files:
+        path.write_bytes(b"spoiled on purpose")
+    job = feeder.deliver(*latest)
+    job.start().awaitTermination()
+    for path, content in files.items():
+        path.write_bytes(content)
+    return before, job.tables[0].read()
+
+
+def test_a_batch_neither_reads_nor_rewrites_unrelated_history(spark, awkward_dir, tmp_path_factory):
+    # The other two jobs keep a few rows per day, which every batch replaces.
+    queries = [query for query in JOBS if query not in ("stream_late_writes", "stream_top_terms")]
+    cases = [(spark.newSession(), awkward_dir, tmp_path_factory.mktemp(query), query) for query in queries]
+    with ThreadPoolExecutor(4) as pool:
+        for query, (before, after) in zip(queries, pool.map(history_then_one_write, *zip(*cases))):
+            assert set(before.inputFiles()) <= set(after.inputFiles()), query
+            assert before.exceptAll(after).isEmpty(), query

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from chatlake.errors import ConcurrentWrite, SchemaMismatch, UnreadableInput
 from chatlake.session import overridden
 from chatlake.sources import layouts
-from chatlake.sources.schemas import MESSAGE_KEY
+from chatlake.sources.schemas import MESSAGE_KEY, ROW_KEY
 from chatlake.sources.synthetic import synthetic_messages
-from chatlake.sources.tables import Table, save
+from chatlake.sources.tables import Table
 from tests.builders import NOON, frame, message, values_of
-from tests.comparison import assert_same_table
 
 MAY = datetime(2026, 5, 1)
 
@@ -63,9 +62,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_a_table_can_be_replaced_by_rows_derived_from_it(table):
     before = table.read()
     table.replace(before.where("content = 'text 1'"))
-    assert (table.read().count(), before.count(), table.read_version(1).count()) == (1, 3, 3)
-    assert len(table.unused_folders()) == 1
-    assert table.unused_folders(keep_versions=2) == []
+    assert (table.read().count(), before.count()) == (1, 3)
 
 
 def test_the_second_of_two_writers_fails(spark, table):
@@ -96,13 +93,21 @@ def test_other_files_of_a_folder_survive_a_removal(spark, tmp_path):
     assert len(before & files_of(table)) == len(before) - 1
 
 
-def test_compaction_merges_small_files(spark, table):
-    for number in (4, 5):
-        table.append(frame(spark, [message(number)]))
-    before, may = table.read(), files_of(table, "2026-05")
-    table.compact()
-    assert_same_table(table.read(), before)
-    assert (len(files_of(table, "2026-07")), files_of(table, "2026-05")) == (1, may)
+@pytest.mark.parametrize("change", ["none", "remove", "upsert"])
+def test_outdated_versions_are_never_read_and_never_come_back(spark, tmp_path, change):
+    def versions(*rows):
+        return frame(spark, rows, layouts.CUTOVER.schema)
+
+    table = Table(spark, tmp_path, layouts.CUTOVER)
+    table.append_versions(versions(message(1, write_id=2, content="new"), message(2, MAY)))
+    table.append_versions(versions(message(1, MAY, write_id=1, content="old")))
+    if change == "remove":
+        table.remove_where(F.col("content") == "new")
+    elif change == "upsert":
+        table.upsert(versions(message(1, written_at=None, content="forced")), on=ROW_KEY)
+    expected = {"none": ["new"], "remove": [], "upsert": ["forced"]}[change]
+    assert values_of(Table(spark, tmp_path).read(), "content") == [*expected, "text 2"]
+    assert values_of(table.read_partitions_of(versions(message(1, MAY))).where("content = 'old'"), "content") == []
 
 
 def test_rows_received_twice_from_one_version_are_kept_once(spark, table, tmp_path):
@@ -120,14 +125,15 @@ def test_files_hold_a_room_newest_first(table, tmp_path):
     assert pq.ParquetFile(path).read()["content"].to_pylist() == ["text 2", "text 1"]
 
 
-def test_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path):
+def test_a_small_room_lies_in_few_files_and_a_hot_one_in_many(spark, tmp_path):
     table = Table(spark, tmp_path, layouts.BUCKETED)
-    rows = synthetic_messages(spark, 20_000, NOON).withColumn("bucket_id", F.lit("2026-07"))
-    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        table.append(rows.union(rows))
-    assert len(files_of(table)) > 1
+    with overridden(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        table.append(synthetic_messages(spark, 20_000, NOON).withColumn("bucket_id", F.lit("2026-07")))
 
+    def holding(room):
+        return set(values_of(table.read().where(F.col("room_id") == room), F.input_file_name()))
 
-def test_saving_again_replaces_a_result(spark, tmp_path):
-    save(spark.range(5), tmp_path)
-    assert save(spark.range(2), tmp_path).count() == 2
+    before, small = files_of(table), holding("room_3")
+    assert len(before) == 16 and 1 <= len(small) <= 2 and len(holding("room_999")) > 10
+    table.upsert(table.read().where("room_id = 'room_3'").withColumn("content", F.lit("edited")))
+    assert before - files_of(table) == small
