@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 # The characters that separate words: space, and tab to carriage return.
 SEPARATORS = " \t\n\x0b\x0c\r"
@@ -42,16 +41,16 @@ def word_count(text: Column) -> Column:
     return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
 
 
-def row_key(docs: DataFrame) -> list[Column]:
-    """``doc`` and ``tag``, by which a decision finds its row again even if ids repeat or are null."""
-    plain = [field.name for field in docs.schema if isinstance(field.dataType, AtomicType)]
-    names = [name.lower() for name in docs.columns]
-    hashed = [docs[f"`{name.replace('`', '``')}`"] for name in plain if names.count(name.lower()) == 1]
-    return [id_order().alias("doc"), F.xxhash64(id_order(), *map(F.xxhash64, hashed)).alias("tag")]
+def row_key(*more: str) -> list[Column]:
+    """``doc`` and ``tag``, by which a decision finds its row again even if ids repeat or are null.
 
+    The tag is a hash of the text and of ``more`` columns. It only tells apart rows with one id.
+    """
+    return [id_order().alias("doc"), F.xxhash64(whole_text(), *more).alias("tag")]
 
-def distinct_rows(docs: DataFrame) -> DataFrame:
+
+def distinct_rows(docs: DataFrame, *more: str) -> DataFrame:
     """One whole ``row`` for each :func:`row_key`. Tasks drop their own repeats before the shuffle."""
-    keyed = docs.select(*row_key(docs), F.struct("*").alias("row"))
+    keyed = docs.select(*row_key(*more), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc", "tag").orderBy("doc"))
     return keyed.withColumn("place", place).where("place = 1").drop("place")

@@ -22,10 +22,10 @@ _COUNTERS_PER_PARTITION = 8
 _MAX_COUNTERS = 1_000_000
 
 
-def _digest_and_claim(docs: DataFrame) -> list[Column]:
+def _digest_and_claim() -> list[Column]:
     """Of the rows with one ``digest``, that with the least ``claim`` stays."""
     digest = F.sha2(replace_each(whole_text(), SEPARATORS, ""), 256)
-    claim = F.struct((-F.length(whole_text())).alias("brevity"), *row_key(docs), document_id())
+    claim = F.struct((-F.length(whole_text())).alias("brevity"), *row_key(), document_id())
     return [digest.alias("digest"), claim.alias("claim")]
 
 
@@ -66,7 +66,7 @@ def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     ``counters`` sizes the summary and bounds the broadcast; it has no effect on the result.
     """
     work = Workspace(docs.sparkSession, "exact-dedup")
-    digests = work.store(docs.select(*_digest_and_claim(docs)))
+    digests = work.store(docs.select(*_digest_and_claim()))
     rows = _beside_winners(digests, work.store(frequent_groups(digests, counters)))
 
     def report(part: DataFrame, winner: Column, size: Column, kept: Column) -> DataFrame:
@@ -88,9 +88,9 @@ def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
 def drop_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """The rows that stay, with all their columns. Copies of frequent texts are never shuffled."""
     work = Workspace(docs.sparkSession, "exact-dedup")
-    digests = work.store(docs.select(*_digest_and_claim(docs)))
+    digests = work.store(docs.select(*_digest_and_claim()))
     winners = work.store(frequent_groups(digests, counters))
     work.release(digests)
-    rows = _beside_winners(docs.select(*_digest_and_claim(docs), F.struct("*").alias("row")), winners)
+    rows = _beside_winners(docs.select(*_digest_and_claim(), F.struct("*").alias("row")), winners)
     place = F.row_number().over(Window.partitionBy("digest").orderBy("claim"))
     return rows.where("NOT beaten").select("row", place.alias("place")).where("place = 1").select("row.*")

@@ -171,6 +171,7 @@ class Mix:
 
         A document taken whole is unchanged. One that is taken in part, because it lies in several
         blocks, has just those words as its ``text``, and ``n_chars`` to match if it has that column.
+        Where rows agree in id, text and source, one of them supplies the other columns for all.
         """
         spans = F.sort_array(F.collect_list(F.struct("first_word", "words")))
         uses = self._pieces.groupBy("doc", "tag", "start", "size", "epoch").agg(
@@ -182,7 +183,7 @@ class Mix:
         if "n_chars" in self.docs.columns:
             cut = cut.withField("n_chars", F.length("excerpt").cast(self.docs.schema["n_chars"].dataType))
         return (
-            distinct_rows(self.docs)
+            distinct_rows(self.docs, "source")
             .join(uses, ["doc", "tag"])
             .select("row", "spans", F.explode(F.array(F.when(F.isnotnull("spans"), words))).alias("words"))
             .withColumn("excerpt", F.expr(excerpt))
@@ -212,16 +213,14 @@ def mix_sources(
     """
     work = Workspace(docs.sparkSession, "mix")
     source = F.col("source").cast("string")
-    identity = F.xxhash64(document_id(), whole_text(), F.lit(seed))
     sized = work.store(
         docs.select(
             document_id(),
-            *row_key(docs),
+            *row_key("source"),
             source,
             F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("stream"),
             word_count(whole_text()).alias("size"),
-            identity.alias("order"),
-        )
+        ).withColumn("order", F.xxhash64("doc", "tag", F.lit(seed)))
     )
     sources = work.store(_source_targets(sized, _weight(weights), budget, max_epochs, block_words))
 

@@ -132,7 +132,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     """Each row's fingerprint as ``node``; and per node its ``rows``, its ``first`` row and its group's."""
     ship_library(docs.sparkSession)
     work = Workspace(docs.sparkSession, "simhash")
-    texts = docs.select(document_id(), *row_key(docs), text_bytes().alias("text"))
+    texts = docs.select(document_id(), *row_key(), text_bytes().alias("text"))
     schema = "doc_id long, doc long, tag long, node long"
     prints = work.store(texts.mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema))
     nodes = work.store(
