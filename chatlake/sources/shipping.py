@@ -1,6 +1,7 @@
 """Getting this library to executors that do not have it installed."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -11,17 +12,22 @@ from chatlake.sources.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "chatlake-sources.zip"
+_ONE_AT_A_TIME = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python tasks import the library. Nothing to do if it came through ``--py-files``."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.publish(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import the library. Nothing to do if it came through ``--py-files``."""
+    context = spark.sparkContext
+    with _ONE_AT_A_TIME:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark, "library"))
+            folder.publish(_ARCHIVE, _zipped_sources())
+            context.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
