@@ -113,7 +113,7 @@ def restore(
         wanted = lifecycle.archived_months(archive, first_month, last_month)
         present = live.read_partitions_of(wanted)
         restored = materialize(lifecycle.restorable(wanted, present, run_time, ttl_seconds))
-        live.upsert(restored)
+        live.upsert(restored, on=ROW_KEY)
     return restored
 
 

@@ -134,6 +134,7 @@ def test_plain_parquet_is_imported_and_never_mistaken_for_an_empty_table(spark,
 
 def test_migrating_to_another_store(spark, run, stored, tmp_path, awkward_dir):
     store = "--store-format json --store-option path=~/store --store-time-column timestamp"
+    store += " --store-option timestampFormat=yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     run(f"migrate-to-store --source @/chat_messages.parquet {store} --quarantine ~/quarantine")
     sent = spark.read.json(str(tmp_path / "store"))
     assert {"bucket_id", "timestamp"} <= set(sent.columns) and "written_at" not in sent.columns
