@@ -43,11 +43,12 @@ def test_languages_of_held_out_documents(spark, sample_dir, corpus):
     assert np.mean([row.rejected for row in rows]) < 0.01
 
 
-def test_documents_labelled_good_have_lower_perplexity(spark, sample_dir):
+def test_poor_documents_lie_at_both_ends_of_the_perplexity_scale(spark, sample_dir):
+    """Noise is hard to predict, and repeated lines are all too easy."""
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    scores = queries.pseudo_likelihoods(spark, sample_dir).join(labels, "doc_id")
-    medians = dict(scores.groupBy("quality").agg({"perplexity": "median"}).collect())
-    assert medians[1] < medians[0]
+    scores = queries.pseudo_likelihoods(spark, sample_dir).join(labels, "doc_id").orderBy("perplexity")
+    lowest, *between, highest = np.array_split([row.quality for row in scores.collect()], 20)
+    assert min(1 - lowest.mean(), 1 - highest.mean()) > 2 * (1 - np.concatenate(between).mean())
 
 
 def test_similar_vectors_reach_their_recall(spark, data_root):
