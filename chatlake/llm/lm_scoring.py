@@ -129,7 +129,7 @@ class MaskedLanguageModel:
         """Count all words of ``docs``, then train on all of them ``epochs`` times.
 
         Weights are averaged ``mixings`` times per epoch, each time after another share of the
-        documents. The driver holds ``2 ** token_bits`` counts and the weights, whatever the corpus.
+        documents. Only ``2 ** token_bits`` counts and the weights are collected, whatever the corpus.
         Repeated rows count again. Without any words, all tokens are equally likely.
         """
         ship_library(docs.sparkSession)
