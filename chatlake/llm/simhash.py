@@ -22,6 +22,7 @@ from chatlake.llm.documents import LAST_ID, distinct_rows, document_id, row_key,
 from chatlake.llm.workspace import Workspace
 from chatlake.operators.graph import connected_components
 from chatlake.operators.skew import salted_join
+from chatlake.session import shuffle_width
 from chatlake.sources.shipping import ship_library
 
 _SEED = 42
@@ -112,7 +113,9 @@ def spanning_links(nodes: DataFrame, work: Workspace, max_distance: int, part_ro
         raise ValueError("the distance is a number of bits below 64")
     crowded = work.store(_crowded_signatures(nodes, max_distance, part_rows))
     masks = F.array(*(F.lit(mask).cast("long") for _, mask in _masks(max_distance)))
-    variants = nodes.select("node", F.posexplode(masks).alias("wildcard", "mask"))
+    # Rows multiply by 64 from here on, so they are spread by shuffle width and not by their own size.
+    spread = nodes.select("node").repartition(shuffle_width(nodes.sparkSession), "node")
+    variants = spread.select("node", F.posexplode(masks).alias("wildcard", "mask"))
     signatures = variants.selectExpr("node", "xxhash64(wildcard, node & mask) AS signature")
     return (
         salted_join(signatures, crowded, ["signature"], "left")
