@@ -88,5 +88,5 @@ def test_a_load_that_lost_rows_is_not_published(spark, tables, monkeypatch):
 
 def test_validation_stores_valid_and_rejected_records_apart(spark, tables, tmp_path):
     load.validate(records(spark, "[]", payload()), tmp_path / "valid", tables[1])
-    assert values_of(Table(spark, tmp_path / "valid").read(), "write_id") == [1]
+    assert values_of(spark.read.parquet(f"{tmp_path}/valid"), "write_id") == [1]
     assert values_of(tables[1].read(), "record_id") == [0]
