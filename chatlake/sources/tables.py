@@ -200,7 +200,9 @@ class Table:
         keys = self.read_paths(staged).select(*on)
         if also_remove is not None:
             keys = keys.union(also_remove.select(*on))
-        searched = self._paths_of(keys) if set(self.layout.partition_by) <= set(on) else self.paths
+        searched = self.paths
+        if set(self.layout.partition_by) <= set(on):
+            searched = self._paths_in(map(self.partition_of, staged)) if also_remove is None else self._paths_of(keys)
         if also_remove is not None or on != list(self.layout.key):
             keys = keys.distinct()
         hit = self._files_with(searched, lambda rows: rows.where(within).join(keys, on, "left_semi"))
