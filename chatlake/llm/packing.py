@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.arrays import binary_column, chunks, offsets_of
 from chatlake.llm.cutting import CutCosts
-from chatlake.llm.documents import document_id, id_order, whole_text
+from chatlake.llm.documents import document_id, row_key, whole_text
 from chatlake.llm.tokenizing import ID, Encoder, shared_encoder
 from chatlake.session import shuffle_width
 from chatlake.sources.shipping import ship_library
 
-_CHUNK_BYTES = 1 << 17
+_CHUNK_BYTES = 1 << 19
 _STRETCH_TOKENS = 1 << 21
 _SAMPLES_PER_SHARD = 8
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -52,7 +52,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[
     """Consecutive documents of one shard, as its number, their ids and their tokens."""
     current, doc_ids, tokens, size = None, [], [], 0
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        encoded = encoder.encode(chunk["text"].to_pylist())
+        encoded = encoder.encode(chunk["text"])
         for shard, doc_id, own in zip(chunk["shard"].to_pylist(), chunk["doc_id"].to_pylist(), encoded):
             if doc_ids and (shard != current or size >= _STRETCH_TOKENS):
                 yield current, doc_ids, tokens
@@ -103,8 +103,7 @@ def pack_documents(
     spark = docs.sparkSession
     ship_library(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = docs.select(document_id(), id_order().alias("doc"), whole_text().alias("text"))
-    texts = texts.withColumn("tag", F.xxhash64("text"))
+    texts = docs.select(document_id(), *row_key(), whole_text().alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, sequence = shared_encoder(definition.value), np.array([end_id], ID), 0

@@ -3,19 +3,22 @@
 import json
 import re
 from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from chatlake.llm.arrays import offsets_of
+from chatlake.llm.arrays import GOLDEN, binary_column, bytes_of, changes, counting, mix, octets, offsets_of
 
 ID = np.dtype("<u4")
-# A word with the white space before it. Python alone counts U+001C to U+001F as white space.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s+")
 _SENTENCE_END = re.compile(r"[.!?…。！？][\"')\]]*$")
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+
+# A cache entry is 64 bytes: up to 23 bytes of a word, their number, and up to ten ids, each plus one.
+_KEY_BYTES, _CACHED_IDS, _CACHE_BITS = 23, 10, 21
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_WORDS_AT_ONCE = 1 << 14
+# The last byte but one of every white space character beyond ASCII, in UTF-8.
+_BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
@@ -36,10 +39,21 @@ def _encodes_word_by_word(definition: dict) -> bool:
     )
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Cut between texts, and before each space or line feed that surely follows no white space."""
+    blanks = np.flatnonzero((data[2:] == 32) | (data[2:] == 10)) + 2
+    last = data[blanks - 1]
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[blanks] = (last > 32) & ((last < 128) | ~np.isin(data[blanks - 2], _BEFORE_END_OF_WIDE_SPACE))
+    cuts[offsets] = True
+    return np.flatnonzero(cuts)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens, truncation or padding.
 
-    Where words can be encoded apart, a bounded cache spares the tokenizer most of them.
+    Where words can be encoded apart, a cache of fixed size spares the tokenizer most of them. It is
+    keyed by the words themselves, so it can miss but never err.
     """
 
     def __init__(self, definition: str):
@@ -47,7 +61,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
+        self._cache = np.zeros((1 << _CACHE_BITS, 8), np.uint64)
 
         ids = range(max(self._tokenizer.get_vocab().values()) + 1)
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(token) or "") for token in ids])
@@ -59,33 +73,55 @@ class Encoder:
         # Other tokenizers drop the spaces between words, so any token may begin one.
         self._begins_word = np.array([text.startswith(" ") or not self._by_word for text in texts])
 
-    def _plain(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode inner words as one text, which is faster, and share out the ids by their lengths."""
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            ids = self._plain("".join(some))
-            edges = offsets_of([len(word.encode()) for word in some])
-            bounds = (np.searchsorted(offsets_of(self._token_bytes[ids]), edges) * ID.itemsize).tolist()
-            content = ids.tobytes()
-            self._cache.update(zip(some, [content[a:b] for a, b in zip(bounds, bounds[1:])]))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _plain(self, texts: pa.Array) -> list[np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        return [np.array(encoding.ids, ID) for encoding in encoded]
+
+    def _encode_words(self, data: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of consecutive words of so many bytes, and how many each has. ``texts`` says whose it is."""
+        starts, loaded = offsets_of(lengths)[:-1], octets(data)
+        keys = [loaded.take(starts + at, mode="clip") & _LOW_BYTES.take(lengths - at, mode="clip") for at in (0, 8, 16)]
+        keys[2] = keys[2] << np.uint64(8) | np.minimum(lengths, 255).astype(np.uint64)
+        slots = mix((keys[2] * GOLDEN + keys[1]) * GOLDEN + keys[0]).view(np.int64) & (len(self._cache) - 1)
+        entries = self._cache.take(slots, axis=0)
+        missed = (entries[:, 0] != keys[0]) | (entries[:, 1] != keys[1]) | (entries[:, 2] != keys[2])
+        entries[missed] = 0
+        cached = entries.view(ID)[:, -_CACHED_IDS:].ravel()
+        filled = np.flatnonzero(cached != 0)
+        counts = np.bincount(filled // _CACHED_IDS, minlength=len(lengths))
+
+        # A text's missed words are encoded as one text, and the ids are shared out by their lengths.
+        new = np.flatnonzero(missed)
+        edges = offsets_of(lengths[new])
+        joined = binary_column(data[np.repeat(missed, lengths)], edges[np.append(changes(texts[new]), True)])
+        fresh = np.concatenate([np.empty(0, ID), *self._plain(joined)])
+        counts[new] = np.diff(np.searchsorted(offsets_of(self._token_bytes[fresh]), edges))
+
+        learned = np.zeros((len(new), 8), np.uint64)
+        learned[:, :3] = np.column_stack([key[new] for key in keys])
+        places = np.minimum(counting(counts[new]) - _CACHED_IDS, -1)
+        learned.view(ID)[np.repeat(np.arange(len(new)), counts[new]), places] = fresh + 1
+        fits = (lengths[new] <= _KEY_BYTES) & (counts[new] <= _CACHED_IDS)
+        self._cache[slots[new[fits]]] = learned[fits]
+
+        is_fresh = np.repeat(missed, counts)
+        ids = np.empty(len(is_fresh), ID)
+        ids[is_fresh], ids[~is_fresh] = fresh, cached[filled] - 1
+        return ids, counts
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        if not self._by_word:
-            return [self._plain(text) for text in texts]
-        cache, split = self._cache, [_WORD.findall(text) for text in texts]
-        unknown = set(filterfalse(cache.__contains__, chain.from_iterable(split)))
-        outer = unknown.intersection(word for words in split for word in words[:1] + words[-1:])
-        cache.update((word, self._plain(word).tobytes()) for word in outer)
-        self._learn(list(unknown - outer))
-        encoded = [np.frombuffer(b"".join(map(cache.__getitem__, words)), ID) for words in split]
-        # Frequent words come early, so the newest entries are the ones to give up.
-        while len(cache) > _CACHED_WORDS:
-            cache.popitem()
-        return encoded
+        data, offsets = bytes_of(texts)
+        if not self._by_word or not len(data):
+            return self._plain(texts)
+        bounds, parts = _word_bounds(data, offsets), []
+        firsts = np.searchsorted(bounds, offsets)
+        holders = np.repeat(np.arange(len(texts)), np.diff(firsts))
+        for at in range(0, len(holders), _WORDS_AT_ONCE):
+            some = bounds[at : at + _WORDS_AT_ONCE + 1]
+            parts.append(self._encode_words(data[some[0] : some[-1]], np.diff(some), holders[at:][:_WORDS_AT_ONCE]))
+        ids, counts = map(np.concatenate, zip(*parts))
+        return np.split(ids, offsets_of(counts)[firsts[1:-1]])
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """The numbers of ids after which a sentence or a line ends."""

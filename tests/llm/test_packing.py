@@ -6,6 +6,7 @@ from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ from chatlake.llm.tokenizing import Encoder
 from tests.llm.corpora import documents, last_if_null, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u180e\u200b\u2028\u3000\ufeffaé1.'😀", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS += [" internationalisation", *"\x00\u1680\u205f"]
 
 
 @pytest.fixture(scope="module")
@@ -39,17 +41,17 @@ def encoder(tokenizer_file) -> Encoder:
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4))
 def test_cached_words_give_the_tokenizers_own_ids(encoder, tokenizer, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
 
 
 def test_other_kinds_of_tokenizer_see_whole_texts(tokenizer_file):
     definition, text = tokenizer_file.with_name("word_bpe_49k.json").read_text(encoding="utf-8"), "It's  A test."
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    assert Encoder(definition).encode([text])[0].tolist() == expected
+    assert Encoder(definition).encode(pa.array([text]))[0].tolist() == expected
 
 
 def test_sentences_end_at_a_stop_before_a_space_or_at_a_line_end(encoder, tokenizer):
-    (ids,) = encoder.encode(["Pi is 3.14. Really? Yes.\nThe end"])
+    (ids,) = encoder.encode(pa.array(["Pi is 3.14. Really? Yes.\nThe end"]))
     parts = [tokenizer.decode(part.tolist()) for part in np.split(ids, encoder.sentence_ends(ids))]
     assert parts == ["Pi is 3.14.", " Really?", " Yes.\n", "The end"]
 
