@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.anchors import Windows, suspect_windows
 from chatlake.llm.arrays import chunks
-from chatlake.llm.documents import document_id, id_order, text_bytes
+from chatlake.llm.documents import document_id, row_key, text_bytes
 from chatlake.llm.workspace import Workspace
 from chatlake.operators.skew import salted_join
 from chatlake.sources.shipping import ship_library
@@ -34,10 +34,10 @@ _SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 def _cut_passages(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         found = []
-        columns = (chunk[name].to_pylist() for name in ("doc", "tag", "text", "starts", "ends"))
+        columns = (chunk[name].to_numpy(False).tolist() for name in ("doc", "tag", "text", "starts", "ends"))
         for doc, tag, text, starts, ends in zip(*columns):
             units = windows.split(text)
-            for start, end in zip(starts, ends):
+            for start, end in zip(starts.tolist(), ends.tolist()):
                 for place in range(start, end, _WINDOWS_PER_PASSAGE):
                     passage = units[place : min(place + _WINDOWS_PER_PASSAGE, end) + windows.length - 1]
                     found.append((doc, tag, place, len(passage), windows.join(passage)))
@@ -82,6 +82,17 @@ def _gathered(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc", "tag").agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
 
 
+def _suspect_passages(texts: DataFrame, windows: Windows, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Every place of a suspect passage, and the distinct passages. A ``digest`` links the two."""
+    suspects = texts.select("doc", "tag", "text").join(work.store(suspect_windows(texts, windows)), ["doc", "tag"])
+    cut = suspects.mapInArrow(partial(_cut_passages, windows=windows), _PLACES)
+    found = work.store(cut.withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))")))
+    distinct = found.groupBy("digest", "text", "units").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
+    stored = work.store(found.drop("text")), work.store(distinct.withColumn("tag", F.xxhash64("digest")))
+    work.release(found)
+    return stored
+
+
 def screened(find: Finder, windows: Windows, goes_whole: Column) -> Finder:
     """A finder that gives ``find`` only the distinct suspect passages of its texts.
 
@@ -90,21 +101,14 @@ def screened(find: Finder, windows: Windows, goes_whole: Column) -> Finder:
     """
 
     def find_in_passages(texts: DataFrame, work: Workspace) -> DataFrame:
-        suspects = texts.select("doc", "tag", "text").join(work.store(suspect_windows(texts, windows)), ["doc", "tag"])
-        cut = suspects.mapInArrow(partial(_cut_passages, windows=windows), _PLACES)
-        places = work.store(cut.withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))")))
-        passages = work.store(
-            places.groupBy("digest", "text", "units")
-            .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
-            .withColumn("tag", F.xxhash64("digest"))
-        )
+        places, passages = _suspect_passages(texts, windows, work)
         judged = passages.join(_gathered(find(passages, work)), ["doc", "tag"], "left")
         verdicts = judged.where("copies > 1 OR spans IS NOT NULL")
         verdicts = work.store(verdicts.selectExpr("digest", "doc AS owner", "copies", "spans"))
 
         spans = F.when(goes_whole, F.expr("array(struct(0L AS start, units AS end))")).otherwise(F.col("spans"))
         return (
-            salted_join(places.drop("text"), verdicts, ["digest"], fact_count="copies")
+            salted_join(places, verdicts, ["digest"], fact_count="copies")
             .select("doc", "tag", "place", F.inline(spans))
             .selectExpr("doc", "tag", "place + start AS start", "place + end AS end")
         )
@@ -116,8 +120,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, find: Finder) -> DataFrame
     """Per document: ``doc_id``, ``n_units``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes."""
     ship_library(docs.sparkSession)
     work = Workspace(docs.sparkSession, "repeats")
-    texts = docs.select(document_id(), id_order().alias("doc"), text_bytes().alias("text"))
-    texts = texts.withColumn("tag", F.xxhash64("text"))
+    texts = docs.select(document_id(), *row_key(), text_bytes().alias("text"))
     removals = _gathered(find(texts, work)).selectExpr("doc", "tag", "spans.start AS starts", "spans.end AS ends")
     removals = work.store(removals)
     work.release_all_but(removals)

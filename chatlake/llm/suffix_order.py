@@ -40,6 +40,15 @@ def _argsort(keys: np.ndarray) -> np.ndarray:
     return rough[np.argsort(keys.take(rough), kind="stable")]
 
 
+def _range_among(fences: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key, the sorted fences below it plus those not above it. Eight bytes mostly decide."""
+    rough, leading = (strings.astype("S8").view(">u8").astype(np.uint64) for strings in (fences, keys))
+    below = np.searchsorted(rough, leading)
+    found, close = 2 * below, np.flatnonzero(rough.take(below, mode="clip") == leading)
+    found[close] = sum(np.searchsorted(fences, keys[close], side) for side in ("left", "right"))
+    return found
+
+
 @dataclass(frozen=True)
 class SuffixOrder:
     """The order of suffixes by their first ``depth`` symbols of ``width`` bytes each.
@@ -132,10 +141,6 @@ class SuffixOrder:
         fences = [self._keys(splitters.take(own), phase) for phase, own in enumerate(self._by_phase(splitters))]
         ranges = np.zeros(len(records), np.int32)
         for phase, own in enumerate(self._by_phase(records)):
-            found = np.zeros(len(own), np.int64)
-            for key, fence in zip(self._keys(records.take(own), phase), fences):
-                if len(fence[phase]):
-                    below = np.searchsorted(fence[phase], key)
-                    found += 2 * below + (fence[phase].take(below, mode="clip") == key)
-            ranges[own] = found
+            meetings = zip(fences, self._keys(records.take(own), phase))
+            ranges[own] = sum(_range_among(theirs[phase], keys) for theirs, keys in meetings if len(theirs[phase]))
         return ranges
