@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import changes, mix
-from chatlake.llm.reranking import as_matrix, rerank, top_ranked
+from chatlake.llm.arrays import binary_column, changes, mix, offsets_of
+from chatlake.llm.reranking import VectorFormat, rerank, top_ranked
 from chatlake.llm.stable_hashing import HashTables
 from chatlake.llm.workspace import Workspace
 from chatlake.sources.shipping import ship_library
@@ -27,13 +27,21 @@ from chatlake.sources.shipping import ship_library
 log = logging.getLogger(__name__)
 
 _ROWS_AT_ONCE = 512
-_NO_FLOOR = float("-inf")
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    named = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    return named.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)").distinct()
+def _usable(rows: DataFrame, dtype: str) -> DataFrame:
+    """The distinct rows that take part: ``vec_id``, the ``vector`` as bytes, and its ``length``."""
+
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["embedding"]
+            components, sizes = lists.flatten().to_numpy().astype(dtype), lists.value_lengths().to_numpy()
+            yield batch.set_column(1, "vector", binary_column(components, offsets_of(sizes)))
+
+    length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS length"
+    measured = rows.selectExpr("cast(vec_id AS long)", "embedding", length)
+    usable = measured.where("vec_id IS NOT NULL AND length > 0 AND length < double('inf')")
+    return usable.mapInArrow(as_bytes, "vec_id long, vector binary, length double").distinct()
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,15 +53,15 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Space:
     """The map to the unit sphere."""
 
-    dimensions: int
+    format: VectorFormat
     longest: float
 
     def points(self, vectors: pa.Array) -> np.ndarray:
-        scaled = as_matrix(vectors, self.dimensions) / self.longest
+        scaled = self.format.matrix(vectors) / self.longest
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))])
 
     def queries(self, vectors: pa.Array) -> np.ndarray:
-        matrix = as_matrix(vectors, self.dimensions + 1)
+        matrix = np.pad(self.format.matrix(vectors), [(0, 0), (0, 1)])
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -78,7 +86,7 @@ class _Hashing:
                 cells = self._cells(buckets[:, :, None])
                 yield copies.append_column("cell", cells.ravel()).append_column("bucket", buckets.ravel())
 
-        return vectors.mapInArrow(hashed, f"{vectors.schema.toDDL()}, cell long, bucket long")
+        return vectors.mapInArrow(hashed, "vec_id long, vector binary, cell long, bucket long")
 
     def visits(self, queries: DataFrame, probes: slice) -> DataFrame:
         def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,26 +108,28 @@ class _Search:
     def __init__(self, vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int):
         ship_library(vectors.sparkSession)
         self.work, self.k, self.tile_rows = Workspace(vectors.sparkSession, "neighbours"), k, tile_rows
+        single = all(dict(rows.dtypes)["embedding"] == "array<float>" for rows in (vectors, queries))
+        dtype = "<f4" if single else "<f8"
         # Equal vectors tie, and ties go to small ids: beyond the first k + 1, none can be a result.
         place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        contenders = _usable(vectors).withColumn("place", place).where(F.col("place") <= k + 1)
-        self.vectors = self.work.store(contenders.drop("place"))
-        asked = _usable(queries).withColumnRenamed("vec_id", "query_id")
-        self.queries = self.work.store(asked.withColumn("floor", F.lit(_NO_FLOOR)))
+        contenders = _usable(vectors, dtype).withColumn("place", place).where(F.col("place") <= k + 1)
+        contenders = self.work.store(contenders.drop("place"))
+        self.vectors = contenders.drop("length")
+        asked = _usable(queries, dtype).selectExpr("vec_id AS query_id", "vector", "double('-inf') AS floor")
+        self.queries = self.work.store(asked)
 
-        square = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
-        sizes = self.vectors.selectExpr("size(vector) AS size", f"sqrt({square}) AS length")
-        sizes = sizes.union(self.queries.selectExpr("size(vector)", "null"))
-        self.count, dimensions, longest = sizes.selectExpr("count(length)", "max(size)", "max(length)").first()
-        self.space = _Space(dimensions or 1, longest or 1.0)
+        both = contenders.unionByName(self.queries, allowMissingColumns=True)
+        self.count, longest, size = both.selectExpr("count(length)", "max(length)", "max(octet_length(vector))").first()
+        self.space = _Space(VectorFormat(dtype, (size or 0) // np.dtype(dtype).itemsize), longest or 1.0)
 
     def rerank(self, entries: DataFrame, visits: DataFrame) -> DataFrame:
-        return rerank(entries, visits, self.work, self.space.dimensions, self.k, self.tile_rows)
+        return rerank(entries, visits, self.work, self.space.format, self.k, self.tile_rows)
 
     def exactly(self, queries: DataFrame) -> DataFrame:
-        """Some queries against all vectors, as one bucket in tiles."""
-        entries = self.vectors.selectExpr("*", "0L AS cell", "0L AS bucket")
-        visits = queries.selectExpr("*", "0L AS cell", "array(0L) AS buckets")
+        """Some queries against all vectors, a cell of them at a time."""
+        cells = self.count // self.tile_rows + 1
+        entries = self.vectors.selectExpr("*", f"pmod(hash(vec_id), {cells}L) AS cell", "0L AS bucket")
+        visits = queries.selectExpr("*", f"explode(sequence(0L, {cells - 1}L)) AS cell", "array(0L) AS buckets")
         return top_ranked(self.rerank(entries, visits), self.k)
 
     def tuned(self, tables: HashTables, probes: int, recall: float, sample_size: int) -> HashTables:
@@ -162,7 +172,8 @@ def nearest_neighbours(
     worth reporting from their other ``probes``. A query that still lacks results is searched exactly.
     """
     search = _Search(vectors, queries, k, tile_rows)
-    drawn = HashTables.draw(search.space.dimensions + 1, tables, max(search.count.bit_length() - 3, 4), seed)
+    hashes = max(search.count.bit_length() - 3, 4)
+    drawn = HashTables.draw(search.space.format.dimensions + 1, tables, hashes, seed)
     tuned = search.tuned(drawn, probes, recall, tuning_queries)
     hashing = _Hashing(search.space, tuned, cells=2 * search.count // tile_rows + 1)
     entries = hashing.entries(search.vectors)

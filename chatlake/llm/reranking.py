@@ -5,12 +5,15 @@ of its vectors against a block of its visits, so a hot bucket is searched whole
 returns only the best ``k`` of each query.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import changes, counting
+from chatlake.llm.arrays import bytes_of, changes, counting
 from chatlake.llm.workspace import Workspace
 from chatlake.operators.skew import salted_join
 
@@ -19,25 +22,32 @@ _SCORES_AT_ONCE = 1 << 20
 _ROUNDING = 1e-12
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """A list column as rows of doubles, short vectors filled up with zeros."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+@dataclass(frozen=True)
+class VectorFormat:
+    """Vectors travel as the bytes of their components, which Spark copies far faster than arrays."""
+
+    dtype: str
+    dimensions: int
+
+    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A column of vectors as rows of doubles, short ones filled up with zeros."""
+        data, offsets = bytes_of(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
+        sizes = np.diff(offsets) // np.dtype(self.dtype).itemsize
+        matrix = np.zeros((len(vectors), self.dimensions))
+        matrix[np.arange(self.dimensions) < sizes[:, None]] = data.view(self.dtype)
+        return matrix
 
 
 class _Tile:
     """Some entries of the index and some visits. Pairs are numbered ``visit * entries + entry``."""
 
-    def __init__(self, entries: pa.Table, visits: pa.Table, dimensions: int, k: int):
+    def __init__(self, entries: pa.Table, visits: pa.Table, format: VectorFormat, k: int):
         self.k = k
         self.entries, self.visits = entries.sort_by("bucket"), visits
-        self.vectors = as_matrix(self.entries["vector"], dimensions)
-        self.queries = as_matrix(visits["vector"], dimensions)
+        self.vectors, self.queries = format.matrix(self.entries["vector"]), format.matrix(visits["vector"])
         self.vec_ids, self.query_ids = self.entries["vec_id"].to_numpy(), visits["query_id"].to_numpy()
 
-    def _meetings(self):
+    def _meetings(self) -> Iterator[tuple[slice, np.ndarray]]:
         """For each bucket, its entries and, a bounded number at a time, the visits to it."""
         lists = self.visits["buckets"].combine_chunks()
         asked, stored = lists.flatten().to_numpy(), self.entries["bucket"].to_numpy()
@@ -81,7 +91,7 @@ class _Tile:
 
 
 def rerank(
-    entries: DataFrame, visits: DataFrame, work: Workspace, dimensions: int, k: int, tile_rows: int
+    entries: DataFrame, visits: DataFrame, work: Workspace, format: VectorFormat, k: int, tile_rows: int
 ) -> DataFrame:
     """Scored candidates ``query_id``, ``vec_id``, ``score``, among them each query's best ``k`` visited.
 
@@ -92,7 +102,7 @@ def rerank(
     def cuts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         placed = salted_join(rows, cells, ["cell"]).selectExpr(
             *(f"{name} AS {name}" for name in rows.columns),
             f"pmod(xxhash64({key}), {own}s) AS {own}",
@@ -103,7 +113,7 @@ def rerank(
     def search(held: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(held) or not len(asked):
             return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        return _Tile(held, asked, dimensions, k).search()
+        return _Tile(held, asked, format, k).search()
 
     cells = work.store(cuts(entries, "parts").join(cuts(visits, "blocks"), "cell"))
     tiles = tiled(entries, "vec_id", "part", "block").cogroup(tiled(visits, "query_id", "block", "part"))
