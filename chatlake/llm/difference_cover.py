@@ -143,7 +143,11 @@ class SuffixSorter:
             return visit(SortedRange(key[0].as_py(), suffixes.take(merged), origins[merged], differs))
 
         dealt = blocks.mapInArrow(deal, PARCELS).withColumn("part", F.expr("destination % 2 * origin"))
-        return self.work.store(dealt.groupBy("destination", "part").applyInArrow(sort, schema))
+        # Ranges are of like size, so dealing them out in turn loads tasks more evenly than hashing.
+        width = shuffle_width(blocks.sparkSession)
+        dealt = dealt.withColumn("task", F.expr(f"int(pmod(destination div 2 + hash(part), {width}))"))
+        groups = dealt.repartitionById(width, "task").groupBy("destination", "part", "task")
+        return self.work.store(groups.applyInArrow(sort, schema))
 
     def _deliver(self, blocks: DataFrame, ranked: DataFrame, of_sample: bool) -> DataFrame:
         """The blocks with the ``ranks`` that a sort found, for all their positions or for the sample."""
