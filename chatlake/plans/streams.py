@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlake.plans.dataset import Dataset
 from chatlake.sources.scratch import scratch_folder
 from chatlake.streaming import ingest, monitors, sessions, text
-from chatlake.streaming.runner import BOOKKEEPING, StreamJob, replay
+from chatlake.streaming.runner import StreamJob, replay
 
 
 def _over_writes(data: Dataset, job: Callable[..., StreamJob], **options) -> DataFrame:
-    table = replay(data.writes(), "write_id", partial(job, **options), scratch_folder(data.spark, "stream"))
-    return table.drop(*BOOKKEEPING)
+    return replay(data.writes(), "write_id", partial(job, **options), scratch_folder(data.spark, "stream"))
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bucketed table fed continuously with the valid records of the broker."""
     records = Dataset(spark, data_dir).feed()
-    table = replay(records, "record_id", ingest.ingest_feed, scratch_folder(spark, "stream"))
-    return table.drop(*BOOKKEEPING)
+    return replay(records, "record_id", ingest.ingest_feed, scratch_folder(spark, "stream"))
 
 
 def stream_cutover_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

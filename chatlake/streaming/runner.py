@@ -136,7 +136,11 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived since the checkpoint, stop, and return the result."""
         self.start().awaitTermination()
-        return self.tables[0].read()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        """The result as it stands."""
+        return self.tables[0].read().drop(*BOOKKEEPING)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs the stateful operators to the end, once, whatever the handler then reads.

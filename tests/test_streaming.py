@@ -234,7 +234,7 @@ def history_then_one_write(spark, data_dir, folder, query):
     job.start().awaitTermination()
     for path, content in files.items():
         path.write_bytes(content)
-    return before, job.tables[0].read()
+    return before, job.result()
 
 
 def test_a_batch_neither_reads_nor_rewrites_unrelated_history(spark, awkward_dir, tmp_path_factory):
