@@ -88,10 +88,10 @@ class _Hashing:
 
         return vectors.mapInArrow(hashed, "vec_id long, vector binary, cell long, bucket long")
 
-    def visits(self, queries: DataFrame, probes: slice) -> DataFrame:
+    def visits(self, queries: DataFrame, probes: int) -> DataFrame:
         def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _slices(batches):
-                buckets = self.tables.probes(self.space.queries(rows["vector"]), probes.stop)[:, :, probes]
+                buckets = self.tables.probes(self.space.queries(rows["vector"]), probes)
                 askers, cells = np.repeat(np.arange(len(rows)), buckets[0].size), self._cells(buckets).ravel()
                 order = np.lexsort((cells, askers))
                 starts = np.flatnonzero(changes(askers) | changes(cells[order]))
@@ -125,6 +125,22 @@ class _Search:
     def rerank(self, entries: DataFrame, visits: DataFrame) -> DataFrame:
         return rerank(entries, visits, self.work, self.space.format, self.k, self.tile_rows)
 
+    def improved(self, found: DataFrame | None, hashing: _Hashing, probes: int) -> DataFrame:
+        """Store the best of what was ``found`` so far and of what these probes add; ``found`` is given up.
+
+        A query's worst result is a floor to the scores that are still worth reporting.
+        """
+        entries = hashing.entries(self.vectors)
+        if found is None:
+            return self.work.store(top_ranked(self.rerank(entries, hashing.visits(self.queries, probes)), self.k))
+        floors = found.where(F.col("rank") == self.k).select("query_id", "score")
+        floored = self.queries.join(floors, "query_id", "left")
+        floored = floored.select("query_id", "vector", F.coalesce("score", "floor").alias("floor"))
+        further = self.rerank(entries, hashing.visits(floored, probes))
+        merged = self.work.store(top_ranked(found.drop("rank").union(further), self.k))
+        self.work.release(found)
+        return merged
+
     def exactly(self, queries: DataFrame) -> DataFrame:
         """Some queries against all vectors, a cell of them at a time."""
         cells = self.count // self.tile_rows + 1
@@ -163,27 +179,27 @@ def nearest_neighbours(
     tuning_queries: int = 200,
     tile_rows: int = 16_384,
     seed: int = 0,
+    tables_at_once: int = 2,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A query never finds its own id, and ties go to the smaller id. The slot width is the least at which
     a sample of at most ``tuning_queries`` queries reaches ``recall``, measured by brute force against
-    all vectors. Queries first search their own bucket in each table. That gives a floor to the scores
-    worth reporting from their other ``probes``. A query that still lacks results is searched exactly.
+    all vectors. A query that lacks results after all ``probes`` is searched exactly.
+
+    Each table needs its own copy of the vectors, so only ``tables_at_once`` of them are shuffled at a
+    time. That bounds the disk in use and the work lost with an executor, and has no effect on the result.
     """
     search = _Search(vectors, queries, k, tile_rows)
     hashes = max(search.count.bit_length() - 3, 4)
     drawn = HashTables.draw(search.space.format.dimensions + 1, tables, hashes, seed)
-    tuned = search.tuned(drawn, probes, recall, tuning_queries)
-    hashing = _Hashing(search.space, tuned, cells=2 * search.count // tile_rows + 1)
-    entries = hashing.entries(search.vectors)
-
-    own = search.work.store(top_ranked(search.rerank(entries, hashing.visits(search.queries, slice(1))), k))
-    floors = own.where(F.col("rank") == k).select("query_id", "score")
-    floored = search.queries.join(floors, "query_id", "left")
-    floored = floored.select("query_id", "vector", F.coalesce("score", "floor").alias("floor"))
-    further = search.rerank(entries, hashing.visits(floored, slice(1, probes)))
-    found = search.work.store(top_ranked(own.drop("rank").union(further), k))
+    tuned, cells = search.tuned(drawn, probes, recall, tuning_queries), 2 * search.count // tile_rows + 1
+    hashings = [_Hashing(search.space, group, cells) for group in tuned.groups(tables_at_once)]
+
+    # The queries' own buckets come first, so that the many other probes already have a floor.
+    found = search.improved(None, hashings[0], probes=1)
+    for hashing in hashings:
+        found = search.improved(found, hashing, probes)
 
     lacking = search.queries.join(found.where(F.col("rank") == k), "query_id", "anti")
     if lacking.isEmpty():

@@ -123,5 +123,5 @@ def rerank(
 def top_ranked(candidates: DataFrame, k: int) -> DataFrame:
     """Merge candidates: each query's best ``k`` distinct ones, with their ``rank``."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    distinct = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    distinct = candidates.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -54,6 +54,11 @@ class HashTables:
             random.integers(-(2**63), 2**63, (tables, hashes)),
         )
 
+    def groups(self, size: int) -> list["HashTables"]:
+        """The same tables, ``size`` at a time."""
+        chosen = (slice(first, first + size) for first in range(0, len(self.shifts), size))
+        return [HashTables(self.directions[at], self.shifts[at], self.multipliers[at], self.width) for at in chosen]
+
     def _places(self, points: np.ndarray) -> np.ndarray:
         return np.tensordot(points, self.directions, (1, 2)) / self.width + self.shifts
 

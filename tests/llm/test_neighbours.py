@@ -1,5 +1,7 @@
 """Multiprobe search against brute force."""
 
+from functools import partial
+
 import numpy as np
 
 from chatlake.llm.neighbours import exact_neighbours, nearest_neighbours
@@ -42,6 +44,12 @@ def test_recall_with_uneven_lengths_and_a_hot_vector_in_small_tiles(spark):
     assert all(found[pair][1] == expected[pair][1] for pair in found.keys() & expected.keys())
 
 
+def test_the_result_does_not_depend_on_how_many_tables_are_shuffled_at_once(spark):
+    vectors = spark.createDataFrame(list(enumerate(np.random.default_rng(1).normal(size=(800, 16)).tolist())), VECTORS)
+    search = partial(nearest_neighbours, vectors, vectors.where("vec_id % 10 = 0"), k=5, recall=0.7, tables=3, probes=4)
+    assert as_found(search(tables_at_once=2)) == as_found(search(tables_at_once=3))
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0]), (3, [-1.0, -2.0, 9.0]), (3, [-9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
