@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,6 +26,7 @@ from chatlake.sources.tables import Table, is_table
 UNTYPED_FORMATS = ("csv", "json")
 _TIME_WITH_ZONE = r":[\d.]+ ?[A-Za-z+-]"
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_JSON_LINES_PEEKED = 10_000
 
 
 def read_dataset(
@@ -52,10 +53,29 @@ def read_dataset(
             rows = spark.read.format(format).options(**(options or {})).load(path and str(path))
     except (PySparkException, Py4JJavaError) as error:
         raise UnreadableInput(f"cannot read {path or format}") from error
-    rows = with_derived(rows, derived)
+    return declared_columns(rows, schema, format, derived)
+
+
+def declared_columns(rows: DataFrame, schema: StructType, format: str, derived: Mapping[str, str] | None) -> DataFrame:
+    """Make the declared columns from those of a source: add the ``derived`` ones, parse text, and check."""
+    rows = rows.withColumns({name: F.expr(source) for name, source in (derived or {}).items()})
     return conform(_parsed(rows, schema) if format in UNTYPED_FORMATS else rows, schema)
 
 
+def peek_columns(spark: SparkSession, folder: str, format: str, options: Mapping[str, str]) -> dict[str, DataType]:
+    """The columns of a folder's files, by one footer, one header or the first JSON lines; none without files."""
+    reader = spark.read.options(**options)
+    if format == "json":
+        lines = reader.text(folder).select(F.json_object_keys("value")).take(_JSON_LINES_PEEKED)
+        return {key: TEXT for (keys,) in lines for key in keys or ()}
+    try:
+        return {field.name: field.dataType for field in reader.load(folder, format).schema}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+
+
 def _read_as_text(spark: SparkSession, path: str | None, format: str, options: Mapping[str, str]) -> DataFrame:
     """The columns that the files really have, by their header or keys, all as text."""
     reader = spark.read.format(format).options(**{"header": "true", "mode": "FAILFAST", **options})
@@ -77,11 +97,6 @@ def _parsed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({f.name: parse(f.name, f.dataType) for f in schema if f.name in texts})
 
 
-def with_derived(rows: DataFrame, derived: Mapping[str, str] | None) -> DataFrame:
-    """Add or replace columns by SQL expressions."""
-    return rows.withColumns({name: F.expr(source) for name, source in (derived or {}).items()})
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep the declared columns in order. Fails on a missing one or on a type that cannot serve."""
     found = {field.name: field.dataType for field in rows.schema}

@@ -67,12 +67,11 @@ def room_counts(writes: DataFrame, folder: str) -> StreamJob:
     Counting each fact once needs no set of users per hour, which a hot room would outgrow.
     """
     kind = F.when(is_true("is_edited"), "edits").otherwise("inserts")
-    facts = F.create_map(kind, F.col("write_id").cast("string"), F.lit("users"), "user_id")
+    timed = writes.where(F.col("sent_at").isNotNull()).withColumn("window_start", hour_of("sent_at"))
+    happened = distinct_writes(timed.select("write_id", *ROOM_WINDOW, kind.alias("kind"))).drop("write_id")
+    present = timed.where(F.col("user_id").isNotNull()).select(*ROOM_WINDOW, "user_id").dropDuplicates()
     counts = (
-        writes.where(F.col("sent_at").isNotNull())
-        .select("room_id", hour_of("sent_at").alias("window_start"), F.explode(facts).alias("kind", "id"))
-        .where(F.col("id").isNotNull())
-        .dropDuplicates()
+        happened.union(present.select(*ROOM_WINDOW, F.lit("users")))
         .groupBy(*ROOM_WINDOW)
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in ("inserts", "edits", "users")))
     )

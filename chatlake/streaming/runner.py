@@ -20,7 +20,8 @@ from chatlake.errors import VerificationFailed
 from chatlake.functions.numbers import ColumnOrName, quotient
 from chatlake.functions.times import MICROS_PER_SECOND, cell_of
 from chatlake.session import overridden, shuffle_width
-from chatlake.sources.readers import UNTYPED_FORMATS, conform, with_derived
+from chatlake.sources.readers import UNTYPED_FORMATS, declared_columns, peek_columns
+from chatlake.sources.schemas import TEXT, schema_of
 from chatlake.sources.scratch import cached
 from chatlake.sources.tables import Layout, Table
 
@@ -30,6 +31,7 @@ BOOKKEEPING = ("write_id", "shard", "week", "last_week")
 
 _WEEK_SECONDS = 7 * 24 * 3600
 _FILE_FORMATS = ("parquet", "orc", *UNTYPED_FORMATS)
+_FILE_OPTIONS = {"recursiveFileLookup": "true", "header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,15 +59,21 @@ def read_stream(
 ) -> DataFrame:
     """The files that arrive in a folder, or any other streaming source, as the declared columns.
 
-    Files are read with the declared schema. A broker needs no ``folder``; its address goes in
-    ``options``, and ``derived`` gives SQL that makes the declared columns from its own.
+    A broker needs no ``folder``; its address goes in ``options``. ``derived`` gives SQL that makes
+    declared columns from the source's own.
+
+    Files that wait at the start say which columns there are, and a missing one is an error. A JSON key
+    that is merely rare can be derived from itself. An empty folder is taken to get the declared columns.
     """
-    reader = spark.readStream.format(format)
+    reader, options = spark.readStream.format(format), dict(options or {})
     if format in _FILE_FORMATS:
-        strict = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-        reader = reader.schema(schema).options(recursiveFileLookup="true", **strict)
-    rows = reader.options(**(options or {})).load(folder and str(folder))
-    return conform(with_derived(rows, derived), schema)
+        options = _FILE_OPTIONS | options
+        assumed = {field.name: TEXT if format in UNTYPED_FORMATS else field.dataType for field in schema}
+        columns = peek_columns(spark, str(folder), format, options) or assumed
+        if format == "json":
+            columns |= dict.fromkeys(derived or (), TEXT)
+        reader = reader.schema(schema_of(**columns))
+    return declared_columns(reader.options(**options).load(folder and str(folder)), schema, format, derived)
 
 
 def week_number(time: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chatlake.errors import VerificationFailed
+from chatlake.errors import SchemaMismatch, VerificationFailed
 from chatlake.plans import equivalent_sql
 from chatlake.plans.dataset import Dataset
 from chatlake.session import overridden
@@ -179,6 +179,40 @@ def test_a_redelivery_horizon_drops_repeats_but_no_old_write(spark, tmp_path, jo
         assert values_of(result, "writes") == [2, 2]
 
 
+def test_room_counts_remember_write_ids_only_within_the_redelivery_horizon(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, monitors.room_counts)
+    with overridden(spark, {runner.REDELIVERY_HORIZON: "1 hour"}):
+        running = feeder.deliver(write(1), write(1), write(2, is_edited=True)).start()
+        running.awaitTermination()
+        counts = feeder.deliver(write(1), write(3), write(4, user_id=None)).catch_up()
+    assert "dedupeWithinWatermark" in {state.operatorName for state in running.lastProgress.stateOperators}
+    assert values_of(counts, "inserts", "edits", "users") == [(3, 1, 1)]
+
+
+@pytest.mark.parametrize("format", ["parquet", "json", "csv"])
+def test_a_column_that_the_files_lack_is_an_error_until_it_is_derived(spark, tmp_path, format):
+    renamed = frame(spark, [write(1)], schemas.WRITES).withColumnRenamed("sent_at", "timestamp")
+    renamed.coalesce(1).write.save(str(tmp_path / "inbox"), format, header=True)
+    read = partial(runner.read_stream, spark, tmp_path / "inbox", schemas.WRITES, format)
+    with pytest.raises(SchemaMismatch, match="missing columns: sent_at$"):
+        read()
+    counts = monitors.room_counts(read(derived={"sent_at": "timestamp"}), str(tmp_path)).catch_up()
+    assert values_of(counts, "window_start", "inserts") == [(NOON, 1)]
+
+
+@pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path, format):
+    assert runner.read_stream(spark, tmp_path, schemas.WRITES, format).schema == schemas.WRITES
+
+
+def test_a_rare_json_key_is_read_when_derived_from_itself(spark, tmp_path):
+    inbox, writes = str(tmp_path / "inbox"), frame(spark, [write(1), write(2, is_edited=True)], schemas.WRITES)
+    writes.where("write_id = 1").drop("is_edited").write.json(inbox)
+    stream = runner.read_stream(spark, inbox, schemas.WRITES, "json", derived={"is_edited": "is_edited"})
+    writes.where("write_id = 2").write.json(inbox, mode="append")
+    assert values_of(monitors.room_counts(stream, str(tmp_path)).catch_up(), "inserts", "edits") == [(1, 1)]
+
+
 def test_a_reset_checkpoint_fails_instead_of_skipping_batches(spark, tmp_path):
     table = Table(spark, tmp_path, monitors.EDIT_DELAYS)
     table.publish(batch=5)
