@@ -132,7 +132,7 @@ def apply_log(writes: DataFrame, target: Table, quarantine: Table, **notes) -> N
     quarantine_untimed(writes, quarantine)
     with timed(f"applying writes to {target.path}"):
         touched = target.read_partitions_of(migration.with_bucket(writes))
-        target.upsert(migration.effective_writes(touched, writes), on=ROW_KEY, **notes)
+        target.merge(migration.effective_writes(touched, writes), on=ROW_KEY, **notes)
 
 
 def repair(target: Table, removed: Table) -> DataFrame:

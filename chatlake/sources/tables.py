@@ -209,6 +209,16 @@ class Table:
         survivors = self.stage(self._current(hit).join(keys, on, "left_anti")) if hit else []
         self.publish(staged + survivors, hit, has_versions=False, **notes)
 
+    def merge(self, rows: DataFrame, on: Sequence[str], **notes) -> None:
+        """Upsert, within their partitions, rows that are cheap to read again.
+
+        They are written together with the survivors, so an edited room does not gain a file.
+        """
+        keys, on = rows.select(*on), list(on)
+        hit = self._files_with(self._paths_of(rows), lambda stored: stored.join(keys, on, "left_semi"))
+        merged = self._current(hit).join(keys, on, "left_anti").unionByName(self._checked(rows))
+        self.publish(self.stage(merged), hit, has_versions=False, **notes)
+
     def remove_where(self, condition: Column, **notes) -> list[str]:
         """Take out the rows that meet the condition; returns the retired paths, which still hold them."""
         hit = self._files_with(self.paths, lambda rows: rows.where(condition))

@@ -137,3 +137,10 @@ def test_a_small_room_lies_in_few_files_and_a_hot_one_in_many(spark, tmp_path):
     assert len(before) == 16 and 1 <= len(small) <= 2 and len(holding("room_999")) > 10
     table.upsert(table.read().where("room_id = 'room_3'").withColumn("content", F.lit("edited")))
     assert before - files_of(table) == small
+
+
+def test_a_merge_files_new_versions_among_their_neighbours(spark, table):
+    before = files_of(table)
+    table.merge(frame(spark, [message(1, content="edited"), message(4)]), ROW_KEY)
+    assert values_of(table.read(), "content") == ["edited", "text 2", "text 3", "text 4"]
+    assert len(files_of(table)) == len(before) and len(before - files_of(table)) == 1
