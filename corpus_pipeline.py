@@ -5,19 +5,28 @@ last return rows with the columns that they were given. Odd rows are treated as
 and each operator describe, and an empty table passes through every stage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.llm import queries
+from chatlake.llm.documents import whole_text
 from chatlake.llm.exact_dedup import drop_copies
 from chatlake.llm.language_id import LanguageModel
 from chatlake.llm.mixing import mix_sources
 from chatlake.llm.simhash import drop_near_duplicates
 from chatlake.llm.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter or a clear language; all of them if no document has a ``lang``."""
-    return LanguageModel.fit(docs).keep_identified(docs)
+    """Drop texts without a letter or a clear language; only the former if no ``lang`` can be learned."""
+    model = LanguageModel.fit(docs)
+    if not model.dictionaries:
+        log.warning("no document has both a lang and a letter, so no text is judged by its language")
+        return docs.where(whole_text().rlike(r"\p{L}"))
+    return model.keep_identified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ def test_each_stage_takes_effect_on_odd_rows_with_clashing_columns(spark):
     assert bag(packed.where("start = 0"), "doc_id") == bag(mixed, "doc_id")
 
 
+def test_a_corpus_without_language_labels_keeps_every_text_with_a_letter(spark, caplog):
+    texts = [prose(1, 50), "日本語の文章です", "² 12_3 !?", "", None]
+    docs = with_clashing_columns(documents(spark, [(n, text, None) for n, text in enumerate(texts)]))
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert "no text is judged" in caplog.text
+
+
 def test_an_empty_table_passes_every_stage(spark):
     assert [result.count() for result in stage_results(spark, documents(spark, []))] == [0] * 5
 
