@@ -4,16 +4,17 @@ Each word in turn is hidden and predicted from the words on both sides, and a do
 sum of these conditional log-probabilities. A prediction has two factors: a window network gives the
 word's class, and counts over the whole corpus give the word within its class.
 
-Words are hashed to a fixed number of tokens, so none is left out and the model has one size for any
-corpus. The network learns from every word, by iterative parameter mixing (McDonald et al., 2010): each
-task descends on its own partition, and Spark averages the weights.
+Words are counted by their whole 64-bit hash, in a stored table that grows with the corpus. The counts of
+frequent words are broadcast and all others are joined. The network learns from every word, by iterative
+parameter mixing (McDonald et al., 2010): each task descends on its own partition, and Spark averages the
+weights.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from chatlake.llm.arrays import GOLDEN, bytes_of, chunks, hash_words
 from chatlake.llm.documents import document_id, text_bytes
 from chatlake.llm.window_network import NO_TARGET, RmsProp, WindowNetwork
+from chatlake.llm.workspace import Workspace
 from chatlake.sources.shipping import ship_library
 
-# A token's lowest bits are its word's shape: a hash of its last two bytes and of a leading capital.
+# A word's shape is a hash of its last two bytes and of a leading capital.
 _SHAPE_BITS = 6
 _SHAPES = 1 << _SHAPE_BITS
 _BOUNDARY = _SHAPES
@@ -34,23 +36,32 @@ _CHUNK_BYTES = 1 << 20
 _STRIP_TOKENS, _STRIPS_PER_BATCH = 32, 32
 
 
-def _tokens(texts: pa.Array, token_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The token of every word of some texts, and the offsets of each text's tokens."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the shape of every word of some texts, and the offsets of each text's words."""
     data, offsets = bytes_of(texts)
     words = hash_words(data, offsets)
     capital = data[words.starts] - np.uint8(ord("A")) < 26
     ending = data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64) * 256 + data[words.ends - 1]
     shapes = ((2 * ending + capital) * GOLDEN) >> np.uint64(64 - _SHAPE_BITS)
-    tokens = (words.hashes << np.uint64(_SHAPE_BITS) | shapes) & np.uint64((1 << token_bits) - 1)
-    return tokens.view(np.int64), words.offsets
+    return words.hashes.view(np.int64), shapes.astype(np.int32), words.offsets
 
 
-def _count(batches: Iterator[pa.RecordBatch], token_bits: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << token_bits, np.int64)
-    for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        np.add.at(counts, _tokens(chunk["text"], token_bits)[0], 1)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"token": seen.astype(np.int32), "count": counts[seen]})
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text", 4 * _CHUNK_BYTES):
+        words, shapes, _ = _words(chunk["text"])
+        codes, distinct = pd.factorize(words)
+        shape_of = np.empty(len(distinct), np.int32)
+        shape_of[codes] = shapes
+        yield pa.record_batch({"word": distinct, "shape": shape_of, "count": np.bincount(codes)})
+
+
+def _tallies(words: np.ndarray, holders: np.ndarray, texts: int) -> pa.Array:
+    """For each text, its distinct words and the number of times that it holds them."""
+    codes, distinct = pd.factorize(words)
+    pairs, times = np.unique(holders * len(distinct) + codes, return_counts=True)
+    holders, codes = np.divmod(pairs, len(distinct))
+    tallies = pa.StructArray.from_arrays([distinct[codes], times], ["word", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(texts + 1)).astype(np.int32), tallies)
 
 
 @dataclass(frozen=True)
@@ -59,7 +70,8 @@ class _Strips:
 
     inputs: np.ndarray
     targets: np.ndarray
-    tokens: np.ndarray
+    words: np.ndarray
+    entries: np.ndarray
     texts: np.ndarray
     places: np.ndarray
 
@@ -71,49 +83,61 @@ class _Strips:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each token: its input row, its class, and its log-probability within that class.
+    """The frequent words, most frequent first, with their counts, and the smoothed count of every class.
 
-    The most frequent tokens have rows and classes of their own. All others go by their shape.
+    The first words have input rows and classes of their own. All others go by their shape.
     """
 
-    rows: np.ndarray
-    classes: np.ndarray
-    within_class: np.ndarray
-    class_log_probabilities: np.ndarray
+    words: pd.Index
+    counts: np.ndarray
+    class_totals: np.ndarray
+    own_rows: int
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, own_rows: int, own_classes: int) -> "Vocabulary":
-        """Build the tables from the corpus count of every token."""
-        frequent = np.argsort(-counts, kind="stable")
-        rows = (np.arange(len(counts)) % _SHAPES).astype(np.int32)
-        classes = rows.astype(np.int16)
-        rows[frequent[:own_rows]] = _BOUNDARY + 1 + np.arange(own_rows)
-        classes[frequent[:own_classes]] = _SHAPES + np.arange(own_classes)
-        smoothed = counts + _SMOOTHING
-        totals = np.bincount(classes, smoothed)
-        within = np.log(smoothed / totals[classes]).astype(np.float32)
-        return cls(rows, classes, within, np.log(totals / totals.sum()))
+    def from_counts(
+        cls, counts: DataFrame, unseen_words: int, broadcast_words: int, own_rows: int, own_classes: int
+    ) -> "Vocabulary":
+        """Summarise the corpus ``count`` of every ``word``."""
+        totals, size = np.full(_SHAPES, _SMOOTHING * unseen_words / _SHAPES), 0
+        for shape, count, distinct in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
+            totals[shape] += count + _SMOOTHING * distinct
+            size += count
+        first = counts.orderBy(F.desc("count"), "word").limit(max(own_rows, own_classes)).toArrow()
+        frequent = counts.where(F.col("count") > size // max(broadcast_words, 1)).toArrow()
+        head = max(first, frequent, key=len).sort_by([("count", "descending"), ("word", "ascending")])
+        words, shapes, found = (head[name].to_numpy() for name in ("word", "shape", "count"))
+        own = found[:own_classes] + _SMOOTHING
+        np.subtract.at(totals, shapes[:own_classes], own)
+        return cls(pd.Index(words), found, np.concatenate([totals, own]), own_rows)
 
     def strips(self, texts: pa.Array, reach: int) -> _Strips:
         """Lay texts end to end, with boundary marks so that no window sees into another text."""
-        tokens, offsets = _tokens(texts, len(self.rows).bit_length() - 1)
+        words, shapes, offsets = _words(texts)
+        entries = self.words.get_indexer(words)
+        rows = np.where((entries >= 0) & (entries < self.own_rows), _BOUNDARY + 1 + entries, shapes)
+        classes = np.where((entries >= 0) & (_SHAPES + entries < len(self.class_totals)), _SHAPES + entries, shapes)
         holders = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        places = np.arange(len(tokens)) + holders * reach
-        size = ((len(tokens) + len(texts) * reach) // _STRIP_TOKENS + 1) * _STRIP_TOKENS
+        places = np.arange(len(words)) + holders * reach
+        size = ((len(words) + len(texts) * reach) // _STRIP_TOKENS + 1) * _STRIP_TOKENS
         inputs, targets = np.full(size + 2 * reach, _BOUNDARY), np.full(size, NO_TARGET)
-        inputs[places + reach], targets[places] = self.rows[tokens], self.classes[tokens]
+        inputs[places + reach], targets[places] = rows, classes
         inputs = sliding_window_view(inputs, _STRIP_TOKENS + 2 * reach)[::_STRIP_TOKENS]
-        return _Strips(inputs, targets.reshape(-1, _STRIP_TOKENS), tokens, holders, places)
+        return _Strips(inputs, targets.reshape(-1, _STRIP_TOKENS), words, entries, holders, places)
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A broadcast :class:`Vocabulary`, a network and its weights."""
+    """The stored count of every word, a broadcast :class:`Vocabulary`, a network and its weights."""
 
+    counts: DataFrame
     vocabulary: Broadcast
     network: WindowNetwork
     weights: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Tasks get the model without its table, which only Spark reads."""
+        return {**vars(self), "counts": None}
+
     @classmethod
     def fit(
         cls,
@@ -121,28 +145,31 @@ class MaskedLanguageModel:
         epochs: int = 1,
         mixings: int = 3,
         rate: float = 0.01,
-        token_bits: int = 21,
+        unseen_words: int = 1 << 21,
         own_rows: int = 1024,
         own_classes: int = 32,
         seed: int = 0,
+        broadcast_words: int = 1 << 21,
     ) -> "MaskedLanguageModel":
         """Count all words of ``docs``, then train on all of them ``epochs`` times.
 
         Weights are averaged ``mixings`` times per epoch, each time after another share of the
-        documents. Only ``2 ** token_bits`` counts and the weights are collected, whatever the corpus.
-        Repeated rows count again. Without any words, all tokens are equally likely.
+        documents. Smoothing leaves room for ``unseen_words`` further words, which in a corpus without
+        words are all equally likely. Words more frequent than one in ``broadcast_words`` are broadcast;
+        that saves joining them and changes no score. Repeated rows count again.
         """
-        ship_library(docs.sparkSession)
+        spark = docs.sparkSession
+        ship_library(spark)
         texts = docs.select(text_bytes().alias("text"))
-        partial_counts = texts.mapInArrow(partial(_count, token_bits=token_bits), "token int, count long")
-        found = partial_counts.groupBy("token").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(1 << token_bits, np.int64)
-        counts[found["token"].to_numpy()] = found["count"].to_numpy()
-
-        vocabulary = Vocabulary.from_counts(counts, own_rows, own_classes)
-        network = WindowNetwork(inputs=_BOUNDARY + 1 + own_rows, classes=_SHAPES + own_classes)
-        weights = network.initial_weights(vocabulary.class_log_probabilities, seed)
-        model = cls(docs.sparkSession.sparkContext.broadcast(vocabulary), network, weights)
+        partial_counts = texts.mapInArrow(_count, "word long, shape int, count long")
+        summed = partial_counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
+        counts = Workspace(spark, "word-counts").store(summed)
+
+        vocabulary = Vocabulary.from_counts(counts, unseen_words, broadcast_words, own_rows, own_classes)
+        totals = vocabulary.class_totals
+        network = WindowNetwork(inputs=_BOUNDARY + 1 + own_rows, classes=len(totals))
+        weights = network.initial_weights(np.log(totals / totals.sum()), seed)
+        model = cls(counts, spark.sparkContext.broadcast(vocabulary), network, weights)
         for step in range(epochs * mixings):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixings)) == step % mixings)
             model = model._trained_on(share, rate / (step + 1) ** 0.5, seed + step)
@@ -155,7 +182,7 @@ class MaskedLanguageModel:
             descent, random, words = RmsProp(self.weights.copy(), rate), np.random.default_rng(seed), 0
             for chunk in chunks(batches, "text", _CHUNK_BYTES):
                 strips = self.vocabulary.value.strips(chunk["text"], self.network.reach)
-                words += len(strips.tokens)
+                words += len(strips.words)
                 for batch in strips.batches(random.permutation(len(strips.inputs))):
                     descent.step(self.network.gradient(descent.weights, *batch))
             if words:
@@ -171,17 +198,21 @@ class MaskedLanguageModel:
         return replace(self, weights=weights)
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's score but for the counts of its ``rare`` words, which are not in the broadcast."""
         vocabulary: Vocabulary = self.vocabulary.value
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             strips = vocabulary.strips(chunk["text"], self.network.reach)
             in_order = strips.batches(np.arange(len(strips.inputs)))
             of_class = np.concatenate([self.network.log_probabilities(self.weights, *b) for b in in_order])
-            of_word = of_class[strips.places] + vocabulary.within_class[strips.tokens]
+            of_word = of_class[strips.places] - np.log(vocabulary.class_totals)[strips.targets.ravel()[strips.places]]
+            rare = strips.entries < 0
+            of_word[~rare] += np.log(vocabulary.counts[strips.entries[~rare]] + _SMOOTHING)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_words": np.bincount(strips.texts, minlength=len(chunk)),
                     "log_likelihood": np.bincount(strips.texts, of_word, len(chunk)).astype(np.float64),
+                    "rare": _tallies(strips.words[rare], strips.texts[rare], len(chunk)),
                 }
             )
 
@@ -189,8 +220,16 @@ class MaskedLanguageModel:
         """For every row: ``doc_id``, ``n_words``, the pseudo ``log_likelihood`` and its ``perplexity``.
 
         Logarithms are natural, and a lower perplexity means more usual text. A text without words has
-        log-likelihood 0 and no perplexity. Rows are scored one by one, without a shuffle.
+        log-likelihood 0 and no perplexity. Rows keep their order.
         """
         texts = docs.select(document_id(), text_bytes().alias("text"))
-        scores = texts.mapInArrow(self._score, "doc_id long, n_words long, log_likelihood double")
+        columns = "doc_id long, n_words long, log_likelihood double, rare array<struct<word: long, times: long>>"
+        # Row numbers are stored, so both readers of this step see the same ones, also after a retry.
+        numbered = texts.mapInArrow(self._score, columns).withColumn("row", F.monotonically_increasing_id())
+        begun = Workspace(docs.sparkSession, "word-scores").store(numbered)
+        rare = begun.select("row", F.inline("rare")).join(self.counts, "word", "left")
+        log_count = F.log(F.coalesce("count", F.lit(0)) + _SMOOTHING)
+        rest = rare.groupBy("row").agg(F.sum(F.col("times") * log_count).alias("rest"))
+        whole = (F.col("log_likelihood") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood")
+        scores = begun.join(rest, "row", "left").orderBy("row").select("doc_id", "n_words", whole)
         return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

@@ -27,7 +27,7 @@ def random_weights() -> np.ndarray:
 @pytest.fixture(scope="module")
 def model(spark) -> MaskedLanguageModel:
     rows = [(n, " ".join(sentences(n, 200))) for n in range(200)] + [(None, None), (1, "")]
-    return MaskedLanguageModel.fit(with_clashing_columns(documents(spark, rows)).repartition(2), token_bits=16)
+    return MaskedLanguageModel.fit(with_clashing_columns(documents(spark, rows)).repartition(2), unseen_words=1 << 16)
 
 
 def test_gradient_equals_finite_differences():
@@ -50,7 +50,11 @@ def test_a_token_is_predicted_from_both_sides_but_not_from_itself():
 def test_probabilities_of_all_tokens_add_up_to_one(model):
     vocabulary, classes = model.vocabulary.value, np.arange(model.network.classes)
     of_class = model.network.log_probabilities(model.weights, np.full((len(classes), 5), 70), classes[:, None])
-    assert np.exp(of_class[vocabulary.classes] + vocabulary.within_class).sum() == pytest.approx(1, abs=1e-4)
+    of_one = np.exp(of_class) / vocabulary.class_totals
+    seen = vocabulary.strips(pa.array([word for slot in GRAMMAR for word in slot]), model.network.reach)
+    of_seen = of_one[seen.targets.ravel()[seen.places]] * (vocabulary.counts[seen.entries] + 0.01)
+    of_unseen = of_one[np.arange(1 << 16) % 64] * 0.01
+    assert of_seen.sum() + of_unseen.sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_held_out_text_beats_its_own_words_shuffled_and_unknown_words(spark, model):
@@ -62,10 +66,14 @@ def test_held_out_text_beats_its_own_words_shuffled_and_unknown_words(spark, mod
 
 
 def test_scores_of_odd_rows_are_sums_over_each_text_alone(spark, model):
+    counts = {row["word"]: row["count"] for row in model.counts.collect()}
+
     def alone(text: str) -> float:
         strips = model.vocabulary.value.strips(pa.array([text]), model.network.reach)
         of_class = model.network.log_probabilities(model.weights, strips.inputs, strips.targets)
-        return math.fsum(of_class[strips.places] + model.vocabulary.value.within_class[strips.tokens])
+        totals = model.vocabulary.value.class_totals[strips.targets.ravel()[strips.places]]
+        within_class = np.log([counts.get(word, 0) + 0.01 for word in strips.words] / totals)
+        return math.fsum(of_class[strips.places] + within_class)
 
     scores = model.score(with_clashing_columns(documents(spark, odd_rows())).coalesce(1)).collect()
     assert len(scores) == len(odd_rows())
@@ -75,7 +83,18 @@ def test_scores_of_odd_rows_are_sums_over_each_text_alone(spark, model):
         assert found.perplexity == (pytest.approx(math.exp(-found.log_likelihood / words)) if words else None)
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_words": 0}])
+def test_no_word_inherits_the_count_of_another(spark, options):
+    # Made-up words that all have one shape. The first 50,000 occur once in the corpus, the others never.
+    words = [f"w{n}ing" for n in range(50_200)]
+    corpus = documents(spark, [(1, " ".join(words[:50_000]))])
+    counted = MaskedLanguageModel.fit(corpus, epochs=0, **options)
+    rows = [(7, f"{word} {word}") for word in words[-400:] for _ in range(2)]
+    found = np.array([row.perplexity for row in counted.score(documents(spark, rows)).collect()])
+    assert np.sort(found) / found.min() == pytest.approx([1] * 400 + [101] * 400, rel=1e-4)
+
+
 def test_empty_table(spark):
-    untrained = MaskedLanguageModel.fit(documents(spark, []), token_bits=12)
+    untrained = MaskedLanguageModel.fit(documents(spark, []), unseen_words=1 << 12)
     assert untrained.score(documents(spark, [])).collect() == []
     assert untrained.score(documents(spark, [(1, "any words")])).first().perplexity == pytest.approx(4096, rel=1e-4)
