@@ -1,17 +1,18 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
 Each word in turn is hidden and predicted from the words on both sides, and a document's score is the
-sum of these conditional log-probabilities. A prediction has two factors: a window network gives the
-word's class, and counts over the whole corpus give the word within its class.
+sum of these conditional log-probabilities. A window network predicts the word's class and then, by a
+hierarchical softmax (Morin and Bengio, 2005), the word within it. Every word of the corpus is a leaf of
+its own: exact counts give the odds at each fork, and the window shifts them. As context, every word has
+a pair of input rows that no other has (Li et al., 2016), so weights grow with the root of the vocabulary.
 
-Words are counted by their whole 64-bit hash, in a stored table that grows with the corpus. The counts of
-frequent words are broadcast and all others are joined. The network learns from every word, by iterative
-parameter mixing (McDonald et al., 2010): each task descends on its own partition, and Spark averages the
-weights.
+The network learns from every word, by iterative parameter mixing (McDonald et al., 2010): each task
+descends on its own partition, and Spark averages the weights.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -21,122 +22,178 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import GOLDEN, bytes_of, chunks, hash_words
-from chatlake.llm.documents import document_id, text_bytes
-from chatlake.llm.window_network import NO_TARGET, RmsProp, WindowNetwork
-from chatlake.llm.workspace import Workspace
+from chatlake.llm.arrays import binary_column, bytes_of, offsets_of
+from chatlake.llm.vocabulary import SHAPES, Frequencies, Vocabulary
+from chatlake.llm.window_network import NO_TARGET, RmsProp, Turns, WindowNetwork
+from chatlake.sources.scratch import materialize
 from chatlake.sources.shipping import ship_library
 
-# A word's shape is a hash of its last two bytes and of a leading capital.
-_SHAPE_BITS = 6
-_SHAPES = 1 << _SHAPE_BITS
-_BOUNDARY = _SHAPES
-_SMOOTHING = 0.01
-_CHUNK_BYTES = 1 << 20
+_BOUNDARY = SHAPES
+# The forks of a tree's first levels have a vector each. Deeper forks share theirs.
+_TOP_LEVELS = 6
 _STRIP_TOKENS, _STRIPS_PER_BATCH = 32, 32
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the shape of every word of some texts, and the offsets of each text's words."""
-    data, offsets = bytes_of(texts)
-    words = hash_words(data, offsets)
-    capital = data[words.starts] - np.uint8(ord("A")) < 26
-    ending = data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64) * 256 + data[words.ends - 1]
-    shapes = ((2 * ending + capital) * GOLDEN) >> np.uint64(64 - _SHAPE_BITS)
-    return words.hashes.view(np.int64), shapes.astype(np.int32), words.offsets
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text", 4 * _CHUNK_BYTES):
-        words, shapes, _ = _words(chunk["text"])
-        codes, distinct = pd.factorize(words)
-        shape_of = np.empty(len(distinct), np.int32)
-        shape_of[codes] = shapes
-        yield pa.record_batch({"word": distinct, "shape": shape_of, "count": np.bincount(codes)})
-
-
-def _tallies(words: np.ndarray, holders: np.ndarray, texts: int) -> pa.Array:
-    """For each text, its distinct words and the number of times that it holds them."""
-    codes, distinct = pd.factorize(words)
-    pairs, times = np.unique(holders * len(distinct) + codes, return_counts=True)
-    holders, codes = np.divmod(pairs, len(distinct))
-    tallies = pa.StructArray.from_arrays([distinct[codes], times], ["word", "times"])
-    return pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(texts + 1)).astype(np.int32), tallies)
+_BLOCK_WEIGHTS = 256
 
 
 @dataclass(frozen=True)
 class _Strips:
-    """Texts laid out for the network. Word ``i``, of text ``texts[i]``, is at ``places[i]`` of the targets."""
+    """Texts laid out for the network. Word ``i`` is at ``places[i]`` of the targets.
+
+    The way to a target is the ``depths`` turns of ``ways`` from ``starts`` on.
+    """
 
     inputs: np.ndarray
     targets: np.ndarray
-    words: np.ndarray
-    entries: np.ndarray
-    texts: np.ndarray
+    starts: np.ndarray
+    depths: np.ndarray
+    ways: Turns
     places: np.ndarray
 
-    def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Turns]]:
         for start in range(0, len(order), _STRIPS_PER_BATCH):
             chosen = order[start : start + _STRIPS_PER_BATCH]
-            yield self.inputs[chosen], self.targets[chosen]
+            depths = self.depths[chosen].ravel()
+            owners = np.repeat(np.arange(len(depths)), depths)
+            at = (self.starts[chosen].ravel() - offsets_of(depths)[:-1]).take(owners) + np.arange(len(owners))
+            yield self.inputs[chosen], self.targets[chosen], Turns(owners, *(part.take(at) for part in self.ways[1:]))
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The frequent words, most frequent first, with their counts, and the smoothed count of every class.
+class WordCodes:
+    """For each word id: its input rows, its class, and its way through the tree of that class.
 
-    The first words have input rows and classes of their own. All others go by their shape.
+    The most frequent words have a first row and a class of their own; others take those of their shape.
+    A class is a range of ids, and each fork halves the count of a range until one word is left.
     """
 
-    words: pd.Index
-    counts: np.ndarray
-    class_totals: np.ndarray
-    own_rows: int
-
-    @classmethod
-    def from_counts(
-        cls, counts: DataFrame, unseen_words: int, broadcast_words: int, own_rows: int, own_classes: int
-    ) -> "Vocabulary":
-        """Summarise the corpus ``count`` of every ``word``."""
-        totals, size = np.full(_SHAPES, _SMOOTHING * unseen_words / _SHAPES), 0
-        for shape, count, distinct in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
-            totals[shape] += count + _SMOOTHING * distinct
-            size += count
-        first = counts.orderBy(F.desc("count"), "word").limit(max(own_rows, own_classes)).toArrow()
-        frequent = counts.where(F.col("count") > size // max(broadcast_words, 1)).toArrow()
-        head = max(first, frequent, key=len).sort_by([("count", "descending"), ("word", "ascending")])
-        words, shapes, found = (head[name].to_numpy() for name in ("word", "shape", "count"))
-        own = found[:own_classes] + _SMOOTHING
-        np.subtract.at(totals, shapes[:own_classes], own)
-        return cls(pd.Index(words), found, np.concatenate([totals, own]), own_rows)
-
-    def strips(self, texts: pa.Array, reach: int) -> _Strips:
-        """Lay texts end to end, with boundary marks so that no window sees into another text."""
-        words, shapes, offsets = _words(texts)
-        entries = self.words.get_indexer(words)
-        rows = np.where((entries >= 0) & (entries < self.own_rows), _BOUNDARY + 1 + entries, shapes)
-        classes = np.where((entries >= 0) & (_SHAPES + entries < len(self.class_totals)), _SHAPES + entries, shapes)
-        holders = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        places = np.arange(len(words)) + holders * reach
-        size = ((len(words) + len(texts) * reach) // _STRIP_TOKENS + 1) * _STRIP_TOKENS
-        inputs, targets = np.full(size + 2 * reach, _BOUNDARY), np.full(size, NO_TARGET)
-        inputs[places + reach], targets[places] = rows, classes
-        inputs = sliding_window_view(inputs, _STRIP_TOKENS + 2 * reach)[::_STRIP_TOKENS]
-        return _Strips(inputs, targets.reshape(-1, _STRIP_TOKENS), words, entries, holders, places)
+    def __init__(self, frequencies: Frequencies, own_rows: np.ndarray, own_classes: np.ndarray):
+        self.frequencies, self._own_rows, self._own_classes = frequencies, pd.Index(own_rows), pd.Index(own_classes)
+        taken = np.bincount(self._shapes(own_classes), minlength=SHAPES)
+        self._lows = np.append(frequencies.bounds[:-1] + taken, own_classes).astype(np.float64)
+        self._highs = np.append(frequencies.bounds[1:], own_classes + 1).astype(np.float64)
+        self._side = isqrt(frequencies.bounds[-1]) + 1
+
+    def _shapes(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.frequencies.bounds, ids, "right") - 1
+
+    def untrained(self, seed: int) -> tuple[WindowNetwork, np.ndarray]:
+        """A network with room for these codes, and weights that predict every word at its corpus rate."""
+        pair_rows, forks = 2 * self._side + 1, (SHAPES << _TOP_LEVELS) + self._side
+        network = WindowNetwork(_BOUNDARY + 1 + len(self._own_rows) + pair_rows, len(self._lows), forks=forks)
+        totals = self.frequencies.mass_below(self._highs) - self.frequencies.mass_below(self._lows)
+        return network, network.initial_weights(np.log(totals / totals.sum()), seed, pair_rows)
+
+    def _ways(self, ids: np.ndarray, classes: np.ndarray) -> tuple[Turns, np.ndarray]:
+        """The turns that lead to each of some words, and their number for each."""
+        mass_below, levels, depths = self.frequencies.mass_below, [], np.zeros(len(ids), np.int64)
+        owners, low, high, node = np.arange(len(ids)), self._lows[classes], self._highs[classes], np.ones_like(ids)
+        below, above = mass_below(low), mass_below(high)
+        while len(going := np.flatnonzero(high - low > 1)):
+            owners, low, high, below, above = (part.take(going) for part in (owners, low, high, below, above))
+            middle = np.clip(self.frequencies.id_at((below + above) / 2), low + 1, high - 1)
+            between, right = mass_below(middle), ids.take(owners) >= middle
+            if len(levels) < _TOP_LEVELS:
+                forks, node = (classes[owners] << _TOP_LEVELS) + node[going], 2 * node[going] + right
+            else:
+                forks = (SHAPES << _TOP_LEVELS) + middle.astype(np.int64) % self._side
+            sides = 2 * right.astype(np.float32) - 1
+            odds = sides * np.log((above - between) / (between - below), dtype=np.float32)
+            levels.append(Turns(owners, forks, sides, odds))
+            depths[owners] = len(levels)
+            low, below = np.where(right, middle, low), np.where(right, between, below)
+            high, above = np.where(right, high, middle), np.where(right, above, between)
+        starts = offsets_of(depths)
+        ways = Turns(*(np.empty(starts[-1], dtype) for dtype in (np.int32, np.intp, np.float32, np.float32)))
+        for depth, level in enumerate(levels):
+            at = starts.take(level.owners) + depth
+            for whole, part in zip(ways, level):
+                whole[at] = part
+        return ways, depths
+
+    def strips(self, ids: np.ndarray, lengths: np.ndarray, reach: int) -> _Strips:
+        """Lay texts of these lengths end to end, with boundary marks so that no window sees into another."""
+        codes, distinct = pd.factorize(ids, sort=True)
+        shapes, first_pair = self._shapes(distinct), _BOUNDARY + 1 + len(self._own_rows)
+        own_row, own_class = self._own_rows.get_indexer(distinct), self._own_classes.get_indexer(distinct)
+        first = np.where(own_row < 0, shapes, _BOUNDARY + 1 + own_row)
+        line, column = np.divmod(distinct, self._side)
+        rows = np.column_stack([first, first_pair + line, first_pair + self._side + column])
+        classes = np.where(own_class < 0, shapes, SHAPES + own_class)
+        ways, depths = self._ways(distinct, classes)
+
+        holders = np.repeat(np.arange(len(lengths)), lengths)
+        places = np.arange(len(ids)) + holders * reach
+        size = ((len(ids) + len(lengths) * reach) // _STRIP_TOKENS + 1) * _STRIP_TOKENS
+        laid = np.full(size + 2 * reach, len(distinct))
+        laid[places + reach] = codes
+        no_pair = first_pair + 2 * self._side
+        inputs = np.vstack([rows, [_BOUNDARY, no_pair, no_pair]]).take(laid, axis=0)
+        inputs = sliding_window_view(inputs, _STRIP_TOKENS + 2 * reach, axis=0)[::_STRIP_TOKENS].swapaxes(1, 2)
+        inner = laid[reach : reach + size].reshape(-1, _STRIP_TOKENS)
+        targets, starts = np.append(classes, NO_TARGET)[inner], offsets_of(depths)[inner]
+        return _Strips(inputs, targets, starts, np.append(depths, 0)[inner], ways, places)
+
+
+def _mean(block: pa.Table) -> pa.Table:
+    """The mean of several versions of a block of weights, by their numbers of words."""
+    versions = bytes_of(block["weights"].combine_chunks())[0].view(np.float32).reshape(len(block), -1)
+    mean = np.average(versions, axis=0, weights=block["words"].to_numpy()).astype(np.float32)
+    return pa.table({"block": block["block"][:1], "weights": [mean.tobytes()]})
 
 
 @dataclass(frozen=True)
-class MaskedLanguageModel:
-    """The stored count of every word, a broadcast :class:`Vocabulary`, a network and its weights."""
+class Predictor:
+    """What tasks need of a model: broadcast :class:`WordCodes`, a network and its weights."""
 
-    counts: DataFrame
-    vocabulary: Broadcast
+    codes: Broadcast
     network: WindowNetwork
     weights: np.ndarray
 
-    def __getstate__(self) -> dict:
-        """Tasks get the model without its table, which only Spark reads."""
-        return {**vars(self), "counts": None}
+    def trained_on(self, encoded: DataFrame, rate: float, seed: int) -> "Predictor":
+        """One mixing: the mean of what each partition makes of the weights, by its number of words."""
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            descent, random, words = RmsProp(self.weights.copy(), rate), np.random.default_rng(seed), 0
+            for chunk, ids in self.codes.value.frequencies.decode(batches):
+                strips = self.codes.value.strips(ids, chunk["n_words"].to_numpy(), self.network.reach)
+                words += len(ids)
+                for batch in strips.batches(random.permutation(len(strips.inputs))):
+                    descent.step(self.network.gradient(descent.weights, *batch))
+            if words:
+                bounds = np.append(np.arange(0, len(self.weights), _BLOCK_WEIGHTS), len(self.weights))
+                blocks = binary_column(descent.weights, bounds)
+                yield pa.record_batch({"block": bounds[:-1], "weights": blocks, "words": np.full(len(blocks), words)})
+
+        local = encoded.mapInArrow(descend, "block long, weights binary, words long")
+        mean = local.groupBy("block").applyInArrow(_mean, "block long, weights binary").toArrow()
+        weights = np.frombuffer(b"".join(mean.sort_by("block")["weights"].to_pylist()), np.float32)
+        return replace(self, weights=weights) if len(weights) else self
+
+    def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The log-probability of each word of some texts, given the words on both sides."""
+        codes: WordCodes = self.codes.value
+        strips = codes.strips(ids, lengths, self.network.reach)
+        in_order = strips.batches(np.arange(len(strips.inputs)))
+        of_id = np.concatenate([self.network.log_probabilities(self.weights, *batch) for batch in in_order])
+        unseen = np.isin(ids, codes.frequencies.bounds[1:] - 1)
+        return of_id[strips.places] - unseen * np.log(codes.frequencies.unseen)
+
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sum of :meth:`log_probabilities` for every encoded text."""
+        for chunk, ids in self.codes.value.frequencies.decode(batches):
+            lengths = chunk["n_words"].to_numpy()
+            holders = np.repeat(np.arange(len(chunk)), lengths)
+            sums = np.bincount(holders, self.log_probabilities(ids, lengths), len(chunk)).astype(np.float64)
+            yield chunk.select(["row", "doc_id", "n_words"]).append_column("log_likelihood", pa.array(sums))
+
+
+@dataclass(frozen=True)
+class MaskedLanguageModel:
+    """A vocabulary and a predictor. The ``corpus`` that they come from is kept ``encoded``, ready to be scored."""
+
+    vocabulary: Vocabulary
+    predictor: Predictor
+    corpus: DataFrame
+    encoded: DataFrame
 
     @classmethod
     def fit(
@@ -156,65 +213,17 @@ class MaskedLanguageModel:
         Weights are averaged ``mixings`` times per epoch, each time after another share of the
         documents. Smoothing leaves room for ``unseen_words`` further words, which in a corpus without
         words are all equally likely. Words more frequent than one in ``broadcast_words`` are broadcast;
-        that saves joining them and changes no score. Repeated rows count again.
+        that only saves joining them. Repeated rows count again.
         """
-        spark = docs.sparkSession
-        ship_library(spark)
-        texts = docs.select(text_bytes().alias("text"))
-        partial_counts = texts.mapInArrow(_count, "word long, shape int, count long")
-        summed = partial_counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
-        counts = Workspace(spark, "word-counts").store(summed)
-
-        vocabulary = Vocabulary.from_counts(counts, unseen_words, broadcast_words, own_rows, own_classes)
-        totals = vocabulary.class_totals
-        network = WindowNetwork(inputs=_BOUNDARY + 1 + own_rows, classes=len(totals))
-        weights = network.initial_weights(np.log(totals / totals.sum()), seed)
-        model = cls(counts, spark.sparkContext.broadcast(vocabulary), network, weights)
+        ship_library(docs.sparkSession)
+        vocabulary = Vocabulary.of(docs, unseen_words, broadcast_words)
+        frequent, encoded = vocabulary.most_frequent(max(own_rows, own_classes)), vocabulary.encode(docs)
+        codes = WordCodes(vocabulary.frequencies, frequent[:own_rows], frequent[:own_classes])
+        predictor = Predictor(docs.sparkSession.sparkContext.broadcast(codes), *codes.untrained(seed))
         for step in range(epochs * mixings):
-            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixings)) == step % mixings)
-            model = model._trained_on(share, rate / (step + 1) ** 0.5, seed + step)
-        return model
-
-    def _trained_on(self, texts: DataFrame, rate: float, seed: int) -> "MaskedLanguageModel":
-        """One mixing: the mean of what each partition makes of the weights, by its number of words."""
-
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            descent, random, words = RmsProp(self.weights.copy(), rate), np.random.default_rng(seed), 0
-            for chunk in chunks(batches, "text", _CHUNK_BYTES):
-                strips = self.vocabulary.value.strips(chunk["text"], self.network.reach)
-                words += len(strips.words)
-                for batch in strips.batches(random.permutation(len(strips.inputs))):
-                    descent.step(self.network.gradient(descent.weights, *batch))
-            if words:
-                index = np.arange(len(self.weights), dtype=np.int32)
-                yield pa.record_batch(
-                    {"index": index, "weight": descent.weights, "words": np.full(len(index), float(words))}
-                )
-
-        local = texts.mapInArrow(descend, "index int, weight float, words double")
-        mean = local.groupBy("index").agg(F.expr("sum(weight * words) / sum(words) AS weight")).toArrow()
-        weights = self.weights.copy()
-        weights[mean["index"].to_numpy()] = mean["weight"].to_numpy()
-        return replace(self, weights=weights)
-
-    def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's score but for the counts of its ``rare`` words, which are not in the broadcast."""
-        vocabulary: Vocabulary = self.vocabulary.value
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            strips = vocabulary.strips(chunk["text"], self.network.reach)
-            in_order = strips.batches(np.arange(len(strips.inputs)))
-            of_class = np.concatenate([self.network.log_probabilities(self.weights, *b) for b in in_order])
-            of_word = of_class[strips.places] - np.log(vocabulary.class_totals)[strips.targets.ravel()[strips.places]]
-            rare = strips.entries < 0
-            of_word[~rare] += np.log(vocabulary.counts[strips.entries[~rare]] + _SMOOTHING)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_words": np.bincount(strips.texts, minlength=len(chunk)),
-                    "log_likelihood": np.bincount(strips.texts, of_word, len(chunk)).astype(np.float64),
-                    "rare": _tallies(strips.words[rare], strips.texts[rare], len(chunk)),
-                }
-            )
+            share = encoded.where(F.pmod("tag", F.lit(mixings)) == step % mixings)
+            predictor = predictor.trained_on(share, rate / (step + 1) ** 0.5, seed + step)
+        return cls(vocabulary, predictor, docs, encoded)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_words``, the pseudo ``log_likelihood`` and its ``perplexity``.
@@ -222,14 +231,8 @@ class MaskedLanguageModel:
         Logarithms are natural, and a lower perplexity means more usual text. A text without words has
         log-likelihood 0 and no perplexity. Rows keep their order.
         """
-        texts = docs.select(document_id(), text_bytes().alias("text"))
-        columns = "doc_id long, n_words long, log_likelihood double, rare array<struct<word: long, times: long>>"
-        # Row numbers are stored, so both readers of this step see the same ones, also after a retry.
-        numbered = texts.mapInArrow(self._score, columns).withColumn("row", F.monotonically_increasing_id())
-        begun = Workspace(docs.sparkSession, "word-scores").store(numbered)
-        rare = begun.select("row", F.inline("rare")).join(self.counts, "word", "left")
-        log_count = F.log(F.coalesce("count", F.lit(0)) + _SMOOTHING)
-        rest = rare.groupBy("row").agg(F.sum(F.col("times") * log_count).alias("rest"))
-        whole = (F.col("log_likelihood") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood")
-        scores = begun.join(rest, "row", "left").orderBy("row").select("doc_id", "n_words", whole)
+        encoded = self.encoded if docs is self.corpus else self.vocabulary.encode(docs)
+        scores = encoded.mapInArrow(self.predictor.score, "row long, doc_id long, n_words long, log_likelihood double")
+        # A sort reads its input twice.
+        scores = materialize(scores).orderBy("row").drop("row")
         return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

@@ -1,7 +1,10 @@
-"""A small network that predicts the class of a hidden token from the tokens on both sides of it.
+"""A small network that predicts a hidden token from the tokens on both sides of it.
 
 Input comes as strips: rows of consecutive tokens, of which the outer ``reach`` on each side serve as
-context only. Neighbouring windows overlap, so each token is looked up and updated just once.
+context only. Neighbouring windows overlap, so each token is looked up and updated just once. A token is
+one input row or, along a third axis, several whose embeddings are added.
+
+A softmax gives the token's class. Within the class, a turn at each fork of a binary tree leads to the token.
 """
 
 from dataclasses import dataclass
@@ -19,6 +22,27 @@ class _Layers(NamedTuple):
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    query: np.ndarray
+    forks: np.ndarray
+
+
+class Turns(NamedTuple):
+    """The ways to some targets, in order: each turn's target, fork row, side (1 or -1) and prior log-odds."""
+
+    owners: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    odds: np.ndarray
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values``, with a repeated row getting each of its values."""
+    if table.shape[1] % 2 == 0:
+        # As complex numbers, two columns are added for the price of one.
+        pair = np.result_type(table.dtype, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    for column, added in zip(table.T, values.T):
+        np.add.at(column, rows, added)
 
 
 @dataclass(frozen=True)
@@ -30,6 +54,8 @@ class WindowNetwork:
     reach: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
+    forks: int = 0
+    query_size: int = 8
 
     def _shapes(self) -> list[tuple[int, int]]:
         return [
@@ -38,6 +64,8 @@ class WindowNetwork:
             (self.hidden_size, 1),
             (self.classes, self.hidden_size),
             (self.classes, 1),
+            (self.query_size, self.hidden_size),
+            (self.forks, self.query_size),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
@@ -48,20 +76,25 @@ class WindowNetwork:
         """Where the context lies in a window: everywhere but in the middle."""
         return [slot for slot in range(2 * self.reach + 1) if slot != self.reach]
 
-    def initial_weights(self, class_log_probabilities: np.ndarray, seed: int) -> np.ndarray:
-        """Weights that predict every class at its overall rate."""
+    def initial_weights(self, class_log_probabilities: np.ndarray, seed: int, blank_inputs: int = 0) -> np.ndarray:
+        """Weights that predict every class at its overall rate and every turn at its prior odds.
+
+        The last ``blank_inputs`` embeddings start at zero, so that they add no noise before they are learned.
+        """
         weights = np.zeros(sum(map(prod, self._shapes())), np.float32)
         layers, random = self._layers(weights), np.random.default_rng(seed)
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
+        layers.embeddings[self.inputs - blank_inputs :] = 0
         layers.hidden[:] = random.normal(0, layers.hidden.shape[1] ** -0.5, layers.hidden.shape)
+        layers.query[:] = random.normal(0, self.hidden_size**-0.5, layers.query.shape)
         layers.output_bias[:, 0] = class_log_probabilities
         return weights
 
     def _forward(self, layers: _Layers, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Contexts by row; hidden values and class probabilities by column."""
-        windows = np.lib.stride_tricks.sliding_window_view(strips, 2 * self.reach + 1, axis=1)
-        contexts = layers.embeddings.take(windows[..., self._slots()], axis=0)
-        contexts = contexts.reshape(-1, layers.hidden.shape[1])
+        tokens = layers.embeddings.take(np.moveaxis(np.atleast_3d(strips), 2, 0), axis=0).sum(axis=0)
+        windows = np.arange(strips.shape[1] - 2 * self.reach)[:, None] + self._slots()
+        contexts = tokens.take(windows, axis=1).reshape(-1, layers.hidden.shape[1])
         hidden = layers.hidden @ contexts.T
         hidden += layers.hidden_bias
         np.tanh(hidden, out=hidden)
@@ -72,12 +105,27 @@ class WindowNetwork:
         chances *= 1 / chances.sum(axis=0)
         return contexts, hidden, chances
 
-    def log_probabilities(self, weights: np.ndarray, strips: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """For each inner token of the strips, the log-probability of its target class."""
-        chances = self._forward(self._layers(weights), strips)[2]
-        return np.log(np.maximum(chances[targets.ravel(), np.arange(targets.size)], 1e-30))
-
-    def gradient(self, weights: np.ndarray, strips: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _turning(self, layers: _Layers, hidden: np.ndarray, turns: Turns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each turn: its window's query, its fork's vector, and the odds against it."""
+        queries = (hidden.T @ layers.query.T).take(turns.owners, axis=0)
+        vectors = layers.forks.take(turns.forks, axis=0)
+        leaning = (queries * vectors) @ np.ones(self.query_size, hidden.dtype)
+        return queries, vectors, np.exp(np.minimum(-turns.odds - turns.sides * leaning, 80))
+
+    def log_probabilities(
+        self, weights: np.ndarray, strips: np.ndarray, targets: np.ndarray, turns: Turns | None = None
+    ) -> np.ndarray:
+        """For each inner token of the strips, the log-probability of its target class and of its turns."""
+        layers = self._layers(weights)
+        _, hidden, chances = self._forward(layers, strips)
+        of_class = np.log(np.maximum(chances[targets.ravel(), np.arange(targets.size)], 1e-30))
+        if turns is None:
+            return of_class
+        return of_class - np.bincount(turns.owners, np.log(1 + self._turning(layers, hidden, turns)[2]), targets.size)
+
+    def gradient(
+        self, weights: np.ndarray, strips: np.ndarray, targets: np.ndarray, turns: Turns | None = None
+    ) -> np.ndarray:
         """The gradient of the mean negative log-probability. Places with ``NO_TARGET`` add nothing."""
         gradient, labels = np.zeros_like(weights), targets.ravel()
         layers, slopes = self._layers(weights), self._layers(gradient)
@@ -86,14 +134,23 @@ class WindowNetwork:
         error[:, labels == NO_TARGET] = 0
         ones = np.ones((len(labels), 1), weights.dtype)
         slopes.output[:], slopes.output_bias[:] = error @ hidden.T, error @ ones
-        error = (layers.output.T @ error) * (1 - hidden * hidden)
+        error = layers.output.T @ error
+        if turns is not None:
+            queries, vectors, against = self._turning(layers, hidden, turns)
+            missed = np.repeat(-turns.sides * against / (1 + against), self.query_size).reshape(queries.shape)
+            by_window = np.zeros((len(labels), self.query_size), weights.dtype)
+            _add_rows(slopes.forks, turns.forks, queries * missed)
+            _add_rows(by_window, turns.owners, vectors * missed)
+            slopes.query[:] = by_window.T @ hidden.T
+            error += layers.query.T @ by_window.T
+        error *= 1 - hidden * hidden
         slopes.hidden[:], slopes.hidden_bias[:] = error @ contexts, error @ ones
 
-        by_token = np.zeros((*strips.shape, self.embedding_size), weights.dtype)
+        by_token = np.zeros((*strips.shape[:2], self.embedding_size), weights.dtype)
         for slot, columns in zip(self._slots(), np.hsplit(layers.hidden, 2 * self.reach)):
             by_token[:, slot : slot + targets.shape[1]] += (error.T @ columns).reshape(*targets.shape, -1)
-        cells = strips.reshape(-1, 1).astype(np.intp) * self.embedding_size + np.arange(self.embedding_size)
-        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), by_token.ravel())
+        for rows in np.moveaxis(np.atleast_3d(strips), 2, 0):
+            _add_rows(slopes.embeddings, rows.ravel(), by_token.reshape(-1, self.embedding_size))
         return gradient / len(labels)
 
 
@@ -107,5 +164,11 @@ class RmsProp:
     def step(self, gradient: np.ndarray) -> None:
         """Move the weights against a gradient."""
         self._steps += 1
-        self._squares += max(1 - self._memory, 1 / self._steps) * (gradient * gradient + 1e-10 - self._squares)
-        self.weights -= self._rate * gradient / np.sqrt(self._squares)
+        work = gradient * gradient
+        work += 1e-10
+        work -= self._squares
+        work *= max(1 - self._memory, 1 / self._steps)
+        self._squares += work
+        np.divide(gradient, np.sqrt(self._squares, out=work), out=work)
+        work *= self._rate
+        self.weights -= work

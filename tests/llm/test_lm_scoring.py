@@ -2,16 +2,19 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from chatlake.llm.lm_scoring import MaskedLanguageModel
-from chatlake.llm.window_network import NO_TARGET, WindowNetwork
+from chatlake.llm.vocabulary import _words
+from chatlake.llm.window_network import NO_TARGET, Turns, WindowNetwork
+from chatlake.session import overridden
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
-NETWORK = WindowNetwork(inputs=9, classes=5, embedding_size=3, hidden_size=4)
+NETWORK = WindowNetwork(inputs=9, classes=5, embedding_size=3, hidden_size=4, forks=6)
 GRAMMAR = (("the", "a"), ("old", "small", "red"), ("cat", "dog", "bird"), ("sleeps", "sings"), ("here.", "now."))
 
 
@@ -30,6 +33,17 @@ def model(spark) -> MaskedLanguageModel:
     return MaskedLanguageModel.fit(with_clashing_columns(documents(spark, rows)).repartition(2), unseen_words=1 << 16)
 
 
+@pytest.fixture(scope="module")
+def paired(spark) -> MaskedLanguageModel:
+    """Made-up words of one shape that come in fixed pairs, beside 1,100 more frequent ones."""
+    frequent = [" ".join(f"f{n}ed" for n in range(1100))] * 501
+    pairs = [f"a{n}ing b{n}ing" for n in range(4)] * 500
+    texts = random.Random(0).sample(frequent + pairs, len(frequent + pairs))
+    # Equal texts would all fall into one mixing; trailing spaces spread them over the whole training.
+    rows = [(n, text + " " * n) for n, text in enumerate(texts)]
+    return MaskedLanguageModel.fit(documents(spark, rows).coalesce(1), unseen_words=1 << 16)
+
+
 def test_gradient_equals_finite_differences():
     draw, weights = np.random.default_rng(1), random_weights()
     strips, targets = draw.integers(9, size=(3, 10)), draw.integers(NO_TARGET, 5, size=(3, 6))
@@ -41,20 +55,32 @@ def test_gradient_equals_finite_differences():
     assert NETWORK.gradient(weights, strips, targets) == pytest.approx(numeric, abs=1e-7)
 
 
+def test_gradient_with_turns_and_several_input_rows_equals_finite_differences():
+    draw, weights = np.random.default_rng(2), random_weights()
+    turns = Turns(np.arange(40) // 3, draw.integers(6, size=40), draw.choice([-1.0, 1.0], 40), draw.normal(size=40))
+    batch = draw.integers(9, size=(3, 10, 3)), draw.integers(5, size=(3, 6)), turns
+
+    def loss(at: np.ndarray) -> float:
+        return -np.mean(NETWORK.log_probabilities(at, *batch))
+
+    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    assert NETWORK.gradient(weights, *batch) == pytest.approx(numeric, abs=1e-7)
+
+
 def test_a_token_is_predicted_from_both_sides_but_not_from_itself():
     strips = np.vstack([np.zeros(5, int), np.eye(5, dtype=int)])
     plain, *changed = NETWORK.log_probabilities(random_weights(), strips, np.zeros((6, 1), int))
     assert [abs(value - plain) > 1e-9 for value in changed] == [True, True, False, True, True]
 
 
-def test_probabilities_of_all_tokens_add_up_to_one(model):
-    vocabulary, classes = model.vocabulary.value, np.arange(model.network.classes)
-    of_class = model.network.log_probabilities(model.weights, np.full((len(classes), 5), 70), classes[:, None])
-    of_one = np.exp(of_class) / vocabulary.class_totals
-    seen = vocabulary.strips(pa.array([word for slot in GRAMMAR for word in slot]), model.network.reach)
-    of_seen = of_one[seen.targets.ravel()[seen.places]] * (vocabulary.counts[seen.entries] + 0.01)
-    of_unseen = of_one[np.arange(1 << 16) % 64] * 0.01
-    assert of_seen.sum() + of_unseen.sum() == pytest.approx(1, abs=1e-4)
+@pytest.mark.parametrize("name", ["model", "paired"])
+def test_probabilities_of_all_tokens_add_up_to_one(request, name):
+    model = request.getfixturevalue(name)
+    ids = np.arange(model.vocabulary.frequencies.bounds[-1])
+    texts = np.column_stack([ids * 0, ids * 0 + 1, ids, ids * 0 + 2, ids * 0 + 3])
+    chances = np.exp(model.predictor.log_probabilities(texts.ravel(), np.full(len(ids), 5))[2::5])
+    seen = np.isin(ids, [row.id for row in model.vocabulary.words.collect()])
+    assert chances[seen].sum() + chances[~seen].mean() * (1 << 16) == pytest.approx(1, abs=1e-4)
 
 
 def test_held_out_text_beats_its_own_words_shuffled_and_unknown_words(spark, model):
@@ -66,14 +92,13 @@ def test_held_out_text_beats_its_own_words_shuffled_and_unknown_words(spark, mod
 
 
 def test_scores_of_odd_rows_are_sums_over_each_text_alone(spark, model):
-    counts = {row["word"]: row["count"] for row in model.counts.collect()}
+    known = {row.word: row.id for row in model.vocabulary.words.collect()}
+    unseen = model.vocabulary.frequencies.bounds[1:] - 1
 
     def alone(text: str) -> float:
-        strips = model.vocabulary.value.strips(pa.array([text]), model.network.reach)
-        of_class = model.network.log_probabilities(model.weights, strips.inputs, strips.targets)
-        totals = model.vocabulary.value.class_totals[strips.targets.ravel()[strips.places]]
-        within_class = np.log([counts.get(word, 0) + 0.01 for word in strips.words] / totals)
-        return math.fsum(of_class[strips.places] + within_class)
+        words, shapes, offsets = _words(pa.array([text]))
+        ids = np.array([known.get(word, unseen[shape]) for word, shape in zip(words, shapes)], np.int64)
+        return math.fsum(model.predictor.log_probabilities(ids, np.diff(offsets)))
 
     scores = model.score(with_clashing_columns(documents(spark, odd_rows())).coalesce(1)).collect()
     assert len(scores) == len(odd_rows())
@@ -94,6 +119,25 @@ def test_no_word_inherits_the_count_of_another(spark, options):
     assert np.sort(found) / found.min() == pytest.approx([1] * 400 + [101] * 400, rel=1e-4)
 
 
+def test_infrequent_words_of_one_shape_predict_each_other(spark, paired):
+    rows = [(shift, f"a{n}ing b{(n + shift) % 4}ing") for shift in range(4) for n in range(4)]
+    sums = paired.score(documents(spark, rows)).groupBy("doc_id").sum("log_likelihood").orderBy("doc_id").collect()
+    usual, *permuted = (total for _, total in sums)
+    assert usual > max(permuted) + 4
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 300, 1 << 21])
+def test_an_untrained_model_scores_by_exact_counts(spark, broadcast_words):
+    texts = [(text or "").encode().split() for _, text, *_ in odd_rows()]
+    counts = Counter(word for words in texts for word in words)
+    total = counts.total() + 0.01 * (len(counts) + (1 << 21))
+    expected = [math.fsum(math.log((counts[word] + 0.01) / total) for word in words) for words in texts]
+    docs = documents(spark, odd_rows())
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scores = MaskedLanguageModel.fit(docs, epochs=0, broadcast_words=broadcast_words).score(docs).collect()
+    assert [row.log_likelihood for row in scores] == pytest.approx(expected, rel=1e-5)
+
+
 def test_empty_table(spark):
     untrained = MaskedLanguageModel.fit(documents(spark, []), unseen_words=1 << 12)
     assert untrained.score(documents(spark, [])).collect() == []
