@@ -68,14 +68,19 @@ def unpack_model(files: DataFrame) -> str:
 
 
 def _ship(spark: SparkSession, model_folder: str) -> tuple[str, dict]:
-    """Have every executor fetch the model once; returns its name there and its configuration."""
+    """Have every executor fetch the model once; returns the prefix of its files there and its configuration.
+
+    A cluster hands out a mounted folder only file by file, and all files land in one place. The prefix
+    keeps those of different models apart.
+    """
     source, copy = Folder(spark, model_folder), Folder(spark, scratch_folder(spark, "model"))
+    prefix = basename(copy.path)
     for name in MODEL_FILES:
         if not source.exists(name):
             raise UnreadableInput(f"{model_folder} has no {name}")
-        source.copy_to(name, copy)
-    spark.sparkContext.addFile(copy.uri(), recursive=True)
-    return basename(copy.path), json.loads(source.read_text("config.json"))
+        source.copy_to(name, copy, f"{prefix}-{name}")
+        spark.sparkContext.addFile(f"{copy.uri()}/{prefix}-{name}")
+    return prefix, json.loads(source.read_text("config.json"))
 
 
 def classify_with(
@@ -98,14 +103,13 @@ def classify_with(
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = SparkFiles.get(shipped)
-        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer = Tokenizer.from_file(SparkFiles.get(f"{shipped}-tokenizer.json"))
         tokenizer.no_padding()
         tokenizer.enable_truncation(window_tokens)
         # Spark already runs one task per core.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        model = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+        model = onnxruntime.InferenceSession(SparkFiles.get(f"{shipped}-model.onnx"), options)
 
         def run(ids: np.ndarray) -> np.ndarray:
             offered = {"input_ids": ids, "attention_mask": ids * 0 + 1, "token_type_ids": ids * 0}

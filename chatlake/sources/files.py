@@ -74,14 +74,14 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._file_system.rename(draft, self._at(name))
 
-    def copy_to(self, name: str, other: "Folder") -> None:
+    def copy_to(self, name: str, other: "Folder", new_name: str) -> None:
         """Copy a file into another folder, which may be on another file system."""
         keep_source, overwrite = True, False
         getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
             self._file_system,
             self._at(name),
             other._file_system,
-            other._at(name),
+            other._at(new_name),
             not keep_source,
             overwrite,
             self._configuration,

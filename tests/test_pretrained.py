@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from itertools import pairwise, product
 
 import numpy as np
@@ -70,6 +71,18 @@ def test_a_text_longer_than_the_window_counts_whole(spark, model_folder):
     assert (row.sentiment, row.confidence) == ("NEG", pytest.approx(odds[2] / odds.sum()))
 
 
+def test_models_reach_a_cluster_that_takes_no_folders_and_stay_apart(spark, model_folder, tmp_path, monkeypatch):
+    add_file = spark.sparkContext.addFile
+    monkeypatch.setattr(spark.sparkContext, "addFile", lambda path, recursive=False: add_file(path))
+    contrary = shutil.copytree(model_folder, tmp_path / "contrary")
+    tokenizer = json.loads((contrary / "tokenizer.json").read_text())
+    tokenizer["model"]["vocab"] |= {"good": 2, "bad": 1}
+    (contrary / "tokenizer.json").write_text(json.dumps(tokenizer))
+
+    results = [classify_with(frame(spark, [message(content="good")]), folder) for folder in (model_folder, contrary)]
+    assert [result.first().sentiment for result in results] == ["POS", "NEG"]
+
+
 def test_an_incomplete_model_folder_fails_before_any_task(spark, tmp_path):
     with pytest.raises(UnreadableInput, match="model.onnx"):
         classify_with(frame(spark, []), tmp_path)
