@@ -18,8 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import GOLDEN, bytes_of, changes, chunks, hash_words, mix, offsets_of
-from chatlake.llm.parcels import PARCELS, unwrap, wrap
+from chatlake.llm.arrays import GOLDEN, bytes_of, changes, full_chunks, hash_words, mix, offsets_of
+from chatlake.llm.parcels import PARCELS, enlargement, unwrap, wrap
 from chatlake.session import shuffle_width
 
 _ANCHOR = np.dtype([("anchor", "<u8"), ("run", "<u4")])
@@ -166,13 +166,14 @@ def _suspect_stretches(parcels: pa.Table) -> pa.Table:
 def suspect_windows(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per ``doc`` and ``tag``, the ranges ``starts[i]:ends[i]`` in which a repeated window may start.
 
-    Buckets grow in number with the corpus, and so keep their size.
+    Buckets grow in number with the corpus, and so stay of bounded size.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(total // _TEXT_BYTES_PER_BUCKET, min(shuffle_width(texts.sparkSession), total >> 16), 1)
+    factor = enlargement(total / _CHUNK_BYTES)
+    buckets = max(total // int(_TEXT_BYTES_PER_BUCKET * factor), min(shuffle_width(texts.sparkSession), total >> 16), 1)
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in full_chunks(batches, "text", int(_CHUNK_BYTES * factor)):
             yield from _announce(chunk, windows, buckets)
 
     # The sort makes a retried task form the same chunks as the lost one.

@@ -72,6 +72,21 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
             yield batch.slice(start, end - start)
 
 
+def full_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`chunks`, but parts reach across batches, so that only the last is short of ``size``."""
+    held, missing = [], size
+    for batch in batches:
+        offsets, start = bytes_of(batch[column])[1], 0
+        while (end := int(np.searchsorted(offsets, offsets[start] + missing))) <= len(batch):
+            yield pa.concat_batches([*held, batch.slice(start, end - start)])
+            held, missing, start = [], size, end
+        if start < len(batch):
+            held.append(batch.slice(start))
+            missing -= offsets[-1] - offsets[start]
+    if held:
+        yield pa.concat_batches(held)
+
+
 class Words(NamedTuple):
     """The words of several texts. Those of text ``i`` are ``offsets[i]:offsets[i + 1]``."""
 

@@ -27,14 +27,16 @@ BLOCKS = "block long, symbols binary, wanted binary, count long"
 _RANKED = np.dtype([("position", "<u4"), ("rank", "<u4")])
 _SAMPLES_PER_RANGE = 24
 _SMALLEST_RANGE = 4096
+# Blocks hold unequal shares of a frequent prefix, so its parts are planned smaller than a range.
+_PARTS_PER_RANGE = 4
 
 
 @dataclass(frozen=True)
 class SortedRange:
     """A stretch of the suffix array, with the block of each suffix and where a new prefix begins.
 
-    A range with an odd number holds just the prefix of a splitter. Any frequent prefix is one, so
-    such a range is handed out in parts, one for each block.
+    A range with an odd number holds just the prefix of a splitter. Any frequent prefix is one, and
+    if it would overfill a range it is handed out in parts, each from some of the blocks.
     """
 
     number: int
@@ -109,12 +111,13 @@ class SuffixSorter:
     range_suffixes: int = 300_000
     max_ranges: int = 500_000
 
-    def _splitters(self, blocks: DataFrame, order: SuffixOrder) -> np.ndarray:
+    def _splitters(self, blocks: DataFrame, order: SuffixOrder) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted, distinct splitters, and the number of parts of each range that they make."""
         total = blocks.agg(F.sum("count")).first()[0] or 0
         spread = min(shuffle_width(blocks.sparkSession), total // _SMALLEST_RANGE)
         ranges = min(max(-(-total // self.range_suffixes), spread), self.max_ranges)
         if ranges < 2:
-            return np.empty(0, order.dtype)
+            return np.empty(0, order.dtype), np.ones(1, np.int64)
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _rows(batches):
@@ -123,26 +126,33 @@ class SuffixSorter:
 
         drawn = b"".join(row.drawn for row in blocks.mapInArrow(draw, "drawn binary").collect())
         sample = np.frombuffer(drawn, order.dtype)
-        chosen = sample.take(order.sort(sample)[0][:: max(len(sample) // ranges, 1)])
-        return chosen[order.sort(chosen)[1]]
+        merged, differs = order.sort(sample)
+        prefixes, stride = np.cumsum(differs) - 1, max(len(sample) // ranges, 1)
+        chosen = np.unique(prefixes[::stride])
+        copies, parts = np.bincount(prefixes)[chosen], np.ones(2 * len(chosen) + 1, np.int64)
+        parts[1::2] = np.where(copies > stride, _PARTS_PER_RANGE * copies // stride, 1)
+        return sample.take(merged[differs][chosen]), parts
 
     def _sort(
         self, blocks: DataFrame, order: SuffixOrder, visit: Callable[[SortedRange], pa.Table], schema: str
     ) -> DataFrame:
         """Store what ``visit`` makes of each range. Blocks have the ``ranks`` that the order needs."""
-        splitters = blocks.sparkSession.sparkContext.broadcast(self._splitters(blocks, order))
+        division = blocks.sparkSession.sparkContext.broadcast(self._splitters(blocks, order))
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            splitters, parts = division.value
             for block in _rows(batches):
                 suffixes = _suffixes(block, order)
-                yield wrap(suffixes, order.ranges(suffixes, splitters.value), block["block"])
+                parcels = wrap(suffixes, order.ranges(suffixes, splitters), block["block"])
+                yield parcels.append_column("parts", pa.array(parts[parcels["destination"].to_numpy()]))
 
         def sort(key: tuple, parcels: pa.Table) -> pa.Table:
             suffixes, origins = unwrap(parcels, order.dtype)
             merged, differs = order.sort(suffixes)
             return visit(SortedRange(key[0].as_py(), suffixes.take(merged), origins[merged], differs))
 
-        dealt = blocks.mapInArrow(deal, PARCELS).withColumn("part", F.expr("destination % 2 * origin"))
+        dealt = blocks.mapInArrow(deal, f"{PARCELS}, parts long")
+        dealt = dealt.withColumn("part", F.pmod(F.xxhash64("origin"), "parts")).drop("parts")
         # Ranges are of like size, so dealing them out in turn loads tasks more evenly than hashing.
         width = shuffle_width(blocks.sparkSession)
         dealt = dealt.withColumn("task", F.expr(f"int(pmod(destination div 2 + hash(part), {width}))"))
@@ -164,13 +174,13 @@ class SuffixSorter:
 
     def _text_of_names(self, blocks: DataFrame, order: SuffixOrder) -> tuple[DataFrame, int]:
         """Name the sampled triples in their order. One that is no wider than a rank names itself."""
-        triples, width = self.work.store(_sample_triples(blocks, order)), 3 * order.width
+        triples, width = self.work.store(_sample_triples(blocks, order), large_rows=True), 3 * order.width
         if width <= RANK.itemsize:
             return triples, width
         read = triples.selectExpr("block", "symbols", "read AS wanted", "read_count AS count")
         ranked = self._sort(read, SuffixOrder(width, 1), _rank_parcels, PARCELS)
         named = self._deliver(triples.select("block", "wanted", "count"), ranked, of_sample=False)
-        names = self.work.store(named.withColumnRenamed("ranks", "symbols"))
+        names = self.work.store(named.withColumnRenamed("ranks", "symbols"), large_rows=True)
         self.work.release(triples, ranked)
         return names, RANK.itemsize
 
@@ -183,7 +193,7 @@ class SuffixSorter:
         names, width = self._text_of_names(blocks, order)
         ranked = self.visit_sorted(names, SuffixOrder(width, order.sample_depth), _rank_parcels, PARCELS)
         self.work.release(names)
-        ready = self.work.store(self._deliver(blocks, ranked, of_sample=True))
+        ready = self.work.store(self._deliver(blocks, ranked, of_sample=True), large_rows=True)
         self.work.release(ranked)
         visited = self._sort(ready, order, visit, schema)
         self.work.release(ready)

@@ -13,6 +13,16 @@ from chatlake.llm.arrays import binary_column, changes
 
 PARCELS = "destination long, origin long, packed boolean, records binary"
 _WORTH_PACKING = 64
+_FEW_ORIGINS, _MOST_ENLARGEMENT = 160, 4
+
+
+def enlargement(origins: float) -> float:
+    """The factor by which to enlarge both origins and destinations, given the origins of usual size.
+
+    Every origin has a parcel for every destination. If both grow with the root of the input, parcels
+    keep their size and their number grows only as the input does. A task's memory bounds the factor.
+    """
+    return min(max(origins / _FEW_ORIGINS, 1) ** 0.5, _MOST_ENLARGEMENT)
 
 
 def pack(records: np.ndarray) -> bytes:

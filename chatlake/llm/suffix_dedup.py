@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.llm.anchors import Windows
-from chatlake.llm.arrays import GOLDEN, bytes_of, changes, chunks, mix, octets
+from chatlake.llm.arrays import GOLDEN, bytes_of, changes, full_chunks, mix, octets
 from chatlake.llm.difference_cover import SortedRange, SuffixSorter
-from chatlake.llm.parcels import PARCELS, pack, unpack, unwrap, wrap
+from chatlake.llm.parcels import PARCELS, enlargement, pack, unpack, unwrap, wrap
 from chatlake.llm.repeats import SPANS, remove_repeats, screened
 from chatlake.llm.suffix_order import SuffixOrder
 from chatlake.llm.workspace import Workspace
@@ -53,9 +53,9 @@ def minimizers(data: np.ndarray, length: int, parts: int) -> np.ndarray:
     return np.repeat(hashes, np.diff(firsts, append=count))
 
 
-def _as_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _as_blocks(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[pa.RecordBatch]:
     """Passages end to end. A suffix is wanted if ``length`` bytes of it lie in its own passage."""
-    for chunk in chunks(batches, "text", _BLOCK_BYTES):
+    for chunk in full_chunks(batches, "text", size):
         data, offsets = bytes_of(chunk["text"])
         wanted = np.arange(len(data)) + length <= np.repeat(offsets[1:], np.diff(offsets))
         block = {
@@ -91,9 +91,11 @@ def _mark_later(found: SortedRange) -> pa.Table:
 
 def _later_spans(passages: DataFrame, work: Workspace, length: int, range_suffixes: int) -> DataFrame:
     """The bytes of each passage that lie in a string which a passage of a smaller owner holds."""
-    laid_out = passages.select("doc", "tag", "text").mapInArrow(partial(_as_blocks, length=length), _BLOCKS)
-    blocks = work.store(laid_out.withColumn("block", F.monotonically_increasing_id()))
-    order, sorter = SuffixOrder(width=1, depth=length, owned=True), SuffixSorter(work, range_suffixes)
+    factor = enlargement((passages.agg(F.sum("units")).first()[0] or 0) / _BLOCK_BYTES)
+    as_blocks = partial(_as_blocks, length=length, size=int(_BLOCK_BYTES * factor))
+    laid_out = passages.select("doc", "tag", "text").mapInArrow(as_blocks, _BLOCKS)
+    blocks = work.store(laid_out.withColumn("block", F.monotonically_increasing_id()), large_rows=True)
+    order, sorter = SuffixOrder(width=1, depth=length, owned=True), SuffixSorter(work, int(range_suffixes * factor))
     marks = sorter.visit_sorted(blocks.drop("offsets", "docs", "tags"), order, _mark_later, f"{PARCELS}, least long")
     unsettled = marks.where("least IS NOT NULL")
     beaten = unsettled.withColumn("best", F.min("least").over(Window.partitionBy("origin")))
@@ -126,7 +128,8 @@ def remove_earlier_strings(
     Texts are taken as UTF-8, matches never cross documents, and strings are judged on the input.
     Returns for every row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` from
     byte ``start`` up to ``end``, and the ``kept`` bytes. Those are binary, as a span may end inside a
-    character. One task sorts about ``range_suffixes`` suffixes at a time.
+    character. One task sorts about ``range_suffixes`` suffixes at a time, in a large corpus up to four
+    times as many.
 
     A text that is null, empty or too short loses nothing. Rows with the same id, repeated or not,
     take nothing from each other, and a row without an id comes after all others.

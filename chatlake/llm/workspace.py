@@ -11,6 +11,8 @@ _STEP_SETTINGS = {
     # Rows may hold whole documents or blocks of records, so batches are limited by size.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# Parquet first looks at the size of a row group after 100 rows, and a reader may hold a whole group.
+_LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 class Workspace:
@@ -21,11 +23,11 @@ class Workspace:
         self._folder = scratch_folder(spark, purpose)
         self._steps: list[DataFrame] = []
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and read them back, cutting their lineage."""
+    def store(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
+        """Compute rows once and read them back, cutting their lineage. ``large_rows`` hold megabytes each."""
         path = f"{self._folder}/{len(self._steps)}"
         with overridden(self.spark, _STEP_SETTINGS):
-            rows.write.parquet(path)
+            rows.write.options(**(_LARGE_ROWS if large_rows else {})).parquet(path)
         self._steps.append(self.spark.read.schema(rows.schema).parquet(path))
         return self._steps[-1]
 

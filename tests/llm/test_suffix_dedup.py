@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chatlake.llm.arrays import full_chunks
 from chatlake.llm.difference_cover import BLOCKS, SuffixSorter
-from chatlake.llm.parcels import pack
+from chatlake.llm.parcels import enlargement, pack
 from chatlake.llm.suffix_dedup import minimizers, remove_earlier_strings
 from chatlake.llm.suffix_order import SuffixOrder
 from chatlake.llm.workspace import Workspace
@@ -69,6 +70,35 @@ def test_suffixes_come_out_sorted_and_no_task_gets_a_hot_prefix(spark):
     assert ordered == expected
 
 
+def test_a_prefix_that_fits_a_range_is_sorted_once_however_many_blocks_hold_it(spark):
+    ship_library(spark)
+    text = np.frombuffer(random.Random(0).randbytes(500), np.uint8)
+    blocks = [(n, pack(text), pack(np.arange(500) < 497), 497) for n in range(40)]
+
+    def counted(part):
+        return pa.table({"number": [part.number], "size": [len(part.suffixes)]})
+
+    sorter, schema = SuffixSorter(Workspace(spark, "test"), range_suffixes=1000), "number long, size long"
+    ranges = sorter.visit_sorted(spark.createDataFrame(blocks, BLOCKS), SuffixOrder(1, 4), counted, schema)
+    numbers, sizes = zip(*ranges.collect())
+    assert len(numbers) == len(set(numbers)) > 20 and sum(sizes) == 40 * 497
+
+
+def test_parcels_grow_in_number_only_as_the_input_does():
+    smaller, larger = ((origins / enlargement(origins)) ** 2 for origins in (200, 2400))
+    assert larger == pytest.approx(12 * smaller)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.binary(max_size=9), min_size=1)), st.integers(1, 30))
+def test_blocks_are_filled_across_batches(batches, size):
+    chunks = full_chunks([pa.record_batch({"text": texts}) for texts in batches], "text", size)
+    parts = [chunk["text"].to_pylist() for chunk in chunks]
+    assert sum(parts, []) == sum(batches, [])
+    assert all(len(b"".join(part)) >= size for part in parts[:-1])
+    assert all(len(b"".join(part[:-1])) < size for part in parts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     result = remove_earlier_strings(with_clashing_columns(documents(spark, odd_rows())))
     assert found(result) == brute_force(odd_rows(), 50)
