@@ -75,7 +75,7 @@ def verify_archived(bucketed: DataFrame, archive: Table, cutoff: datetime) -> No
     """Fail unless the archive, as read back, holds every cold row or a later write of it."""
     cold = lifecycle.cold_rows(bucketed, cutoff)
     archived = archive.read().where(F.col("bucket_id").isin(buckets_of(cold)))
-    missing = lifecycle.archive_arrivals(archived, cold).where(~F.col("is_stored")).count()
+    missing = lifecycle.unarchived_keys(archived, cold).count()
     if missing:
         raise VerificationFailed(f"{missing} cold rows are not in {archive.path}")
 

@@ -63,6 +63,23 @@ def archive_arrivals(archive: DataFrame, cold: DataFrame) -> DataFrame:
     )
 
 
+def unarchived_keys(archive: DataFrame, cold: DataFrame) -> DataFrame:
+    """The keys of cold rows for which the archive holds neither that very row nor a later write.
+
+    Only keys, write times and a 64-bit checksum of each row are shuffled.
+    """
+    values = [name for name in BUCKETED_MESSAGES.names if name not in ROW_KEY]
+    # The hash passes over nulls, so their places are hashed too.
+    checksum = F.xxhash64(*values, *map(F.isnull, values))
+    stored = archive.select(*ROW_KEY, F.col("written_at").alias("stored_at"), checksum.alias("stored_checksum"))
+    return (
+        cold.select(*ROW_KEY, "written_at", checksum.alias("checksum"))
+        .join(stored, list(ROW_KEY), "left")
+        .where(~is_later("stored_at", "written_at") & ~F.col("checksum").eqNullSafe(F.col("stored_checksum")))
+        .select(*ROW_KEY)
+    )
+
+
 def archived_months(archive: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """The archive's folders from one ``yyyy-MM`` through another; the rest are not opened."""
     first, last = (datetime.strptime(month, "%Y-%m") for month in (first_month, last_month))

@@ -14,15 +14,22 @@ from chatlake.sources import layouts
 from chatlake.sources.layouts import MONTHS_OLD, TTL_SECONDS
 from chatlake.sources.schemas import ROW_KEY
 from chatlake.sources.scratch import scratch_folder
-from chatlake.sources.tables import Table
+from chatlake.sources.tables import Layout, Table
+
+
+def _copy(rows: DataFrame, layout: Layout) -> Table:
+    """A table of rows as they lie, without a shuffle. Jobs arrange the files that they merge into."""
+    table = scratch_table(rows.sparkSession, layout)
+    table.publish(table.stage(rows, shuffle=False))
+    return table
 
 
 def _live_copy(data: Dataset) -> Table:
-    return scratch_table(data.spark, layouts.BUCKETED, data.bucketed())
+    return _copy(data.bucketed(), layouts.BUCKETED)
 
 
 def _archive_copy(data: Dataset) -> Table:
-    return scratch_table(data.spark, layouts.ARCHIVE, lifecycle.with_archive_folders(data.archived()))
+    return _copy(lifecycle.with_archive_folders(data.archived()), layouts.ARCHIVE)
 
 
 def archive_cold_messages(

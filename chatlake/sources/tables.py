@@ -119,13 +119,7 @@ class Table:
 
     def stage(self, rows: DataFrame, shuffle: bool = True) -> list[str]:
         """Write rows that no reader sees until their paths are published."""
-        name = f"write=w{uuid.uuid4().hex}"
-        arranged = self._arranged(self._checked(rows), shuffle and self.write_mode == "optimized")
-        arranged.write.partitionBy(*self.layout.partition_by).parquet(f"{self._data.path}/{name}")
-        paths = [name]
-        for _ in self.layout.partition_by:
-            paths = [f"{path}/{child}" for path in paths for child in self._data.children(path)]
-        return paths
+        return self._write(self._arranged(self._checked(rows), shuffle))
 
     def partition_of(self, path: str) -> tuple[str, ...]:
         """The partition values of a data path as text; null and empty values are both empty."""
@@ -212,12 +206,14 @@ class Table:
     def merge(self, rows: DataFrame, on: Sequence[str], **notes) -> None:
         """Upsert, within their partitions, rows that are cheap to read again.
 
-        They are written together with the survivors, so an edited room does not gain a file.
+        They are written together with the survivors, so an edited room does not gain a file. The shuffle
+        that arranges the files also brings the versions of a key together, so rows travel only once.
         """
         keys, on = rows.select(*on), list(on)
         hit = self._files_with(self._paths_of(rows), lambda stored: stored.join(keys, on, "left_semi"))
-        merged = self._current(hit).join(keys, on, "left_anti").unionByName(self._checked(rows))
-        self.publish(self.stage(merged), hit, has_versions=False, **notes)
+        old, new = self._current(hit), self._checked(rows)
+        both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        self.publish(self._write(self._arranged(both, replacing=on)), hit, has_versions=False, **notes)
 
     def remove_where(self, condition: Column, **notes) -> list[str]:
         """Take out the rows that meet the condition; returns the retired paths, which still hold them."""
@@ -261,15 +257,30 @@ class Table:
                 raise SchemaMismatch(f"{self.path} needs {field.simpleString()}, got {offered}")
         return rows.select(*self.layout.schema.names)
 
-    def _arranged(self, rows: DataFrame, shuffle: bool) -> DataFrame:
+    def _write(self, arranged: DataFrame) -> list[str]:
+        name = f"write=w{uuid.uuid4().hex}"
+        arranged.write.partitionBy(*self.layout.partition_by).parquet(f"{self._data.path}/{name}")
+        paths = [name]
+        for _ in self.layout.partition_by:
+            paths = [f"{path}/{child}" for path in paths for child in self._data.children(path)]
+        return paths
+
+    def _arranged(self, rows: DataFrame, shuffle: bool = True, replacing: Sequence[str] = ()) -> DataFrame:
+        """Rows in the order of the files. Those marked ``_new`` displace others equal in ``replacing``."""
         layout = self.layout
         order = [*layout.partition_by, *layout.key]
         if layout.newest_first:
             # A sort works out expressions again for every comparison, so the ticks are a column.
             rows = rows.withColumn("_ticks", id_ticks())
             order = [*layout.partition_by, "room_id", F.desc("_ticks"), F.desc("message_id")]
-        if shuffle and order:
+        if shuffle and order and self.write_mode == "optimized":
             rows = rows.repartitionByRange(*order)
+        if replacing:
+            # Ticks follow from the id. Naming them shows Spark that each key is already in one task.
+            ticks = ["_ticks"] if layout.newest_first and "message_id" in replacing else []
+            has_new = F.max("_new").over(Window.partitionBy(*replacing, *ticks))
+            has_null = F.array_contains(F.array(*map(F.isnull, replacing)), True)
+            rows = rows.withColumn("_stays", F.col("_new") | ~has_new | has_null).where("_stays").drop("_new", "_stays")
         return rows.sortWithinPartitions(*order).drop("_ticks") if order else rows
 
     def _paths_of(self, rows: DataFrame) -> list[str]:

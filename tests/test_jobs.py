@@ -257,3 +257,16 @@ def test_a_full_run_stops_at_a_failed_stage_and_a_rerun_completes_it(spark, tmp_
     counts = dict(values_of(full_run.run_all(source, stopwords(spark), tmp_path, RUN_TIME), "metric", "n"))
     expected = {"source_rows": 4, "migrated_rows": 3, "quarantined_rows": 1, "archived_rows": 2, "tokens": 2}
     assert expected.items() <= counts.items()
+
+
+def test_checking_the_archive_finds_every_kind_of_difference(spark, table):
+    hour, written_at = timedelta(hours=1), message()["written_at"]
+    fine = [archived(1, JANUARY), archived(2, JANUARY, content="later", written_at=written_at + hour)]
+    faulty = [
+        archived(3, JANUARY, content="other"),
+        archived(4, JANUARY, written_at=written_at - hour),
+        archived(6, JANUARY, msg_type=None, device="text"),
+    ]
+    cold = frame(spark, [*(message(number, JANUARY) for number in range(1, 6)), message(6, JANUARY, device=None)])
+    with pytest.raises(VerificationFailed, match="^4 cold rows"):
+        lifecycle.verify_archived(cold, table("archive", layouts.ARCHIVE, fine + faulty), CUTOFF)

@@ -6,6 +6,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chatlake.errors import ConcurrentWrite, SchemaMismatch, UnreadableInput
@@ -144,3 +145,18 @@ def test_a_merge_files_new_versions_among_their_neighbours(spark, table):
     table.merge(frame(spark, [message(1, content="edited"), message(4)]), ROW_KEY)
     assert values_of(table.read(), "content") == ["edited", "text 2", "text 3", "text 4"]
     assert len(files_of(table)) == len(before) and len(before - files_of(table)) == 1
+
+
+def test_a_merge_shuffles_rows_once_and_null_keys_replace_nothing(spark, table, monkeypatch):
+    table.replace(frame(spark, [message(1), message(1), message(2), message(5, room_id=None)]))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.merge(frame(spark, [message(1, content="edited"), message(5, room_id=None)]), ROW_KEY)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert values_of(table.read(), "content") == ["edited", "text 2", "text 5", "text 5"]
