@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import binary_column, bytes_of, offsets_of
+from chatlake.llm.arrays import binary_column, bytes_of, changes, offsets_of
 from chatlake.llm.vocabulary import SHAPES, Frequencies, Vocabulary
 from chatlake.llm.window_network import NO_TARGET, RmsProp, Turns, WindowNetwork
 from chatlake.sources.scratch import materialize
@@ -33,6 +33,8 @@ _BOUNDARY = SHAPES
 _TOP_LEVELS = 6
 _STRIP_TOKENS, _STRIPS_PER_BATCH = 32, 32
 _BLOCK_WEIGHTS = 256
+# A turn in eight bytes, so that one look-up fetches it. A branch is twice its fork, plus one on the right.
+_TURN = np.dtype([("branch", np.int32), ("odds", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class _Strips:
     targets: np.ndarray
     starts: np.ndarray
     depths: np.ndarray
-    ways: Turns
+    ways: np.ndarray
     places: np.ndarray
 
     def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Turns]]:
@@ -54,8 +56,21 @@ class _Strips:
             chosen = order[start : start + _STRIPS_PER_BATCH]
             depths = self.depths[chosen].ravel()
             owners = np.repeat(np.arange(len(depths)), depths)
-            at = (self.starts[chosen].ravel() - offsets_of(depths)[:-1]).take(owners) + np.arange(len(owners))
-            yield self.inputs[chosen], self.targets[chosen], Turns(owners, *(part.take(at) for part in self.ways[1:]))
+            at = (self.starts[chosen].ravel() + depths - depths.cumsum()).take(owners) + np.arange(len(owners))
+            turns = self.ways.take(at)
+            branches = turns["branch"].copy()
+            forks, sides = (branches >> 1).astype(np.intp), 2 * (branches & 1).astype(np.float32) - 1
+            yield self.inputs[chosen], self.targets[chosen], Turns(owners, forks, sides, turns["odds"])
+
+
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id's place among the distinct ids, and those in order. Ids carry their position through a plain sort."""
+    bits = len(ids).bit_length()
+    keys = np.sort(ids.astype(np.int64) << bits | np.arange(len(ids)))
+    ordered, codes = keys >> bits, np.empty(len(ids), np.int32)
+    is_new = changes(ordered)
+    codes[keys & ((1 << bits) - 1)] = is_new.cumsum(dtype=np.int32) - 1
+    return codes, ordered[is_new]
 
 
 class WordCodes:
@@ -82,36 +97,48 @@ class WordCodes:
         totals = self.frequencies.mass_below(self._highs) - self.frequencies.mass_below(self._lows)
         return network, network.initial_weights(np.log(totals / totals.sum()), seed, pair_rows)
 
-    def _ways(self, ids: np.ndarray, classes: np.ndarray) -> tuple[Turns, np.ndarray]:
+    def _halved(self, *ranges: np.ndarray) -> list[np.ndarray]:
+        """For ranges by their ends and the masses below those: the middle, the mass below it, and the log-odds.
+
+        Neighbouring words mostly stand at the same fork, which is worked out once for all of them.
+        """
+        is_new = changes(ranges[0])
+        firsts, forks = np.flatnonzero(is_new), is_new.cumsum() - 1
+        low, high, below, above = (part.take(firsts) for part in ranges)
+        middle = np.clip(self.frequencies.id_at((below + above) / 2), low + 1, high - 1)
+        between = self.frequencies.mass_below(middle)
+        odds = np.log((above - between) / (between - below), dtype=np.float32)
+        return [part.take(forks) for part in (middle, between, odds)]
+
+    def _ways(self, ids: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The turns that lead to each of some words, and their number for each."""
         mass_below, levels, depths = self.frequencies.mass_below, [], np.zeros(len(ids), np.int64)
         owners, low, high, node = np.arange(len(ids)), self._lows[classes], self._highs[classes], np.ones_like(ids)
         below, above = mass_below(low), mass_below(high)
         while len(going := np.flatnonzero(high - low > 1)):
             owners, low, high, below, above = (part.take(going) for part in (owners, low, high, below, above))
-            middle = np.clip(self.frequencies.id_at((below + above) / 2), low + 1, high - 1)
-            between, right = mass_below(middle), ids.take(owners) >= middle
+            middle, between, odds = self._halved(low, high, below, above)
+            right = ids.take(owners) >= middle
             if len(levels) < _TOP_LEVELS:
                 forks, node = (classes[owners] << _TOP_LEVELS) + node[going], 2 * node[going] + right
             else:
                 forks = (SHAPES << _TOP_LEVELS) + middle.astype(np.int64) % self._side
-            sides = 2 * right.astype(np.float32) - 1
-            odds = sides * np.log((above - between) / (between - below), dtype=np.float32)
-            levels.append(Turns(owners, forks, sides, odds))
+            sides, turns = 2 * right.astype(np.float32) - 1, np.empty(len(owners), _TURN)
+            turns["branch"] = 2 * forks + right
+            turns["odds"] = sides * odds
+            levels.append((owners, turns))
             depths[owners] = len(levels)
             low, below = np.where(right, middle, low), np.where(right, between, below)
             high, above = np.where(right, high, middle), np.where(right, above, between)
         starts = offsets_of(depths)
-        ways = Turns(*(np.empty(starts[-1], dtype) for dtype in (np.int32, np.intp, np.float32, np.float32)))
-        for depth, level in enumerate(levels):
-            at = starts.take(level.owners) + depth
-            for whole, part in zip(ways, level):
-                whole[at] = part
-        return ways, depths
+        ways = np.empty(starts[-1], np.int64)
+        for depth, (owners, turns) in enumerate(levels):
+            ways[starts.take(owners) + depth] = turns.view(np.int64)
+        return ways.view(_TURN), depths
 
     def strips(self, ids: np.ndarray, lengths: np.ndarray, reach: int) -> _Strips:
         """Lay texts of these lengths end to end, with boundary marks so that no window sees into another."""
-        codes, distinct = pd.factorize(ids, sort=True)
+        codes, distinct = _numbered(ids)
         shapes, first_pair = self._shapes(distinct), _BOUNDARY + 1 + len(self._own_rows)
         own_row, own_class = self._own_rows.get_indexer(distinct), self._own_classes.get_indexer(distinct)
         first = np.where(own_row < 0, shapes, _BOUNDARY + 1 + own_row)

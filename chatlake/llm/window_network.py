@@ -8,6 +8,8 @@ A softmax gives the token's class. Within the class, a turn at each fork of a bi
 """
 
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from math import prod
 from typing import NamedTuple
 
@@ -68,9 +70,13 @@ class WindowNetwork:
             (self.forks, self.query_size),
         ]
 
+    @cached_property
+    def _places(self) -> list[tuple[slice, tuple[int, int]]]:
+        ends = accumulate(map(prod, self._shapes()))
+        return [(slice(end - prod(shape), end), shape) for end, shape in zip(ends, self._shapes())]
+
     def _layers(self, weights: np.ndarray) -> _Layers:
-        parts = np.split(weights, np.cumsum([prod(shape) for shape in self._shapes()]))
-        return _Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes())))
+        return _Layers(*[weights[place].reshape(shape) for place, shape in self._places])
 
     def _slots(self) -> list[int]:
         """Where the context lies in a window: everywhere but in the middle."""
@@ -92,7 +98,10 @@ class WindowNetwork:
 
     def _forward(self, layers: _Layers, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Contexts by row; hidden values and class probabilities by column."""
-        tokens = layers.embeddings.take(np.moveaxis(np.atleast_3d(strips), 2, 0), axis=0).sum(axis=0)
+        first, *others = np.atleast_3d(strips).transpose(2, 0, 1)
+        tokens = layers.embeddings.take(first, axis=0)
+        for rows in others:
+            tokens += layers.embeddings.take(rows, axis=0)
         windows = np.arange(strips.shape[1] - 2 * self.reach)[:, None] + self._slots()
         contexts = tokens.take(windows, axis=1).reshape(-1, layers.hidden.shape[1])
         hidden = layers.hidden @ contexts.T
@@ -139,19 +148,21 @@ class WindowNetwork:
             queries, vectors, against = self._turning(layers, hidden, turns)
             missed = np.repeat(-turns.sides * against / (1 + against), self.query_size).reshape(queries.shape)
             by_window = np.zeros((len(labels), self.query_size), weights.dtype)
-            _add_rows(slopes.forks, turns.forks, queries * missed)
-            _add_rows(by_window, turns.owners, vectors * missed)
+            _add_rows(slopes.forks, turns.forks, np.multiply(queries, missed, out=queries))
+            _add_rows(by_window, turns.owners, np.multiply(vectors, missed, out=vectors))
             slopes.query[:] = by_window.T @ hidden.T
             error += layers.query.T @ by_window.T
         error *= 1 - hidden * hidden
         slopes.hidden[:], slopes.hidden_bias[:] = error @ contexts, error @ ones
 
         by_token = np.zeros((*strips.shape[:2], self.embedding_size), weights.dtype)
-        for slot, columns in zip(self._slots(), np.hsplit(layers.hidden, 2 * self.reach)):
-            by_token[:, slot : slot + targets.shape[1]] += (error.T @ columns).reshape(*targets.shape, -1)
-        for rows in np.moveaxis(np.atleast_3d(strips), 2, 0):
+        by_slot = (error.T @ layers.hidden).reshape(*targets.shape, 2 * self.reach, -1)
+        for index, slot in enumerate(self._slots()):
+            by_token[:, slot : slot + targets.shape[1]] += by_slot.take(index, axis=2)
+        for rows in np.atleast_3d(strips).transpose(2, 0, 1):
             _add_rows(slopes.embeddings, rows.ravel(), by_token.reshape(-1, self.embedding_size))
-        return gradient / len(labels)
+        gradient /= len(labels)
+        return gradient
 
 
 class RmsProp:

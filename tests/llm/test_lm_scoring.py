@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chatlake.llm.lm_scoring import MaskedLanguageModel
-from chatlake.llm.vocabulary import _words
+from chatlake.llm.lm_scoring import MaskedLanguageModel, WordCodes
+from chatlake.llm.vocabulary import SHAPES, Frequencies, _words
 from chatlake.llm.window_network import NO_TARGET, Turns, WindowNetwork
 from chatlake.session import overridden
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
@@ -44,6 +44,20 @@ def paired(spark) -> MaskedLanguageModel:
     return MaskedLanguageModel.fit(documents(spark, rows).coalesce(1), unseen_words=1 << 16)
 
 
+def test_a_fork_is_worked_out_once_for_all_words_that_pass_it(monkeypatch):
+    words, halved, id_at = SHAPES * 128, [], Frequencies.id_at
+
+    def counting(frequencies, masses):
+        halved.append(len(masses))
+        return id_at(frequencies, masses)
+
+    monkeypatch.setattr(Frequencies, "id_at", counting)
+    ends, none = np.array([0.0, words]), np.empty(0, np.int64)
+    codes = WordCodes(Frequencies(np.arange(0, words + 1, 128), 1.0, ends, ends), none, none)
+    strips = codes.strips(np.random.default_rng(0).permutation(words), np.array([words]), reach=2)
+    assert (strips.depths.sum(), sum(halved)) == (7 * words, SHAPES * 127)
+
+
 def test_gradient_equals_finite_differences():
     draw, weights = np.random.default_rng(1), random_weights()
     strips, targets = draw.integers(9, size=(3, 10)), draw.integers(NO_TARGET, 5, size=(3, 6))
