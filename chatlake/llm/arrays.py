@@ -29,6 +29,11 @@ def counting(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def slices(length: int, size: int) -> list[slice]:
+    """``0 .. length - 1`` in parts of ``size``. The last may be shorter."""
+    return [slice(start, min(start + size, length)) for start in range(0, length, size)]
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before; the first does."""
     flags = np.ones(len(values), bool)

@@ -22,16 +22,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import binary_column, bytes_of, changes, offsets_of
+from chatlake.llm.arrays import binary_column, bytes_of, changes, offsets_of, slices
 from chatlake.llm.vocabulary import SHAPES, Frequencies, Vocabulary
-from chatlake.llm.window_network import NO_TARGET, RmsProp, Turns, WindowNetwork
+from chatlake.llm.window_network import NO_TARGET, Batch, RmsProp, Turns, Ways, WindowNetwork
 from chatlake.sources.scratch import materialize
 from chatlake.sources.shipping import ship_library
 
 _BOUNDARY = SHAPES
 # The forks of a tree's first levels have a vector each. Deeper forks share theirs.
 _TOP_LEVELS = 6
+# Unfinished ways get room for so many more turns at a time.
+_SPARE_LEVELS = 4
 _STRIP_TOKENS, _STRIPS_PER_BATCH = 32, 32
+_TURNS_FOLLOWED = 1 << 13
 _BLOCK_WEIGHTS = 256
 # A turn in eight bytes, so that one look-up fetches it. A branch is twice its fork, plus one on the right.
 _TURN = np.dtype([("branch", np.int32), ("odds", np.float32)])
@@ -41,7 +44,7 @@ _TURN = np.dtype([("branch", np.int32), ("odds", np.float32)])
 class _Strips:
     """Texts laid out for the network. Word ``i`` is at ``places[i]`` of the targets.
 
-    The way to a target is the ``depths`` turns of ``ways`` from ``starts`` on.
+    The way to a target is the ``depths`` turns of ``ways`` from ``starts`` on. ``by_word`` has the places by id.
     """
 
     inputs: np.ndarray
@@ -50,27 +53,45 @@ class _Strips:
     depths: np.ndarray
     ways: np.ndarray
     places: np.ndarray
-
-    def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Turns]]:
-        for start in range(0, len(order), _STRIPS_PER_BATCH):
-            chosen = order[start : start + _STRIPS_PER_BATCH]
-            depths = self.depths[chosen].ravel()
-            owners = np.repeat(np.arange(len(depths)), depths)
-            at = (self.starts[chosen].ravel() + depths - depths.cumsum()).take(owners) + np.arange(len(owners))
-            turns = self.ways.take(at)
+    by_word: np.ndarray
+
+    def batches(self, order: np.ndarray) -> Iterator[Batch]:
+        """The strips in some order, with their targets and turns."""
+        for batch in slices(len(order), _STRIPS_PER_BATCH):
+            chosen = order[batch]
+            depths = self.depths.take(chosen, axis=0).ravel().astype(np.intp)
+            at = (self.starts.take(chosen, axis=0).ravel() + depths - depths.cumsum()).repeat(depths)
+            at += np.arange(len(at))
+            owners, turns = np.arange(len(depths)).repeat(depths), self.ways.take(at)
             branches = turns["branch"].copy()
-            forks, sides = (branches >> 1).astype(np.intp), 2 * (branches & 1).astype(np.float32) - 1
-            yield self.inputs[chosen], self.targets[chosen], Turns(owners, forks, sides, turns["odds"])
+            forks, sides = (branches >> 1).astype(np.intp), (2 * (branches.astype(np.int8) & 1) - 1).astype(np.float32)
+            yield self.inputs[chosen], self.targets.take(chosen, axis=0), Turns(owners, forks, sides, turns["odds"])
+
+    def ways_by_depth(self) -> Iterator[Ways]:
+        """Places of one depth at a time, with a row of branches and of odds for each. Ways are read in order."""
+        depths = self.depths.take(self.by_word)
+        places = self.by_word.take(depths.argsort(kind="stable"))
+        for depth, alike in enumerate(np.split(places, np.bincount(depths).cumsum())[1:-1], 1):
+            starts, ways = self.starts.take(alike), sliding_window_view(self.ways.view(np.int64), depth)
+            for some in slices(len(alike), _TURNS_FOLLOWED // depth):
+                turns = ways[starts[some]].view(_TURN)
+                yield alike[some], turns["branch"], turns["odds"]
+
 
+def _sides(low: np.ndarray, middle: np.ndarray, high: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of some halves of ranges. All left halves count before all right ones."""
+    ends = np.concatenate([low, middle, high])
+    return ends.take(chosen), ends[len(low) :].take(chosen)
 
-def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's place among the distinct ids, and those in order. Ids carry their position through a plain sort."""
+
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each id's place among the distinct ids, those in order, and the positions that sort the ids."""
     bits = len(ids).bit_length()
     keys = np.sort(ids.astype(np.int64) << bits | np.arange(len(ids)))
     ordered, codes = keys >> bits, np.empty(len(ids), np.int32)
-    is_new = changes(ordered)
-    codes[keys & ((1 << bits) - 1)] = is_new.cumsum(dtype=np.int32) - 1
-    return codes, ordered[is_new]
+    is_new, order = changes(ordered), keys & ((1 << bits) - 1)
+    codes[order] = is_new.cumsum(dtype=np.int32) - 1
+    return codes, ordered.compress(is_new), order
 
 
 class WordCodes:
@@ -97,55 +118,70 @@ class WordCodes:
         totals = self.frequencies.mass_below(self._highs) - self.frequencies.mass_below(self._lows)
         return network, network.initial_weights(np.log(totals / totals.sum()), seed, pair_rows)
 
-    def _halved(self, *ranges: np.ndarray) -> list[np.ndarray]:
-        """For ranges by their ends and the masses below those: the middle, the mass below it, and the log-odds.
-
-        Neighbouring words mostly stand at the same fork, which is worked out once for all of them.
-        """
-        is_new = changes(ranges[0])
-        firsts, forks = np.flatnonzero(is_new), is_new.cumsum() - 1
-        low, high, below, above = (part.take(firsts) for part in ranges)
+    def _halved(self, *ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ranges by their ends and the masses below those: the middle, the mass below it, and the log-odds."""
+        low, high, below, above = ranges
         middle = np.clip(self.frequencies.id_at((below + above) / 2), low + 1, high - 1)
         between = self.frequencies.mass_below(middle)
-        odds = np.log((above - between) / (between - below), dtype=np.float32)
-        return [part.take(forks) for part in (middle, between, odds)]
-
-    def _ways(self, ids: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The turns that lead to each of some words, and their number for each."""
-        mass_below, levels, depths = self.frequencies.mass_below, [], np.zeros(len(ids), np.int64)
-        owners, low, high, node = np.arange(len(ids)), self._lows[classes], self._highs[classes], np.ones_like(ids)
-        below, above = mass_below(low), mass_below(high)
-        while len(going := np.flatnonzero(high - low > 1)):
-            owners, low, high, below, above = (part.take(going) for part in (owners, low, high, below, above))
+        return middle, between, np.log((above - between) / (between - below), dtype=np.float32)
+
+    def _ways(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The turns that lead to some distinct words in rising order, with each word's start and depth.
+
+        The trees are walked level by level. The words that pass a fork are ``ids[first:last]``, so a step
+        costs the same however many they are.
+        """
+        ids, mass_below = ids.astype(np.float64), self.frequencies.mass_below
+        first, last = np.searchsorted(ids, [self._lows, self._highs])
+        trees = np.flatnonzero((last > first) & (self._highs - self._lows > 1))
+        low, high, first, last = (part[trees] for part in (self._lows, self._highs, first, last))
+        below, above, forks = mass_below(low), mass_below(high), (trees << _TOP_LEVELS) + 1
+        walked, starts, depths = np.empty((len(trees), 0), np.int64), np.zeros(len(ids), int), np.zeros(len(ids), "u1")
+        ways = [walked]
+        while len(walked):
+            level = len(ways) - 1
             middle, between, odds = self._halved(low, high, below, above)
-            right = ids.take(owners) >= middle
-            if len(levels) < _TOP_LEVELS:
-                forks, node = (classes[owners] << _TOP_LEVELS) + node[going], 2 * node[going] + right
-            else:
-                forks = (SHAPES << _TOP_LEVELS) + middle.astype(np.int64) % self._side
-            sides, turns = 2 * right.astype(np.float32) - 1, np.empty(len(owners), _TURN)
-            turns["branch"] = 2 * forks + right
-            turns["odds"] = sides * odds
-            levels.append((owners, turns))
-            depths[owners] = len(levels)
-            low, below = np.where(right, middle, low), np.where(right, between, below)
-            high, above = np.where(right, high, middle), np.where(right, above, between)
-        starts = offsets_of(depths)
-        ways = np.empty(starts[-1], np.int64)
-        for depth, (owners, turns) in enumerate(levels):
-            ways[starts.take(owners) + depth] = turns.view(np.int64)
-        return ways.view(_TURN), depths
+            if level >= _TOP_LEVELS:
+                forks = middle.astype(np.int64)
+                forks += (SHAPES << _TOP_LEVELS) - forks // self._side * self._side
+            turns = np.empty((len(walked), 2), _TURN)
+            turns["branch"][:, 0], turns["branch"][:, 1] = 2 * forks, 2 * forks + 1
+            turns["odds"][:, 0], turns["odds"][:, 1] = -odds, odds
+
+            left, right = ids.take(first) < middle, ids.take(last - 1) >= middle
+            cut, parting = first + left * (last - first), np.flatnonzero(left & right)
+            cut[parting] = np.searchsorted(ids, middle.take(parting))
+            taken, is_leaf = np.column_stack([left, right]), np.column_stack([middle - low == 1, high - middle == 1])
+            going, arrived = np.flatnonzero(taken & ~is_leaf), np.flatnonzero(taken & is_leaf)
+
+            if level == walked.shape[1]:
+                walked = np.concatenate([walked, np.zeros((len(walked), _SPARE_LEVELS), np.int64)], axis=1)
+            whole, walked = walked.take(arrived >> 1, axis=0), walked.take(going >> 1, axis=0)
+            whole[:, level], walked[:, level] = map(turns.view(np.int64).take, (arrived, going))
+            words = cut.take(arrived >> 1) + (arrived & 1) - 1
+            starts[words] = sum(way.size for way in ways) + np.arange(0, whole.size, whole.shape[1])
+            depths[words] = level + 1
+            ways.append(whole)
+
+            halves = (going >> 1) + (going & 1) * len(middle)
+            low, high = _sides(low, middle, high, halves)
+            below, above = _sides(below, between, above, halves)
+            first, last = _sides(first, cut, last, halves)
+            if level + 1 < _TOP_LEVELS:
+                forks = forks.take(going >> 1)
+                forks += forks % (1 << _TOP_LEVELS) + (going & 1)
+        return np.concatenate(ways, axis=None).view(_TURN), starts, depths
 
     def strips(self, ids: np.ndarray, lengths: np.ndarray, reach: int) -> _Strips:
         """Lay texts of these lengths end to end, with boundary marks so that no window sees into another."""
-        codes, distinct = _numbered(ids)
+        codes, distinct, order = _numbered(ids)
         shapes, first_pair = self._shapes(distinct), _BOUNDARY + 1 + len(self._own_rows)
         own_row, own_class = self._own_rows.get_indexer(distinct), self._own_classes.get_indexer(distinct)
         first = np.where(own_row < 0, shapes, _BOUNDARY + 1 + own_row)
         line, column = np.divmod(distinct, self._side)
         rows = np.column_stack([first, first_pair + line, first_pair + self._side + column])
         classes = np.where(own_class < 0, shapes, SHAPES + own_class)
-        ways, depths = self._ways(distinct, classes)
+        ways, starts, depths = self._ways(distinct)
 
         holders = np.repeat(np.arange(len(lengths)), lengths)
         places = np.arange(len(ids)) + holders * reach
@@ -156,8 +192,11 @@ class WordCodes:
         inputs = np.vstack([rows, [_BOUNDARY, no_pair, no_pair]]).take(laid, axis=0)
         inputs = sliding_window_view(inputs, _STRIP_TOKENS + 2 * reach, axis=0)[::_STRIP_TOKENS].swapaxes(1, 2)
         inner = laid[reach : reach + size].reshape(-1, _STRIP_TOKENS)
-        targets, starts = np.append(classes, NO_TARGET)[inner], offsets_of(depths)[inner]
-        return _Strips(inputs, targets, starts, np.append(depths, 0)[inner], ways, places)
+        targets, starts, depths = (
+            np.pad(part, (0, 1), constant_values=at_boundary).take(inner)
+            for part, at_boundary in ((classes, NO_TARGET), (starts, 0), (depths, 0))
+        )
+        return _Strips(inputs, targets, starts, depths, ways, places, places.take(order))
 
 
 def _mean(block: pa.Table) -> pa.Table:
@@ -179,12 +218,13 @@ class Predictor:
         """One mixing: the mean of what each partition makes of the weights, by its number of words."""
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            descent, random, words = RmsProp(self.weights.copy(), rate), np.random.default_rng(seed), 0
+            descent, random, words = RmsProp(self.weights, rate), np.random.default_rng(seed), 0
             for chunk, ids in self.codes.value.frequencies.decode(batches):
                 strips = self.codes.value.strips(ids, chunk["n_words"].to_numpy(), self.network.reach)
                 words += len(ids)
-                for batch in strips.batches(random.permutation(len(strips.inputs))):
-                    descent.step(self.network.gradient(descent.weights, *batch))
+                shuffled = strips.batches(random.permutation(len(strips.inputs)))
+                for gradient in self.network.gradients(descent.weights, shuffled):
+                    descent.step(gradient)
             if words:
                 bounds = np.append(np.arange(0, len(self.weights), _BLOCK_WEIGHTS), len(self.weights))
                 blocks = binary_column(descent.weights, bounds)
@@ -199,9 +239,9 @@ class Predictor:
         """The log-probability of each word of some texts, given the words on both sides."""
         codes: WordCodes = self.codes.value
         strips = codes.strips(ids, lengths, self.network.reach)
-        in_order = strips.batches(np.arange(len(strips.inputs)))
-        of_id = np.concatenate([self.network.log_probabilities(self.weights, *batch) for batch in in_order])
-        unseen = np.isin(ids, codes.frequencies.bounds[1:] - 1)
+        of_class, queries = self.network.classify(self.weights, strips.inputs, strips.targets)
+        of_id = of_class + self.network.follow(self.weights, queries, strips.ways_by_depth())
+        unseen = pd.Index(ids).isin(codes.frequencies.bounds[1:] - 1)
         return of_id[strips.places] - unseen * np.log(codes.frequencies.unseen)
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +279,7 @@ class MaskedLanguageModel:
 
         Weights are averaged ``mixings`` times per epoch, each time after another share of the
         documents. Smoothing leaves room for ``unseen_words`` further words, which in a corpus without
-        words are all equally likely. Words more frequent than one in ``broadcast_words`` are broadcast;
+        words are all equally likely. The most frequent words, at most ``broadcast_words``, are broadcast;
         that only saves joining them. Repeated rows count again.
         """
         ship_library(docs.sparkSession)

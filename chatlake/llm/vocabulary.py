@@ -121,7 +121,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, docs: DataFrame, unseen_words: int, broadcast_words: int) -> "Vocabulary":
-        """Count and number all words. Those more frequent than one in ``broadcast_words`` are broadcast."""
+        """Count and number all words. The most frequent, at most ``broadcast_words``, are broadcast."""
         workspace = Workspace(docs.sparkSession, "vocabulary")
         counts = docs.select(text_bytes().alias("text")).mapInArrow(_count, "word long, shape int, count long")
         summed = counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
@@ -135,7 +135,9 @@ class Vocabulary:
         parts, shapes, found, sizes = (column.to_numpy() for column in runs.columns)
         before = F.lit(offsets_of(np.bincount(parts, sizes).astype(np.int64)).tolist())
         words = words.withColumn("id", before[part] + F.col("id") % (1 << _PLACE_BITS) + F.col("shape"))
-        head = words.where(F.col("count") > int(found @ sizes) // max(broadcast_words, 1)).toArrow()
+        falling = np.argsort(-found)
+        too_rare = found[falling][sizes[falling].cumsum() > broadcast_words].max(initial=0)
+        head = words.where(F.col("count") > int(too_rare)).select("word", "id").toArrow()
         head = docs.sparkSession.sparkContext.broadcast((pd.Index(head["word"].to_numpy()), head["id"].to_numpy()))
 
         unseen = unseen_words / SHAPES

@@ -7,6 +7,7 @@ one input row or, along a third axis, several whose embeddings are added.
 A softmax gives the token's class. Within the class, a turn at each fork of a binary tree leads to the token.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -15,7 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from chatlake.llm.arrays import slices
+
 NO_TARGET = -1
+# Work comes in portions that stay in a core's cache. They change no result.
+_SLAB_WINDOWS, _STRIPS_CLASSIFIED, _WEIGHTS_MOVED = 256, 32, 1 << 15
+_CACHE_LINE, _ROOM_PER_WINDOW = 64, 320
 
 
 class _Layers(NamedTuple):
@@ -37,14 +43,36 @@ class Turns(NamedTuple):
     odds: np.ndarray
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values``, with a repeated row getting each of its values."""
-    if table.shape[1] % 2 == 0:
-        # As complex numbers, two columns are added for the price of one.
-        pair = np.result_type(table.dtype, np.complex64)
-        table, values = table.view(pair), values.view(pair)
-    for column, added in zip(table.T, values.T):
-        np.add.at(column, rows, added)
+# Strips, their target classes, and the turns within those.
+Batch = tuple[np.ndarray, np.ndarray, Turns | None]
+# Targets of one depth, each with a row of branches (twice the fork, plus one on the right) and of prior log-odds.
+Ways = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two."""
+    room = np.zeros(prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, room, -room.ctypes.data % _CACHE_LINE)
+
+
+def _slabs(columns: np.ndarray) -> np.ndarray:
+    """A view as a stack of narrow matrices, if that comes out even. BLAS multiplies those without copying them."""
+    if columns.shape[1] % _SLAB_WINDOWS:
+        return columns
+    return columns.reshape(len(columns), -1, _SLAB_WINDOWS).swapaxes(0, 1)
+
+
+def _paired(table: np.ndarray) -> np.ndarray:
+    """A view as complex numbers, if the width is even. Two columns are then added for the price of one."""
+    return table if table.shape[1] % 2 else table.view(np.complex64 if table.itemsize == 4 else np.complex128)
+
+
+def _sum_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Set each row of a table to the sum of the values that ``rows`` assigns to it."""
+    table.view(np.uint8).fill(0)
+    table, values = _paired(table), _paired(values)
+    for column in range(table.shape[1]):
+        np.add.at(table[:, column], rows, values[:, column])
 
 
 @dataclass(frozen=True)
@@ -78,10 +106,6 @@ class WindowNetwork:
     def _layers(self, weights: np.ndarray) -> _Layers:
         return _Layers(*[weights[place].reshape(shape) for place, shape in self._places])
 
-    def _slots(self) -> list[int]:
-        """Where the context lies in a window: everywhere but in the middle."""
-        return [slot for slot in range(2 * self.reach + 1) if slot != self.reach]
-
     def initial_weights(self, class_log_probabilities: np.ndarray, seed: int, blank_inputs: int = 0) -> np.ndarray:
         """Weights that predict every class at its overall rate and every turn at its prior odds.
 
@@ -96,90 +120,196 @@ class WindowNetwork:
         layers.output_bias[:, 0] = class_log_probabilities
         return weights
 
-    def _forward(self, layers: _Layers, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Contexts by row; hidden values and class probabilities by column."""
-        first, *others = np.atleast_3d(strips).transpose(2, 0, 1)
-        tokens = layers.embeddings.take(first, axis=0)
-        for rows in others:
-            tokens += layers.embeddings.take(rows, axis=0)
-        windows = np.arange(strips.shape[1] - 2 * self.reach)[:, None] + self._slots()
-        contexts = tokens.take(windows, axis=1).reshape(-1, layers.hidden.shape[1])
-        hidden = layers.hidden @ contexts.T
-        hidden += layers.hidden_bias
-        np.tanh(hidden, out=hidden)
-        chances = layers.output @ hidden
-        chances += layers.output_bias
-        chances -= chances.max(axis=0)
-        np.exp(chances, out=chances)
-        chances *= 1 / chances.sum(axis=0)
-        return contexts, hidden, chances
+    def classify(self, weights: np.ndarray, strips: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each inner token of any number of strips: the log-probability of its target class, and its query."""
+        chances = np.empty(targets.size, weights.dtype)
+        queries = np.empty((targets.size, self.query_size), weights.dtype)
+        windows, width = None, targets.shape[1]
+        for some in slices(len(strips), _STRIPS_CLASSIFIED):
+            if windows is None or windows.shape != targets[some].shape:
+                windows = _Windows(self._layers(weights), self.reach, targets[some].shape)
+            inner = slice(some.start * width, some.stop * width)
+            chances[inner], queries[inner] = windows.classify(strips[some], targets[some].ravel())
+        return np.log(np.maximum(chances, 1e-30)), queries
 
-    def _turning(self, layers: _Layers, hidden: np.ndarray, turns: Turns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each turn: its window's query, its fork's vector, and the odds against it."""
-        queries = (hidden.T @ layers.query.T).take(turns.owners, axis=0)
-        vectors = layers.forks.take(turns.forks, axis=0)
-        leaning = (queries * vectors) @ np.ones(self.query_size, hidden.dtype)
-        return queries, vectors, np.exp(np.minimum(-turns.odds - turns.sides * leaning, 80))
+    def follow(self, weights: np.ndarray, queries: np.ndarray, ways: Iterable[Ways]) -> np.ndarray:
+        """For each query, the log-probability of its way; 0 if it has none."""
+        forks, sums = self._layers(weights).forks, np.zeros(len(queries))
+        signed = np.stack([-forks, forks], axis=1).reshape(-1, self.query_size)
+        for owners, branches, odds in ways:
+            products = signed.take(branches.ravel(), axis=0)
+            products *= queries.take(owners, axis=0).repeat(branches.shape[1], axis=0)
+            losses = np.log(1 + _odds_against(_row_sums(products), odds.reshape(-1)))
+            sums[owners] = _row_sums(losses.astype(np.float64).reshape(branches.shape))
+        return -sums
 
     def log_probabilities(
         self, weights: np.ndarray, strips: np.ndarray, targets: np.ndarray, turns: Turns | None = None
     ) -> np.ndarray:
-        """For each inner token of the strips, the log-probability of its target class and of its turns."""
-        layers = self._layers(weights)
-        _, hidden, chances = self._forward(layers, strips)
-        of_class = np.log(np.maximum(chances[targets.ravel(), np.arange(targets.size)], 1e-30))
+        """For each inner token of a batch, the log-probability of its target class and of its turns."""
+        of_class, queries = self.classify(weights, strips, targets)
         if turns is None:
             return of_class
-        return of_class - np.bincount(turns.owners, np.log(1 + self._turning(layers, hidden, turns)[2]), targets.size)
+        singly = np.arange(len(turns.owners)), (2 * turns.forks + (turns.sides > 0))[:, None], turns.odds[:, None]
+        return of_class + np.bincount(turns.owners, self.follow(weights, queries[turns.owners], [singly]), targets.size)
+
+    def gradients(self, weights: np.ndarray, batches: Iterable[Batch]) -> Iterator[np.ndarray]:
+        """The :meth:`gradient` of each batch at the weights as they are by then. Each overwrites the one before."""
+        gradient, windows = _aligned(weights.shape, weights.dtype), None
+        slopes = self._layers(gradient)
+        for strips, targets, turns in batches:
+            if windows is None or windows.shape != targets.shape:
+                windows = _Windows(self._layers(weights), self.reach, targets.shape)
+            windows.differentiate(strips, targets.ravel(), turns, slopes)
+            if windows.share == 1:
+                gradient /= targets.size
+            yield gradient
 
     def gradient(
         self, weights: np.ndarray, strips: np.ndarray, targets: np.ndarray, turns: Turns | None = None
     ) -> np.ndarray:
         """The gradient of the mean negative log-probability. Places with ``NO_TARGET`` add nothing."""
-        gradient, labels = np.zeros_like(weights), targets.ravel()
-        layers, slopes = self._layers(weights), self._layers(gradient)
-        contexts, hidden, error = self._forward(layers, strips)
-        error[labels, np.arange(len(labels))] -= 1
-        error[:, labels == NO_TARGET] = 0
-        ones = np.ones((len(labels), 1), weights.dtype)
-        slopes.output[:], slopes.output_bias[:] = error @ hidden.T, error @ ones
-        error = layers.output.T @ error
-        if turns is not None:
-            queries, vectors, against = self._turning(layers, hidden, turns)
-            missed = np.repeat(-turns.sides * against / (1 + against), self.query_size).reshape(queries.shape)
-            by_window = np.zeros((len(labels), self.query_size), weights.dtype)
-            _add_rows(slopes.forks, turns.forks, np.multiply(queries, missed, out=queries))
-            _add_rows(by_window, turns.owners, np.multiply(vectors, missed, out=vectors))
+        return next(self.gradients(weights, [(strips, targets, turns)]))
+
+
+def _row_sums(table: np.ndarray) -> np.ndarray:
+    return table @ np.ones(table.shape[1], table.dtype)
+
+
+def _odds_against(leaning: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """The odds against turns, in place of how far their windows shift their prior log-odds."""
+    leaning += odds
+    leaning[leaning < -80] = -80
+    return np.exp(np.negative(leaning, out=leaning), out=leaning)
+
+
+class _Windows:
+    """The network at work on batches whose targets have one ``shape``, in arrays that serve them all.
+
+    Contexts lie by row, hidden values and classes by column.
+    """
+
+    def __init__(self, layers: _Layers, reach: int, shape: tuple[int, int]):
+        self.shape, self._layers = shape, layers
+        count, (hidden_size, context_size), dtype = prod(shape), layers.hidden.shape, layers.hidden.dtype
+        self._each, self._ones = np.arange(count), np.ones((count, 1), dtype)
+        # Dividing by a power of two rounds nothing, so such a mean is taken at the start, where it is free.
+        self.share = dtype.type(1 / count if count.bit_count() == 1 else 1)
+        # The context lies everywhere in a window but in the middle.
+        slots, length = np.delete(np.arange(2 * reach + 1), reach), shape[1] + 2 * reach
+        tokens = np.arange(shape[0] * length).reshape(-1, length, 1)[:, : shape[1]] + slots
+        self._tokens = tokens.ravel()
+        # Where each token fills each slot. At the ends of a strip that is a last row, which stays zero.
+        self._uses = np.full((len(slots), shape[0] * length), tokens.size)
+        self._uses[np.arange(len(slots)), tokens] = np.arange(tokens.size).reshape(tokens.shape)
+        self._by_slot = _aligned((tokens.size + 1, layers.embeddings.shape[1]), dtype)
+        self._contexts = self._by_slot[:-1].reshape(count, context_size)
+        # A last row of ones lets the product add the output bias.
+        extended = _aligned((hidden_size + 1, count), dtype)
+        self._hidden, extended[-1] = extended[:-1], 1
+        self._error = _aligned((hidden_size, count), dtype)
+        self._room = _aligned((count * max(len(layers.output), _ROOM_PER_WINDOW),), dtype)
+        self._chances = self._spare(0, (len(layers.output), count))
+        self._context_slabs, self._hidden_slabs = _slabs(self._contexts.T), _slabs(self._hidden)
+        self._extended_slabs, self._chance_slabs = _slabs(extended), _slabs(self._chances)
+        self._error_slabs = _slabs(self._error)
+
+    def _spare(self, number: int, shape: tuple[int, int]) -> np.ndarray:
+        """One of several arrays of a shape. Successive steps share their memory, which thus stays in the cache."""
+        size = shape[0] * shape[1]
+        room = self._room[number * size : (number + 1) * size]
+        return room.reshape(shape) if len(room) == size else np.empty(shape, room.dtype)
+
+    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the input rows of all tokens: the classes' chances, not yet divided by their sum, and the queries."""
+        layers, hidden, chances = self._layers, self._hidden, self._chances
+        tokens = layers.embeddings.take(rows[0], axis=0)
+        for further in range(1, len(rows)):
+            tokens += layers.embeddings.take(rows[further], axis=0)
+        tokens.take(self._tokens, axis=0, out=self._by_slot[:-1], mode="clip")
+        first = layers.hidden if self._hidden_slabs is hidden else np.asfortranarray(layers.hidden)
+        np.matmul(first, self._context_slabs, out=self._hidden_slabs)
+        hidden += layers.hidden_bias
+        np.tanh(hidden, out=hidden)
+        queries = hidden.T @ layers.query.T
+        second = np.concatenate([layers.output, layers.output_bias], axis=1)
+        np.matmul(second, self._extended_slabs, out=self._chance_slabs)
+        chances -= chances.max(axis=0)
+        return np.exp(chances, out=chances), queries
+
+    def _rows(self, strips: np.ndarray) -> np.ndarray:
+        return strips.reshape(self._uses.shape[1], -1).T.copy()
+
+    def classify(self, strips: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each window's label, and its query."""
+        chances, queries = self._forward(self._rows(strips))
+        return chances.take(labels * len(labels) + self._each) * (1 / chances.sum(axis=0)), queries
+
+    def _turn(self, queries: np.ndarray, turns: Turns, slopes: _Layers) -> np.ndarray:
+        """Set the slopes of the forks, and return those of the queries."""
+        by_window = np.empty(queries.shape, queries.dtype)
+        shape = len(turns.owners), queries.shape[1]
+        queries = queries.take(turns.owners, axis=0, out=self._spare(0, shape), mode="clip")
+        vectors = self._layers.forks.take(turns.forks, axis=0, out=self._spare(1, shape), mode="clip")
+        products = np.multiply(queries, vectors, out=self._spare(2, shape))
+        against = _odds_against(turns.sides * _row_sums(products), turns.odds)
+        # BLAS repeats each value along its row faster than NumPy does, but takes only products of two terms or more.
+        terms = np.zeros((2, len(against)), queries.dtype)
+        np.divide(turns.sides * against, -1 - against, out=terms[0])
+        missed = np.matmul(terms.T, np.full((2, queries.shape[1]), self.share), out=products)
+        queries *= missed
+        vectors *= missed
+        _sum_rows(by_window, turns.owners, vectors)
+        _sum_rows(slopes.forks, turns.forks, queries)
+        return by_window
+
+    def differentiate(self, strips: np.ndarray, labels: np.ndarray, turns: Turns | None, slopes: _Layers) -> None:
+        """Set ``slopes`` to the gradient of the negative log-probabilities, each window counting by ``share``."""
+        layers, hidden, error, rows = self._layers, self._hidden, self._error, self._rows(strips)
+        (chances, queries), counted = self._forward(rows), (labels != NO_TARGET) * self.share
+        chances *= counted / chances.sum(axis=0)
+        chances.ravel()[labels * len(labels) + self._each] -= counted
+        slopes.output_bias[:] = chances @ self._ones
+        np.matmul(layers.output.T, self._chance_slabs, out=self._error_slabs)
+        slopes.output[:] = chances @ hidden.T
+        if turns is None:
+            slopes.query[:], slopes.forks[:] = 0, 0
+        else:
+            by_window = self._turn(queries, turns, slopes)
             slopes.query[:] = by_window.T @ hidden.T
-            error += layers.query.T @ by_window.T
-        error *= 1 - hidden * hidden
-        slopes.hidden[:], slopes.hidden_bias[:] = error @ contexts, error @ ones
+            error += np.matmul(layers.query.T, by_window.T, out=self._spare(0, error.shape))
+        error *= np.subtract(1, np.multiply(hidden, hidden, out=hidden), out=hidden)
+        slopes.hidden_bias[:], slopes.hidden[:] = error @ self._ones, error @ self._contexts
 
-        by_token = np.zeros((*strips.shape[:2], self.embedding_size), weights.dtype)
-        by_slot = (error.T @ layers.hidden).reshape(*targets.shape, 2 * self.reach, -1)
-        for index, slot in enumerate(self._slots()):
-            by_token[:, slot : slot + targets.shape[1]] += by_slot.take(index, axis=2)
-        for rows in np.atleast_3d(strips).transpose(2, 0, 1):
-            _add_rows(slopes.embeddings, rows.ravel(), by_token.reshape(-1, self.embedding_size))
-        gradient /= len(labels)
-        return gradient
+        np.matmul(self._error_slabs.mT, layers.hidden, out=self._context_slabs.mT)
+        by_token = self._by_slot.take(self._uses[0], axis=0)
+        for slot in range(1, len(self._uses)):
+            by_token += self._by_slot.take(self._uses[slot], axis=0)
+        _sum_rows(slopes.embeddings, rows.ravel(), np.concatenate([by_token] * len(rows)))
 
 
 class RmsProp:
-    """Gradient descent in place, with each weight's step scaled by its recent gradients."""
+    """Gradient descent on a copy of some ``weights``, with each weight's step scaled by its recent gradients."""
 
     def __init__(self, weights: np.ndarray, rate: float, memory: float = 0.99):
-        self.weights, self._rate, self._memory = weights, rate, memory
-        self._squares, self._steps = np.zeros_like(weights), 0
+        self.weights, squares, work = (_aligned(weights.shape, weights.dtype) for _ in range(3))
+        self.weights[:], self._rate, self._memory, self._steps = weights, rate, memory, 0
+        self._portions = [
+            (some, self.weights[some], squares[some], work[: some.stop - some.start])
+            for some in slices(len(weights), _WEIGHTS_MOVED)
+        ]
 
     def step(self, gradient: np.ndarray) -> None:
         """Move the weights against a gradient."""
         self._steps += 1
-        work = gradient * gradient
-        work += 1e-10
-        work -= self._squares
-        work *= max(1 - self._memory, 1 / self._steps)
-        self._squares += work
-        np.divide(gradient, np.sqrt(self._squares, out=work), out=work)
-        work *= self._rate
-        self.weights -= work
+        novelty = max(1 - self._memory, 1 / self._steps)
+        for some, weights, squares, work in self._portions:
+            slopes = gradient[some]
+            np.square(slopes, out=work)
+            work += 1e-10
+            work -= squares
+            work *= novelty
+            squares += work
+            np.divide(slopes, np.sqrt(squares, out=work), out=work)
+            work *= self._rate
+            weights -= work

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from chatlake.llm.lm_scoring import MaskedLanguageModel, WordCodes
-from chatlake.llm.vocabulary import SHAPES, Frequencies, _words
+from chatlake.llm.vocabulary import SHAPES, Frequencies, Vocabulary, _words
 from chatlake.llm.window_network import NO_TARGET, Turns, WindowNetwork
 from chatlake.session import overridden
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
@@ -58,6 +58,48 @@ def test_a_fork_is_worked_out_once_for_all_words_that_pass_it(monkeypatch):
     assert (strips.depths.sum(), sum(halved)) == (7 * words, SHAPES * 127)
 
 
+def zipf_codes(words_per_shape: int) -> WordCodes:
+    """Codes for made-up counts that fall within each shape. The first word has a class of its own."""
+    masses = np.append(0, np.tile(1000 / np.arange(1, words_per_shape + 1), SHAPES).cumsum())
+    bounds, own = np.arange(SHAPES + 1) * words_per_shape, np.zeros(1, np.int64)
+    return WordCodes(Frequencies(bounds, 1.0, np.arange(len(masses), dtype=float), masses), own, own)
+
+
+def test_walking_the_trees_takes_a_step_per_fork_and_not_per_word(monkeypatch):
+    steps, halved = [], WordCodes._halved
+
+    def counting(codes, *ranges):
+        steps.append(len(ranges[0]))
+        return halved(codes, *ranges)
+
+    monkeypatch.setattr(WordCodes, "_halved", counting)
+    zipf_codes(300).strips(np.arange(SHAPES * 300), np.array([SHAPES * 300]), reach=2)
+    assert sum(steps) == SHAPES * 299 - 1
+
+
+def test_scoring_by_depth_and_reused_arrays_equal_single_batches():
+    draw, codes = np.random.default_rng(3), zipf_codes(3000)
+    network, weights = codes.untrained(seed=0)
+    weights = weights + draw.normal(0, 0.3, len(weights))
+    strips = codes.strips(np.append(draw.integers(SHAPES * 3000, size=3500), 0), np.array([3000, 0, 501]), reach=2)
+    batches = list(strips.batches(np.arange(len(strips.inputs))))
+    of_class, queries = network.classify(weights, strips.inputs, strips.targets)
+    singly = np.concatenate([network.log_probabilities(weights, *batch) for batch in batches])
+    np.testing.assert_allclose(of_class + network.follow(weights, queries, strips.ways_by_depth()), singly)
+
+    step = draw.normal(0, 1e-6, len(weights))
+    batches.insert(2, (*batches[0][:2], None))
+    for batch, gradient in zip(batches, network.gradients(weights, batches), strict=True):
+        fall = network.log_probabilities(weights - step, *batch) - network.log_probabilities(weights + step, *batch)
+        assert 2 * gradient @ step == pytest.approx(np.mean(fall * (batch[1].ravel() != NO_TARGET)), rel=1e-6)
+
+
+@pytest.mark.parametrize(("room", "broadcast"), [(0, 0), (2, 2), (3, 2), (4, 4), (9, 4)])
+def test_the_broadcast_holds_as_many_words_as_there_is_room_for(spark, room, broadcast):
+    docs = documents(spark, [(1, "the " * 100 + "cat cat dog bird")])
+    assert len(Vocabulary.of(docs, 1 << 12, room).head.value[0]) == broadcast
+
+
 def test_gradient_equals_finite_differences():
     draw, weights = np.random.default_rng(1), random_weights()
     strips, targets = draw.integers(9, size=(3, 10)), draw.integers(NO_TARGET, 5, size=(3, 6))
