@@ -1,7 +1,7 @@
 """Discussion topics by latent Dirichlet allocation.
 
 A chat message is too short to show a topic, so a document is all that a room said in one month.
-Every term is hashed to one of a fixed number of features, and every document is in every iteration.
+Every term is hashed to one of a fixed number of features, and every iteration draws from all documents.
 """
 
 from pyspark.ml import PipelineModel
@@ -11,6 +11,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlake.models.lda import fit_online
 from chatlake.models.store import save_model
 from chatlake.operators.ranking import top_per_group
 from chatlake.operators.terms import word_rows
@@ -56,19 +57,20 @@ def _documents(counts: DataFrame, size: int) -> DataFrame:
 
 
 def _fit(documents: DataFrame, topics: int, iterations: int, seed: int) -> LDAModel:
-    """Variational LDA, each iteration over the whole corpus.
+    """Variational LDA, each iteration on a draw the size of the whole corpus.
 
     The prior on a document's mix starts flat and is then learned. Starting sparse ties each term
     to whichever topic the random start favours, before co-occurrence has had a say.
     """
-    return LDA(
+    lda = LDA(
         k=topics,
         maxIter=iterations,
         seed=seed,
         subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[1.0],
-    ).fit(documents)
+    )
+    return fit_online(lda, documents)
 
 
 def _leading_terms(model: LDAModel, vocabulary: DataFrame, size: int) -> DataFrame:
